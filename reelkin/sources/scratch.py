@@ -1,0 +1,70 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+Whatever is read more than once is written there as Parquet. That cuts lineage in a way that
+survives the loss of any executor. It also gives the planner true sizes to check before it
+broadcasts, and plain scans under a join, which adaptive execution needs to split a hot key.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
+R = TypeVar("R")
+
+_CONCURRENT_JOBS = 4
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelkin-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{shared_folder(spark)}/reelkin/{name}-{uuid.uuid4().hex}"
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system that serves a location, and the location as its path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows now and read them back, in their own session or the one given.
+
+    They go to a new folder, which is removed when the application ends.
+    """
+    spark = spark or rows.sparkSession
+    folder = new_folder(spark, "staged")
+    rows.write.parquet(folder)
+    files, path = hadoop_path(spark, folder)
+    files.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stage_all(*tables: DataFrame) -> list[DataFrame]:
+    """Stage independent tables side by side."""
+    return concurrently(tables[0].sparkSession, stage, tables)
+
+
+def concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
+    """Run independent Spark actions at once, so that one's last tasks do not idle the cluster."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), value) for value in inputs]
+        return [future.result() for future in running]
