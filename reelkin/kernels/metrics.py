@@ -171,16 +171,20 @@ def blended_similarity(width: int, label_share: float) -> Metric:
         vocabulary = pc.unique(pc.list_flatten(queries["labels"]))
         return _label_flags(queries["labels"], vocabulary), _label_flags(items["labels"], vocabulary)
 
-    def blend(cosine: np.ndarray, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        return (label_share - 1) * cosine - label_share * (shared / np.maximum(both_sizes - shared, 1))
-
+    def blend(x: np.ndarray, y: np.ndarray, product: PairFunction, both_sizes: np.ndarray) -> np.ndarray:
+        costs = product(x[..., width + 1 :], y[..., width + 1 :])
+        both_sizes -= costs
+        costs /= both_sizes
+        costs *= -label_share
+        costs += product((label_share - 1) * x[..., :width], y[..., :width])
+        return costs
+
+    # A query without labels shares none, so counting one for it only avoids dividing by zero.
     def cost(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        shared = inner(x[..., width + 1 :], y[..., width + 1 :])
-        return blend(inner(x[..., :width], y[..., :width]), shared, x[..., width] + y[..., width])
+        return blend(x, y, inner, np.maximum(x[..., width], 1) + y[..., width])
 
     def screen(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        shared = x[:, width + 1 :] @ y[:, width + 1 :].T
-        return blend(x[:, :width] @ y[:, :width].T, shared, x[:, width, None] + y[:, width])
+        return blend(x, y, lambda left, right: left @ right.T, np.maximum(x[:, width, None], 1) + y[:, width])
 
     def floor(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         return (1 - label_share) * _angle_floor(point, low, high) - 1

@@ -36,10 +36,10 @@ def nearest_rows(queries: np.ndarray, items: np.ndarray, depths: np.ndarray, met
     magnitudes = inner(distinct, distinct) + inner(items, items).max()
 
     found = []
-    step = max(32, _WORKING_SET // len(items))
+    step, by_axis = max(8, _WORKING_SET // len(items)), np.asfortranarray(items)
     for start in range(0, len(distinct), step):
         part = slice(start, start + step)
-        rows, columns = _shortlist(_screen(distinct[part], items, metric), deepest[part], magnitudes[part])
+        rows, columns = _shortlist(_screen(distinct[part], by_axis, metric), deepest[part], magnitudes[part])
         found.append(_cheapest(distinct[part], items, rows, columns, deepest[part][rows], metric)[1:])
     columns, costs = map(np.concatenate, zip(*found))
     rows, picks = spread((np.cumsum(deepest) - deepest)[copy_of], depths)
@@ -82,7 +82,10 @@ def _shortlist(grid: np.ndarray, depths: np.ndarray, magnitudes: np.ndarray) ->
     with the squared lengths of the vectors, ``magnitudes``.
     """
     deepest = depths.max()
-    head = np.sort(np.partition(grid, deepest - 1, axis=1)[:, :deepest], axis=1)
+    # The minima of disjoint sets of columns bound a row's cheapest cells nearly as well as the row.
+    folds = max(1, min(16, grid.shape[1] // (8 * deepest)))
+    minima = grid[:, : grid.shape[1] // folds * folds].reshape(len(grid), folds, -1).min(axis=1)
+    head = np.sort(np.partition(minima, deepest - 1, axis=1)[:, :deepest], axis=1)
     edge = head[np.arange(len(grid)), depths - 1]
     edge += 1e-14 * magnitudes + 4 * 10.0**-DECIMALS * (1 + np.sqrt(magnitudes))
     return np.divmod(np.flatnonzero(grid <= edge[:, None]), grid.shape[1])

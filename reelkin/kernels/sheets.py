@@ -2,45 +2,28 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterable
 
 import numpy as np
-import pyarrow as pa
 
 from reelkin.kernels.arrays import run_starts
 
-SHEET_SCHEMA = "titles binary, values binary, starts binary"
+# The whole columns of some users: title positions, values, and where each user's entries start.
+Sheet = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-class Sheet(NamedTuple):
-    """The whole columns of some users: title positions and values, and where each user starts."""
+def make_sheet(users: np.ndarray, titles: np.ndarray, values: np.ndarray) -> Sheet:
+    """Order entries by user. Sums then run in the same order for titles with the same raters."""
+    order = np.lexsort((titles, users))
+    return titles[order].astype(np.int32), values[order], run_starts(users[order])
 
-    titles: np.ndarray
-    values: np.ndarray
-    starts: np.ndarray
 
-    @classmethod
-    def of(cls, users: np.ndarray, titles: np.ndarray, values: np.ndarray) -> Sheet:
-        """Order entries by user. Sums then run in the same order for titles with the same raters."""
-        order = np.lexsort((titles, users))
-        return cls(titles[order].astype(np.int32), values[order], run_starts(users[order]))
-
-    def pack(self) -> pa.RecordBatch:
-        """One row of raw bytes, which crosses between the JVM and Python as a plain copy."""
-        return pa.record_batch({name: [array.tobytes()] for name, array in zip(self._fields, self)})
-
-    @classmethod
-    def unpack(cls, row: dict[str, bytes]) -> Sheet:
-        """The inverse of :meth:`pack`."""
-        return cls(
-            np.frombuffer(row["titles"], np.int32).astype(np.intp),
-            np.frombuffer(row["values"], np.float64),
-            np.frombuffer(row["starts"], np.int64),
-        )
-
-    def add_product(self, columns: np.ndarray, totals: np.ndarray) -> None:
-        """Add this sheet's product with each row of ``columns`` to the same row of ``totals``."""
-        sizes = np.diff(self.starts, append=len(self.values))
+def multiply_sheets(sheets: Iterable[Sheet], columns: np.ndarray) -> np.ndarray:
+    """The sheets' product with each row of ``columns``, in the same shape."""
+    totals = np.zeros_like(columns)
+    for titles, values, starts in sheets:
+        titles, sizes = titles.astype(np.intp), np.diff(starts, append=len(values))
         for column, total in zip(columns, totals):
-            per_user = np.add.reduceat(self.values * column.take(self.titles), self.starts)
-            total += np.bincount(self.titles, self.values * np.repeat(per_user, sizes), len(total))
+            per_user = np.add.reduceat(values * column.take(titles), starts)
+            total += np.bincount(titles, values * np.repeat(per_user, sizes), len(total))
+    return totals

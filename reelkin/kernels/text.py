@@ -6,7 +6,8 @@ that the texts share in any order, then their longest common subsequence. Neithe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from reelkin.kernels.arrays import slices_within
 
 # The bounds fold all characters onto this many symbols; folding can only raise them.
 _SYMBOLS = 48
-_PAIRS_AT_ONCE = 1 << 19
+_PAIRS_AT_ONCE = 1 << 20
 _WORD_BITS = 64
 
 
@@ -44,7 +45,7 @@ def match_score(title: str, query: str) -> int:
 class _Texts(NamedTuple):
     """Texts in order of length, as symbols laid end to end and as symbol counts."""
 
-    rows: np.ndarray
+    rows: list[int]
     lengths: np.ndarray
     starts: np.ndarray
     symbols: np.ndarray
@@ -61,10 +62,10 @@ class _Texts(NamedTuple):
             [points - ord("a"), points - ord("0") + 26],
             36 + points % (_SYMBOLS - 36),
         )
-        cells = symbols.astype(np.int64) * len(texts) + np.repeat(np.arange(len(texts)), lengths)
-        counts = np.bincount(cells, minlength=_SYMBOLS * len(texts)).reshape(_SYMBOLS, len(texts))
+        cells = np.repeat(np.arange(len(texts)), lengths) * _SYMBOLS + symbols
+        counts = np.bincount(cells, minlength=len(texts) * _SYMBOLS).reshape(len(texts), _SYMBOLS)
         starts = np.cumsum(lengths) - lengths
-        return cls(rows, lengths, starts, symbols, counts.astype(np.min_scalar_type(lengths[-1])))
+        return cls(rows.tolist(), lengths, starts, symbols, counts.astype(np.min_scalar_type(lengths[-1])))
 
 
 def matching_pairs(
@@ -79,13 +80,13 @@ def matching_pairs(
     def score(row: int, column: int) -> int:
         return match_score(titles[right.rows[column]], queries[left.rows[row]])
 
-    stretch = length_ratio(cutoff)
+    stretch, count_shared = length_ratio(cutoff), _symbol_counter(right)
     for part in slices_within(np.full(len(queries), len(titles)), _PAIRS_AT_ONCE):
         lengths = left.lengths[part]
         band = slice(*np.searchsorted(right.lengths, [lengths[0] / stretch, lengths[-1] * stretch]))
         if band.start == band.stop:
             continue
-        ceilings = _shared_symbols(left.counts[:, part], right.counts[:, band]) * np.float32(200)
+        ceilings = count_shared(left.counts[part], band) * np.float32(200)
         ceilings /= lengths[:, None].astype(np.float32) + right.lengths[band].astype(np.float32)
         floors = np.full(len(queries), cutoff)
         if best_only:
@@ -97,15 +98,15 @@ def matching_pairs(
         common = _common_subsequence(left, right, rows, columns)
         bounds = np.rint(200 * common / (left.lengths[rows] + right.lengths[columns]))
         survivors = np.flatnonzero(bounds >= floors[rows])
+        survivors = survivors[np.argsort(-bounds[survivors])]
 
-        hits = []
-        for pair in survivors[np.argsort(-bounds[survivors])]:
-            row, column = rows[pair], columns[pair]
-            if bounds[pair] >= floors[row]:
+        hits, floors = [], floors.tolist()
+        for row, column, bound in zip(*(values[survivors].tolist() for values in (rows, columns, bounds))):
+            if bound >= floors[row]:
                 hits.append((row, column, score(row, column)))
                 if best_only:
                     floors[row] = max(floors[row], hits[-1][2])
-        yield from ((left.rows[r], right.rows[c], value) for r, c, value in hits if value >= floors[r])
+        yield from ((left.rows[row], right.rows[column], value) for row, column, value in hits if value >= floors[row])
 
 
 def length_ratio(cutoff: int) -> float:
@@ -113,14 +114,23 @@ def length_ratio(cutoff: int) -> float:
     return 200 / (cutoff - 0.501) - 1
 
 
-def _shared_symbols(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    left = np.minimum(left.astype(np.int64), right.max()).astype(right.dtype)
-    shared = np.zeros((left.shape[1], right.shape[1]), dtype=right.dtype)
-    for mine, theirs in zip(left, right):
-        # Queries have few different counts of a symbol, so each count is compared only once.
-        levels, level_of = np.unique(mine, return_inverse=True)
-        shared += np.minimum(levels[:, None], theirs)[level_of]
-    return shared
+def _symbol_counter(titles: _Texts) -> Callable[[np.ndarray, slice], np.ndarray]:
+    """A function from queries' symbol counts to the symbols that they share with a band of the titles."""
+
+    @lru_cache(maxsize=1024)
+    def shared_with(symbol: int, count: int) -> np.ndarray:
+        theirs = titles.counts[:, symbol]
+        return np.minimum(theirs, min(count, theirs.max()))
+
+    def count_shared(queries: np.ndarray, band: slice) -> np.ndarray:
+        shared = np.zeros((len(queries), band.stop - band.start), dtype=titles.counts.dtype)
+        for counts, totals in zip(queries.tolist(), shared):
+            for symbol, count in enumerate(counts):
+                if count:
+                    totals += shared_with(symbol, count)[band]
+        return shared
+
+    return count_shared
 
 
 def _common_subsequence(left: _Texts, right: _Texts, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

@@ -55,9 +55,9 @@ class Biases:
 
         entries = scaled.join(totals, "title_id").withColumn("value", F.col("user_weight") * weight)
         start = totals.withColumn("residual", F.array(F.col("unexplained") * weight))
-        with open_panel(entries, start, {"residual": 1}) as panel:
-            solved = totals.join(solve_shifted(panel).to_frame("solution"), "title_id")
-            titles = stage(solved.select("title_id", "n_cells", (F.col("solution")[0] * weight).alias("title_bias")))
+        with open_panel(entries, start, "residual", 1) as panel:
+            solved = solve_shifted(panel).to_frame("solution")
+        titles = solved.select("title_id", "n_cells", (F.col("solution")[0] * weight).alias("title_bias"))
         return cls._given_titles(cells, mean, titles, penalty)
 
     @classmethod

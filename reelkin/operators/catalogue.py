@@ -12,16 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.ranking import number_rows
+from reelkin.operators.ranking import number_rows, ordered_ids
 from reelkin.sources.scratch import stage
 
 # Names in a genre list that say nothing about a film.
 UNKNOWN_GENRES = ("", "(none)")
 
 
-def index_titles(titles: DataFrame, name: str = "item_idx") -> DataFrame:
-    """Number rows with distinct titles from 0 in code point order."""
-    return number_rows(titles, ["title"], name)
+def index_titles(titles: DataFrame) -> DataFrame:
+    """Add ``item_idx`` to rows with distinct titles: from 0, without gaps, in code point order."""
+    return number_rows(titles, ["title"], "item_idx")
 
 
 def decode_titles(rows: DataFrame, titles: DataFrame, **columns: str) -> DataFrame:
@@ -48,7 +48,7 @@ class Catalogue:
     @classmethod
     def of(cls, movies: DataFrame) -> Catalogue:
         """Number the distinct non-null titles of a table with ``movie_id`` and ``title``."""
-        titles = index_titles(movies.select("title").dropna().distinct(), "title_id")
+        titles = ordered_ids(movies.select("title").dropna().distinct(), ["title"], "title_id")
         return cls(titles, stage(movies.join(titles, "title").drop("title")))
 
     def attach(self, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.vectors import dot, is_nonzero, snapped, transformed
 from reelkin.operators.cells import RatingMatrix, observed
 from reelkin.operators.iteration import leading_eigenpairs
-from reelkin.operators.panels import open_panel, sum_vectors
+from reelkin.operators.panels import Blocks, Panel, open_panel, sum_vectors
 from reelkin.sources.scratch import stage
 
 # A vector shorter than this share of the largest singular value is rounding noise.
@@ -22,7 +22,7 @@ _ZERO_VARIANCE = 1e-13
 
 @dataclass(frozen=True)
 class Embedding:
-    """A decomposed matrix. ``vectors(title_id, n_users, title_mean, features)`` holds the rows of ``U Σ``."""
+    """A decomposed matrix. ``vectors`` has the matrix's titles with their rows of ``U Σ`` as ``features``."""
 
     matrix: RatingMatrix
     centered: bool
@@ -38,16 +38,12 @@ class Embedding:
         """
         width = max(16, round(1.6 * rank))
         trial = F.expr(f"transform(sequence(1, {width}), j -> xxhash64(title_id, j) / 9.3E18)")
-        start = matrix.titles.withColumn("trial", trial)
-        with open_panel(matrix.entries(centered), start, {"trial": width}) as panel:
+        with open_panel(matrix.entries(centered), matrix.titles.withColumn("trial", trial), "trial", width) as panel:
             squares, panel = leading_eigenpairs(panel, rank, tolerance)
-            images = stage(matrix.titles.join(panel.to_frame("image"), "title_id"))
-        sigma = np.sqrt(squares * (squares > _ZERO_VARIANCE * squares.max(initial=0.0))) + 0.0
-        if not sigma.all():
-            sigma = sigma[: matrix.cells.select("user_id").distinct().count()]
-        scale = np.diag(_dominant_signs(images, len(sigma)) * _inverse(sigma))
-        vectors = images.select("title_id", "n_users", "title_mean", transformed("image", scale).alias("features"))
-        return cls(matrix, centered, sigma, vectors).truncated(rank)
+            sigma = np.sqrt(np.where(squares > _ZERO_VARIANCE * squares.max(initial=0.0), squares, 0.0))
+            if not sigma.all():
+                sigma = sigma[: matrix.cells.select("user_id").distinct().count()]
+            return cls(matrix, centered, sigma, _with_features(panel, sigma).to_frame("features"))
 
     @property
     def width(self) -> int:
@@ -62,7 +58,7 @@ class Embedding:
     def truncated(self, rank: int) -> Embedding:
         """The embedding of a lower rank, which needs no further pass over the ratings."""
         shorter = replace(self, singular_values=self.singular_values[:rank])
-        return replace(shorter, vectors=stage(shorter._snap(self.vectors)))
+        return replace(shorter, vectors=shorter._snap(self.vectors))
 
     def user_vectors(self) -> DataFrame:
         """``(user_id, features)`` with the rows of ``V Σ``."""
@@ -129,6 +125,16 @@ def _inverse(values: np.ndarray) -> np.ndarray:
     return np.divide(1.0, values, out=np.zeros(len(values)), where=values > 0)
 
 
-def _dominant_signs(images: DataFrame, width: int) -> np.ndarray:
-    signs = ", ".join(f"if(max(image[{i}]) >= -min(image[{i}]), 1, -1)" for i in range(width))
-    return np.array(images.agg(F.expr(f"array({signs})")).first()[0])
+def _with_features(panel: Panel, sigma: np.ndarray) -> Panel:
+    """Turn the block ``image``, which is ``U Σ²``, into signed and snapped ``features``."""
+    above, below = panel.fold(
+        lambda rows: np.stack([rows["image"], -rows["image"]]).max(axis=1, initial=0.0), np.maximum
+    )
+    scale = np.where(above >= below, 1.0, -1.0)[: len(sigma)] * _inverse(sigma)
+    least = _ZERO_NORM * sigma.max(initial=0.0)
+
+    def step(rows: Blocks) -> Blocks:
+        features = rows["image"][:, : len(scale)] * scale
+        return {"features": np.where(np.linalg.norm(features, axis=1, keepdims=True) < least, 0.0, features + 0.0)}
+
+    return panel.update(step)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelkin.kernels.text import length_ratio, matching_pairs
 from reelkin.operators.ranking import first_per_group, running_totals
-from reelkin.operators.tiles import Comparison, broadcast_if_small, compare_in_tiles, compare_with_broadcast
+from reelkin.operators.tiles import Comparison, broadcast_if_small, compare_in_tiles, compare_with_broadcast, full_width
 from reelkin.settings import MATCH_CUTOFF, Limits
 from reelkin.sources.scratch import stage
 
@@ -98,8 +98,7 @@ class TitleMatcher:
         """Score texts against a broadcast copy of the spellings, or in tiles of compatible lengths."""
         compare = _tile_scores(cutoff, best_only)
         if self._copy is not None:
-            spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "query")
-            return compare_with_broadcast(spread, self._copy, compare, _PAIR_SCHEMA)
+            return compare_with_broadcast(texts, self._copy, compare, _PAIR_SCHEMA)
         length, stretch = F.length("query"), length_ratio(cutoff)
         bands = F.sequence(_band(F.ceil(length / stretch)), _band(F.floor(length * stretch)))
         targets = self._spellings.select("spelling", _band(F.length("spelling")).alias("block"))
@@ -122,7 +121,8 @@ def _fragments(texts: DataFrame, column: str, step: int) -> DataFrame:
     """The distinct substrings that start at every ``step``-th position of each text."""
     starts = F.sequence(F.lit(1), F.length(column), F.lit(step))
     pieces = F.transform(starts, lambda start: F.col(column).substr(start, F.lit(_FRAGMENT_LENGTH)))
-    return texts.select(F.explode(F.array_distinct(pieces)).alias("fragment"), "owner")
+    spread = texts.repartition(full_width(texts.sparkSession))
+    return spread.select(F.explode(F.array_distinct(pieces)).alias("fragment"), "owner")
 
 
 def _band(length: Column) -> Column:

@@ -93,9 +93,8 @@ class VectorIndex:
         names = [name for name in queries.columns if name not in search]
         queries = queries.where(F.col("depth") > 0)
         if self._copy is not None:
-            spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, *names)
             schema = f"{column_types(queries, names)}, {_HIT_COLUMNS}"
-            hits = compare_with_broadcast(spread, self._copy, _tile_search(metric, names), schema)
+            hits = compare_with_broadcast(queries, self._copy, _tile_search(metric, names), schema)
         else:
             # Equal queries become one probe, so copies of a vector do not all visit each other.
             probes = stage(queries.select(search).distinct().withColumn("probe", F.monotonically_increasing_id()))

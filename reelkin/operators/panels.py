@@ -2,8 +2,8 @@
 
 With ``M`` the sparse title-by-user matrix, the decomposition, the random walk and the bias model
 all multiply a few dense per-title columns by ``M Mᵀ`` again and again. A *panel* holds such columns
-as named blocks. ``M Mᵀ`` itself, which pairs all titles of each user, is never formed, and nothing
-per user ever leaves the executors.
+as named blocks. ``M Mᵀ`` itself, which pairs all titles of each user, is never formed, and neither
+ratings nor anything per user ever leaves the executors.
 
 While a block fits the broadcast limit, a product is one scan of cached entries without shuffling
 them. Beyond it, the blocks stay in a table and a product is two joins with pre-aggregated sums.
@@ -11,29 +11,33 @@ them. Beyond it, the blocks stay in a table and a product is two joins with pre-
 
 from __future__ import annotations
 
+import pickle
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import weighted_sum, zeros
 from reelkin.kernels.arrays import from_matrix, to_matrix
-from reelkin.kernels.sheets import SHEET_SCHEMA, Sheet
-from reelkin.operators.tiles import map_tables, task_count
+from reelkin.kernels.sheets import make_sheet, multiply_sheets
+from reelkin.operators.tiles import column_types, map_tables, task_count
 from reelkin.settings import Limits
 from reelkin.sources.scratch import stage
 
 Blocks = dict[str, np.ndarray]
 RowStep = Callable[[Blocks], Blocks]
+Measure = Callable[[Blocks], np.ndarray]
 
 _LEAST_TASK_ENTRIES = 100_000
-# Partial sums are exchanged in pieces of this many numbers.
-_PIECE = 1 << 13
-_PIECES_PER_GROUP = 256
+# A table up to this size travels inside the plans that use it.
+_INLINE_BYTES = 1 << 20
 
 
 def sum_vectors(entries: DataFrame, vectors: DataFrame, on: str, by: str, width: int) -> DataFrame:
@@ -42,156 +46,170 @@ def sum_vectors(entries: DataFrame, vectors: DataFrame, on: str, by: str, width:
     return joined.groupBy(by).agg(weighted_sum("features", "value", width).alias("features"))
 
 
+class Panel(ABC):
+    """Dense blocks with one row per title. Every method leaves the panel itself unchanged."""
+
+    @abstractmethod
+    def update(self, step: RowStep) -> Panel:
+        """Set blocks from the present ones. The step must treat each title's row on its own."""
+
+    @abstractmethod
+    def fold(self, measure: Measure, combine: np.ufunc) -> np.ndarray:
+        """Combine a small measure of the blocks over all runs of rows."""
+
+    @abstractmethod
+    def multiply(self, source: str, target: str) -> Panel:
+        """Set ``target`` to ``M Mᵀ source``."""
+
+    @abstractmethod
+    def to_frame(self, name: str) -> DataFrame:
+        """The titles that the panel was opened with, and one block's rows as an array column."""
+
+    def inner(self, left: str, right: str) -> np.ndarray:
+        """The small matrix ``leftᵀ right``."""
+        return self.fold(lambda rows: rows[left].T @ rows[right], np.add)
+
+
 @contextmanager
-def open_panel(entries: DataFrame, start: DataFrame, widths: dict[str, int]) -> Iterator[Panel]:
+def open_panel(entries: DataFrame, titles: DataFrame, block: str, width: int) -> Iterator[Panel]:
     """A panel over ``entries(user_id, title_id, value)``.
 
-    ``start`` has one row per title of the entries: ``title_id``, its number of entries ``n_cells``,
-    and an array column for each of the first blocks, whose names and ``widths`` are given.
+    ``titles`` has one row of numbers per title of the entries, with ``title_id``, its count of entries
+    ``n_cells``, and an array column ``block`` of the given ``width`` that becomes the first block.
     """
     spark = entries.sparkSession
     limits = Limits.of(spark)
-    n_titles, n_entries = start.agg(F.count("*"), F.sum("n_cells")).first()
-    entries, start = entries.select("user_id", "title_id", "value"), start.select("title_id", *widths)
-    if 8 * n_titles * sum(widths.values()) > limits.broadcast_bytes:
-        yield JoinedPanel(stage(entries), start, widths)
+    n_titles, n_entries = titles.agg(F.count("*"), F.sum("n_cells")).first()
+    entries = entries.select("user_id", "title_id", "value")
+    if 8 * n_titles * (width + len(titles.columns)) > limits.broadcast_bytes:
+        yield _JoinedPanel(stage(entries), titles, {block: width})
         return
-    table = start.toArrow().sort_by("title_id")
-    ids = table["title_id"].to_numpy()
-    blocks = {name: to_matrix(table[name]) if n_titles else np.zeros((0, n)) for name, n in widths.items()}
+    table = titles.toArrow().sort_by("title_id")
+    blocks = {block: to_matrix(table[block]) if n_titles else np.zeros((0, width))}
     tasks = task_count(spark, n_entries or 0, _LEAST_TASK_ENTRIES, limits.task_entries)
-    sheets = _pack_sheets(entries.repartition(tasks, "user_id"), ids).persist()
+    sheets = _pack_sheets(entries.repartition(tasks, "user_id"), table["title_id"].to_numpy())
+    sheets.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield BroadcastPanel(sheets, min(tasks, 2 * spark.sparkContext.defaultParallelism), ids, blocks)
+        yield _BroadcastPanel(spark, _few_tasks(sheets), table.drop_columns(block), blocks)
     finally:
         sheets.unpersist()
 
 
-def _pack_sheets(entries: DataFrame, ids: np.ndarray) -> DataFrame:
-    """One sheet per partition. No user can overfill it, having at most one entry per title."""
-    known = entries.sparkSession.sparkContext.broadcast(ids)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if filled := [batch for batch in batches if batch.num_rows]:
-            users, titles, values = (column.to_numpy() for column in pa.Table.from_batches(filled).columns)
-            yield Sheet.of(users, np.searchsorted(known.value, titles), values).pack()
-
-    return entries.mapInArrow(pack, SHEET_SCHEMA)
-
-
 @dataclass(frozen=True)
-class BroadcastPanel:
-    """Blocks of checked size, broadcast to the cached sheets for each product."""
+class _BroadcastPanel(Panel):
+    """Blocks of checked size, broadcast to the cached sheets for each product.
+
+    The sheets are an RDD because a pass is plain array work per partition, with nothing to plan.
+    """
 
-    sheets: DataFrame
-    tasks: int
-    ids: np.ndarray
+    spark: SparkSession
+    sheets: RDD
+    titles: pa.Table
     blocks: Blocks
 
-    def update(self, step: RowStep) -> BroadcastPanel:
-        """Set blocks from the present ones. The step must treat each title's row on its own."""
+    def update(self, step: RowStep) -> Panel:
         return replace(self, blocks=self.blocks | step(self.blocks))
 
-    def inner(self, left: str, right: str) -> np.ndarray:
-        """The small matrix ``leftᵀ right``."""
-        return self.blocks[left].T @ self.blocks[right]
+    def fold(self, measure: Measure, combine: np.ufunc) -> np.ndarray:
+        return measure(self.blocks)
 
-    def multiply(self, source: str, target: str) -> BroadcastPanel:
-        """Set ``target`` to ``M Mᵀ source``."""
-        spark = self.sheets.sparkSession
+    def multiply(self, source: str, target: str) -> Panel:
         block = self.blocks[source]
-        columns = spark.sparkContext.broadcast(np.ascontiguousarray(block.T))
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros_like(columns.value)
-            for batch in batches:
-                for row in batch.to_pylist():
-                    Sheet.unpack(row).add_product(columns.value, totals)
-            yield _to_pieces(totals)
-
-        pieces = self.sheets.coalesce(self.tasks).mapInArrow(partial_sums, _PIECE_SCHEMA)
-        product = _add_pieces(pieces, self.tasks, block.T.shape).T
+        columns = self.spark.sparkContext.broadcast(np.ascontiguousarray(block.T))
+        partial = self.sheets.mapPartitions(lambda sheets: enumerate(multiply_sheets(sheets, columns.value)))
+        if partial.getNumPartitions() * block.nbytes > 4 * Limits.of(self.spark).broadcast_bytes:
+            partial = partial.reduceByKey(np.add, block.shape[1])
+        product = np.zeros(block.shape, order="F")
+        for number, column in partial.collect():
+            product[:, number] += column
         columns.destroy()
         return replace(self, blocks=self.blocks | {target: product})
 
     def to_frame(self, name: str) -> DataFrame:
-        """``(title_id, <name>)`` with the block's rows as arrays."""
-        table = pa.table({"title_id": self.ids, name: from_matrix(self.blocks[name])})
-        return self.sheets.sparkSession.createDataFrame(table)
+        table = self.titles.append_column(name, from_matrix(self.blocks[name]))
+        rows = self.spark.createDataFrame(table)
+        return stage(rows) if table.nbytes > _INLINE_BYTES else rows
 
 
 @dataclass(frozen=True)
-class JoinedPanel:
-    """Blocks of any size, as array columns of a table with one row per title."""
+class _JoinedPanel(Panel):
+    """Blocks of any size, as array columns of a table. Row steps wait until their result is needed."""
 
     entries: DataFrame
     rows: DataFrame
     widths: dict[str, int]
+    steps: tuple[RowStep, ...] = ()
 
-    def update(self, step: RowStep) -> JoinedPanel:
-        """Set blocks from the present ones. The step must treat each title's row on its own."""
-        names = list(self.widths)
-        shapes = step({name: np.zeros((0, width)) for name, width in self.widths.items()})
-        widths = self.widths | {name: block.shape[1] for name, block in shapes.items()}
+    def update(self, step: RowStep) -> Panel:
+        return replace(self, steps=(*self.steps, step))
 
-        def apply(batch: pa.Table) -> pa.Table:
-            blocks = {name: to_matrix(batch[name]) for name in names}
-            columns = {name: from_matrix(block) for name, block in (blocks | step(blocks)).items()}
-            return pa.table({"title_id": batch["title_id"]} | columns)
+    def fold(self, measure: Measure, combine: np.ufunc) -> np.ndarray:
+        blocks_of = self._reader()
 
-        schema = ", ".join(["title_id bigint", *(f"{name} array<double>" for name in widths)])
-        return replace(self, rows=map_tables(self.rows, apply, schema), widths=widths)
+        def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            return reduce(combine, (measure(blocks_of(batch)) for batch in batches), measure(blocks_of(None)))
 
-    def inner(self, left: str, right: str) -> np.ndarray:
-        """The small matrix ``leftᵀ right``."""
-        shape = self.widths[left], self.widths[right]
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            products = (to_matrix(batch[0]).T @ to_matrix(batch[1]) for batch in batches if batch.num_rows)
-            yield _to_pieces(sum(products, np.zeros(shape)))
+        return _per_partition(self.rows, summarize).treeReduce(combine)
 
-        tasks = 2 * self.rows.sparkSession.sparkContext.defaultParallelism
-        sides = self.rows.select(F.col(left).alias("left"), F.col(right).alias("right")).coalesce(tasks)
-        return _add_pieces(sides.mapInArrow(partial_sums, _PIECE_SCHEMA), tasks, shape)
-
-    def multiply(self, source: str, target: str) -> JoinedPanel:
-        """Set ``target`` to ``M Mᵀ source``."""
-        rows, width = stage(self.rows), self.widths[source]
+    def multiply(self, source: str, target: str) -> Panel:
+        widths = {name: block.shape[1] for name, block in self._reader()(None).items() if name != target}
+        rows, width = self._settled(list(widths)), widths[source]
         block = rows.select("title_id", F.col(source).alias("features"))
         per_user = stage(sum_vectors(self.entries, block, "title_id", "user_id", width))
         product = sum_vectors(self.entries, per_user, "user_id", "title_id", width)
         rows = rows.join(product, "title_id", "left").withColumn(target, F.coalesce("features", zeros(width)))
-        return replace(self, rows=stage(rows.drop("features")), widths=self.widths | {target: width})
+        return _JoinedPanel(self.entries, stage(rows.drop("features")), widths | {target: width})
 
     def to_frame(self, name: str) -> DataFrame:
-        """``(title_id, <name>)`` with the block's rows as arrays."""
-        return self.rows.select("title_id", name)
+        return self._settled([name])
 
+    def _reader(self) -> Callable[[pa.RecordBatch | pa.Table | None], Blocks]:
+        """A function from a batch of the table, or from no rows, to its blocks after the waiting steps."""
+        widths, steps = self.widths, self.steps
+
+        def read(batch: pa.RecordBatch | pa.Table | None) -> Blocks:
+            blocks = {name: to_matrix(batch[name]) if batch else np.zeros((0, n)) for name, n in widths.items()}
+            for step in steps:
+                blocks |= step(blocks)
+            return blocks
+
+        return read
+
+    def _settled(self, names: list[str]) -> DataFrame:
+        """The titles with the named blocks, after the waiting steps."""
+        blocks_of, plain = self._reader(), [name for name in self.rows.columns if name not in self.widths]
+
+        def apply(batch: pa.Table) -> pa.Table:
+            blocks = blocks_of(batch)
+            return pa.table({name: batch[name] for name in plain} | {name: from_matrix(blocks[name]) for name in names})
+
+        schema = ", ".join([column_types(self.rows, plain), *(f"{name} array<double>" for name in names)])
+        return stage(map_tables(self.rows, apply, schema))
+
+
+def _pack_sheets(entries: DataFrame, ids: np.ndarray) -> RDD:
+    """One sheet per partition. No user can overfill it, having at most one entry per title."""
+    known = entries.sparkSession.sparkContext.broadcast(ids)
+    schema = pa.schema({"user_id": pa.int64(), "title_id": pa.int64(), "value": pa.float64()})
 
-Panel = BroadcastPanel | JoinedPanel
+    def pack(batches: Iterator[pa.RecordBatch]) -> tuple:
+        table = pa.Table.from_batches((batch.cast(schema) for batch in batches), schema)
+        users, titles, values = (column.to_numpy() for column in table.columns)
+        return make_sheet(users, np.searchsorted(known.value, titles), values)
 
-_PIECE_SCHEMA = "start bigint, numbers binary"
+    return _per_partition(entries, pack)
 
 
-def _to_pieces(totals: np.ndarray) -> pa.RecordBatch:
-    flat = totals.ravel()
-    starts = np.arange(0, max(flat.size, 1), _PIECE)
-    return pa.record_batch({"start": starts, "numbers": [flat[at : at + _PIECE].tobytes() for at in starts]})
+def _per_partition(rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], object]) -> RDD:
+    """One Python object for each partition, made from its rows in Arrow batches."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"pickled": [pickle.dumps(summarize(batches))]})
 
-def _add_pieces(pieces: DataFrame, copies: int, shape: tuple[int, int]) -> np.ndarray:
-    """Add up the tasks' partial sums, as a tree on the executors until what is left is small."""
+    return rows.mapInArrow(run, "pickled binary").rdd.map(lambda row: pickle.loads(row[0]))
 
-    def add(group: pa.Table) -> pa.Table:
-        numbers = sum(map(np.frombuffer, group["numbers"].to_pylist()))
-        return pa.table({"start": group["start"][:1], "numbers": [numbers.tobytes()]})
 
-    total = np.zeros(shape[0] * shape[1])
-    budget = Limits.of(pieces.sparkSession).broadcast_bytes
-    while copies > 1 and copies * total.nbytes > budget:
-        copies = -(-copies // _PIECES_PER_GROUP)
-        branches = pieces.withColumn("branch", F.pmod(F.xxhash64("numbers"), F.lit(copies)))
-        pieces = branches.groupBy("start", "branch").applyInArrow(add, _PIECE_SCHEMA)
-    for start, numbers in pieces.collect():
-        total[start : start + _PIECE] += np.frombuffer(numbers)
-    return total.reshape(shape)
+def _few_tasks(sheets: RDD) -> RDD:
+    """At most two tasks per core, since each task ships a whole block of partial sums."""
+    tasks = 2 * sheets.context.defaultParallelism
+    return sheets.coalesce(tasks) if sheets.getNumPartitions() > tasks else sheets

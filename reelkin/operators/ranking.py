@@ -31,13 +31,18 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> Data
     return top_per_group(rows, group, order, 1).drop("rank")
 
 
+def ordered_ids(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Give the rows stable ids that rise, with gaps, in an order that has no ties."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stage(ranges.withColumn(name, F.monotonically_increasing_id()))
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 0, without gaps, in an order that has no ties.
 
     Rows are sorted in ranges and numbered within each; only the ranges' sizes are collected.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = stage(ranges.withColumn(name, F.monotonically_increasing_id()))
+    placed = ordered_ids(rows, order, name)
     (offset,) = _totals_before(placed, F.shiftright(name, _PLACE_BITS).cast("int"), [F.count("*")])
     return placed.withColumn(name, offset + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1))
 

@@ -11,22 +11,28 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from reelkin.operators.tallies import report_table
 from reelkin.settings import Limits
 from reelkin.sources.scratch import stage
 
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 
-_TILES_PER_TASK = 32
+_TILES_PER_TASK = 16
+
+
+def full_width(spark: SparkSession) -> int:
+    """The number of tasks that keeps the cluster busy."""
+    return spark.sparkContext.defaultParallelism
 
 
 def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:
     """Tasks for an amount of work: all cores if each gets ``least``, and enough that none exceeds ``most``."""
-    return int(max(1, min(spark.sparkContext.defaultParallelism, work // least), -(-work // most)))
+    return int(max(1, min(full_width(spark), work // least), -(-work // most)))
 
 
 def map_tables(
@@ -57,10 +63,11 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column, order: str) -> Broadc
 
 
 def compare_with_broadcast(probes: DataFrame, targets: Broadcast, compare: Comparison, schema: str) -> DataFrame:
-    """Compare every batch of probes with the broadcast targets."""
+    """Deal the probes evenly to all cores and compare each batch with the broadcast targets."""
+    spark = probes.sparkSession
     if not targets.value.num_rows:
-        return probes.sparkSession.createDataFrame([], schema)
-    return map_tables(probes, lambda batch: compare(batch, targets.value), schema)
+        return report_table(spark, [], schema)
+    return map_tables(probes.repartition(full_width(spark)), lambda batch: compare(batch, targets.value), schema)
 
 
 def compare_in_tiles(
@@ -77,32 +84,37 @@ def compare_in_tiles(
 
     grid = stage(shards(probes, "_row").join(shards(targets, "_column"), "block"))
     n_tiles = grid.agg(F.sum(F.col("_rows") * F.col("_columns"))).first()[0] or 0
+    # A block's tiles are numbered consecutively, from a start that its hash picks.
+    tile = F.hash("block") + F.col("_row") * F.col("_columns") + F.col("_column")
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
             side.join(grid, "block")
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(F.concat_ws("/", "block", "_row", "_column").alias("tile"), *side.columns)
+            .select(tile.alias("tile"), *side.columns)
         )
 
     return cogroup_tiles(deal(probes, "_row", "_column"), deal(targets, "_column", "_row"), n_tiles, compare, schema)
 
 
 def cogroup_tiles(left: DataFrame, right: DataFrame, n_tiles: int, compare: Comparison, schema: str) -> DataFrame:
-    """Compare the two sides of every ``tile`` that has both.
+    """Compare the two sides of every ``(block, tile)`` that has both.
 
-    The task count is explicit because tiles are light in bytes and heavy in work, which adaptive
-    coalescing would misjudge.
+    Tiles are dealt to tasks in turn by their number, because they are light in bytes and heavy in
+    work, which adaptive coalescing would misjudge.
     """
     nothing = to_arrow_schema(DataType.fromDDL(schema)).empty_table()
-    tasks = 2 * task_count(left.sparkSession, n_tiles, 1, _TILES_PER_TASK)
+    tasks = task_count(left.sparkSession, n_tiles, 1, _TILES_PER_TASK)
 
     def run(probes: pa.Table, targets: pa.Table) -> pa.Table:
         if not (probes.num_rows and targets.num_rows):
             return nothing
         return compare(probes.combine_chunks(), targets.combine_chunks()).cast(nothing.schema)
 
-    # Fresh column identities keep Spark from confusing sides that share a source.
-    left, right = (side.toDF(*side.columns).repartition(tasks, "tile").groupBy("tile") for side in (left, right))
-    return left.cogroup(right).applyInArrow(run, schema)
+    def gather(side: DataFrame) -> GroupedData:
+        # Fresh column identities keep Spark from confusing sides that share a source.
+        dealt = side.toDF(*side.columns).withColumn("_task", F.pmod("tile", F.lit(tasks)).cast("int"))
+        return dealt.repartitionById(tasks, "_task").groupBy("_task", "block", "tile")
+
+    return gather(left).cogroup(gather(right)).applyInArrow(run, schema)

@@ -8,10 +8,10 @@ deciding AS (
 CURRENT_RATINGS = f"""
 WITH {_DECIDING.format("rating_changes", "user_id, movie_id")},
 logged AS (
-    SELECT user_id, movie_id, nullif(rating, 'NaN'::DOUBLE) AS value, received_at FROM ratings
+    SELECT user_id, movie_id, if(isnan(rating), NULL, rating) AS value, received_at FROM ratings
     QUALIFY row_number() OVER (
         PARTITION BY user_id, movie_id ORDER BY received_at DESC, value DESC NULLS LAST) = 1)
-SELECT user_id, movie_id, nullif(rating, 'NaN'::DOUBLE) AS rating, changed_at AS updated_at
+SELECT user_id, movie_id, if(isnan(rating), NULL, rating) AS rating, changed_at AS updated_at
 FROM deciding WHERE change_type = 'upsert'
 UNION ALL
 SELECT * FROM logged ANTI JOIN deciding USING (user_id, movie_id)
