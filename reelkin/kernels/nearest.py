@@ -1,7 +1,13 @@
-"""Nearest items of each query within one tile of vectors."""
+"""Nearest items of each query within one tile of vectors.
+
+A cheap screen of all pairs picks a shortlist, and only that gets exact costs. Results are query rows,
+item rows and costs, cheapest first. Undefined costs are infinite, and ties take the earlier item.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -25,31 +31,31 @@ def tile_vectors(queries: pa.Table, items: pa.Table, metric: Metric) -> list[np.
 
 
 def nearest_rows(queries: np.ndarray, items: np.ndarray, depths: np.ndarray, metric: Metric) -> Hits:
-    """Query rows, item rows and costs of each query's ``depth`` cheapest items, cheapest first.
+    """Each query's ``depth`` cheapest items.
 
-    Undefined costs are infinite, and ties take the earlier item. Equal queries are searched once.
+    Equal queries are searched once, and of equal items only as many as a list can hold.
     """
-    distinct, copy_of = np.unique(queries, axis=0, return_inverse=True)
-    depths = np.minimum(depths, len(items))
-    deepest = np.zeros(len(distinct), dtype=np.int64)
+    depths, (firsts, copy_of) = np.minimum(depths, len(items)), _copies(queries)
+    deepest = np.zeros(len(firsts), dtype=np.int64)
     np.maximum.at(deepest, copy_of, depths)
-    magnitudes = inner(distinct, distinct) + inner(items, items).max()
-
-    found = []
-    step, by_axis = max(8, _WORKING_SET // len(items)), np.asfortranarray(items)
-    for start in range(0, len(distinct), step):
-        part = slice(start, start + step)
-        rows, columns = _shortlist(_screen(distinct[part], by_axis, metric), deepest[part], magnitudes[part])
-        found.append(_cheapest(distinct[part], items, rows, columns, deepest[part][rows], metric)[1:])
-    columns, costs = map(np.concatenate, zip(*found))
+    useful = np.sort(first_per_row(_copies(items)[1], deepest.max()))
+    _, columns, costs = _search(queries[firsts], items[useful], deepest, metric)
     rows, picks = spread((np.cumsum(deepest) - deepest)[copy_of], depths)
-    return rows, columns[picks], costs[picks]
+    return rows, useful[columns[picks]], costs[picks]
+
+
+def nearest_open(
+    queries: np.ndarray, items: np.ndarray, times: np.ndarray, until: np.ndarray, depth: int, metric: Metric
+) -> Hits:
+    """Each query's ``depth`` cheapest items among those that stay open ``until`` its time or later."""
+    depths = np.full(len(queries), min(depth, len(items)))
+    return _search(queries, items, depths, metric, lambda part: until < times[part, None])
 
 
 def nearest_in_ranges(
     queries: np.ndarray, items: np.ndarray, starts: np.ndarray, sizes: np.ndarray, depth: int, metric: Metric
 ) -> Hits:
-    """Like :func:`nearest_rows`, where each query may only use its own range of the items."""
+    """Each query's ``depth`` cheapest items within its own range. Ranges are equal or disjoint."""
     found = []
     large = np.bincount(starts, weights=sizes)[starts] * (sizes > 0) > _LARGE_GROUP
     for start in np.unique(starts[large]):
@@ -60,7 +66,32 @@ def nearest_in_ranges(
     sizes = np.where(large, 0, sizes)
     for part in slices_within(sizes, _WORKING_SET):
         rows, columns = spread(starts[part], sizes[part])
-        found.append(_cheapest(queries, items, rows + part.start, columns, depth, metric))
+        found.append(_cheapest(queries, items, (rows + part.start, columns), depth, metric))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _copies(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each distinct vector, and for every row the number of its vector."""
+    as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+    return np.unique(as_bytes, return_index=True, return_inverse=True)[1:]
+
+
+def _search(
+    queries: np.ndarray,
+    items: np.ndarray,
+    depths: np.ndarray,
+    metric: Metric,
+    barred: Callable[[slice], np.ndarray] | None = None,
+) -> Hits:
+    magnitudes = inner(queries, queries) + inner(items, items).max()
+    step, by_axis, found = max(8, _WORKING_SET // len(items)), np.asfortranarray(items), []
+    for start in range(0, len(queries), step):
+        part = slice(start, start + step)
+        grid = _screen(queries[part], by_axis, metric)
+        if barred:
+            grid[barred(part)] = np.nan
+        rows, columns = _shortlist(grid, depths[part], magnitudes[part])
+        found.append(_cheapest(queries, items, (rows + start, columns), depths[rows + start], metric))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -68,15 +99,17 @@ def _screen(queries: np.ndarray, items: np.ndarray, metric: Metric) -> np.ndarra
     if metric.screen:
         return metric.screen(queries, items)
     grid = np.empty((len(queries), len(items)))
-    step = max(1, _WORKING_SET // 4 // queries.size)
+    step = max(1, _WORKING_SET // 4 // items.shape[1])
     for start in range(0, len(items), step):
-        grid[:, start : start + step] = metric.cost(queries[:, None], items[None, start : start + step])
+        block = np.asfortranarray(items[start : start + step])
+        for query, costs in zip(queries, grid):
+            costs[start : start + step] = metric.cost(query, block)
     grid[np.isnan(grid)] = np.inf
     return grid
 
 
 def _shortlist(grid: np.ndarray, depths: np.ndarray, magnitudes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that could be among their row's cheapest once costs are exact and rounded.
+    """The cells, NaN ones aside, that could be among their row's cheapest once costs are exact.
 
     The margin covers the screen's cancellation error and ties made by rounding, both of which grow
     with the squared lengths of the vectors, ``magnitudes``.
@@ -84,22 +117,18 @@ def _shortlist(grid: np.ndarray, depths: np.ndarray, magnitudes: np.ndarray) ->
     deepest = depths.max()
     # The minima of disjoint sets of columns bound a row's cheapest cells nearly as well as the row.
     folds = max(1, min(16, grid.shape[1] // (8 * deepest)))
-    minima = grid[:, : grid.shape[1] // folds * folds].reshape(len(grid), folds, -1).min(axis=1)
+    minima = np.fmin.reduce(grid[:, : grid.shape[1] // folds * folds].reshape(len(grid), folds, -1), axis=1)
     head = np.sort(np.partition(minima, deepest - 1, axis=1)[:, :deepest], axis=1)
-    edge = head[np.arange(len(grid)), depths - 1]
+    edge = np.fmin(head[np.arange(len(grid)), depths - 1], np.inf)
     edge += 1e-14 * magnitudes + 4 * 10.0**-DECIMALS * (1 + np.sqrt(magnitudes))
     return np.divmod(np.flatnonzero(grid <= edge[:, None]), grid.shape[1])
 
 
 def _cheapest(
-    queries: np.ndarray,
-    items: np.ndarray,
-    rows: np.ndarray,
-    columns: np.ndarray,
-    depths: np.ndarray | int,
-    metric: Metric,
+    queries: np.ndarray, items: np.ndarray, pairs: tuple[np.ndarray, ...], depths: np.ndarray | int, metric: Metric
 ) -> Hits:
+    rows, columns = pairs
     costs = rounded(metric.cost(queries[rows], items[columns]))
     costs[np.isnan(costs)] = np.inf
-    keep = first_per_row(rows, depths, costs, columns)
+    keep = first_per_row(rows, depths, costs)
     return rows[keep], columns[keep], costs[keep]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +13,8 @@ from reelkin.operators.catalogue import Catalogue, index_titles, named_lists
 from reelkin.operators.cells import CELL, RatingMatrix, mean_cells
 from reelkin.operators.embedding import WHITENED_METRICS, Embedding, whiten
 from reelkin.operators.matching import TitleMatcher, query_text
-from reelkin.operators.neighbors import VectorIndex
-from reelkin.operators.ranking import top_per_group
+from reelkin.operators.neighbors import VectorIndex, seed_vectors
+from reelkin.operators.unseen import unseen_at_request
 from reelkin.settings import EUCLIDEAN_PRESET, LIST_LENGTH, MATCH_CUTOFF, ModelSettings
 from reelkin.sources.scratch import concurrently, stage
 from reelkin.sources.stored import publish, read_published
@@ -75,21 +75,20 @@ class Recommender:
         return cls(stage(titles), settings, embedding.singular_values.tolist())
 
     def save(self, folder: str) -> None:
-        """Publish index, vectors and parameters as one table, so that they always change together."""
-        parameters = {**asdict(self.settings), "singular_values": self.singular_values}
-        indexed = index_titles(self.titles.drop("title_id"))
-        publish(indexed.withColumns({name: F.lit(value) for name, value in parameters.items()}), folder)
+        """Publish the indexed vectors and one row of parameters as one table, so that they change together."""
+        parameters = self.titles.sparkSession.range(1, numPartitions=1).select(
+            F.struct(*[F.lit(value).alias(name) for name, value in asdict(self.settings).items()]).alias("settings"),
+            F.lit(self.singular_values).cast("array<double>").alias("singular_values"),
+        )
+        publish(index_titles(self.titles.drop("title_id")).unionByName(parameters, allowMissingColumns=True), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Recommender:
         """The model last saved in a folder. Its ``title_id`` is the title index, from 0 without gaps."""
         stored = read_published(spark, folder)
-        sample = stored.first()
-        if sample is None:
-            raise EmptyModelError(f"the model in {folder} has no titles")
-        settings = ModelSettings(**{field.name: sample[field.name] for field in fields(ModelSettings)})
-        titles = stored.select(F.col("item_idx").alias("title_id"), "title", "n_users", "features")
-        return cls(titles, settings, sample["singular_values"])
+        settings, singular_values = stored.select("settings", "singular_values").dropna().first()
+        titles = stored.select(F.col("item_idx").alias("title_id"), "title", "n_users", "features").dropna()
+        return cls(titles, ModelSettings(**settings.asDict()), singular_values)
 
     @property
     def width(self) -> int:
@@ -157,28 +156,17 @@ class Recommender:
         return Recommendations(resolved.join(lists, search).select(ANSWER_COLUMNS), _rejects(resolved, failure))
 
     def recommend_unseen(self, requests: DataFrame, history: DataFrame, top_n: int = LIST_LENGTH) -> Recommendations:
-        """Answer requests without the titles that their user had rated before ``requested_at``.
+        """Answer requests without the titles that their ``user_id`` had rated before ``requested_at``.
 
-        ``history(user_id, title_id, first_at)`` has one row per pair. Lists start a little longer than
-        needed, and only the requests that are left short search deeper. The work so follows the seen
-        titles near a seed, not the length of a user's history.
+        ``history(user_id, title, received_at)`` holds the rating rows that count as seen.
         """
-        vectors, index, metric = self._space(None)
         resolved = self.resolve(requests.select("request_id", "user_id", "query_text", "requested_at"))
-        pending = resolved.where(F.col("seed_id").isNotNull()).drop("query_text")
-        n_titles, depth, answered = self.titles.count(), 4 * top_n, []
-        while True:
-            seeds = seed_vectors(pending.select("seed_id").distinct(), vectors)
-            lists = stage(index.nearest(seeds, metric, depth, skip="seed_id").withColumnRenamed("rank", "place"))
-            offers = pending.join(lists, "seed_id").join(history, CELL, "left")
-            unseen = offers.where(F.col("first_at").isNull() | (F.col("first_at") >= F.col("requested_at")))
-            answers = stage(top_per_group(unseen, ["request_id"], ["place"], top_n))
-            pending = stage(pending.join(answers.where(F.col("rank") == top_n), "request_id", "left_anti"))
-            if depth >= n_titles - 1 or pending.isEmpty():
-                answers = reduce(DataFrame.unionByName, answered, answers)
-                return Recommendations(named_lists(answers, self.titles, "request_id").select(ANSWER_COLUMNS), _rejects(resolved, _match_failure()))
-            answered.append(answers.join(pending, "request_id", "left_anti"))
-            depth *= 8
+        asked = resolved.dropna(subset="seed_id").drop("query_text")
+        rated = history.join(stage(asked.select("user_id").distinct()), "user_id", "left_semi").join(self.titles, "title")
+        first_times = stage(rated.groupBy(CELL).agg(F.min("received_at").alias("first_at")))
+        answers = unseen_at_request(asked, first_times, *self._space(None), top_n)
+        named = named_lists(answers, self.titles, "request_id").select(ANSWER_COLUMNS)
+        return Recommendations(named, _rejects(resolved, _match_failure()))
 
     def _space(self, metric: MetricLike | None) -> tuple[DataFrame, VectorIndex, MetricLike]:
         """The vectors to search under a metric, their index, and the metric to apply to them."""
@@ -190,11 +178,6 @@ class Recommender:
         return *self._spaces[scaling], resolve_metric("euclidean" if scaling else metric)
 
 
-def seed_vectors(seeds: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add the ``features`` of each row's ``seed_id``, dropping rows without a seed."""
-    return seeds.join(vectors.select(F.col("title_id").alias("seed_id"), "features"), "seed_id")
-
-
 def _match_failure() -> Column:
     return F.when(query_text() == "", "empty_text").when(F.col("seed_id").isNull(), "no_match")
 

@@ -72,6 +72,21 @@ def keep_supported(cells: DataFrame, user_min: int, title_min: int) -> DataFrame
     return kept.select(*CELL, "rating")
 
 
+def zero_filled() -> Column:
+    """A cell's ``rating``, or 0 where there is none."""
+    return F.zeroifnull("rating")
+
+
+def mean_imputed() -> Column:
+    """A cell's ``rating``, or its ``title_mean`` where there is none."""
+    return F.coalesce("rating", "title_mean")
+
+
+def mean_centered() -> Column:
+    """A cell's ``rating`` minus its ``title_mean``, or exactly 0 where there is none."""
+    return F.zeroifnull(F.col("rating") - F.col("title_mean"))
+
+
 @dataclass(frozen=True)
 class RatingMatrix:
     """The title-by-user matrix in long form: its ``cells`` and their :func:`title_totals`."""
@@ -90,10 +105,9 @@ class RatingMatrix:
 
         Imputing a title's mean and then subtracting it gives 0 too, so centring keeps this sparse.
         """
-        cells, value = self.cells, F.col("rating")
         if centered:
-            cells, value = cells.join(self.titles, "title_id"), value - F.col("title_mean")
-        return cells.select(*CELL, F.coalesce(value, F.lit(0.0)).alias("value"))
+            return self.cells.join(self.titles, "title_id").select(*CELL, mean_centered().alias("value"))
+        return self.cells.select(*CELL, zero_filled().alias("value"))
 
     def filled_at(self, pairs: DataFrame) -> DataFrame:
         """Read the dense forms of the matrix at the given pairs that lie inside it.
@@ -103,13 +117,12 @@ class RatingMatrix:
         """
         users = stage(self.cells.select("user_id").distinct())
         inside = pairs.select(CELL).distinct().join(users, "user_id", "left_semi").join(self.titles, "title_id")
-        rating, mean = F.col("rating"), F.col("title_mean")
         return inside.join(self.cells, CELL, "left").select(
             *CELL,
-            rating.isNotNull().alias("observed"),
-            F.coalesce(rating, F.lit(0.0)).alias("zero_filled"),
-            F.coalesce(rating, mean).alias("imputed"),
-            F.coalesce(rounded(rating - mean), F.lit(0.0)).alias("centered"),
+            F.col("rating").isNotNull().alias("observed"),
+            zero_filled().alias("zero_filled"),
+            mean_imputed().alias("imputed"),
+            rounded(mean_centered()).alias("centered"),
         )
 
     def sparse_rows(self, chunk_length: int) -> DataFrame:
@@ -118,7 +131,9 @@ class RatingMatrix:
         chunk = F.call_function("div", F.col("place"), F.lit(chunk_length)).cast("int").alias("chunk")
         row = F.sort_array(F.collect_list(F.struct("user_id", "rating"))).alias("row")
         return (
-            placed.groupBy("title_id", chunk)
+            placed.select("*", chunk)
+            .repartition("title_id", "chunk")
+            .groupBy("title_id", "chunk")
             .agg(row)
             .select(
                 "title_id",

@@ -81,8 +81,8 @@ class Embedding:
         rated = replace(self.matrix, cells=observed(self.matrix.cells)).entries(self.centered)
         miss = F.col("value") - dot("features", "factors", self.width)
         sums = (
-            rated.join(factors, "user_id")
-            .join(self.vectors.select("title_id", "features"), "title_id")
+            rated.join(self.vectors.select("title_id", "features"), "title_id")
+            .join(factors, "user_id")
             .groupBy("title_id")
             .agg(F.sqrt(F.avg(miss**2)).alias("observed_rmse"), F.sum(F.col("value") ** 2).alias("squares"))
         )

@@ -8,31 +8,29 @@ regions whose bounding boxes lie within that bound.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.kernels.arrays import DECIMALS, from_matrix, run_starts, to_matrix
 from reelkin.kernels.metrics import Metric, MetricLike, resolve_metric
 from reelkin.kernels.nearest import nearest_in_ranges, nearest_rows, tile_vectors
-from reelkin.kernels.regions import Boxes, Cuts
 from reelkin.operators.ranking import top_per_group
+from reelkin.operators.regions import Prepare, Regions
 from reelkin.operators.tiles import (
+    Comparison,
     broadcast_if_small,
     column_types,
     compare_in_tiles,
     compare_with_broadcast,
-    map_tables,
 )
 from reelkin.settings import Limits
 from reelkin.sources.scratch import stage
 
-_SAMPLE_PER_REGION = 64
+_HIT_COLUMNS = "item bigint, cost double, is_last boolean"
+# Up to this rank Spark trims a window's groups before shuffling them.
+_MAP_SIDE_RANK = 1000
 
 
 class VectorIndex:
@@ -48,26 +46,27 @@ class VectorIndex:
     """
 
     def __init__(self, items: DataFrame, key: str = "title_id", reach: float = 1.0) -> None:
-        self._key = key
+        if not 0 < reach <= 1:
+            raise ValueError(f"reach must be above 0 and at most 1, got {reach}")
+        self._key, self._reach = key, reach
         self._point = [name for name in ("features", "labels") if name in items.columns]
-        self._items = items.select(F.col(key).cast("bigint").alias("item"), *self._point)
-        self._reach = reach
-        self._limits = Limits.of(items.sparkSession)
-        self._layouts: dict[Callable, tuple[Broadcast, DataFrame]] = {}
-        label_bytes = F.octet_length(F.concat_ws("    ", "labels")) if "labels" in self._point else 0
-        row_bytes = 16 + 8 * F.size("features") + label_bytes
-        exact = reach >= 1 or self._items.isEmpty()
+        self._items = _in_doubles(items.select(F.col(key).cast("bigint").alias("item"), *self._point))
+        self._regions: dict[Prepare, Regions] = {}
+        row_bytes = 16 + 8 * F.size("features")
+        if "labels" in self._point:
+            row_bytes += 4 * F.size("labels") + F.octet_length(F.array_join("labels", ""))
+        exact = reach == 1 or self._items.isEmpty()
         self._copy = broadcast_if_small(self._items, row_bytes, "item") if exact else None
 
     def nearest(
         self, queries: DataFrame, metric: MetricLike, top_n: int | Column, skip: str | None = None
     ) -> DataFrame:
         """Each query's ``top_n`` closest items, without the one named in its column ``skip``."""
-        depth = F.lit(top_n).cast("bigint") + int(skip is not None)
-        hits = self._candidates(queries.withColumn("depth", depth), resolve_metric(metric))
+        metric, depth = resolve_metric(metric), F.lit(top_n).cast("bigint") + int(skip is not None)
+        hits = self._candidates(queries.withColumn("depth", depth), metric)
         if skip:
             hits = hits.where(F.col("item") != F.col(skip))
-        return self._ranked(hits, metric, top_n)
+        return rank_hits(hits, metric, top_n).withColumnRenamed("item", self._key)
 
     def nearest_others(self, metric: MetricLike, top_n: int, seed: str = "seed_id") -> DataFrame:
         """The closest other items of every item, which is named in the column ``seed``."""
@@ -79,97 +78,43 @@ class VectorIndex:
         ``n_seen`` in the queries is at least their number of rows there. Fetching that many more
         items and dropping the seen ones is exact, and collects no history into one row.
         """
-        deeper = queries.withColumn("depth", F.col("n_seen") + top_n).drop("n_seen")
-        hits = self._candidates(deeper, resolve_metric(metric))
-        seen = seen.withColumnRenamed(self._key, "item")
-        return self._ranked(hits.join(seen, seen.columns, "left_anti"), metric, top_n)
-
-    def _ranked(self, hits: DataFrame, metric: MetricLike, top_n: int | Column) -> DataFrame:
-        return _rank_hits(hits, resolve_metric(metric), top_n).withColumnRenamed("item", self._key)
+        metric, seen = resolve_metric(metric), seen.withColumnRenamed(self._key, "item")
+        hits = self._candidates(queries.withColumn("depth", F.col("n_seen") + top_n).drop("n_seen"), metric)
+        return rank_hits(hits.join(seen, seen.columns, "left_anti"), metric, top_n).withColumnRenamed("item", self._key)
 
     def _candidates(self, queries: DataFrame, metric: Metric) -> DataFrame:
         """Query columns, ``item`` and ``cost`` for at least each query's ``depth`` cheapest items."""
         search = [*self._point, "depth"]
         names = [name for name in queries.columns if name not in search]
-        queries = queries.where(F.col("depth") > 0)
+        queries = _in_doubles(queries).where(F.col("depth") > 0)
         if self._copy is not None:
             schema = f"{column_types(queries, names)}, {_HIT_COLUMNS}"
             hits = compare_with_broadcast(queries, self._copy, _tile_search(metric, names), schema)
         else:
-            # Equal queries become one probe, so copies of a vector do not all visit each other.
+            # Equal queries become one probe. They are joined by value, so staging fixes their last bits.
+            queries = stage(queries)
             probes = stage(queries.select(search).distinct().withColumn("probe", F.monotonically_increasing_id()))
             hits = queries.join(probes, search).join(stage(self._search_regions(probes, metric)), "probe")
         return hits.select(*names, "item", "cost")
 
     def _search_regions(self, probes: DataFrame, metric: Metric) -> DataFrame:
-        boxes, items = self._layout(metric.prepare)
-        reach, probe_types = self._reach, column_types(probes, probes.columns)
-
-        def to_first_region(batch: pa.Table) -> pa.Table:
-            regions = Boxes(*boxes.value).most_promising(metric.prepare(to_matrix(batch["features"])), metric)
-            return batch.append_column("block", pa.array(regions))
-
-        def to_other_regions(batch: pa.Table) -> pa.Table:
-            points, radii = metric.prepare(to_matrix(batch["features"])), batch["radius"].to_numpy()
-            if reach < 1:
-                radii = reach * radii + (1 - reach) * np.nan_to_num(metric.cost(points, points))
-            rows, regions = Boxes(*boxes.value).within(points, radii + 10.0**-DECIMALS * (1 + np.abs(radii)), metric)
-            fresh = regions != batch["block"].to_numpy()[rows]
-            return batch.drop_columns("block").take(rows[fresh]).append_column("block", pa.array(regions[fresh]))
-
-        def visit(visits: DataFrame) -> DataFrame:
+        if metric.prepare not in self._regions:
+            self._regions[metric.prepare] = Regions.of(self._items, metric.prepare)
+        regions, tile_rows = self._regions[metric.prepare], Limits.of(probes.sparkSession).tile_rows
+        items, deepest = regions.items, probes.agg(F.max("depth")).first()[0] or 0
+        if regions.largest > tile_rows and deepest <= _MAP_SIDE_RANK:
+            # No cut can split copies of one vector, but no list needs more of them than it is long.
+            items = stage(top_per_group(items, self._point, ["item"], deepest).drop("rank"))
+
+        def search(visits: DataFrame) -> DataFrame:
             compare, schema = _tile_search(metric, ["probe"]), f"probe bigint, {_HIT_COLUMNS}"
-            return compare_in_tiles(visits, items, compare, schema, self._limits.tile_rows)
+            return compare_in_tiles(visits, items, compare, schema, tile_rows)
 
-        placed = stage(map_tables(probes, to_first_region, f"{probe_types}, block bigint"))
-        first = stage(visit(placed))
+        visited = regions.first_visits(probes, metric)
+        first = stage(search(visited))
         radii = first.where("is_last").groupBy("probe").agg(F.min("cost").alias("radius"))
-        bounded = placed.join(radii, "probe", "left").fillna({"radius": math.inf}).select(*placed.columns, "radius")
-        further = map_tables(bounded, to_other_regions, f"{probe_types}, radius double, block bigint", max_rows=512)
-        return first.unionByName(visit(stage(further)))
-
-    @cached_property
-    def _shape(self) -> tuple[int, int]:
-        return tuple(self._items.agg(F.count("*"), F.max(F.size("features"))).first())
-
-    def _layout(self, prepare: Callable[[np.ndarray], np.ndarray]) -> tuple[Broadcast, DataFrame]:
-        """The regions' boxes, and the items with their region as ``block``.
-
-        The sample and the boxes are sized to fit the broadcast limit. Once that caps the number of
-        regions they grow instead, and are searched as several tiles.
-        """
-        if prepare in self._layouts:
-            return self._layouts[prepare]
-        context = self._items.sparkSession.sparkContext
-        count, width = self._shape
-        room = max(self._limits.broadcast_bytes // (8 * width), 16)
-        levels = min(math.ceil(math.log2(max(2 * count / self._limits.tile_rows, 2))), int(math.log2(room / 4)))
-        size = min(_SAMPLE_PER_REGION << levels, room)
-        sample = self._items.select("features").sample(min(1.0, size / count), seed=1).toArrow()["features"]
-        points = prepare(to_matrix(sample)) if len(sample) else np.zeros((1, width))
-        # Broadcasts hold plain tuples, which executors can load without this package.
-        cuts = context.broadcast(tuple(Cuts.from_sample(points, levels)))
-
-        def place(batch: pa.Table) -> pa.Table:
-            regions = Cuts(*cuts.value).region_of(prepare(to_matrix(batch["features"])))
-            return batch.append_column("block", pa.array(regions))
-
-        def extents(batch: pa.Table) -> pa.Table:
-            batch = batch.sort_by("block")
-            points, starts = prepare(to_matrix(batch["features"])), run_starts(batch["block"].to_numpy())
-            low, high = (from_matrix(pick.reduceat(points, starts)) for pick in (np.minimum, np.maximum))
-            return pa.table({"block": batch["block"].take(starts), "low": low, "high": high})
-
-        items = stage(map_tables(self._items, place, f"{column_types(self._items, self._items.columns)}, block bigint"))
-        corners = [
-            F.array(*[pick(F.col(name)[axis]) for axis in range(width)]).alias(name)
-            for name, pick in (("low", F.min), ("high", F.max))
-        ]
-        partial = map_tables(items, extents, "block bigint, low array<double>, high array<double>")
-        leaves = partial.groupBy("block").agg(*corners).toArrow()
-        boxes = Boxes.from_leaves(leaves["block"].to_numpy(), to_matrix(leaves["low"]), to_matrix(leaves["high"]), levels)
-        self._layouts[prepare] = context.broadcast(tuple(boxes)), items
-        return self._layouts[prepare]
+        bounded = visited.join(radii, "probe", "left").fillna({"radius": math.inf})
+        return first.unionByName(search(regions.further_visits(bounded, metric, self._reach)))
 
 
 def nearest_within(
@@ -187,7 +132,8 @@ def nearest_within(
         starts, ends = np.searchsorted(owners, wanted), np.searchsorted(owners, wanted, side="right")
         vectors = tile_vectors(probes, targets, metric)
         rows, columns, costs = nearest_in_ranges(*vectors, starts, ends - starts, top_n, metric)
-        return _hit_table(probes.select(names).take(rows), item=targets["item"].take(columns), cost=costs)
+        asked = {name: probes[name].take(rows) for name in names}
+        return pa.table(asked | {"item": targets["item"].take(columns), "cost": costs})
 
     hits = compare_in_tiles(
         queries.select("*", block),
@@ -196,33 +142,37 @@ def nearest_within(
         f"{column_types(queries, names)}, item bigint, cost double",
         tile_rows,
     )
-    return _rank_hits(hits, metric, top_n).withColumnRenamed("item", key)
+    return rank_hits(hits, metric, top_n).withColumnRenamed("item", key)
 
 
-_HIT_COLUMNS = "item bigint, cost double, is_last boolean"
+def seed_vectors(seeds: DataFrame, vectors: DataFrame, *extra: str) -> DataFrame:
+    """Add the ``features``, and extra columns, of each row's ``seed_id``. Rows without a seed drop out."""
+    return seeds.join(vectors.select(F.col("title_id").alias("seed_id"), "features", *extra), "seed_id")
+
 
+def rank_hits(hits: DataFrame, metric: Metric, top_n: int | Column) -> DataFrame:
+    """Turn query columns, ``item`` and ``cost`` into each query's top list with ``rank`` and ``score``."""
+    query = [name for name in hits.columns if name not in ("item", "cost")]
+    cost = F.col("cost")
+    score = F.when(cost < math.inf, 0.0 - cost if metric.similarity else cost)
+    return top_per_group(hits, query, ["cost", "item"], top_n).select(*query, "rank", "item", score.alias("score"))
 
-def _tile_search(metric: Metric, names: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+
+def _in_doubles(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("features", F.col("features").cast("array<double>"))
+
+
+def _tile_search(metric: Metric, names: list[str]) -> Comparison:
     """The comparison of one tile. ``is_last`` marks the hit that completes a query's list."""
 
     def compare(queries: pa.Table, items: pa.Table) -> pa.Table:
         items, depths = items.sort_by("item"), queries["depth"].to_numpy()
         rows, columns, costs = nearest_rows(*tile_vectors(queries, items, metric), depths, metric)
         is_last = np.r_[rows[1:] != rows[:-1], True] & (depths[rows] <= items.num_rows)
-        hits = _hit_table(queries.select(names).take(rows), item=items["item"].take(columns), cost=costs, is_last=is_last)
+        asked = {name: queries[name].take(rows) for name in names}
+        hits = pa.table(asked | {"item": items["item"].take(columns), "cost": costs, "is_last": is_last})
         if "radius" in queries.column_names:
             return hits.filter(costs <= queries["radius"].to_numpy()[rows])
         return hits
 
     return compare
-
-
-def _hit_table(queries: pa.Table, **columns: np.ndarray | pa.ChunkedArray) -> pa.Table:
-    return pa.table(dict(zip(queries.column_names, queries.columns)) | columns)
-
-
-def _rank_hits(hits: DataFrame, metric: Metric, top_n: int | Column) -> DataFrame:
-    query = [name for name in hits.columns if name not in ("item", "cost")]
-    cost = F.col("cost")
-    score = F.when(cost < math.inf, 0.0 - cost if metric.similarity else cost)
-    return top_per_group(hits, query, ["cost", "item"], top_n).select(*query, "rank", "item", score.alias("score"))

@@ -28,7 +28,8 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Each group's first row."""
-    return top_per_group(rows, group, order, 1).drop("rank")
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def ordered_ids(rows: DataFrame, order: Order, name: str) -> DataFrame:

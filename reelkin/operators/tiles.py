@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 from reelkin.operators.tallies import report_table
 from reelkin.settings import Limits
@@ -35,6 +35,11 @@ def task_count(spark: SparkSession, work: float, least: float, most: float) -> i
     return int(max(1, min(full_width(spark), work // least), -(-work // most)))
 
 
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Deal rows that are light in bytes but heavy in work to all cores."""
+    return rows.repartition(full_width(rows.sparkSession), _row_hash(rows))
+
+
 def map_tables(
     rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str, max_rows: int = 10_000
 ) -> DataFrame:
@@ -64,10 +69,9 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column, order: str) -> Broadc
 
 def compare_with_broadcast(probes: DataFrame, targets: Broadcast, compare: Comparison, schema: str) -> DataFrame:
     """Deal the probes evenly to all cores and compare each batch with the broadcast targets."""
-    spark = probes.sparkSession
     if not targets.value.num_rows:
-        return report_table(spark, [], schema)
-    return map_tables(probes.repartition(full_width(spark)), lambda batch: compare(batch, targets.value), schema)
+        return report_table(probes.sparkSession, [], schema)
+    return map_tables(spread_evenly(probes), lambda batch: compare(batch, targets.value), schema)
 
 
 def compare_in_tiles(
@@ -76,7 +80,7 @@ def compare_in_tiles(
     """Compare the probes and targets that share a ``block``.
 
     A block with more than ``tile_rows`` rows on a side is salted into a grid of tiles, so each of
-    its pairs meets exactly once and no task's input grows with the block. Rows must be distinct.
+    its pairs meets exactly once and no task's input grows with the block. Rows must have distinct ids.
     """
 
     def shards(side: DataFrame, name: str) -> DataFrame:
@@ -90,7 +94,7 @@ def compare_in_tiles(
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
             side.join(grid, "block")
-            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
+            .withColumn(own, F.pmod(_row_hash(side), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
             .select(tile.alias("tile"), *side.columns)
         )
@@ -118,3 +122,8 @@ def cogroup_tiles(left: DataFrame, right: DataFrame, n_tiles: int, compare: Comp
         return dealt.repartitionById(tasks, "_task").groupBy("_task", "block", "tile")
 
     return gather(left).cogroup(gather(right)).applyInArrow(run, schema)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of a row's ids and texts. Floats stay out: a retried task may sum them to other last bits."""
+    return F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, (IntegralType, StringType))])

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelkin.functions.numbers import finite, rounded
-from reelkin.operators.cells import RatingMatrix, active_raters, keep_supported, mean_cells, popular_titles
+from reelkin.operators.cells import active_raters, keep_supported, mean_cells, mean_centered, popular_titles
 from reelkin.plans.inputs import Inputs, output_folder
 from reelkin.settings import COSINE_PRESET, EUCLIDEAN_PRESET
 from reelkin.sources.stored import publish
@@ -66,7 +65,7 @@ def prepare_matrix_centered(spark: SparkSession, data_dir: str, output: str | No
     matrix = inputs.matrix(COSINE_PRESET)
     index = inputs.catalogue.index(matrix.titles)
     publish(index.select("title", "item_idx", "title_mean"), f"{output}/title_index")
-    entries = matrix.entries(centered=True).join(index, "title_id").withColumn("value", rounded(F.col("value")))
+    entries = matrix.cells.join(index, "title_id").withColumn("value", rounded(mean_centered()))
     return publish(entries.select("title", "user_id", "item_idx", "title_mean", "value"), f"{output}/matrix")
 
 

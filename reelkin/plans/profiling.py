@@ -61,24 +61,25 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, missing values, users and films left at each stage from the log to the matrix.
 
-    The stages are nested, so everything is tallied once, at the last stage that it reaches.
+    The stages are nested, so the log's films and users are grouped once, with the last stage they reach.
     """
     inputs = Inputs(spark, data_dir)
-    known = inputs.table("movies").select("movie_id", F.when(F.col("title").isNull(), 1).otherwise(2).alias("last"))
-    rows = inputs.table("ratings").join(known, "movie_id", "left").fillna({"last": 0})
-    titles, users = stage_all(title_totals(inputs.cells), user_totals(inputs.cells))
-    kept = (F.col("n_users") >= EUCLIDEAN_PRESET.title_min) & (F.col("n_titles") >= EUCLIDEAN_PRESET.user_min)
-    cells = inputs.cells.join(titles, "title_id").join(users, "user_id").withColumn("last", 3 + kept.cast("int"))
+    sizes = [F.sum(name).alias(name) for name in ("n_rows", "n_missing")]
+    one_each = {"n_rows": F.lit(1), "n_missing": finite("rating").isNull().cast("int")}
 
-    def tallies(table: DataFrame, film: str, first: int) -> list[DataFrame]:
-        missing = F.count_if(finite("rating").isNull())
-        found = [table.groupBy("last").agg(F.count("*").alias("n_rows"), missing.alias("n_missing"))]
-        for key, name in (("user_id", "n_users"), (film, "n_films")):
-            found.append(table.groupBy(key).agg(F.max("last").alias("last")).groupBy("last").agg(F.count("*").alias(name)))
-        reached = F.slice(F.lit(list(FUNNEL_STAGES)), first + 1, F.col("last") - first + 1)
-        return [tally.withColumn("stage", F.explode(reached)).drop("last") for tally in found]
+    known = inputs.table("movies").select("movie_id", F.when(F.col("title").isNull(), 1).otherwise(2).alias("last"))
+    rows = inputs.table("ratings").withColumns(one_each)
+    films = rows.groupBy("movie_id").agg(*sizes, F.lit(1).alias("n_films")).join(known, "movie_id", "left")
+    raters = rows.join(known, "movie_id", "left").groupBy("user_id").agg(F.max("last").alias("last"))
+    reached = F.explode(F.slice(F.lit(list(FUNNEL_STAGES)), 1, F.zeroifnull("last") + 1)).alias("stage")
+    tallies = [films.select(reached, "n_rows", "n_missing", "n_films"), raters.select(reached, F.lit(1).alias("n_users"))]
 
-    return summed_over([*tallies(rows, "movie_id", 0), *tallies(cells, "title_id", 3)], stage=FUNNEL_STAGES)
+    for name, cells in {"cells": inputs.cells, "kept": inputs.matrix(EUCLIDEAN_PRESET).cells}.items():
+        label = F.lit(name).alias("stage")
+        titles = cells.withColumns(one_each).groupBy("title_id").agg(*sizes)
+        tallies.append(titles.select(label, "n_rows", "n_missing", F.lit(1).alias("n_films")))
+        tallies.append(cells.select("user_id").distinct().select(label, F.lit(1).alias("n_users")))
+    return summed_over(tallies, stage=FUNNEL_STAGES).select("stage", "n_rows", "n_missing", "n_users", "n_films")
 
 
 def threshold_sweep(
@@ -96,7 +97,7 @@ def threshold_sweep(
         user_totals(cells).select("user_id", highest_reached("n_titles", user_mins).alias("user_min")).dropna(),
         title_totals(cells).select("title_id", highest_reached("n_users", title_mins).alias("title_min")).dropna(),
     )
-    graded, levels = cells.join(titles, "title_id").join(users, "user_id"), ["user_min", "title_min"]
+    graded, levels = stage(cells.join(titles, "title_id").join(users, "user_id")), ["user_min", "title_min"]
     strictest = [F.max(level).alias(level) for level in levels]
     members = {
         "n_cells": graded,

@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.model import Recommender, seed_vectors
-from reelkin.operators.cells import CELL
+from reelkin.model import Recommender
+from reelkin.operators.neighbors import seed_vectors
 from reelkin.plans.inputs import Inputs, output_folder, publish_report
 from reelkin.settings import COSINE_PRESET, EUCLIDEAN_PRESET, LIST_LENGTH, ModelSettings
 from reelkin.sources.csv_files import read_movies, read_ratings
@@ -70,7 +70,7 @@ def recommend_cosine_centered(
 def recommend_from_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model, load it again, and answer each request with its own list length and metric."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
-    Recommender.fit(inputs.table("movies"), inputs.table("ratings")).save(f"{output}/model")
+    inputs.model(EUCLIDEAN_PRESET).save(f"{output}/model")
     model = Recommender.load(spark, f"{output}/model")
     return model.recommend_as_asked(inputs.table("title_requests")).publish(output)
 
@@ -78,15 +78,14 @@ def recommend_from_saved_model(spark: SparkSession, data_dir: str, output: str |
 def recommend_unseen_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest titles per request that the requester had not rated by the time of asking."""
     inputs = Inputs(spark, data_dir)
-    requests = inputs.table("title_requests")
-    rated = inputs.titled_ratings.join(stage(requests.select("user_id").distinct()), "user_id", "left_semi")
-    history = stage(rated.groupBy(CELL).agg(F.min("received_at").alias("first_at")))
-    return inputs.model(EUCLIDEAN_PRESET).recommend_unseen(requests, history).answers
+    history = inputs.table("ratings").join(inputs.table("movies"), "movie_id")
+    return inputs.model(EUCLIDEAN_PRESET).recommend_unseen(inputs.table("title_requests"), history).answers
 
 
 def request_seed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title that each matched request resolves to, with its latent vector, for other services to search."""
     inputs = Inputs(spark, data_dir)
     model = inputs.model(EUCLIDEAN_PRESET)
-    seeds = seed_vectors(model.resolve(inputs.table("title_requests").select("request_id", "query_text")), model.titles)
-    return inputs.catalogue.decode(seeds, seed_title="seed_id").select("request_id", "seed_title", "features")
+    resolved = model.resolve(inputs.table("title_requests").select("request_id", "query_text"))
+    seeds = seed_vectors(resolved, model.titles, "title")
+    return seeds.select("request_id", F.col("title").alias("seed_title"), "features")

@@ -9,11 +9,11 @@ from reelkin.functions.times import period_number
 from reelkin.model import Recommender
 from reelkin.operators.cells import observed
 from reelkin.operators.followups import USER_DAY, count_followups, days_followed
-from reelkin.plans.inputs import output_folder
+from reelkin.plans.inputs import Inputs, output_folder
 from reelkin.settings import COSINE_PRESET
 from reelkin.sources.scratch import stage
 from reelkin.sources.stored import StoredTable, latest_by
-from reelkin.sources.tables import read_table, stream_table
+from reelkin.sources.tables import stream_table
 from reelkin.streaming.running import run_batches
 
 
@@ -26,8 +26,7 @@ def stream_recommendations(
     """
     output = output_folder(spark, output)
     if not StoredTable(spark, f"{output}/model").exists():
-        movies, ratings = (read_table(spark, data_dir, name) for name in ("movies", "ratings"))
-        Recommender.fit(movies, ratings, COSINE_PRESET).save(f"{output}/model")
+        Inputs(spark, data_dir).model(COSINE_PRESET).save(f"{output}/model")
     model = Recommender.load(spark, f"{output}/model")
     answers, rejects = (StoredTable(spark, f"{output}/{name}") for name in ("recommendations", "rejects"))
 
@@ -66,7 +65,7 @@ def stream_request_followups(
         # The range of days lets Parquet statistics skip the rest of the history.
         first, last = rows.agg(F.min("day") - 1, F.max("day") + 1).first()
         in_range = F.col("day").between(first or 0, last or 0)
-        affected = stage(asked.read(touched.distinct()).where(in_range).distinct())
+        affected = stage(asked.read(stage(touched.distinct())).where(in_range).distinct())
         needed = affected.select("user_id", F.explode(F.array("day", F.col("day") + 1)).alias("day")).distinct()
         counted = count_followups(affected.drop("day"), rated.read(stage(needed)).where(in_range).drop("day"))
         followups.add(counted.select("request_id", "user_id", "n_films", "n_liked", "first_rated_at"), batch)

@@ -6,23 +6,23 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from reelkin.session import build_session
 from tests.made_up import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone is far from UTC, to show that no job depends on it."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -56,6 +56,22 @@ def tight_limits(configure: Callable[[dict], None]) -> None:
     configure({f"spark.reelkin.{name}": value for name, value in limits.items()})
 
 
+@pytest.fixture
+def fail_next_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
+    """Makes the next write under a path stop after its data files, before it is marked complete."""
+    write, doomed = DataFrameWriter.parquet, []
+
+    def parquet(writer: DataFrameWriter, path: str) -> None:
+        if doomed and path.startswith(doomed[0]):
+            doomed.clear()
+            write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path)
+            raise OSError("stopped for the test")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return doomed.append
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small made-up tables with every kind of odd row."""

@@ -73,7 +73,7 @@ def _movies(rng: random.Random) -> list[tuple]:
     ]
     names += [names[1], names[2].upper(), names[2].lower(), names[3] + " ", names[4][:-2] + "x)", None, "", "NA"]
     names += ["İnce Yol (1994)", "ΟΔΟΣ ΜΑΚΡΑ (1971)", "Moon 🌙 Fair (2013)", "Moon ～ Fair (2013)", LONG_TITLE]
-    names += ['Harbor, The "Lost" (1999)', "Two\nLines \\ (2001)", "Café Nord (2005)", "Café Nord (2005)"]
+    names += ['Harbor, The "Lost" (1999)', "Two\nLines \\ (2001)", "Café Nord (2005)", "Cafe\u0301 Nord (2005)"]
     odd_genres = [None, "(none)", "Drama|Drama|", "(all)|Space", " Drama"]
     movies = [
         (number, name, rng.choice(odd_genres) if number % 4 == 3 else "|".join(rng.sample(_GENRES, 1 + number % 3)))
@@ -163,9 +163,9 @@ def _lines(files: dict[str, list[str | None]]) -> list[tuple]:
 def _movie_lines(movies: list[tuple]) -> list[tuple]:
     quoted = ['"{}",x,{}\r'.format((title or "").replace('"', '""').replace("\n", " "), key) for key, title, _ in movies]
     broken = ["movieId,title", "", None, "\r", "7", "7,a,b", '7,"open', '7,a"b', '7,"a" ', " 7,a", ",a", "7.0,a"]
-    broken += ["9223372036854775808,a", "-9223372036854775808, a ", "+0500,N/A", '"501","null"', "٣,a", "﻿502,b"]
+    broken += ["9223372036854775808,a", "-9223372036854775808, a ", "+0500,N/A", '"501","null"', "٣,a", "\ufeff502,b"]
     files = {
-        "a.csv": ['﻿"title",note,movieId\r', *quoted, quoted[1]],
+        "a.csv": ['\ufeff"title",note,movieId\r', *quoted, quoted[1]],
         "b.csv": ["movieId,title", *broken, '503,"' + 'long, ""note"" ' * 2000 + '"'],
         "c.csv": ["movieId,Title", "1,a"],
         "d.csv": ["", "movieId,title", "1,a"],

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from unittest.mock import Mock
+
 import pytest
 
+from reelkin.operators import overlap
 from reelkin.plans import audience, content, latent, matching, personal, prediction, recommend, similar, stored_vectors
 from tests.brute_force import expected_on
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.made_up import at, write_tables
 from tests.test_jobs import SQL_JOBS, job_name
 
 TILED_JOBS = [
@@ -43,3 +48,33 @@ def test_iterations_by_joins(spark, odd_dir, configure, job):
 def test_partial_sums_of_many_sheets_are_added_on_executors(spark, odd_dir, configure):
     configure({"spark.reelkin.broadcast_bytes": 8_000, "spark.reelkin.task_entries": 30})
     assert_same_rows(latent.svd_item_features(spark, odd_dir), expected_on(odd_dir).svd_item_features())
+
+
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory):
+    """Made-up tables in which two users rate nearly everything, and one tag is on most titles."""
+    rng = random.Random(11)
+    movies = [(movie, f"Film {movie:03}", None) for movie in range(260)]
+    given = [(user, movie) for user in (0, 1) for movie in range(260) if rng.random() < 0.9]
+    given += [(user, (user // 4 * 3 + rng.randrange(7)) % 260) for user in range(2, 700) for _ in range(7)]
+    stars = [5.0] * 12 + [4.0] * 4 + [1.0, 0.0, -1.0, -8.0]
+    ratings = [(user, movie, rng.choice(stars), None, at(rng.randrange(50))) for user, movie in given]
+    tags = [(rng.randrange(3), movie, "hot", None) for movie in range(220) for _ in range(2)]
+    tags += [(1, rng.randrange(100, 260), f"tag {rng.randrange(40)}", None) for _ in range(150)]
+    requests = [(number, number % 3, f"film {number:03}", None, None, at(number)) for number in range(70)]
+    tables = {"movies": movies, "ratings": ratings, "movie_tags": tags, "title_requests": requests}
+    return write_tables(tmp_path_factory.mktemp("hot"), tables)
+
+
+@pytest.mark.parametrize("job", [audience.corated_neighbors, audience.also_liked_titles, content.tag_neighbors])
+def test_hot_features_are_set_aside_without_changing_lists(spark, hot_dir, tight_limits, monkeypatch, job):
+    spy = Mock(wraps=overlap._with_hot_weights)
+    monkeypatch.setattr(overlap, "_with_hot_weights", spy)
+    assert_same_rows(job(spark, hot_dir), rows_of(run_sql(SQL_JOBS[job], hot_dir)))
+    assert spy.called
+
+
+def test_requesters_who_have_seen_nearly_everything(spark, hot_dir, configure):
+    configure({"spark.reelkin.tile_rows": 16})
+    answers = recommend.recommend_unseen_for_requests(spark, hot_dir)
+    assert_same_rows(answers, expected_on(hot_dir).recommend_unseen_for_requests())
