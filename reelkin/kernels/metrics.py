@@ -9,8 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelkin.kernels.arrays import to_matrix
-
 PairFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 BoxFunction = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 

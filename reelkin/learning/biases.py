@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.iteration import solve_shifted
 from reelkin.operators.panels import open_panel
+from reelkin.scratch import stage
 from reelkin.settings import HIGHEST_RATING, LOWEST_RATING
-from reelkin.sources.scratch import stage
 
 
 def mean_rating(cells: DataFrame) -> float:
@@ -63,7 +63,8 @@ class Biases:
     @classmethod
     def _given_titles(cls, cells: DataFrame, mean: float, titles: DataFrame, penalty: float) -> Biases:
         residual = F.col("rating") - mean - F.col("title_bias")
-        return cls(mean, shrunk_means(cells.join(titles, "title_id"), "user_id", residual, penalty, "user_bias"), titles)
+        users = shrunk_means(cells.join(titles, "title_id"), "user_id", residual, penalty, "user_bias")
+        return cls(mean, users, titles)
 
     def with_baseline(self, pairs: DataFrame) -> DataFrame:
         """Add each user and title pair's ``baseline``; an unknown user or title has no bias."""

@@ -2,33 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import divided, euclidean, is_nonzero, norm, weighted_sum
-from reelkin.sources.scratch import concurrently, stage
+from reelkin.scratch import concurrently, stage
 
 
 def cluster_directions(vectors: DataFrame, width: int, n_clusters: int, starts: int = 4) -> DataFrame:
     """``(title_id, cluster_id, distance)`` from k-means on the non-zero vectors at length 1.
 
-    The best of several starts is kept. A cluster is named by its least title, and ``distance`` is
-    measured to the cluster's mean.
+    A cluster is named by its least title, and ``distance`` is measured to the cluster's mean.
     """
     directed = vectors.where(is_nonzero("features")).withColumn("length", norm("features", width))
     points = stage(directed.select("title_id", divided("features", "length", width).alias("point")))
-    if points.isEmpty():
-        labeled = points.withColumn("prediction", F.lit(0))
-    else:
-        inputs = points.withColumn("features", array_to_vector("point"))
-        models = concurrently(
-            points.sparkSession, lambda seed: KMeans(k=n_clusters, maxIter=100, tol=1e-3, seed=seed).fit(inputs), range(starts)
-        )
-        labeled = stage(min(models, key=lambda model: model.summary.trainingCost).transform(inputs).drop("features"))
+    labeled = _best_labels(points, n_clusters, starts)
     totals = labeled.groupBy("prediction").agg(
-        F.min("title_id").alias("cluster_id"), F.count("*").alias("size"), weighted_sum("point", "1", width).alias("total")
+        F.min("title_id").alias("cluster_id"),
+        F.count("*").alias("size"),
+        weighted_sum("point", "1", width).alias("total"),
     )
     means = stage(totals.withColumn("mean", divided("total", "size", width)))
-    return labeled.join(means, "prediction").select("title_id", "cluster_id", euclidean("point", "mean", width).alias("distance"))
+    distance = euclidean("point", "mean", width).alias("distance")
+    return labeled.join(means, "prediction").select("title_id", "cluster_id", distance)
+
+
+def _best_labels(points: DataFrame, n_clusters: int, starts: int) -> DataFrame:
+    """The points with their cluster as ``prediction``, from the tightest of several random starts."""
+    if points.isEmpty():
+        return points.withColumn("prediction", F.lit(0))
+    inputs = points.withColumn("features", array_to_vector("point"))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=n_clusters, maxIter=100, tol=1e-3, seed=seed).fit(inputs)
+
+    models = concurrently(points.sparkSession, fit, range(starts))
+    return stage(min(models, key=lambda model: model.summary.trainingCost).transform(inputs).drop("features"))

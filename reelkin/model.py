@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.kernels.metrics import ALIASES, MetricLike, resolve_metric
+from reelkin.kernels.metrics import ALIASES, Metric, MetricLike, resolve_metric
 from reelkin.operators.catalogue import Catalogue, index_titles, named_lists
 from reelkin.operators.cells import CELL, RatingMatrix, mean_cells
 from reelkin.operators.embedding import WHITENED_METRICS, Embedding, whiten
 from reelkin.operators.matching import TitleMatcher, query_text
 from reelkin.operators.neighbors import VectorIndex, seed_vectors
 from reelkin.operators.unseen import unseen_at_request
+from reelkin.scratch import stage
 from reelkin.settings import EUCLIDEAN_PRESET, LIST_LENGTH, MATCH_CUTOFF, ModelSettings
-from reelkin.sources.scratch import concurrently, stage
-from reelkin.sources.stored import publish, read_published
+from reelkin.sources.stored import publish, publish_all, read_published
 
 ANSWER_COLUMNS = ["request_id", "seed_title", "rank", "title", "score"]
 # The distances that a request may name, besides their aliases.
@@ -41,23 +42,34 @@ class Recommendations:
 
     def publish(self, folder: str) -> DataFrame:
         """Write ``<folder>/recommendations`` and ``<folder>/rejects``; return the stored answers."""
-        tables = {"recommendations": self.answers, "rejects": self.rejects}
-        return concurrently(self.answers.sparkSession, lambda name: publish(tables[name], f"{folder}/{name}"), tables)[0]
+        return publish_all(folder, recommendations=self.answers, rejects=self.rejects)["recommendations"]
+
+
+class _Space(NamedTuple):
+    """The vectors to search under some metric, their index, and the metric to apply to them."""
+
+    vectors: DataFrame
+    index: VectorIndex
+    metric: Metric
 
 
 class Recommender:
-    """Latent vectors of ``titles(title_id, title, n_users, features)`` and the settings that made them."""
+    """Latent vectors of ``titles(title_id, title, n_users, features)`` and the settings that made them.
+
+    Wherever a method takes a ``metric``, it is the name of a distance or similarity, a :class:`Metric`
+    or a function of two vectors. The default is the one in the settings.
+    """
 
     def __init__(self, titles: DataFrame, settings: ModelSettings, singular_values: list[float]) -> None:
         self.titles = titles
         self.settings = settings
         self.singular_values = singular_values
-        self._spaces: dict[str | None, tuple[DataFrame, VectorIndex]] = {}
+        self._indexed: dict[str | None, tuple[DataFrame, VectorIndex]] = {}
 
     @classmethod
     def fit(cls, movies: DataFrame, ratings: DataFrame, settings: ModelSettings = EUCLIDEAN_PRESET) -> Recommender:
         """Fit on ``movies(movie_id, title)`` and ``ratings(user_id, movie_id, rating)``."""
-        catalogue = Catalogue.of(movies)
+        catalogue = Catalogue.of(movies.select("movie_id", "title"))
         cells = stage(mean_cells(catalogue.attach(ratings)).drop("n_ratings"))
         matrix = RatingMatrix.of(cells, settings.user_min, settings.title_min)
         embedding = Embedding.of(matrix, settings.rank, settings.centered)
@@ -76,9 +88,9 @@ class Recommender:
 
     def save(self, folder: str) -> None:
         """Publish the indexed vectors and one row of parameters as one table, so that they change together."""
-        parameters = self.titles.sparkSession.range(1, numPartitions=1).select(
-            F.struct(*[F.lit(value).alias(name) for name, value in asdict(self.settings).items()]).alias("settings"),
-            F.lit(self.singular_values).cast("array<double>").alias("singular_values"),
+        parameters = self._one_row(
+            settings=F.struct(*[F.lit(value).alias(name) for name, value in asdict(self.settings).items()]),
+            singular_values=F.lit(self.singular_values).cast("array<double>"),
         )
         publish(index_titles(self.titles.drop("title_id")).unionByName(parameters, allowMissingColumns=True), folder)
 
@@ -112,25 +124,27 @@ class Recommender:
 
     def similar_titles(self, top_n: int = LIST_LENGTH, metric: MetricLike | None = None) -> DataFrame:
         """``(seed_title, rank, title, score)`` for every title of the model."""
-        _, index, metric = self._space(metric)
-        return named_lists(index.nearest_others(metric, top_n), self.titles)
+        space = self._space(metric)
+        return named_lists(space.index.nearest_others(space.metric, top_n), self.titles)
 
     def recommend(
-        self, requests: DataFrame, top_n: int = LIST_LENGTH, metric: MetricLike | None = None, cutoff: int = MATCH_CUTOFF
+        self,
+        requests: DataFrame,
+        top_n: int = LIST_LENGTH,
+        metric: MetricLike | None = None,
+        cutoff: int = MATCH_CUTOFF,
     ) -> Recommendations:
-        """Answer ``requests(request_id, query_text)``. Each seed is searched once, however often asked for.
-
-        ``metric`` is a distance or similarity by name, a :class:`Metric`, or a function of two vectors.
-        """
-        vectors, index, metric = self._space(metric)
+        """Answer ``requests(request_id, query_text)``. Each seed is searched once, however often asked for."""
+        space = self._space(metric)
         resolved = self.resolve(requests.select("request_id", "query_text"), cutoff)
-        seeds = seed_vectors(resolved.select("seed_id").distinct(), vectors)
-        lists = stage(named_lists(index.nearest(seeds, metric, top_n, skip="seed_id"), self.titles, "seed_id"))
-        return Recommendations(resolved.join(lists, "seed_id").select(ANSWER_COLUMNS), _rejects(resolved, _match_failure()))
+        seeds = seed_vectors(resolved.select("seed_id").distinct(), space.vectors)
+        lists = space.index.nearest(seeds, space.metric, top_n, skip="seed_id")
+        answers = resolved.join(stage(named_lists(lists, self.titles, "seed_id")), "seed_id")
+        return _outcome(answers, resolved, _match_failure())
 
     def recommend_title(self, text: str, top_n: int = LIST_LENGTH, metric: MetricLike | None = None) -> Recommendations:
         """Answer a single text, as request 0. Unlike in a table, no match is an error."""
-        request = self.titles.sparkSession.range(1).select(F.col("id").alias("request_id"), F.lit(text).alias("query_text"))
+        request = self._one_row(request_id=F.lit(0).cast("bigint"), query_text=F.lit(text))
         result = self.recommend(request, top_n, metric)
         if not result.rejects.isEmpty():
             raise NoMatchError(f"no title resembles {text!r}")
@@ -143,17 +157,19 @@ class Recommender:
             .fillna({"top_n": LIST_LENGTH, "metric": "euclidean"})
             .replace(ALIASES, subset=["metric"])
         )
-        failure = _match_failure().when(~F.col("metric").isin(*REQUEST_METRICS), "unknown_metric")
-        failure = failure.when(F.col("top_n") < 1, "bad_top_n")
-        search = ["seed_id", "metric", "top_n"]
-        vectors, index, _ = self._space("euclidean")
-        seeds = stage(seed_vectors(resolved.where(failure.isNull()).select(search).distinct(), vectors))
-        found = [
-            index.nearest(seeds.where(F.col("metric") == name), name, F.col("top_n"), skip="seed_id")
+        failure = (
+            _match_failure()
+            .when(~F.col("metric").isin(*REQUEST_METRICS), "unknown_metric")
+            .when(F.col("top_n") < 1, "bad_top_n")
+        )
+        space, search = self._space("euclidean"), ["seed_id", "metric", "top_n"]
+        seeds = stage(seed_vectors(resolved.where(failure.isNull()).select(search).distinct(), space.vectors))
+        per_metric = [
+            space.index.nearest(seeds.where(F.col("metric") == name), name, F.col("top_n"), skip="seed_id")
             for name in REQUEST_METRICS
         ]
-        lists = stage(named_lists(reduce(DataFrame.unionByName, found), self.titles, *search))
-        return Recommendations(resolved.join(lists, search).select(ANSWER_COLUMNS), _rejects(resolved, failure))
+        lists = stage(named_lists(reduce(DataFrame.unionByName, per_metric), self.titles, *search))
+        return _outcome(resolved.join(lists, search), resolved, failure)
 
     def recommend_unseen(self, requests: DataFrame, history: DataFrame, top_n: int = LIST_LENGTH) -> Recommendations:
         """Answer requests without the titles that their ``user_id`` had rated before ``requested_at``.
@@ -162,25 +178,32 @@ class Recommender:
         """
         resolved = self.resolve(requests.select("request_id", "user_id", "query_text", "requested_at"))
         asked = resolved.dropna(subset="seed_id").drop("query_text")
-        rated = history.join(stage(asked.select("user_id").distinct()), "user_id", "left_semi").join(self.titles, "title")
-        first_times = stage(rated.groupBy(CELL).agg(F.min("received_at").alias("first_at")))
-        answers = unseen_at_request(asked, first_times, *self._space(None), top_n)
-        named = named_lists(answers, self.titles, "request_id").select(ANSWER_COLUMNS)
-        return Recommendations(named, _rejects(resolved, _match_failure()))
-
-    def _space(self, metric: MetricLike | None) -> tuple[DataFrame, VectorIndex, MetricLike]:
-        """The vectors to search under a metric, their index, and the metric to apply to them."""
+        first_times = (
+            history.join(stage(asked.select("user_id").distinct()), "user_id", "left_semi")
+            .join(self.titles, "title")
+            .groupBy(CELL)
+            .agg(F.min("received_at").alias("first_at"))
+        )
+        answers = unseen_at_request(asked, stage(first_times), *self._space(None), top_n)
+        return _outcome(named_lists(answers, self.titles, "request_id"), resolved, _match_failure())
+
+    def _space(self, metric: MetricLike | None) -> _Space:
         metric = self.settings.metric if metric is None else metric
         scaling = metric if metric in WHITENED_METRICS else None
-        if scaling not in self._spaces:
+        applied = resolve_metric("euclidean" if scaling else metric)
+        if scaling not in self._indexed:
             vectors = stage(whiten(self.titles, self.width, scaling)) if scaling else self.titles
-            self._spaces[scaling] = vectors, VectorIndex(vectors)
-        return *self._spaces[scaling], resolve_metric("euclidean" if scaling else metric)
+            self._indexed[scaling] = vectors, VectorIndex(vectors)
+        return _Space(*self._indexed[scaling], applied)
+
+    def _one_row(self, **columns: Column) -> DataFrame:
+        return self.titles.sparkSession.range(1, numPartitions=1).withColumns(columns).drop("id")
 
 
 def _match_failure() -> Column:
     return F.when(query_text() == "", "empty_text").when(F.col("seed_id").isNull(), "no_match")
 
 
-def _rejects(resolved: DataFrame, failure: Column) -> DataFrame:
-    return resolved.select("request_id", "query_text", failure.alias("reason")).dropna(subset="reason")
+def _outcome(answers: DataFrame, resolved: DataFrame, failure: Column) -> Recommendations:
+    rejects = resolved.select("request_id", "query_text", failure.alias("reason")).dropna(subset="reason")
+    return Recommendations(answers.select(ANSWER_COLUMNS), rejects)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reelkin.functions.times import period_start
 from reelkin.kernels.arrays import slices_within, spread, to_matrix
 from reelkin.operators.tiles import compare_in_tiles
+from reelkin.scratch import stage
 from reelkin.settings import Limits
-from reelkin.sources.scratch import stage
 
 # Sketches have 2 ** 14 registers: a standard error below 1%, in at most 8 KB.
 _SKETCH_BITS = 14
@@ -73,9 +73,10 @@ def overlapping_audiences(links: DataFrame, min_users: int, threshold: float) ->
         .join(sizes.toDF("x", "x_size"), "x")
         .join(sizes.toDF("y", "y_size"), "y")
         .withColumn("jaccard", F.col("n_common") / (F.col("x_size") + F.col("y_size") - F.col("n_common")))
+        .where(F.col("jaccard") >= threshold)
     )
     copies = stage(members.select("lead", "title_id"))
-    pairs = shared.where(F.col("jaccard") >= threshold).join(copies.toDF("x", "a"), "x").join(copies.toDF("y", "b"), "y")
+    pairs = shared.join(copies.toDF("x", "a"), "x").join(copies.toDF("y", "b"), "y")
     once = pairs.where((F.col("x") != F.col("y")) | (F.col("a") < F.col("b")))
     return once.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_common", "jaccard")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.ranking import number_rows, ordered_ids
-from reelkin.sources.scratch import stage
+from reelkin.scratch import stage
 
 # Names in a genre list that say nothing about a film.
 UNKNOWN_GENRES = ("", "(none)")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.numbers import finite, rounded
 from reelkin.operators.ranking import number_within
-from reelkin.sources.scratch import stage, stage_all
+from reelkin.scratch import stage, stage_all
 
 CELL = ["user_id", "title_id"]
 

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from reelkin.operators.graph import connected_components
 from reelkin.operators.matching import TitleMatcher
 from reelkin.operators.ranking import running_totals
-from reelkin.sources.scratch import stage
+from reelkin.scratch import stage
+
+# A title that has both spellings of a pair takes its turn as second before its turn as first.
+_EDGE, _SECOND, _FIRST = range(3)
+_BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 
 
 def duplicate_groups(titles: DataFrame, cutoff: int) -> DataFrame:
@@ -25,37 +29,41 @@ def duplicate_groups(titles: DataFrame, cutoff: int) -> DataFrame:
     return members.join(sizes, "group_id").join(counts, "title_id")
 
 
+def _matching_spellings(titles: DataFrame, spelled: DataFrame, cutoff: int) -> DataFrame:
+    """Pairs of a first ``spelling`` and a second, ``query``, that link at least two titles.
+
+    The first has ``n_first`` titles, from ``least`` on; the second has ``n_second``, up to ``greatest``.
+    """
+    variants = stage(spelled.groupBy("spelling").agg(F.count("*"), F.min("title_id"), F.max("title_id")))
+    firsts = variants.toDF("spelling", "n_first", "least", "greatest").drop("greatest")
+    seconds = variants.toDF("query", "n_second", "least", "greatest").drop("least")
+    pairs = TitleMatcher(titles).spelling_pairs(seconds, cutoff).join(firsts, "spelling").join(seconds, "query")
+    return stage(pairs.where(F.col("least") < F.col("greatest")))
+
+
 def _links_per_spelling(titles: DataFrame, cutoff: int) -> DataFrame:
     """For each title and spelling that it is linked to: ``n_links``, and one linked title as ``anchor``.
 
-    Any number of titles can share a lower-cased spelling, so links are counted, not listed. A matching
-    pair of spellings links each title of the first to all greater titles of the second.
+    Any number of titles can share a lower-cased spelling, so links are counted, not listed. Walking
+    through a pair's titles in order, one running total rises with the first spelling's titles and one
+    falls with the second's. An opening and a closing row per pair bring both back to zero.
     """
     spelled = titles.select("title_id", F.lower("title").alias("spelling"))
-    variants = stage(spelled.groupBy("spelling").agg(F.count("*").alias("n"), F.min("title_id").alias("least"), F.max("title_id").alias("greatest")))
-    pairs = (
-        TitleMatcher(titles)
-        .spelling_pairs(variants.select(F.col("spelling").alias("query")), cutoff)
-        .join(variants.select("spelling", "n", "least").toDF("spelling", "n_first", "least"), "spelling")
-        .join(variants.select("spelling", "n", "greatest").toDF("query", "n_second", "greatest"), "query")
-    )
-    pairs = stage(pairs.where(F.col("least") < F.col("greatest")))
+    pairs = _matching_spellings(titles, spelled, cutoff)
 
-    # Walking through a pair's titles in order, `first` rises with each title of the first spelling and
-    # `second` falls with each of the second. An opening and a closing row keep pairs apart.
-    def steps(rows: DataFrame, place: str, turn: int, first: str, second: str) -> DataFrame:
-        amounts = f"{place} AS title_id", f"{turn} AS turn", f"{first} AS first", f"{second} AS second"
-        return rows.selectExpr("least", "greatest", *amounts)
+    def steps(rows: DataFrame, turn: int, rise: Column | int, fall: Column | int) -> DataFrame:
+        amounts = {"turn": F.lit(turn), "rise": F.lit(rise), "fall": F.lit(fall)}
+        return rows.withColumns(amounts).select("least", "greatest", "title_id", *amounts)
 
     walk = (
-        steps(pairs, "-1L", 0, "0L", "n_second")
-        .union(steps(pairs.join(spelled.toDF("title_id", "query"), "query"), "title_id", 1, "0L", "-1L"))
-        .union(steps(pairs.join(spelled, "spelling"), "title_id", 2, "1L", "0L"))
-        .union(steps(pairs, f"{2**63 - 1}L", 3, "-n_first", "0L"))
+        steps(pairs.withColumn("title_id", F.lit(_BEFORE_ALL)), _EDGE, 0, F.col("n_second"))
+        .union(steps(pairs.join(spelled.toDF("title_id", "query"), "query"), _SECOND, 0, -1))
+        .union(steps(pairs.join(spelled, "spelling"), _FIRST, 1, 0))
+        .union(steps(pairs.withColumn("title_id", F.lit(_AFTER_ALL)), _EDGE, -F.col("n_first"), 0))
     )
-    counted = running_totals(walk, ["least", "greatest", "title_id", "turn"], lesser="first", greater="second")
-    is_first = F.col("turn") == 2
-    links = counted.where(F.col("turn").isin(1, 2)).select(
+    counted = running_totals(walk, ["least", "greatest", "title_id", "turn"], lesser="rise", greater="fall")
+    is_first = F.col("turn") == _FIRST
+    links = counted.where(F.col("turn") != _EDGE).select(
         "title_id",
         F.when(is_first, F.col("greater")).otherwise(F.col("lesser")).alias("n_links"),
         F.when(is_first, F.col("greatest")).otherwise(F.col("least")).alias("anchor"),

@@ -12,7 +12,7 @@ from reelkin.functions.vectors import dot, is_nonzero, snapped, transformed
 from reelkin.operators.cells import RatingMatrix, observed
 from reelkin.operators.iteration import leading_eigenpairs
 from reelkin.operators.panels import Blocks, Panel, open_panel, sum_vectors
-from reelkin.sources.scratch import stage
+from reelkin.scratch import stage
 
 # A vector shorter than this share of the largest singular value is rounding noise.
 _ZERO_NORM = 1e-9

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.times import DAY_MICROS, period_number, time_of_day
+from reelkin.scratch import stage
 from reelkin.settings import LIKE_THRESHOLD
-from reelkin.sources.scratch import stage
 
 USER_DAY = ["user_id", "day"]
 

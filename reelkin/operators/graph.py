@@ -7,7 +7,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.sources.scratch import stage
+from reelkin.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from reelkin.kernels.text import length_ratio, matching_pairs
 from reelkin.operators.ranking import first_per_group, running_totals
 from reelkin.operators.tiles import Comparison, broadcast_if_small, compare_in_tiles, compare_with_broadcast, full_width
+from reelkin.scratch import stage
 from reelkin.settings import MATCH_CUTOFF, Limits
-from reelkin.sources.scratch import stage
 
 _PAIR_SCHEMA = "query string, spelling string, match_score int"
 # Lengths within one band differ by less than this factor.
@@ -102,7 +102,8 @@ class TitleMatcher:
         length, stretch = F.length("query"), length_ratio(cutoff)
         bands = F.sequence(_band(F.ceil(length / stretch)), _band(F.floor(length * stretch)))
         targets = self._spellings.select("spelling", _band(F.length("spelling")).alias("block"))
-        return compare_in_tiles(texts.withColumn("block", F.explode(bands)), targets, compare, _PAIR_SCHEMA, self._tile_rows)
+        probes = stage(texts).withColumn("block", F.explode(bands))
+        return compare_in_tiles(probes, targets, compare, _PAIR_SCHEMA, self._tile_rows)
 
     def _winners(self, pairs: DataFrame) -> DataFrame:
         per_score = (

@@ -25,8 +25,8 @@ from reelkin.operators.tiles import (
     compare_in_tiles,
     compare_with_broadcast,
 )
+from reelkin.scratch import stage
 from reelkin.settings import Limits
-from reelkin.sources.scratch import stage
 
 _HIT_COLUMNS = "item bigint, cost double, is_last boolean"
 # Up to this rank Spark trims a window's groups before shuffling them.

@@ -28,8 +28,8 @@ from reelkin.functions.vectors import weighted_sum, zeros
 from reelkin.kernels.arrays import from_matrix, to_matrix
 from reelkin.kernels.sheets import make_sheet, multiply_sheets
 from reelkin.operators.tiles import column_types, map_tables, task_count
+from reelkin.scratch import stage
 from reelkin.settings import Limits
-from reelkin.sources.scratch import stage
 
 Blocks = dict[str, np.ndarray]
 RowStep = Callable[[Blocks], Blocks]

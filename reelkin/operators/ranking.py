@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.sources.scratch import stage
+from reelkin.scratch import stage
 
 Order = Sequence[Column | str]
 

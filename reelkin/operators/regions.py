@@ -16,8 +16,8 @@ from reelkin.kernels.arrays import DECIMALS, from_matrix, run_starts, to_matrix
 from reelkin.kernels.metrics import Metric
 from reelkin.kernels.regions import Boxes, Cuts
 from reelkin.operators.tiles import column_types, map_tables, spread_evenly
+from reelkin.scratch import stage
 from reelkin.settings import Limits
-from reelkin.sources.scratch import stage
 
 Prepare = Callable[[np.ndarray], np.ndarray]
 

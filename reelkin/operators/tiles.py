@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, IntegralType, StringType
 
 from reelkin.operators.tallies import report_table
+from reelkin.scratch import stage
 from reelkin.settings import Limits
-from reelkin.sources.scratch import stage
 
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 

@@ -14,8 +14,8 @@ from reelkin.operators.cells import CELL
 from reelkin.operators.neighbors import VectorIndex, rank_hits, seed_vectors
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.tiles import compare_in_tiles
+from reelkin.scratch import stage
 from reelkin.settings import Limits
-from reelkin.sources.scratch import stage
 
 # A seed's shared list is this many times as long as an answer.
 _SPARE = 6

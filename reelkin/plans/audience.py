@@ -19,7 +19,8 @@ from reelkin.settings import COSINE_PRESET, LIST_LENGTH
 def corated_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's most similar titles by the cosine of their whole rating rows, without a decomposition."""
     inputs = Inputs(spark, data_dir)
-    weights = observed(inputs.matrix(COSINE_PRESET).cells).withColumnsRenamed({"user_id": "feature", "rating": "weight"})
+    cells = observed(inputs.matrix(COSINE_PRESET).cells)
+    weights = cells.withColumnsRenamed({"user_id": "feature", "rating": "weight"})
     return named_lists(sparse_cosine_lists(weights, LIST_LENGTH), inputs.catalogue.titles, "n_common")
 
 

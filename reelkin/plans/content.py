@@ -13,8 +13,8 @@ from reelkin.operators.content import genre_lists, hybrid_lists, tag_weights
 from reelkin.operators.overlap import sparse_cosine_lists
 from reelkin.operators.ranking import top_per_group
 from reelkin.plans.inputs import Inputs
+from reelkin.scratch import stage
 from reelkin.settings import COSINE_PRESET, LIST_LENGTH
-from reelkin.sources.scratch import stage
 
 ALL_GENRES = "(all)"
 

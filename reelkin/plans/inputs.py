@@ -12,8 +12,8 @@ from reelkin.model import Recommender
 from reelkin.operators.catalogue import Catalogue
 from reelkin.operators.cells import RatingMatrix, mean_cells, observed, split_cells
 from reelkin.operators.embedding import Embedding
+from reelkin.scratch import new_folder, stage
 from reelkin.settings import ModelSettings
-from reelkin.sources.scratch import new_folder, stage
 from reelkin.sources.stored import publish
 from reelkin.sources.tables import read_table
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelkin.functions.vectors import norm
 from reelkin.model import Recommender
 from reelkin.plans.inputs import output_folder
+from reelkin.scratch import concurrently
 from reelkin.sources.csv_lines import LINE_KEY, MOVIE_FIELDS, RATING_FIELDS, load_lines
-from reelkin.sources.scratch import concurrently
 from reelkin.sources.tables import read_table
 
 _EXPORTS = {"movies": ("movie_csv_lines", MOVIE_FIELDS), "ratings": ("rating_csv_lines", RATING_FIELDS)}
@@ -28,7 +28,7 @@ def load_ratings_csv(spark: SparkSession, data_dir: str, output: str | None = No
 def fit_model_from_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load both exports, fit and save a model, and describe each title of the saved model."""
     output = output_folder(spark, output)
-    movies, ratings = concurrently(spark, lambda name: _load(spark, data_dir, output, name)[0].drop(*LINE_KEY), _EXPORTS)
+    (movies, _), (ratings, _) = concurrently(spark, lambda name: _load(spark, data_dir, output, name), _EXPORTS)
     Recommender.fit(movies, ratings).save(f"{output}/model")
     model = Recommender.load(spark, f"{output}/model")
     return model.titles.select(

@@ -8,7 +8,7 @@ from reelkin.functions.numbers import finite, rounded
 from reelkin.operators.cells import active_raters, keep_supported, mean_cells, mean_centered, popular_titles
 from reelkin.plans.inputs import Inputs, output_folder
 from reelkin.settings import COSINE_PRESET, EUCLIDEAN_PRESET
-from reelkin.sources.stored import publish
+from reelkin.sources.stored import publish, publish_all
 
 
 def join_ratings_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +54,8 @@ def prepare_matrix(spark: SparkSession, data_dir: str, output: str | None = None
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
     matrix = inputs.matrix(EUCLIDEAN_PRESET)
     index = inputs.catalogue.index(matrix.titles)
-    publish(index.select("title", "item_idx"), f"{output}/title_index")
-    entries = matrix.entries().join(index, "title_id")
-    return publish(entries.select("title", "user_id", "item_idx", "value"), f"{output}/matrix")
+    entries = matrix.entries().join(index, "title_id").select("title", "user_id", "item_idx", "value")
+    return publish_all(output, matrix=entries, title_index=index.select("title", "item_idx"))["matrix"]
 
 
 def prepare_matrix_centered(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -64,12 +63,14 @@ def prepare_matrix_centered(spark: SparkSession, data_dir: str, output: str | No
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
     matrix = inputs.matrix(COSINE_PRESET)
     index = inputs.catalogue.index(matrix.titles)
-    publish(index.select("title", "item_idx", "title_mean"), f"{output}/title_index")
-    entries = matrix.cells.join(index, "title_id").withColumn("value", rounded(mean_centered()))
-    return publish(entries.select("title", "user_id", "item_idx", "title_mean", "value"), f"{output}/matrix")
+    value = rounded(mean_centered()).alias("value")
+    entries = matrix.cells.join(index, "title_id").select("title", "user_id", "item_idx", "title_mean", value)
+    return publish_all(output, matrix=entries, title_index=index.select("title", "item_idx", "title_mean"))["matrix"]
 
 
-def sparse_matrix_rows(spark: SparkSession, data_dir: str, output: str | None = None, chunk_length: int = 1000) -> DataFrame:
+def sparse_matrix_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None, chunk_length: int = 1000
+) -> DataFrame:
     """Write the matrix as sparse rows per title, in chunks short enough for any reader."""
     inputs = Inputs(spark, data_dir)
     chunks = inputs.catalogue.decode(inputs.matrix(EUCLIDEAN_PRESET).sparse_rows(chunk_length))

@@ -15,8 +15,8 @@ from reelkin.operators.cells import RatingMatrix, title_totals
 from reelkin.operators.embedding import Embedding
 from reelkin.operators.personal import predict_from_neighbors
 from reelkin.plans.inputs import HOLDOUT_START, Inputs, output_folder, publish_report
+from reelkin.scratch import stage
 from reelkin.settings import COSINE_PRESET
-from reelkin.sources.scratch import stage
 from reelkin.sources.stored import publish
 
 
@@ -85,7 +85,9 @@ def predict_ratings_content(
 
 
 def _named(predictions: DataFrame, catalogue: Catalogue, detail: str) -> DataFrame:
-    return catalogue.decode(predictions).select("user_id", "title", F.col("rating").alias("actual"), detail, "predicted")
+    return catalogue.decode(predictions).select(
+        "user_id", "title", F.col("rating").alias("actual"), detail, "predicted"
+    )
 
 
 def _report_error(predictions: DataFrame, baseline: Column, output: str) -> None:

@@ -1,4 +1,4 @@
-"""Jobs that describe the rating log, to judge its quality and choose support thresholds."""
+"""Jobs that describe the rating log, to check its quality and choose support thresholds."""
 
 from __future__ import annotations
 
@@ -14,8 +14,8 @@ from reelkin.operators.cells import CELL, mean_cells, observed, popular_titles,
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.tallies import summed_over
 from reelkin.plans.inputs import Inputs, output_folder
+from reelkin.scratch import stage, stage_all
 from reelkin.settings import COSINE_PRESET, EUCLIDEAN_PRESET, HIGHEST_RATING, LOWEST_RATING
-from reelkin.sources.scratch import stage, stage_all
 from reelkin.sources.stored import publish
 
 FUNNEL_STAGES = ("raw", "joined", "titled", "cells", "kept")
@@ -29,7 +29,11 @@ def title_support(spark: SparkSession, data_dir: str) -> DataFrame:
     support = (
         mean_cells(inputs.titled_ratings)
         .groupBy("title_id")
-        .agg(F.sum("n_ratings").alias("n_ratings"), F.count("rating").alias("n_users"), F.avg("rating").alias("mean_rating"))
+        .agg(
+            F.sum("n_ratings").alias("n_ratings"),
+            F.count("rating").alias("n_users"),
+            F.avg("rating").alias("mean_rating"),
+        )
     )
     titles = inputs.catalogue.decode(ids.join(support, "title_id", "left").fillna(0, ["n_ratings", "n_users"]))
     popular = (F.col("n_users") >= COSINE_PRESET.title_min).alias("popular")
@@ -72,7 +76,9 @@ def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     films = rows.groupBy("movie_id").agg(*sizes, F.lit(1).alias("n_films")).join(known, "movie_id", "left")
     raters = rows.join(known, "movie_id", "left").groupBy("user_id").agg(F.max("last").alias("last"))
     reached = F.explode(F.slice(F.lit(list(FUNNEL_STAGES)), 1, F.zeroifnull("last") + 1)).alias("stage")
-    tallies = [films.select(reached, "n_rows", "n_missing", "n_films"), raters.select(reached, F.lit(1).alias("n_users"))]
+    tallies = [
+        films.select(reached, "n_rows", "n_missing", "n_films"), raters.select(reached, F.lit(1).alias("n_users"))
+    ]
 
     for name, cells in {"cells": inputs.cells, "kept": inputs.matrix(EUCLIDEAN_PRESET).cells}.items():
         label = F.lit(name).alias("stage")
@@ -148,7 +154,8 @@ def title_eligibility_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cold start: when each title got its first rater, and the fourth and eighth that the models need."""
     inputs = Inputs(spark, data_dir)
     milestones = {"first_at": 1, "fourth_at": 4, "eighth_at": 8}
-    raters = stage(observed(inputs.titled_ratings).groupBy(CELL).agg(F.min("received_at").alias("since")).drop("user_id"))
+    since = F.min("received_at").alias("since")
+    raters = stage(observed(inputs.titled_ratings).groupBy(CELL).agg(since).drop("user_id"))
     times = (
         top_per_group(raters, ["title_id"], ["since"], max(milestones.values()))
         .groupBy("title_id")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from reelkin.model import Recommender
 from reelkin.operators.neighbors import seed_vectors
 from reelkin.plans.inputs import Inputs, output_folder, publish_report
+from reelkin.scratch import stage
 from reelkin.settings import COSINE_PRESET, EUCLIDEAN_PRESET, LIST_LENGTH, ModelSettings
 from reelkin.sources.csv_files import read_movies, read_ratings
-from reelkin.sources.scratch import stage
 
 CENTERED_EUCLIDEAN = replace(EUCLIDEAN_PRESET, centered=True)
 CENTERED_COSINE = replace(COSINE_PRESET, centered=True)

@@ -16,8 +16,8 @@ from reelkin.operators.embedding import WHITENED_METRICS
 from reelkin.operators.neighbors import VectorIndex
 from reelkin.operators.ranking import number_rows
 from reelkin.plans.inputs import Inputs, output_folder
+from reelkin.scratch import concurrently, stage
 from reelkin.settings import COSINE_PRESET, EUCLIDEAN_PRESET, LIST_LENGTH
-from reelkin.sources.scratch import concurrently, stage
 from reelkin.sources.stored import publish
 
 

@@ -17,7 +17,7 @@ def read_movies(spark: SparkSession, path: str) -> DataFrame:
     Quoted titles may span lines, so a large catalogue should come as several files.
     """
     fields = _read_columns(spark, path, ["movieId", "title"], multi_line=True)
-    return fields.select(_required_id("movieId").alias("movie_id"), as_text(F.col("title")).alias("title"))
+    return _checked(fields, movie_id=_required_id("movieId"), title=as_text(F.col("title")))
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -25,9 +25,7 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     fields = _read_columns(spark, path, ["userId", "movieId", "rating"], multi_line=False)
     text = as_text(F.col("rating"))
     rating = F.when(text.isNotNull(), F.coalesce(text.try_cast("double"), _failure("rating", "a number")))
-    row = F.struct(_required_id("userId").alias("user_id"), _required_id("movieId").alias("movie_id"), rating.alias("rating"))
-    # Generating the row checks all its fields at the scan, even if a later join drops it.
-    return fields.select(F.inline(F.array(row)))
+    return _checked(fields, user_id=_required_id("userId"), movie_id=_required_id("movieId"), rating=rating)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -43,6 +41,11 @@ def _read_columns(spark: SparkSession, path: str, names: list[str], multi_line:
     return fields.select(names)
 
 
+def _checked(fields: DataFrame, **columns: Column) -> DataFrame:
+    """Select through a generator, which checks every field of every row even if a later step drops it."""
+    return fields.select(F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 def _required_id(name: str) -> Column:
     return F.coalesce(F.col(name).try_cast("bigint"), _failure(name, "an integer"))
 

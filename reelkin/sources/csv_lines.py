@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.csv_fields import as_decimal, as_id, as_text, bare_line, split_fields, unquote
 from reelkin.operators.ranking import number_within
-from reelkin.sources.scratch import concurrently, stage
+from reelkin.scratch import concurrently, stage
 from reelkin.sources.stored import StoredTable
 
 LINE_KEY = ["file_name", "line_no"]
@@ -62,21 +62,16 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     filled = lines.withColumn("bare", bare_line(F.col("line_text"))).where(F.col("bare") != "")
     split = filled.withColumn("cells", split_fields(F.col("bare")))
-    names = F.transform("cells", unquote)
-    places = F.array(*[F.array_position(names, field.header).cast("int") - 1 for field in fields])
-    layouts = split.where(F.col("line_no") == 1).select("file_name", F.size("cells").alias("width"), places.alias("places"))
-    data = split.where(F.col("line_no") != 1).join(stage(layouts.where(F.array_min("places") >= 0)), "file_name", "left")
-
-    texts = data.withColumns({field.name: unquote(F.get("cells", F.col("places")[i])) for i, field in enumerate(fields)})
-    status = F.when(F.col("width").isNull(), "bad_header")
-    status = status.when(~F.array_size("cells").eqNullSafe(F.col("width")), "bad_shape")
-    for field in fields:
-        text = F.col(field.name)
-        expected = as_text(text).isNotNull() if field.optional else F.lit(True)
-        if field.error:
-            status = status.when(expected & field.parse(text).isNull(), field.error)
+    layouts = stage(_layouts(split.where(F.col("line_no") == 1), fields))
+    texts = {field.name: unquote(F.get("cells", F.col("places")[number])) for number, field in enumerate(fields)}
     values = [F.when(F.col("status") == "ok", field.parse(F.col(field.name))).alias(field.name) for field in fields]
-    return texts.withColumn("status", status.otherwise("ok")).select(*LINE_KEY, "line_text", "status", *values)
+    return (
+        split.where(F.col("line_no") != 1)
+        .join(layouts, "file_name", "left")
+        .withColumns(texts)
+        .withColumn("status", _status(fields))
+        .select(*LINE_KEY, "line_text", "status", *values)
+    )
 
 
 def load_lines(lines: DataFrame, fields: Sequence[Field], folder: str) -> tuple[DataFrame, DataFrame]:
@@ -99,3 +94,22 @@ def load_lines(lines: DataFrame, fields: Sequence[Field], folder: str) -> tuple[
         return table.read()
 
     return tuple(concurrently(spark, load, parts))
+
+
+def _layouts(headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """For each file whose header names all fields: its ``width``, and the fields' ``places``."""
+    names = F.transform("cells", unquote)
+    places = F.array(*[F.array_position(names, field.header).cast("int") - 1 for field in fields])
+    layouts = headers.select("file_name", F.size("cells").alias("width"), places.alias("places"))
+    return layouts.where(F.array_min("places") >= 0)
+
+
+def _status(fields: Sequence[Field]) -> Column:
+    status = F.when(F.col("width").isNull(), "bad_header")
+    status = status.when(~F.array_size("cells").eqNullSafe(F.col("width")), "bad_shape")
+    for field in fields:
+        if field.error:
+            text = F.col(field.name)
+            expected = as_text(text).isNotNull() if field.optional else F.lit(True)
+            status = status.when(expected & field.parse(text).isNull(), field.error)
+    return status.otherwise("ok")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.ranking import first_per_group
-from reelkin.sources.scratch import hadoop_path
+from reelkin.scratch import concurrently, hadoop_path
 
 _PART_NAME = re.compile(r"(\d+)-(full|delta)-(.*)-[0-9a-f]{8}")
 _MAX_DELTAS = 16
@@ -123,6 +123,12 @@ def publish(rows: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
+def publish_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Publish tables side by side, each under its name in ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, concurrently(spark, lambda name: publish(tables[name], f"{folder}/{name}"), tables)))
+
+
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The current content of a table that is only ever replaced or appended to."""
     return StoredTable(spark, folder).read()

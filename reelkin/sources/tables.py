@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.sources.scratch import hadoop_path
+from reelkin.scratch import hadoop_path
 
 _CSV_LINES = "file_name string, line_no bigint, line_text string"
 

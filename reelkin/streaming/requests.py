@@ -10,8 +10,8 @@ from reelkin.model import Recommender
 from reelkin.operators.cells import observed
 from reelkin.operators.followups import USER_DAY, count_followups, days_followed
 from reelkin.plans.inputs import Inputs, output_folder
+from reelkin.scratch import stage
 from reelkin.settings import COSINE_PRESET
-from reelkin.sources.scratch import stage
 from reelkin.sources.stored import StoredTable, latest_by
 from reelkin.sources.tables import stream_table
 from reelkin.streaming.running import run_batches

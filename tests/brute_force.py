@@ -62,7 +62,9 @@ def best(scores: dict, limit: int | None = 5, descending: bool = True) -> list[t
     return [(rank, *item) for rank, item in enumerate(scored[:limit], 1)]
 
 
-def neighbors(vectors: dict, seed: object, measure: Callable, limit: int | None = 5, skip: Iterable = ()) -> list[tuple]:
+def neighbors(
+    vectors: dict, seed: object, measure: Callable, limit: int | None = 5, skip: Iterable = ()
+) -> list[tuple]:
     others = vectors.keys() - {seed, *skip}
     return best({key: measure(vectors[seed], vectors[key]) for key in others}, limit, measure is cosine)
 
@@ -84,7 +86,9 @@ def components(links: Iterable[tuple]) -> list[set]:
 def mean_cells(movies: Iterable[tuple], ratings: Iterable[tuple]) -> Cells:
     titles = grouped(movie[:2] for movie in movies if movie[1] is not None)
     values = grouped(((row[0], title), row[2]) for row in ratings for title in titles[row[1]])
-    return {key: fmean(filter(is_finite, found)) if any(map(is_finite, found)) else None for key, found in values.items()}
+    return {
+        key: fmean(filter(is_finite, found)) if any(map(is_finite, found)) else None for key, found in values.items()
+    }
 
 
 def observed(cells: Cells) -> Cells:
@@ -106,7 +110,9 @@ def dense(cells: Cells) -> tuple[dict, dict, np.ndarray]:
 
 
 def candidates(titles: Iterable[str], text: str | None, cutoff: int = 60) -> list[tuple[int, str]]:
-    return sorted(((ratio(title, text), title) for title in titles if text and ratio(title, text) >= cutoff), reverse=True)
+    return sorted(
+        ((ratio(title, text), title) for title in titles if text and ratio(title, text) >= cutoff), reverse=True
+    )
 
 
 class Model:
@@ -141,7 +147,9 @@ class Expected:
         self.titles = Counter(movie.title for movie in self.movies if movie.title is not None)
         self.cells = mean_cells(self.movies, self.ratings)
         self.rated = observed(self.cells)
-        self.training = observed(mean_cells(self.movies, [row for row in self.ratings if row.received_at < HOLDOUT_START]))
+        self.training = observed(
+            mean_cells(self.movies, [row for row in self.ratings if row.received_at < HOLDOUT_START])
+        )
         self.test = {key: value for key, value in self.rated.items() if key not in self.training}
         self.genres = defaultdict(set)
         for movie in self.movies:
@@ -154,10 +162,18 @@ class Expected:
         return [row_type(**row) for row in table.to_pylist()]
 
     def seeds(self, model: Model) -> list[tuple]:
-        return [(request, found[0][1]) for request in self.requests if (found := candidates(model.titles, request.query_text))]
+        return [
+            (request, found[0][1])
+            for request in self.requests
+            if (found := candidates(model.titles, request.query_text))
+        ]
 
     def answers(self, model: Model, measure: Callable) -> list[tuple]:
-        return [(request.request_id, seed, *hit) for request, seed in self.seeds(model) for hit in neighbors(model.vectors, seed, measure)]
+        return [
+            (request.request_id, seed, *hit)
+            for request, seed in self.seeds(model)
+            for hit in neighbors(model.vectors, seed, measure)
+        ]
 
     def recommend_from_tables(self):
         return self.answers(self.model(COSINE), cosine)
@@ -172,7 +188,9 @@ class Expected:
 
     def recommend_from_saved_model(self):
         names = dict.fromkeys([None, "euclidean", "l2", "minkowski"], "euclidean")
-        names |= dict.fromkeys(["manhattan", "l1", "cityblock"], "manhattan") | {"chebyshev": "chebyshev", "cosine": "cosine"}
+        names |= dict.fromkeys(
+            ["manhattan", "l1", "cityblock"], "manhattan"
+        ) | {"chebyshev": "chebyshev", "cosine": "cosine"}
         model = self.model(EUCLIDEAN)
         for request, seed in self.seeds(model):
             top_n = 5 if request.top_n is None else request.top_n
@@ -184,7 +202,9 @@ class Expected:
         model, titles = self.model(EUCLIDEAN), {movie.movie_id: movie.title for movie in self.movies}
         history = grouped((row.user_id, row) for row in self.ratings)
         for request, seed in self.seeds(model):
-            seen = {titles.get(row.movie_id) for row in history[request.user_id] if row.received_at < request.requested_at}
+            seen = {
+                titles.get(row.movie_id) for row in history[request.user_id] if row.received_at < request.requested_at
+            }
             for hit in neighbors(model.vectors, seed, math.dist, skip=seen):
                 yield request.request_id, seed, *hit
 
@@ -208,7 +228,9 @@ class Expected:
 
     def rank_sweep(self):
         def pairs(rank: int) -> set:
-            return {(seed, title) for seed, _, title, _ in all_lists(self.model(EUCLIDEAN, False, rank).vectors, math.dist)}
+            return {
+                (seed, title) for seed, _, title, _ in all_lists(self.model(EUCLIDEAN, False, rank).vectors, math.dist)
+            }
 
         n_titles, usual = len(self.model(EUCLIDEAN).titles), pairs(10)
         return [(rank, n_titles, len(pairs(rank) & usual) / n_titles if n_titles else None) for rank in (2, 5, 20)]
@@ -249,7 +271,10 @@ class Expected:
         for seed in {title for _, title in self.cells if model.titles and title not in model.titles}:
             vector = model.place(np.array([self.cells.get((user, seed)) or 0.0 for user in model.users]))
             if vector.any():
-                yield from ((seed, *hit) for hit in best({title: cosine(vector, other) for title, other in model.directed.items()}))
+                yield from (
+                    (seed, *hit)
+                    for hit in best({title: cosine(vector, other) for title, other in model.directed.items()})
+                )
 
     def diverse_neighbors(self):
         vectors = self.model(COSINE).directed
@@ -271,14 +296,24 @@ class Expected:
             return (jaccard + (cosine(vectors[a], vectors[b]) if a in vectors and b in vectors else 0)) / 2
 
         for seed in self.titles:
-            yield from ((seed, *hit) for hit in best({title: score(seed, title) for title in self.titles if title != seed}) if hit[2] > 0)
+            yield from (
+                (seed, *hit)
+                for hit in best({title: score(seed, title) for title in self.titles if title != seed})
+                if hit[2] > 0
+            )
 
     def stored_vectors(self) -> dict:
-        usable = [row for row in self.table("embeddings") if len(row.embedding or []) == 64 and all(map(is_finite, row.embedding))]
+        usable = [
+            row
+            for row in self.table("embeddings")
+            if len(row.embedding or []) == 64 and all(map(is_finite, row.embedding))
+        ]
         return {row.vec_id: np.array(row.embedding) for row in usable}
 
     def vector_knn_by_metric(self):
-        return [(name, *row) for name, measure in DISTANCES.items() for row in all_lists(self.stored_vectors(), measure)]
+        return [
+            (name, *row) for name, measure in DISTANCES.items() for row in all_lists(self.stored_vectors(), measure)
+        ]
 
     def vector_knn_custom_metric(self):
         return all_lists(self.stored_vectors(), lambda x, y: np.log(1 + abs(x - y)).sum())
@@ -297,7 +332,9 @@ class Expected:
         for request in self.requests:
             if found := candidates(titles, request.query_text):
                 (score, title), *rest = found
-                yield request.request_id, "tied" if rest and rest[0][0] == score else "matched", title, score, titles[title]
+                yield request.request_id, "tied" if rest and rest[0][0] == score else "matched", title, score, titles[
+                    title
+                ]
             else:
                 yield request.request_id, "unmatched", None, None, None
 
@@ -309,13 +346,21 @@ class Expected:
 
     def match_cutoff_sweep(self):
         for cutoff in (60, 70, 80, 90, 100):
-            counts = [len(candidates(self.model(EUCLIDEAN).titles, request.query_text, cutoff)) for request in self.requests]
-            yield cutoff, len(counts), sum(count > 0 for count in counts), sum(count > 1 for count in counts), sum(counts)
+            counts = [
+                len(candidates(self.model(EUCLIDEAN).titles, request.query_text, cutoff)) for request in self.requests
+            ]
+            yield cutoff, len(counts), sum(
+                count > 0 for count in counts
+            ), sum(count > 1 for count in counts), sum(counts)
 
     def near_duplicate_titles(self):
         links = [pair for pair in combinations(sorted(self.titles), 2) if ratio(*pair) >= 90]
         n_links = Counter(title for pair in links for title in pair)
-        return [(title, self.titles[title], n_links[title], min(group), len(group)) for group in components(links) for title in group]
+        return [
+            (title, self.titles[title], n_links[title], min(group), len(group))
+            for group in components(links)
+            for title in group
+        ]
 
     def support_core(self):
         core = self.rated
@@ -355,7 +400,9 @@ class Expected:
         lists = {seed: neighbors(model.directed, seed, cosine) for seed in model.directed}
         for user, likes in grouped(key for key, value in observed(model.kept).items() if value >= 4).items():
             votes = grouped((title, (seed, score)) for seed in likes for _, title, score in lists.get(seed, []))
-            totals = {title: sum(score for _, score in votes[title]) for title in votes if (user, title) not in self.cells}
+            totals = {
+                title: sum(score for _, score in votes[title]) for title in votes if (user, title) not in self.cells
+            }
             for rank, title, score in best(totals):
                 yield user, rank, title, score, best(dict(votes[title]))[0][1]
 
@@ -369,11 +416,16 @@ class Expected:
     def predict_ratings_neighbors(self):
         model = Model(self.training, COSINE)
         history = grouped(model.kept)
-        means = {title: fmean(values) for title, values in grouped((key[1], value) for key, value in model.kept.items()).items()}
+        means = {
+            title: fmean(values)
+            for title, values in grouped((key[1], value) for key, value in model.kept.items()).items()
+        }
         for (user, title), actual in self.test.items():
             if title in means:
                 ranked = best({other: cosine(model.vectors[title], model.vectors[other]) for other in history[user]})
-                used = [(model.kept[user, other] - means[other], score) for _, other, score in ranked if (score or 0) > 0]
+                used = [
+                    (model.kept[user, other] - means[other], score) for _, other, score in ranked if (score or 0) > 0
+                ]
                 shift = sum(gap * score for gap, score in used) / sum(score for _, score in used) if used else 0
                 yield user, title, actual, len(used), means[title] + shift
 
@@ -418,17 +470,25 @@ class Expected:
         listed_by = grouped((title, seed) for seed, title in ranks)
         for title in model.titles:
             seeds = listed_by[title]
-            n_first, n_mutual = sum(ranks[seed, title] == 1 for seed in seeds), sum((title, seed) in ranks for seed in seeds)
+            n_first, n_mutual = sum(
+                ranks[seed, title] == 1 for seed in seeds
+            ), sum((title, seed) in ranks for seed in seeds)
             yield title, model.n_users[title], len(seeds), n_first, n_mutual, sum(model.n_users[seed] for seed in seeds)
 
     def refreshed_lists(self) -> dict:
         def changed(rows: list[tuple], feed: str, key_length: int, values: slice) -> list[tuple]:
             valid = [change for change in self.table(feed) if change.change_type in ("upsert", "delete")]
-            last = {change[1 : 1 + key_length]: change for change in sorted(valid, key=lambda c: (c.changed_at, c.change_id))}
+            last = {
+                change[1 : 1 + key_length]: change
+                for change in sorted(valid, key=lambda c: (c.changed_at, c.change_id))
+            }
             added = [key + change[values] for key, change in last.items() if change.change_type == "upsert"]
             return [row for row in rows if row[:key_length] not in last] + added
 
-        cells = mean_cells(changed(self.movies, "movie_changes", 1, slice(3, 5)), changed(self.ratings, "rating_changes", 2, slice(4, 5)))
+        cells = mean_cells(
+            changed(self.movies, "movie_changes", 1, slice(3, 5)),
+            changed(self.ratings, "rating_changes", 2, slice(4, 5)),
+        )
         return {row[:2]: row[2] for row in all_lists(Model(cells, COSINE).vectors, cosine)}
 
     def refresh_similar_titles(self):

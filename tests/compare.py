@@ -37,7 +37,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], to
 
 def _sort_key(row: tuple) -> tuple:
     """Floats sort last and coarsely, so that rounding noise cannot reorder rows."""
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
+    exact = [
+        value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)
+    ]
     return [str(value) for value in exact], [round(value, 4) for value in row if isinstance(value, float)]
 
 

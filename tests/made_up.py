@@ -133,7 +133,13 @@ def _rating_changes(rng: random.Random, ratings: list[tuple]) -> list[tuple]:
     keys = [row[:2] for row in ratings[:40]] + [(400, 1), (400, 998), (401, 2)]
     kinds = ["upsert", "upsert", "upsert", "delete", "UPSERT", None]
     changes = [
-        (number, *rng.choice(keys), rng.choice(kinds), rng.choice([5.0, 1.5, 4.0, None, math.nan]), at(rng.randrange(3)))
+        (
+            number,
+            *rng.choice(keys),
+            rng.choice(kinds),
+            rng.choice([5.0, 1.5, 4.0, None, math.nan]),
+            at(rng.randrange(3)),
+        )
         for number in range(120)
     ]
     return changes + changes[:8]
@@ -161,7 +167,9 @@ def _lines(files: dict[str, list[str | None]]) -> list[tuple]:
 
 
 def _movie_lines(movies: list[tuple]) -> list[tuple]:
-    quoted = ['"{}",x,{}\r'.format((title or "").replace('"', '""').replace("\n", " "), key) for key, title, _ in movies]
+    quoted = [
+        '"{}",x,{}\r'.format((title or "").replace('"', '""').replace("\n", " "), key) for key, title, _ in movies
+    ]
     broken = ["movieId,title", "", None, "\r", "7", "7,a,b", '7,"open', '7,a"b', '7,"a" ', " 7,a", ",a", "7.0,a"]
     broken += ["9223372036854775808,a", "-9223372036854775808, a ", "+0500,N/A", '"501","null"', "٣,a", "\ufeff502,b"]
     files = {

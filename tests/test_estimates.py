@@ -90,7 +90,9 @@ def test_audiences_right_at_the_threshold_are_found_beside_a_user_who_rates_ever
     movies = [(movie, f"Film {movie:03}", None) for movie in range(120)]
     raters = {movie: [0, *range(100 * (movie // 2) + 3 * (movie % 2) + 1, 10**6)[:8]] for movie in range(120)}
     ratings = [(user, movie, 4.0, at(), at()) for movie, users in raters.items() for user in users]
-    rows = rows_of(audience.approx_audience_overlap(spark, write_tables(tmp_path, {"movies": movies, "ratings": ratings})))
+    rows = rows_of(
+        audience.approx_audience_overlap(spark, write_tables(tmp_path, {"movies": movies, "ratings": ratings}))
+    )
     assert set(rows) <= {(f"Film {movie:03}", f"Film {movie + 1:03}", 6, 0.5) for movie in range(0, 120, 2)}
     assert len(rows) >= 57
 
@@ -99,7 +101,9 @@ def test_approx_support_quantiles(spark, data_dir):
     rated = expected_on(data_dir).rated
     supports = {"user": grouped(rated), "title": grouped(key[::-1] for key in rated)}
     rows = rows_of(profiling.approx_support_quantiles(spark, data_dir))
-    assert sorted(row[:2] for row in rows) == [(side, pct) for side in sorted(supports) for pct in profiling.PERCENTILES]
+    assert sorted(row[:2] for row in rows) == [
+        (side, pct) for side in sorted(supports) for pct in profiling.PERCENTILES
+    ]
     for side, pct, n_entities, support in rows:
         sizes = np.array([len(members) for members in supports[side].values()])
         assert n_entities == len(sizes) and support in sizes
@@ -121,4 +125,6 @@ def test_approx_title_reach(spark, data_dir):
         users = [user for day, user in raters[title] if day == quarter]
         assert n_ratings == len(users)
         assert quarter_users == pytest.approx(len(set(users)), rel=0.05, abs=2)
-        assert users_to_date == pytest.approx(len({user for day, user in raters[title] if day <= quarter}), rel=0.05, abs=2)
+        assert users_to_date == pytest.approx(
+            len({user for day, user in raters[title] if day <= quarter}), rel=0.05, abs=2
+        )

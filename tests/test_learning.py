@@ -117,7 +117,9 @@ def test_clusters_are_tight_and_settled(spark, taste_dir):
     assert len(members) <= 10 and all(cluster == min(titles) for cluster, titles in members.items())
     means = {cluster: np.mean([units[title] for title in titles], axis=0) for cluster, titles in members.items()}
     assert all(math.dist(units[title], means[cluster]) == pytest.approx(gap, abs=1e-8) for title, cluster, gap in rows)
-    assert fmean(gap <= min(math.dist(units[title], mean) for mean in means.values()) + 1e-8 for title, _, gap in rows) >= 0.98
+    assert fmean(
+        gap <= min(math.dist(units[title], mean) for mean in means.values()) + 1e-8 for title, _, gap in rows
+    ) >= 0.98
     assert sum(row[2] ** 2 for row in rows) <= 0.4 * len(units) * np.var(list(units.values()), axis=0).sum()
 
 

@@ -15,7 +15,7 @@ from reelkin.operators.neighbors import VectorIndex
 from reelkin.operators.ranking import number_within, running_totals, top_per_group
 from reelkin.operators.tallies import report_table
 from reelkin.plans import matrix
-from reelkin.sources.scratch import stage
+from reelkin.scratch import stage
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
