@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -9,9 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelkin.kernels.arrays import to_matrix
+
 PairFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 BoxFunction = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
+# Positions stretch the axes that should be cut first: a vector's length, and its hashed labels.
+_LENGTH_STRETCH, _LABEL_STRETCH = 4.0, 2.0
+_LABEL_AXES = 16
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -19,18 +26,24 @@ class Metric:
 
     cost: reduces the last axis of two broadcastable arrays. Lower is closer; NaN is undefined.
     similarity: the score that is reported is the negated cost.
-    prepare: maps vectors to the form that the other functions expect.
-    floor: a lower bound of the cost between a vector and any point of a box ``low .. high``.
+    prepare: maps vectors to the form that ``cost`` and ``screen`` expect.
     screen: a queries-by-items matrix that sorts like the cost, computed by a matrix product.
     extend: further coordinates for the queries and items of one tile, from other columns.
+    locate: the rows' positions in the space that is partitioned; by default the prepared vectors.
+    floor: a lower bound of the cost between a position and any position in a box ``low .. high``.
     """
 
     cost: PairFunction
     similarity: bool = False
     prepare: Callable[[np.ndarray], np.ndarray] = np.asarray
-    floor: BoxFunction | None = None
     screen: PairFunction | None = None
     extend: Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]] | None = None
+    locate: Callable[[pa.Table], np.ndarray] | None = None
+    floor: BoxFunction | None = None
+
+    def positions(self, rows: pa.Table) -> np.ndarray:
+        """Where the rows lie in the space that is partitioned."""
+        return self.locate(rows) if self.locate else self.prepare(to_matrix(rows["features"]))
 
 
 def custom_metric(distance: PairFunction, *, vectorized: bool = False, monotone: bool = False) -> Metric:
@@ -89,6 +102,22 @@ def _angle_floor(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nda
     return _squared(point, np.clip(point, low, high)) / 2
 
 
+def _negated_cosine_floor(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return np.maximum(_angle_floor(point, low, high) - 1, -np.maximum(point * low, point * high).sum(axis=-1))
+
+
+def _direction_and_length(rows: pa.Table) -> np.ndarray:
+    # Long vectors win most inner products, so regions of similar length exclude the most.
+    vectors = to_matrix(rows["features"])
+    return np.column_stack([unit(vectors), _LENGTH_STRETCH * np.log1p(np.linalg.norm(vectors, axis=1))])
+
+
+def _product_floor(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    per_unit = _negated_cosine_floor(point[:, :-1], low[:, :-1], high[:, :-1])
+    own, other = point[:, -1], np.where(per_unit < 0, high[:, -1], low[:, -1])
+    return per_unit * np.expm1(own / _LENGTH_STRETCH) * np.expm1(other / _LENGTH_STRETCH)
+
+
 def _negated_cosine(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.where(x.any(axis=-1) & y.any(axis=-1), -inner(x, y), np.nan)
 
@@ -128,14 +157,15 @@ SIMILARITIES = {
         _negated_cosine,
         similarity=True,
         prepare=unit,
-        floor=lambda point, low, high: _angle_floor(point, low, high) - 1,
+        floor=_negated_cosine_floor,
         screen=_negated_cosine_screen,
     ),
     "inner_product": Metric(
         lambda x, y: -inner(x, y),
         similarity=True,
-        floor=lambda point, low, high: -np.maximum(point * low, point * high).sum(axis=-1),
         screen=_product_screen,
+        locate=_direction_and_length,
+        floor=_product_floor,
     ),
 }
 
@@ -184,10 +214,23 @@ def blended_similarity(width: int, label_share: float) -> Metric:
     def screen(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         return blend(x, y, lambda left, right: left @ right.T, np.maximum(x[:, width, None], 1) + y[:, width])
 
+    def locate(rows: pa.Table) -> np.ndarray:
+        return np.hstack([unit(to_matrix(rows["features"])), _LABEL_STRETCH * _hashed_counts(rows["labels"])])
+
     def floor(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return (1 - label_share) * _angle_floor(point, low, high) - 1
+        most_shared = np.minimum(point, high)[:, width:].sum(axis=1)
+        fewest_in_all = np.maximum(point, low)[:, width:].sum(axis=1)
+        by_angle = _negated_cosine_floor(point[:, :width], low[:, :width], high[:, :width])
+        return (1 - label_share) * by_angle - label_share * _ratio(most_shared, fewest_in_all, 0.0)
+
+    return Metric(cost, similarity=True, prepare=unit, screen=screen, extend=extend, locate=locate, floor=floor)
+
 
-    return Metric(cost, similarity=True, prepare=unit, floor=floor, screen=screen, extend=extend)
+def _hashed_counts(labels: pa.ChunkedArray) -> np.ndarray:
+    axes = [zlib.crc32(label.encode()) % _LABEL_AXES for label in pc.list_flatten(labels).to_pylist()]
+    counts = np.zeros((len(labels), _LABEL_AXES))
+    np.add.at(counts, (np.repeat(np.arange(len(labels)), pc.list_value_length(labels).to_numpy()), axes), 1)
+    return counts
 
 
 def _label_flags(labels: pa.ChunkedArray, vocabulary: pa.Array) -> np.ndarray:

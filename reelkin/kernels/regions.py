@@ -24,8 +24,9 @@ class Cuts(NamedTuple):
             points = parts.pop(node)
             if len(points):
                 centre = np.median(points, axis=0)
-                cuts.axes[node] = np.abs(points - centre).mean(axis=0).argmax()
-                cuts.thresholds[node] = centre[cuts.axes[node]]
+                axis = cuts.axes[node] = np.abs(points - centre).mean(axis=0).argmax()
+                # If most points share the greatest value, the cut goes just below it.
+                cuts.thresholds[node] = min(centre[axis], np.nextafter(points[:, axis].max(), -np.inf))
             above = points[:, cuts.axes[node]] > cuts.thresholds[node]
             parts[2 * node], parts[2 * node + 1] = points[~above], points[above]
         return cuts
@@ -64,13 +65,14 @@ class Boxes(NamedTuple):
         return nodes
 
     def within(self, points: np.ndarray, radii: np.ndarray, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
-        """Point rows and the leaves that may hold an item costing no more than the point's radius."""
+        """Point rows and the leaves that may hold an item within the point's radius, most promising first."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
         for _ in range(self.levels):
             rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + (0, 1)).ravel()
-            reachable = self._floor(points[rows], nodes, metric) <= radii[rows]
-            rows, nodes = rows[reachable], nodes[reachable]
-        return rows, nodes
+            floors = self._floor(points[rows], nodes, metric)
+            rows, nodes, floors = (values[floors <= radii[rows]] for values in (rows, nodes, floors))
+        order = np.lexsort((floors, rows))
+        return rows[order], nodes[order]
 
     def _floor(self, points: np.ndarray, nodes: np.ndarray, metric: Metric) -> np.ndarray:
         """The least cost from each point into its node's box; NaN where the box is empty."""

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from reelkin.functions.times import period_start
 from reelkin.kernels.arrays import slices_within, spread, to_matrix
 from reelkin.operators.tiles import compare_in_tiles
-from reelkin.scratch import stage
+from reelkin.scratch import stage, stage_all
 from reelkin.settings import Limits
 
 # Sketches have 2 ** 14 registers: a standard error below 1%, in at most 8 KB.
 _SKETCH_BITS = 14
 _HASHES_PER_BAND = 3
+# Signatures are computed in parts this long, since Spark compiles only narrow aggregates well.
+_HASHES_PER_PART = 24
 # The chance that a pair right at the threshold shares no band.
 _MISS_PROBABILITY = 0.002
 # Pairs whose signatures agree this many standard deviations less than the threshold are not counted.
@@ -52,15 +54,15 @@ def overlapping_audiences(links: DataFrame, min_users: int, threshold: float) ->
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, got {threshold}")
     bands = math.ceil(math.log(_MISS_PROBABILITY) / math.log(1 - threshold**_HASHES_PER_BAND))
-    minima = ", ".join(f"min(xxhash64({seed}, user_id))" for seed in range(bands * _HASHES_PER_BAND))
-    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "user_id")) for seed in (-1, -2)])
-    titles = links.groupBy("title_id").agg(
-        F.count("*").alias("size"), fingerprint.alias("fingerprint"), F.expr(f"array({minima})").alias("signature")
-    )
+    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "user_id")) for seed in (1, 2)])
+    titles = links.groupBy("title_id").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
     titles = stage(titles.where(F.col("size") >= min_users))
     leads = stage(titles.groupBy("size", "fingerprint").agg(F.min("title_id").alias("lead")))
-    members = titles.join(leads, ["size", "fingerprint"])
-    signatures = members.where(F.col("title_id") == F.col("lead")).select("lead", "signature")
+    lead_links = links.select(F.col("title_id").alias("lead"), "user_id").join(leads, "lead", "left_semi")
+    signatures, copies = stage_all(
+        _signatures(lead_links, bands * _HASHES_PER_BAND),
+        titles.join(leads, ["size", "fingerprint"]).select("lead", "title_id"),
+    )
 
     sizes = leads.select("lead", "size")
     shared = (
@@ -75,12 +77,20 @@ def overlapping_audiences(links: DataFrame, min_users: int, threshold: float) ->
         .withColumn("jaccard", F.col("n_common") / (F.col("x_size") + F.col("y_size") - F.col("n_common")))
         .where(F.col("jaccard") >= threshold)
     )
-    copies = stage(members.select("lead", "title_id"))
     pairs = shared.join(copies.toDF("x", "a"), "x").join(copies.toDF("y", "b"), "y")
     once = pairs.where((F.col("x") != F.col("y")) | (F.col("a") < F.col("b")))
     return once.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_common", "jaccard")
 
 
+def _signatures(links: DataFrame, length: int) -> DataFrame:
+    """``(lead, signature)`` with the least hash of each title's users under at least ``length`` seeds."""
+    minima = ", ".join(f"min(hash(seed + {number}, user_id))" for number in range(_HASHES_PER_PART))
+    seeds = F.explode(F.sequence(F.lit(0), F.lit(length - 1), F.lit(_HASHES_PER_PART)))
+    parts = stage(links).withColumn("seed", seeds).groupBy("lead", "seed").agg(F.expr(f"array({minima}) AS part"))
+    in_order = F.sort_array(F.collect_list(F.struct("seed", "part")))["part"]
+    return parts.groupBy("lead").agg(F.flatten(in_order).alias("signature"))
+
+
 def _likely_pairs(signatures: DataFrame, bands: int, threshold: float) -> DataFrame:
     """Pairs ``x < y`` that share a band and agree on enough of their signatures.
 

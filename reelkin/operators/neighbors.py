@@ -2,12 +2,13 @@
 
 Few items are broadcast and scanned. Many are partitioned into regions of space: a query first
 searches its most promising region, which bounds the cost of its last neighbour, and then only the
-regions whose bounding boxes lie within that bound.
+regions whose bounding boxes lie within that bound. It takes those in waves that tighten the bound.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from reelkin.kernels.metrics import Metric, MetricLike, resolve_metric
 from reelkin.kernels.nearest import nearest_in_ranges, nearest_rows, tile_vectors
 from reelkin.operators.ranking import top_per_group
-from reelkin.operators.regions import Prepare, Regions
+from reelkin.operators.regions import Regions
 from reelkin.operators.tiles import (
     Comparison,
     broadcast_if_small,
@@ -28,7 +29,7 @@ from reelkin.operators.tiles import (
 from reelkin.scratch import stage
 from reelkin.settings import Limits
 
-_HIT_COLUMNS = "item bigint, cost double, is_last boolean"
+_HIT_COLUMNS = "item bigint, cost double"
 # Up to this rank Spark trims a window's groups before shuffling them.
 _MAP_SIDE_RANK = 1000
 
@@ -51,7 +52,7 @@ class VectorIndex:
         self._key, self._reach = key, reach
         self._point = [name for name in ("features", "labels") if name in items.columns]
         self._items = _in_doubles(items.select(F.col(key).cast("bigint").alias("item"), *self._point))
-        self._regions: dict[Prepare, Regions] = {}
+        self._regions: dict[Callable, Regions] = {}
         row_bytes = 16 + 8 * F.size("features")
         if "labels" in self._point:
             row_bytes += 4 * F.size("labels") + F.octet_length(F.array_join("labels", ""))
@@ -94,27 +95,32 @@ class VectorIndex:
             # Equal queries become one probe. They are joined by value, so staging fixes their last bits.
             queries = stage(queries)
             probes = stage(queries.select(search).distinct().withColumn("probe", F.monotonically_increasing_id()))
-            hits = queries.join(probes, search).join(stage(self._search_regions(probes, metric)), "probe")
+            hits = queries.join(probes, search).join(self._search_regions(probes, metric), "probe")
         return hits.select(*names, "item", "cost")
 
     def _search_regions(self, probes: DataFrame, metric: Metric) -> DataFrame:
-        if metric.prepare not in self._regions:
-            self._regions[metric.prepare] = Regions.of(self._items, metric.prepare)
-        regions, tile_rows = self._regions[metric.prepare], Limits.of(probes.sparkSession).tile_rows
+        space = metric.locate or metric.prepare
+        if space not in self._regions:
+            self._regions[space] = Regions.of(self._items, metric)
+        regions, tile_rows = self._regions[space], Limits.of(probes.sparkSession).tile_rows
         items, deepest = regions.items, probes.agg(F.max("depth")).first()[0] or 0
         if regions.largest > tile_rows and deepest <= _MAP_SIDE_RANK:
             # No cut can split copies of one vector, but no list needs more of them than it is long.
             items = stage(top_per_group(items, self._point, ["item"], deepest).drop("rank"))
 
         def search(visits: DataFrame) -> DataFrame:
-            compare, schema = _tile_search(metric, ["probe"]), f"probe bigint, {_HIT_COLUMNS}"
-            return compare_in_tiles(visits, items, compare, schema, tile_rows)
+            compare, schema = _tile_search(metric, ["probe", "depth"]), f"probe bigint, depth bigint, {_HIT_COLUMNS}"
+            return stage(compare_in_tiles(visits, items, compare, schema, tile_rows))
 
         visited = regions.first_visits(probes, metric)
-        first = stage(search(visited))
-        radii = first.where("is_last").groupBy("probe").agg(F.min("cost").alias("radius"))
-        bounded = visited.join(radii, "probe", "left").fillna({"radius": math.inf})
-        return first.unionByName(search(regions.further_visits(bounded, metric, self._reach)))
+        hits = search(visited)
+        for wave in regions.waves():
+            bounded = visited.join(_radii(hits, tile_rows), "probe", "left").fillna({"radius": math.inf})
+            visits = regions.further_visits(bounded, metric, self._reach, wave)
+            if visits.isEmpty():
+                break
+            hits = hits.union(search(visits))
+        return hits.drop("depth")
 
 
 def nearest_within(
@@ -139,7 +145,7 @@ def nearest_within(
         queries.select("*", block),
         items.select(group, F.col(key).alias("item"), "features", block),
         compare,
-        f"{column_types(queries, names)}, item bigint, cost double",
+        f"{column_types(queries, names)}, {_HIT_COLUMNS}",
         tile_rows,
     )
     return rank_hits(hits, metric, top_n).withColumnRenamed("item", key)
@@ -158,19 +164,30 @@ def rank_hits(hits: DataFrame, metric: Metric, top_n: int | Column) -> DataFrame
     return top_per_group(hits, query, ["cost", "item"], top_n).select(*query, "rank", "item", score.alias("score"))
 
 
+def _radii(hits: DataFrame, most_ranked: int) -> DataFrame:
+    """A ``radius`` that ``depth`` of its hits lie within, for each probe that has enough.
+
+    A long list is dealt into parts that each supply their share, so that no task ranks all of it.
+    """
+    parts = F.ceil(F.col("depth") / most_ranked)
+    share = F.ceil(F.col("depth") / parts)
+    dealt = hits.withColumn("part", F.pmod(F.xxhash64("item"), parts))
+    lasts = top_per_group(dealt, ["probe", "part"], ["cost"], share).where(F.col("rank") == share)
+    return lasts.groupBy("probe").agg(F.when(F.count("*") == F.max(parts), F.max("cost")).alias("radius"))
+
+
 def _in_doubles(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("features", F.col("features").cast("array<double>"))
 
 
 def _tile_search(metric: Metric, names: list[str]) -> Comparison:
-    """The comparison of one tile. ``is_last`` marks the hit that completes a query's list."""
+    """The comparison of one tile. Queries that come with a ``radius`` keep only the hits within it."""
 
     def compare(queries: pa.Table, items: pa.Table) -> pa.Table:
         items, depths = items.sort_by("item"), queries["depth"].to_numpy()
         rows, columns, costs = nearest_rows(*tile_vectors(queries, items, metric), depths, metric)
-        is_last = np.r_[rows[1:] != rows[:-1], True] & (depths[rows] <= items.num_rows)
         asked = {name: queries[name].take(rows) for name in names}
-        hits = pa.table(asked | {"item": items["item"].take(columns), "cost": costs, "is_last": is_last})
+        hits = pa.table(asked | {"item": items["item"].take(columns), "cost": costs})
         if "radius" in queries.column_names:
             return hits.filter(costs <= queries["radius"].to_numpy()[rows])
         return hits

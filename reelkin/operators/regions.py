@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +19,9 @@ from reelkin.operators.tiles import column_types, map_tables, spread_evenly
 from reelkin.scratch import stage
 from reelkin.settings import Limits
 
-Prepare = Callable[[np.ndarray], np.ndarray]
-
 _SAMPLE_PER_REGION = 64
-_VISITS_AT_ONCE = 1 << 20
+_VISITS_AT_ONCE = 1 << 17
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -37,27 +36,27 @@ class Regions:
     largest: int
 
     @classmethod
-    def of(cls, items: DataFrame, prepare: Prepare) -> Regions:
-        """Cut the space of a non-empty table's prepared ``features`` into regions of about half a tile.
+    def of(cls, items: DataFrame, metric: Metric) -> Regions:
+        """Cut a non-empty table's positions under the metric into regions of about half a tile.
 
         The sample and the boxes are sized to fit the broadcast limit. Once that caps the number of
         regions they grow instead, and are searched as several tiles.
         """
         context, limits = items.sparkSession.sparkContext, Limits.of(items.sparkSession)
-        count, width = items.agg(F.count("*"), F.max(F.size("features"))).first()
+        count, width = items.count(), metric.positions(items.limit(1).toArrow()).shape[1]
         room = max(limits.broadcast_bytes // (8 * width), 16)
         levels = min(math.ceil(math.log2(max(2 * count / limits.tile_rows, 2))), int(math.log2(room / 4)))
         share = min(_SAMPLE_PER_REGION << levels, room, count) / count
-        sample = items.select("features").sample(share, seed=1).toArrow()["features"]
-        points = prepare(to_matrix(sample)) if len(sample) else np.zeros((1, width))
+        sample = items.sample(share, seed=1).toArrow()
+        points = metric.positions(sample) if sample.num_rows else np.zeros((1, width))
         cuts = context.broadcast(tuple(Cuts.from_sample(points, levels)))
 
         def place(batch: pa.Table) -> pa.Table:
-            regions = Cuts(*cuts.value).region_of(prepare(to_matrix(batch["features"])))
+            regions = Cuts(*cuts.value).region_of(metric.positions(batch))
             return batch.append_column("block", pa.array(regions))
 
         placed = stage(map_tables(items, place, f"{column_types(items, items.columns)}, block bigint"))
-        leaves = _extents(placed, prepare, width).toArrow()
+        leaves = _extents(placed, metric, width).toArrow()
         corners = to_matrix(leaves["low"]), to_matrix(leaves["high"])
         boxes = Boxes.from_leaves(leaves["block"].to_numpy(), *corners, levels)
         return cls(placed, context.broadcast(tuple(boxes)), max(leaves["size"].to_pylist()))
@@ -67,36 +66,45 @@ class Regions:
         boxes = self.boxes
 
         def route(batch: pa.Table) -> pa.Table:
-            regions = Boxes(*boxes.value).most_promising(metric.prepare(to_matrix(batch["features"])), metric)
+            regions = Boxes(*boxes.value).most_promising(metric.positions(batch), metric)
             return batch.append_column("block", pa.array(regions))
 
         return stage(map_tables(probes, route, f"{column_types(probes, probes.columns)}, block bigint"))
 
-    def further_visits(self, visited: DataFrame, metric: Metric, reach: float) -> DataFrame:
-        """One row per probe and other region that may hold an item within its ``radius``.
+    def waves(self) -> Iterator[range]:
+        """Growing ranges of places in a probe's list of further regions, which together cover any list."""
+        start, stop = 0, _WAVE_GROWTH
+        while start < 1 << Boxes(*self.boxes.value).levels:
+            yield range(start, stop)
+            start, stop = stop, stop * _WAVE_GROWTH
+
+    def further_visits(self, visited: DataFrame, metric: Metric, reach: float, wave: range) -> DataFrame:
+        """One wave of the other regions that may hold an item within each probe's ``radius``.
 
-        A ``reach`` below 1 shrinks the radius by that factor, towards the cost of a perfect match.
+        A smaller radius only shortens a probe's list at its end, so it may change between waves.
+        A ``reach`` below 1 shrinks it by that factor, towards the cost of a perfect match.
         """
         boxes = self.boxes
 
         def route(batch: pa.Table) -> pa.Table:
-            points, radii = metric.prepare(to_matrix(batch["features"])), batch["radius"].to_numpy()
-            if reach < 1:
-                radii = reach * radii + (1 - reach) * np.nan_to_num(metric.cost(points, points))
+            points, radii = metric.positions(batch), batch["radius"].to_numpy()
+            if reach < 1 and metric.floor:
+                radii = reach * radii + (1 - reach) * metric.floor(points, points, points)
             rows, regions = Boxes(*boxes.value).within(points, radii + 10.0**-DECIMALS * (1 + np.abs(radii)), metric)
-            fresh = regions != batch["block"].to_numpy()[rows]
-            return batch.take(rows[fresh]).set_column(batch.column_names.index("block"), "block", [regions[fresh]])
+            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            due = (wave.start <= places) & (places < wave.stop) & (regions != batch["block"].to_numpy()[rows])
+            return batch.take(rows[due]).set_column(batch.column_names.index("block"), "block", [regions[due]])
 
-        batch_rows = max(1, _VISITS_AT_ONCE >> Boxes(*boxes.value).levels)
+        batch_rows = max(16, _VISITS_AT_ONCE >> Boxes(*boxes.value).levels)
         return stage(map_tables(spread_evenly(visited), route, column_types(visited, visited.columns), batch_rows))
 
 
-def _extents(items: DataFrame, prepare: Prepare, width: int) -> DataFrame:
-    """Each block's ``size``, and the ``low`` and ``high`` corner of its prepared features."""
+def _extents(items: DataFrame, metric: Metric, width: int) -> DataFrame:
+    """Each block's ``size``, and the ``low`` and ``high`` corner of its items' positions."""
 
     def per_batch(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by("block")
-        points, starts = prepare(to_matrix(batch["features"])), run_starts(batch["block"].to_numpy())
+        points, starts = metric.positions(batch), run_starts(batch["block"].to_numpy())
         low, high = (from_matrix(pick.reduceat(points, starts)) for pick in (np.minimum, np.maximum))
         sizes = np.diff(starts, append=batch.num_rows)
         return pa.table({"block": batch["block"].take(starts), "size": sizes, "low": low, "high": high})

@@ -22,7 +22,7 @@ from reelkin.settings import Limits
 
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 
-_TILES_PER_TASK = 16
+_TILES_PER_TASK, _MOST_TASKS_PER_CORE = 4, 32
 
 
 def full_width(spark: SparkSession) -> int:
@@ -109,7 +109,8 @@ def cogroup_tiles(left: DataFrame, right: DataFrame, n_tiles: int, compare: Comp
     work, which adaptive coalescing would misjudge.
     """
     nothing = to_arrow_schema(DataType.fromDDL(schema)).empty_table()
-    tasks = task_count(left.sparkSession, n_tiles, 1, _TILES_PER_TASK)
+    spark = left.sparkSession
+    tasks = min(task_count(spark, n_tiles, 1, _TILES_PER_TASK), _MOST_TASKS_PER_CORE * full_width(spark))
 
     def run(probes: pa.Table, targets: pa.Table) -> pa.Table:
         if not (probes.num_rows and targets.num_rows):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.csv_fields import as_decimal, as_id, as_text, bare_line, split_fields, unquote
 from reelkin.operators.ranking import number_within
+from reelkin.operators.tiles import full_width, spread_evenly
 from reelkin.scratch import concurrently, stage
 from reelkin.sources.stored import StoredTable
 
@@ -80,6 +81,8 @@ def load_lines(lines: DataFrame, fields: Sequence[Field], folder: str) -> tuple[
     Each table takes a file whole and only once, so a load can be repeated or resumed.
     """
     spark = lines.sparkSession
+    if lines.rdd.getNumPartitions() < full_width(spark):
+        lines = spread_evenly(lines)
     parsed, is_ok = stage(parse_lines(lines, fields)), F.col("status") == "ok"
     parts = {
         "rows": parsed.where(is_ok).drop("line_text", "status"),

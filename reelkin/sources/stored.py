@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.ranking import first_per_group
-from reelkin.scratch import concurrently, hadoop_path
+from reelkin.scratch import concurrently, hadoop_path, stage
 
-_PART_NAME = re.compile(r"(\d+)-(full|delta)-(.*)-[0-9a-f]{8}")
-_MAX_DELTAS = 16
+_PART_NAME = re.compile(r"(\d+)-(full|append|upsert)-(.*)-[0-9a-f]{8}")
+_MAX_PARTS = 16
 
 
 class _Part(NamedTuple):
     version: int
-    full: bool
+    kind: str
     batch: str
     folder: str
 
@@ -71,8 +71,11 @@ class StoredTable:
         self._schema = rows.schema
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
-        if self._merge and len(parts) > 1:
-            rows = self._merge(rows)
+        if any(part.kind == "upsert" for part in parts[1:]):
+            if not self._merge:
+                raise ValueError(f"{self._folder} holds upserts, so it must be read with its merge function")
+            # Staging lets the lookup split a hot key, which merging in the same stage would prevent.
+            rows = self._merge(rows if keys is None else stage(rows))
         return rows.drop("_version")
 
     def replace(self, rows: DataFrame) -> None:
@@ -84,8 +87,8 @@ class StoredTable:
         parts = self._parts()
         if any(part.batch == batch for part in parts):
             return
-        self._write(rows, "delta", batch or "unnamed", parts)
-        if self._merge and len(_current(parts)) >= _MAX_DELTAS:
+        self._write(rows, "upsert" if self._merge else "append", batch or "unnamed", parts)
+        if self._merge and len(_current(parts)) >= _MAX_PARTS:
             self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str, batch: str, parts: list[_Part]) -> None:
@@ -101,14 +104,14 @@ class StoredTable:
         files, markers = hadoop_path(self._spark, f"{self._folder}/*/_SUCCESS")
         names = [status.getPath().getParent().getName() for status in files.globStatus(markers) or []]
         return sorted(
-            _Part(int(found[1]), found[2] == "full", found[3], f"{self._folder}/{found[0]}")
+            _Part(int(found[1]), found[2], found[3], f"{self._folder}/{found[0]}")
             for found in map(_PART_NAME.fullmatch, names)
             if found
         )
 
 
 def _current(parts: list[_Part]) -> list[_Part]:
-    return parts[max((place for place, part in enumerate(parts) if part.full), default=0) :]
+    return parts[max((place for place, part in enumerate(parts) if part.kind == "full"), default=0) :]
 
 
 def latest_by(*key: str) -> Callable[[DataFrame], DataFrame]:
@@ -116,6 +119,16 @@ def latest_by(*key: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: first_per_group(rows, key, [F.desc("_version")])
 
 
+def summed_by(*key: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge function under which a key's rows add up."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        amounts = rows.drop(*key, "_version").columns
+        return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in amounts])
+
+    return merge
+
+
 def publish(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the table in ``folder`` with ``rows`` and return what was stored."""
     table = StoredTable(rows.sparkSession, folder)

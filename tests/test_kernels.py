@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,10 +65,10 @@ def test_screening_loses_no_neighbour(queries, items, name):
 @given(points, points, st.sampled_from([*DISTANCES, *SIMILARITIES]))
 def test_regions_within_a_radius_hold_every_item_within_it(queries, items, name):
     metric = resolve_metric(name)
-    queries, items = metric.prepare(queries), metric.prepare(items)
+    costs = np.nan_to_num(metric.cost(metric.prepare(queries)[:, None], metric.prepare(items)[None]), nan=np.inf)
+    queries, items = (metric.positions(pa.table({"features": side.tolist()})) for side in (queries, items))
     homes = Cuts.from_sample(items[::2], 3).region_of(items)
     boxes = Boxes.from_leaves(homes, items, items, 3)
-    costs = np.nan_to_num(metric.cost(queries[:, None], items[None]), nan=np.inf)
     radii = costs[:, 0]
     visited = set(zip(*boxes.within(queries, radii + 1e-9, metric)))
     assert visited >= {(row, homes[column]) for row, column in np.argwhere(costs <= radii[:, None])}

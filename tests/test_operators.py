@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelkin.kernels.metrics import resolve_metric
 from reelkin.operators.catalogue import Catalogue
 from reelkin.operators.cells import RatingMatrix, keep_supported
 from reelkin.operators.duplicates import duplicate_groups
@@ -90,6 +91,20 @@ def test_a_third_of_the_vectors_may_be_copies(spark, tight_limits):
     assert_same_rows(VectorIndex(items).nearest_others("euclidean", 5), expected)
 
 
+@pytest.mark.parametrize("name", ["euclidean", "cosine_similarity", "inner_product"])
+def test_a_partitioned_search_returns_few_more_candidates_than_it_needs(spark, configure, name):
+    configure({"spark.reelkin.broadcast_rows": 0, "spark.reelkin.tile_rows": 64})
+    rng, metric = np.random.default_rng(5), resolve_metric(name)
+    vectors = rng.normal(size=(4000, 6)) * rng.lognormal(size=(4000, 1))
+    items = report_table(spark, list(enumerate(vectors.tolist())), "title_id bigint, features array<double>")
+    queries = items.where("title_id < 200").selectExpr("title_id AS query", "features", "5L AS depth")
+    found = {row[:2] for row in rows_of(VectorIndex(items)._candidates(queries, metric))}
+    points = metric.prepare(vectors)
+    closest = metric.cost(points[:200, None], points[None]).argsort(axis=1)[:, :5]
+    assert found >= {(query, item) for query, row in enumerate(closest) for item in row}
+    assert len(found) <= 10 * closest.size
+
+
 def test_the_support_filter_splits_a_hot_title(spark, configure):
     configure(
         {

@@ -36,6 +36,8 @@ def test_upserts_are_compacted_and_still_remembered(spark, tmp_path):
     assert table.superseded()
     assert_same_rows(table.read(), [(0, 18), (1, 18), (2, 18)])
     assert_same_rows(table.read(spark.range(1)), [(0, 18)])
+    with pytest.raises(ValueError, match="merge function"):
+        read_published(spark, str(tmp_path))
 
 
 def test_rating_changes_resume_after_a_stop_and_apply_twice_harmlessly(spark, odd_dir, tmp_path, fail_next_write):

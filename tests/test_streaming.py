@@ -18,8 +18,8 @@ from tests.test_jobs import SQL_JOBS, job_name
 LAST_TABLES = {
     ratings.stream_ingest_ratings: "clean",
     ratings.stream_title_support: "cells",
-    ratings.stream_trending_titles: "trending",
-    ratings.stream_recent_likes: "likes",
+    ratings.stream_trending_titles: "raters",
+    ratings.stream_recent_likes: "current",
     requests.stream_request_followups: "followups",
 }
 
