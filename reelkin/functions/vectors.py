@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def _total(terms: Iterable[str]) -> str:
-    return " + ".join(terms) or "0D"
+    """A sum bracketed in halves, which keeps the expression shallow at any width."""
+    terms = list(terms)
+    if len(terms) < 2:
+        return terms[0] if terms else "0D"
+    half = len(terms) // 2
+    return f"({_total(terms[:half])} + {_total(terms[half:])})"
 
 
 def _array(elements: Iterable[str]) -> Column:
@@ -62,12 +66,9 @@ def divided(vector: str, divisor: str, width: int) -> Column:
     return _array(f"{vector}[{i}] / {divisor}" for i in range(width))
 
 
-def transformed(vector: str, matrix: np.ndarray) -> Column:
-    """A row vector multiplied by a small constant matrix."""
-    return _array(
-        _total(f"{vector}[{i}] * {weight!r}D" for i, weight in enumerate(column) if weight)
-        for column in matrix.T.tolist()
-    )
+def scaled(vector: str, factors: Iterable[float]) -> Column:
+    """A vector with each coordinate multiplied by its own constant."""
+    return _array(f"{vector}[{i}] * {float(factor)!r}D" for i, factor in enumerate(factors))
 
 
 def weighted_sum(vector: str, weight: str, width: int) -> Column:

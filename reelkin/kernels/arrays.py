@@ -29,6 +29,14 @@ def rounded(scores: np.ndarray) -> np.ndarray:
     return np.copysign(np.floor(np.abs(scores) * scale + 0.5), scores) / scale + 0.0
 
 
+def quotient(top: np.ndarray | float, bottom: np.ndarray, undefined: float = 0.0) -> np.ndarray:
+    """``top / bottom``, with ``undefined`` where the divisor is zero."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        result = top / bottom
+    np.copyto(result, undefined, where=bottom == 0)
+    return result
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """The positions at which a new run of equal keys begins."""
     return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelkin.kernels.arrays import to_matrix
+from reelkin.kernels.arrays import quotient, to_matrix
 
 PairFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 BoxFunction = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -62,10 +62,6 @@ def _coordinatewise(distance: PairFunction, screen: PairFunction | None = None)
     return replace(custom_metric(distance, vectorized=True, monotone=True), screen=screen)
 
 
-def _ratio(top: np.ndarray, bottom: np.ndarray, undefined: float) -> np.ndarray:
-    return np.divide(top, bottom, out=np.full_like(top, undefined), where=bottom != 0)
-
-
 def inner(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Inner products along the last axis."""
     return np.einsum("...d,...d->...", x, y)
@@ -73,7 +69,7 @@ def inner(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Vectors scaled to length 1; zero vectors stay zero."""
-    return _ratio(vectors, np.sqrt(inner(vectors, vectors))[..., None], 0.0)
+    return quotient(vectors, np.sqrt(inner(vectors, vectors))[..., None])
 
 
 def _centered_unit(vectors: np.ndarray) -> np.ndarray:
@@ -131,7 +127,7 @@ def _negated_cosine_screen(queries: np.ndarray, items: np.ndarray) -> np.ndarray
 
 def _bray_curtis_floor(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     widest = np.maximum(np.abs(point + low), np.abs(point + high)).sum(axis=-1)
-    return _ratio(np.abs(point - np.clip(point, low, high)).sum(axis=-1), widest, 0.0)
+    return quotient(np.abs(point - np.clip(point, low, high)).sum(axis=-1), widest)
 
 
 _COSINE_DISTANCE = Metric(
@@ -145,9 +141,9 @@ DISTANCES = {
     "chebyshev": _coordinatewise(lambda x, y: np.abs(x - y).max(axis=-1)),
     "cosine": _COSINE_DISTANCE,
     "correlation": replace(_COSINE_DISTANCE, prepare=_centered_unit),
-    "canberra": _coordinatewise(lambda x, y: _ratio(np.abs(x - y), np.abs(x) + np.abs(y), 0.0).sum(axis=-1)),
+    "canberra": _coordinatewise(lambda x, y: quotient(np.abs(x - y), np.abs(x) + np.abs(y)).sum(axis=-1)),
     "braycurtis": Metric(
-        lambda x, y: _ratio(np.abs(x - y).sum(axis=-1), np.abs(x + y).sum(axis=-1), np.nan),
+        lambda x, y: quotient(np.abs(x - y).sum(axis=-1), np.abs(x + y).sum(axis=-1), np.nan),
         floor=_bray_curtis_floor,
     ),
 }
@@ -221,7 +217,7 @@ def blended_similarity(width: int, label_share: float) -> Metric:
         most_shared = np.minimum(point, high)[:, width:].sum(axis=1)
         fewest_in_all = np.maximum(point, low)[:, width:].sum(axis=1)
         by_angle = _negated_cosine_floor(point[:, :width], low[:, :width], high[:, :width])
-        return (1 - label_share) * by_angle - label_share * _ratio(most_shared, fewest_in_all, 0.0)
+        return (1 - label_share) * by_angle - label_share * quotient(most_shared, fewest_in_all)
 
     return Metric(cost, similarity=True, prepare=unit, screen=screen, extend=extend, locate=locate, floor=floor)
 

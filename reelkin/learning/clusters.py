@@ -36,7 +36,8 @@ def _best_labels(points: DataFrame, n_clusters: int, starts: int) -> DataFrame:
     inputs = points.withColumn("features", array_to_vector("point"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_clusters, maxIter=100, tol=1e-3, seed=seed).fit(inputs)
+        # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+        return KMeans(k=n_clusters, maxIter=100, tol=1e-3, seed=seed, solver="row").fit(inputs)
 
     models = concurrently(points.sparkSession, fit, range(starts))
     return stage(min(models, key=lambda model: model.summary.trainingCost).transform(inputs).drop("features"))

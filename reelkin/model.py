@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from reelkin.kernels.metrics import ALIASES, Metric, MetricLike, resolve_metric
 from reelkin.operators.catalogue import Catalogue, index_titles, named_lists
 from reelkin.operators.cells import CELL, RatingMatrix, mean_cells
-from reelkin.operators.embedding import WHITENED_METRICS, Embedding, whiten
+from reelkin.operators.embedding import Embedding
 from reelkin.operators.matching import TitleMatcher, query_text
 from reelkin.operators.neighbors import VectorIndex, seed_vectors
 from reelkin.operators.unseen import unseen_at_request
+from reelkin.operators.whitening import WHITENED_METRICS, whiten
 from reelkin.scratch import stage
 from reelkin.settings import EUCLIDEAN_PRESET, LIST_LENGTH, MATCH_CUTOFF, ModelSettings
 from reelkin.sources.stored import publish, publish_all, read_published

@@ -130,6 +130,7 @@ class RatingMatrix:
         placed = number_within(observed(self.cells), "title_id", ["user_id"], "place")
         chunk = F.call_function("div", F.col("place"), F.lit(chunk_length)).cast("int").alias("chunk")
         row = F.sort_array(F.collect_list(F.struct("user_id", "rating"))).alias("row")
+        # Without its own shuffle, the grouping would reuse the partitioning by title alone.
         return (
             placed.select("*", chunk)
             .repartition("title_id", "chunk")

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.vectors import dot, is_nonzero, snapped, transformed
+from reelkin.functions.vectors import dot, is_nonzero, scaled, snapped
+from reelkin.kernels.arrays import quotient
 from reelkin.operators.cells import RatingMatrix, observed
 from reelkin.operators.iteration import leading_eigenpairs
 from reelkin.operators.panels import Blocks, Panel, open_panel, sum_vectors
@@ -16,8 +17,8 @@ from reelkin.scratch import stage
 
 # A vector shorter than this share of the largest singular value is rounding noise.
 _ZERO_NORM = 1e-9
-# So is a variance, or squared singular value, below this share of the largest.
-_ZERO_VARIANCE = 1e-13
+# So is a squared singular value below this share of the largest.
+_ZERO_SQUARE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Embedding:
         trial = F.expr(f"transform(sequence(1, {width}), j -> xxhash64(title_id, j) / 9.3E18)")
         with open_panel(matrix.entries(centered), matrix.titles.withColumn("trial", trial), "trial", width) as panel:
             squares, panel = leading_eigenpairs(panel, rank, tolerance)
-            sigma = np.sqrt(np.where(squares > _ZERO_VARIANCE * squares.max(initial=0.0), squares, 0.0))
+            sigma = np.sqrt(np.where(squares > _ZERO_SQUARE * squares.max(initial=0.0), squares, 0.0))
             if not sigma.all():
                 sigma = sigma[: matrix.cells.select("user_id").distinct().count()]
             return cls(matrix, centered, sigma, _with_features(panel, sigma).to_frame("features"))
@@ -93,44 +94,21 @@ class Embedding:
         )
 
     def _user_side(self, entries: DataFrame, power: int) -> DataFrame:
-        scale = np.diag(_inverse(self.singular_values) ** power)
+        scale = quotient(1.0, self.singular_values**power)
         sums = sum_vectors(entries, self.vectors, "title_id", "user_id", self.width)
-        return sums.withColumn("features", transformed("features", scale))
+        return sums.withColumn("features", scaled("features", scale))
 
     def _snap(self, vectors: DataFrame) -> DataFrame:
         least = _ZERO_NORM * float(self.singular_values.max(initial=0.0))
         return vectors.withColumn("features", snapped("features", self.width, least))
 
 
-WHITENED_METRICS = ("seuclidean", "mahalanobis")
-
-
-def whiten(vectors: DataFrame, width: int, metric: str) -> DataFrame:
-    """Rescale ``features`` so that Euclidean distance becomes one of :data:`WHITENED_METRICS`.
-
-    The sample covariance comes from the vectors themselves. Directions without variance add nothing.
-    """
-    pairs = [(i, j) for i in range(width) for j in range(i + 1) if i == j or metric == "mahalanobis"]
-    moments = ", ".join(f"coalesce(covar_samp(features[{i}], features[{j}]), 0D)" for i, j in pairs)
-    found, scale = vectors.agg(F.expr(f"array({moments})"), F.avg(dot("features", "features", width))).first()
-    covariance = np.zeros((width, width))
-    for pair, value in zip(pairs, found):
-        covariance[pair] = value
-    variances, axes = np.linalg.eigh(covariance, UPLO="L")
-    spread = np.sqrt(variances * (variances > _ZERO_VARIANCE * (scale or 0.0)))
-    return vectors.withColumn("features", transformed("features", axes * _inverse(spread)))
-
-
-def _inverse(values: np.ndarray) -> np.ndarray:
-    return np.divide(1.0, values, out=np.zeros(len(values)), where=values > 0)
-
-
 def _with_features(panel: Panel, sigma: np.ndarray) -> Panel:
     """Turn the block ``image``, which is ``U Σ²``, into signed and snapped ``features``."""
     above, below = panel.fold(
         lambda rows: np.stack([rows["image"], -rows["image"]]).max(axis=1, initial=0.0), np.maximum
     )
-    scale = np.where(above >= below, 1.0, -1.0)[: len(sigma)] * _inverse(sigma)
+    scale = quotient(np.where(above >= below, 1.0, -1.0)[: len(sigma)], sigma)
     least = _ZERO_NORM * sigma.max(initial=0.0)
 
     def step(rows: Blocks) -> Blocks:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from reelkin.kernels.arrays import quotient
 from reelkin.operators.panels import Panel
 
 _MAX_PASSES = 500
@@ -70,7 +71,7 @@ def solve_shifted(panel: Panel, tolerance: float = 1e-12) -> Panel:
 def _descend(panel: Panel, energy: np.ndarray) -> tuple[Panel, np.ndarray]:
     panel = panel.multiply("direction", "product")
     panel = panel.update(lambda rows: {"product": rows["direction"] - rows["product"]})
-    step = _quotient(energy, np.diag(panel.inner("direction", "product")))
+    step = quotient(energy, np.diag(panel.inner("direction", "product")))
     panel = panel.update(
         lambda rows: {
             "solution": rows["solution"] + step * rows["direction"],
@@ -78,14 +79,10 @@ def _descend(panel: Panel, energy: np.ndarray) -> tuple[Panel, np.ndarray]:
         }
     )
     remaining = np.diag(panel.inner("residual", "residual"))
-    turn = _quotient(remaining, energy)
+    turn = quotient(remaining, energy)
     return panel.update(lambda rows: {"direction": rows["residual"] + turn * rows["direction"]}), remaining
 
 
-def _quotient(top: np.ndarray | float, bottom: np.ndarray) -> np.ndarray:
-    return np.divide(top, bottom, out=np.zeros(len(bottom)), where=bottom > 0)
-
-
 def _rotate(panel: Panel, matrix: np.ndarray, *names: str) -> Panel:
     return panel.update(lambda rows: {name: rows[name] @ matrix for name in names})
 
@@ -104,7 +101,7 @@ def _orthonormalize(panel: Panel) -> tuple[Panel, int]:
     for _ in range(2):
         panel = _without_basis(panel)
         gram = panel.inner("trial", "trial")
-        scale = _quotient(1.0, np.sqrt(np.diag(gram)))[:, None]
+        scale = quotient(1.0, np.sqrt(np.diag(gram)))[:, None]
         values, vectors = np.linalg.eigh(scale * gram * scale.T)
         independent = values > 1e-12
         panel = _rotate(panel, scale * vectors[:, independent] / np.sqrt(values[independent]), "trial")

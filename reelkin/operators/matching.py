@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from reelkin.kernels.text import length_ratio, matching_pairs
 from reelkin.operators.ranking import first_per_group, running_totals
-from reelkin.operators.tiles import Comparison, broadcast_if_small, compare_in_tiles, compare_with_broadcast, full_width
+from reelkin.operators.tiles import (
+    Comparison,
+    broadcast_if_small,
+    compare_in_tiles,
+    compare_with_broadcast,
+    spread_evenly,
+)
 from reelkin.scratch import stage
 from reelkin.settings import MATCH_CUTOFF, Limits
 
@@ -122,8 +128,7 @@ def _fragments(texts: DataFrame, column: str, step: int) -> DataFrame:
     """The distinct substrings that start at every ``step``-th position of each text."""
     starts = F.sequence(F.lit(1), F.length(column), F.lit(step))
     pieces = F.transform(starts, lambda start: F.col(column).substr(start, F.lit(_FRAGMENT_LENGTH)))
-    spread = texts.repartition(full_width(texts.sparkSession))
-    return spread.select(F.explode(F.array_distinct(pieces)).alias("fragment"), "owner")
+    return spread_evenly(texts).select(F.explode(F.array_distinct(pieces)).alias("fragment"), "owner")
 
 
 def _band(length: Column) -> Column:

@@ -12,9 +12,9 @@ from reelkin.functions.vectors import cosine, euclidean, is_nonzero
 from reelkin.operators.catalogue import named_lists
 from reelkin.operators.cells import observed
 from reelkin.operators.diversity import diverse_lists
-from reelkin.operators.embedding import WHITENED_METRICS
 from reelkin.operators.neighbors import VectorIndex
 from reelkin.operators.ranking import number_rows
+from reelkin.operators.whitening import WHITENED_METRICS
 from reelkin.plans.inputs import Inputs, output_folder
 from reelkin.scratch import concurrently, stage
 from reelkin.settings import COSINE_PRESET, EUCLIDEAN_PRESET, LIST_LENGTH

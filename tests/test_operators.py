@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.kernels.metrics import resolve_metric
+from reelkin.learning.clusters import cluster_directions
 from reelkin.operators.catalogue import Catalogue
 from reelkin.operators.cells import RatingMatrix, keep_supported
 from reelkin.operators.duplicates import duplicate_groups
@@ -15,6 +16,7 @@ from reelkin.operators.graph import connected_components, supported_core
 from reelkin.operators.neighbors import VectorIndex
 from reelkin.operators.ranking import number_within, running_totals, top_per_group
 from reelkin.operators.tallies import report_table
+from reelkin.operators.whitening import whiten
 from reelkin.plans import matrix
 from reelkin.scratch import stage
 from tests import brute_force
@@ -74,6 +76,21 @@ def test_difficult_spectra_converge(spark, shape):
     np.testing.assert_allclose(vectors @ vectors.T, (left * sigma**2)[:, :10] @ left[:, :10].T, atol=1e-8)
 
 
+@pytest.mark.parametrize("n_directions", [1, 7])
+def test_fewer_directions_than_clusters(spark, n_directions):
+    points = [(key, [1.0, float(key % n_directions)]) for key in range(30)]
+    vectors = report_table(spark, points, "title_id bigint, features array<double>")
+    assert_same_rows(cluster_directions(vectors, 2, 10), [(key, key % n_directions, 0.0) for key in range(30)])
+
+
+def test_wide_vectors_are_whitened_and_constant_directions_dropped(spark):
+    rng = np.random.default_rng(2)
+    points = np.column_stack([rng.normal(size=(400, 149)) + rng.normal(size=(400, 1)), np.full(400, 7.3)])
+    vectors = report_table(spark, list(enumerate(points.tolist())), "title_id bigint, features array<double>")
+    whitened = np.array([features for _, features in rows_of(whiten(vectors, 150, "mahalanobis"))])
+    np.testing.assert_allclose(np.linalg.eigvalsh(np.cov(whitened.T)), [0] + [1] * 149, atol=1e-9)
+
+
 def test_links_between_case_variants_follow_the_order_of_the_titles(spark):
     # "diet" scores 50 against "tide", but "tide" only 25 against "diet".
     titles = ["DIET", "Diet", "TIDE", "TiDe", "diET", "diet", "tIDE", "other"]
