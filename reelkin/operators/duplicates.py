@@ -22,7 +22,7 @@ def duplicate_groups(titles: DataFrame, cutoff: int) -> DataFrame:
     connected by links and named by its least title.
     """
     links = stage(_links_per_spelling(titles, cutoff))
-    members = stage(connected_components(links.select(F.col("title_id").alias("a"), F.col("anchor").alias("b"))))
+    members = connected_components(links.select(F.col("title_id").alias("a"), F.col("anchor").alias("b")))
     members = members.withColumnsRenamed({"node": "title_id", "component": "group_id"})
     sizes = stage(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
     counts = links.groupBy("title_id").agg(F.sum("n_links").alias("n_links"))

@@ -7,26 +7,29 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.scratch import stage
+from reelkin.scratch import release, stage, staged
 
 
+@staged
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the ends of ``edges(a, b)``; a component is named by its least node.
 
-    Each step merges every node into its neighbour of least hash and drops the edges that this closes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The number of
-    steps is logarithmic in the number of nodes, even on long chains.
+    Each step merges every node into its first neighbour and drops the edges that this closes
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Steps take turns to
+    order the neighbours by name, which closes a star around its least node at once, and by hash, which
+    keeps the number of steps logarithmic even on long chains.
     """
     merges = []
     edges = stage(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        lead_a, lead_b = (F.xxhash64(F.lit(len(merges)), end) for end in ("a", "b"))
+        lead_a, lead_b = (F.xxhash64(F.lit(len(merges)), end) if len(merges) % 2 else F.col(end) for end in "ab")
         leader = F.min_by(F.when(lead_a < lead_b, F.col("a")).otherwise(F.col("b")), F.least(lead_a, lead_b))
         merges.append(stage(ends.groupBy("node").agg(leader.alias("leader"))))
         moved = edges.join(merges[-1].toDF("a", "x"), "a").join(merges[-1].toDF("b", "y"), "b")
-        open_edges = moved.where(F.col("x") != F.col("y"))
-        edges = stage(open_edges.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        open_edges = moved.where(F.col("x") != F.col("y")).select(F.least("x", "y"), F.greatest("x", "y"))
+        closed, edges = edges, stage(open_edges.toDF("a", "b").distinct())
+        release(closed)
 
     roots = merges.pop()
     while merges:
@@ -44,7 +47,7 @@ def title_components(links: DataFrame) -> DataFrame:
     """
     users = stage(links.groupBy("user_id").agg(F.min("title_id").alias("a"), F.count("*").alias("n_links")))
     edges = links.join(users, "user_id").select("a", F.col("title_id").alias("b")).distinct()
-    members = stage(connected_components(edges))
+    members = connected_components(edges)
     anchored = users.groupBy(F.col("a").alias("node")).agg(
         F.count("*").alias("n_users"), F.sum("n_links").alias("n_links")
     )

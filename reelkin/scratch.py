@@ -9,17 +9,27 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import Any, ParamSpec, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
+P = ParamSpec("P")
 
 _CONCURRENT_JOBS = 4
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folders that stage() has made: by table, and within the innermost temporary_stages() block.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,14 +58,62 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows now and read them back, in their own session or the one given.
 
-    They go to a new folder, which is removed when the application ends.
+    They go to a new folder, which stays until it is released or the application ends. Nothing reads
+    a finished query's shuffle files again, so Spark is told to drop them unless the session says otherwise.
     """
     spark = spark or rows.sparkSession
+    if rows.sparkSession.conf.get(_SHUFFLE_CLEANUP, None) is None:
+        rows.sparkSession.conf.set(_SHUFFLE_CLEANUP, "true")
     folder = new_folder(spark, "staged")
     rows.write.parquet(folder)
     files, path = hadoop_path(spark, folder)
     files.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[table] = folder
+    _enlist(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove staged tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            files, path = hadoop_path(table.sparkSession, folder)
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[list[DataFrame]]:
+    """Release the tables that are staged within the block when it ends."""
+    tables: list[DataFrame] = []
+    token = _TEMPORARY.set(tables)
+    try:
+        yield tables
+    finally:
+        _TEMPORARY.reset(token)
+        release(*tables)
+
+
+def staged(build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function stage its result and release whatever else it staged on the way."""
+
+    @wraps(build)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with temporary_stages() as tables:
+            result = build(*arguments, **options)
+            if result not in tables:
+                result = stage(result)
+            tables.remove(result)
+        _enlist(result)
+        return result
+
+    return run
+
+
+def _enlist(table: DataFrame) -> None:
+    if (tables := _TEMPORARY.get()) is not None:
+        tables.append(table)
 
 
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
@@ -66,5 +124,5 @@ def stage_all(*tables: DataFrame) -> list[DataFrame]:
 def concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run independent Spark actions at once, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), value) for value in inputs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), value) for value in inputs]
         return [future.result() for future in running]
