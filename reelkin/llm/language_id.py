@@ -29,6 +29,8 @@ _NOT_LETTERS = r"[^\p{L}\p{M} ]+"
 _WORD = r"[\p{L}\p{M}]{1,24}"
 # A text is encoded in independent pieces. In one long frame it would soon be its own best dictionary.
 _PIECE_BYTES = 1024
+# The encoder stores a piece raw unless it saves some bytes, which would tie all languages on a few words.
+_EASY_ENDING = b" " + bytes(64)
 _ENCODER = {
     "strategy": zstandard.STRATEGY_GREEDY,
     "min_match": 4,
@@ -53,7 +55,7 @@ class LanguageIdentifier:
         cls,
         labelled: DataFrame,
         sample_texts: int = 2_000,
-        dictionary_bytes: int = 64 << 10,
+        dictionary_bytes: int = 32 << 10,
         min_margin: float = 0.01,
         max_languages: int = 256,
     ) -> LanguageIdentifier:
@@ -132,7 +134,7 @@ def _encoded_sizes(texts: pa.Array, encoders: Sequence[zstandard.ZstdCompressor]
     for owner, text in enumerate(spaced.cast(pa.binary()).to_pylist()):
         for start in range(0, len(text), _PIECE_BYTES):
             owners.append(owner)
-            pieces.append(b" %b " % text[start : start + _PIECE_BYTES])
+            pieces.append(b" " + text[start : start + _PIECE_BYTES] + _EASY_ENDING)
     owners = np.array(owners, np.int64)
     sizes = ([len(encoder.compress(piece)) for piece in pieces] for encoder in encoders)
     return np.column_stack([np.bincount(owners, lengths, len(texts)) for lengths in sizes])
