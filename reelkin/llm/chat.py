@@ -62,8 +62,8 @@ def read_turns(formatted: Column) -> Column:
     """The ``(role, text)`` of every turn in a formatted conversation, unescaped."""
 
     def turns_of(fields: Column) -> Column:
-        role = unescape(F.replace(fields[0], F.lit(START)))
-        return F.transform(_split(fields[1], NEXT), lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
+        role = unescape(F.replace(fields[0], F.lit(START))).alias("role")
+        return F.transform(_split(fields[1], NEXT), lambda text: F.struct(role, unescape(text).alias("text")))
 
     blocks = F.array_remove(_split(formatted, END), "")
     return F.flatten(F.transform(blocks, lambda block: let(_split(block, BODY), turns_of)))
@@ -71,8 +71,11 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the turns."""
-    texts = let(widen(formatted), lambda wide: F.transform(loss_spans, lambda at: unescape(cut(wide, at["start"], at["end"]))))
-    return F.array_join(texts, "")
+
+    def masked(wide: Column) -> Column:
+        return F.transform(loss_spans, lambda span: unescape(cut(wide, span["start"], span["end"])))
+
+    return F.array_join(let(widen(formatted), masked), "")
 
 
 def escape(text: Column) -> Column:
@@ -102,8 +105,9 @@ def _merge(turns: Column) -> Column:
     def add(blocks: Column, turn: Column) -> Column:
         last, own = F.try_element_at(blocks, F.lit(-1)), F.array(turn["text"])
         extended = F.array(F.struct(turn["role"], F.concat(last["texts"], own))).cast(_BLOCKS)
+        merged = F.concat(F.slice(blocks, 1, F.size(blocks) - 1), extended)
         opened = F.concat(blocks, F.array(F.struct(turn["role"], own)).cast(_BLOCKS))
-        return F.when(last["role"] == turn["role"], F.concat(F.slice(blocks, 1, F.size(blocks) - 1), extended)).otherwise(opened)
+        return F.when(last["role"] == turn["role"], merged).otherwise(opened)
 
     return F.aggregate(turns, F.array().cast(_BLOCKS), add)
 
@@ -125,7 +129,8 @@ def _loss_spans(parts: Column) -> Column:
     def span(part: Column, end: Column) -> Column:
         return F.when(part["trained"], F.struct((end - F.length(part["text"])).alias("start"), end.alias("end")))
 
-    return F.array_compact(F.zip_with(parts, running_sums(F.transform(parts, lambda part: F.length(part["text"]))), span))
+    ends = running_sums(F.transform(parts, lambda part: F.length(part["text"])))
+    return F.array_compact(F.zip_with(parts, ends, span))
 
 
 def _split(text: Column, marker: str) -> Column:

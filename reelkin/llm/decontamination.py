@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.kernels.arrays import spread
+from reelkin.kernels.arrays import run_starts, spread
 from reelkin.llm.tables import text_digest, whole_row
 from reelkin.llm.words import Runs, fold_shingles, hash_words, index_words, mix, text_slices
 from reelkin.scratch import stage
@@ -182,8 +182,8 @@ class _ItemIndex:
             known_total = np.r_[0, np.cumsum(weights[known])]
             shared = known_total[np.searchsorted(known, starts + size)] - known_total[np.searchsorted(known, starts)]
             starts = starts[shared / (total[starts + size] - total[starts]) >= self.search.threshold]
-            if len(starts):
-                yield from ((size, some) for some in np.split(starts, np.flatnonzero(np.diff(starts // _WINDOW_BATCH)) + 1))
+            for nearby in np.split(starts, run_starts(starts // _WINDOW_BATCH))[1:]:
+                yield size, nearby
 
 
 def _bit_address(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +205,7 @@ def _with_matches(rows: DataFrame, benchmark: DataFrame, search: WindowSearch) -
     if n_parts <= 1:
         return rows.withColumn("matches", F.sort_array(_matches(items, search)))
     parts = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part) for part in range(n_parts))
-    passes = (rows.select(text_digest().alias("digest"), F.explode(_matches(part, search)).alias("match")) for part in parts)
+    passes = (rows.select(text_digest(), F.explode(_matches(part, search))).toDF("digest", "match") for part in parts)
     found = reduce(DataFrame.union, map(stage, passes))
     by_text = stage(found.groupBy("digest").agg(F.sort_array(F.collect_set("match")).alias("matches")))
     joined = rows.withColumn("digest", text_digest()).join(by_text, "digest", "left")

@@ -45,7 +45,8 @@ def near_duplicate_vectors(
         raise ValueError(f"min_cosine must lie between -1 and 1, got {min_cosine}")
     rows = vectors.select("vec_id", "label", "embedding", _is_comparable().alias("comparable"))
     comparable = rows.where("comparable")
-    distinct = comparable.groupBy("label", "embedding").agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
+    copies = comparable.groupBy("label", "embedding")
+    distinct = copies.agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
     nodes = stage(distinct.withColumns({"node": F.monotonically_increasing_id(), "width": F.size("embedding")}))
 
     routed = _route(nodes, min_cosine, pivot_bytes)

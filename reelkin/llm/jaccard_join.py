@@ -79,9 +79,9 @@ def _text_classes(documents: DataFrame, scheme: MinHashScheme, tile_rows: int) -
     named = nodes.select("node", "digest", "least_id", "copies")
     wanted = stage(named.join(cells, "node").withColumnRenamed("least_id", "doc_id"))
 
-    load = F.greatest(F.col("n_shingles") / _ROW_SHINGLES, F.lit(1)) / tile_rows
+    load = F.least(F.greatest(F.col("n_shingles") / _ROW_SHINGLES, F.lit(1)) / tile_rows, F.lit(1))
     shingled = stage(_with_shingles(texts, wanted, scheme))
-    placed = shingled.select("node", "copies", "shingles", "sketch", F.least(load, F.lit(1)).alias("load"), F.inline("cells"))
+    placed = shingled.select("node", "copies", "shingles", "sketch", load.alias("load"), F.inline("cells"))
     linked = link_cells(placed, ["cell"], partial(_verified_links, scheme))
     return name_classes(named, linked)
 
@@ -155,8 +155,8 @@ def _with_shingles(texts: DataFrame, wanted: DataFrame, scheme: MinHashScheme) -
         for batch in small_batches(batches):
             shingles = scheme.shingles(batch["text"])
             signed = Runs(shingles.values.view(np.int64), shingles.sizes)
-            columns = [*batch.select(key).columns, signed.as_lists(), signed.sizes, from_matrix(scheme.sketch(shingles)[0])]
-            yield pa.record_batch(columns, [*key, "shingles", "n_shingles", "sketch"])
+            added = signed.as_lists(), signed.sizes, from_matrix(scheme.sketch(shingles)[0])
+            yield pa.record_batch([*batch.select(key).columns, *added], [*key, "shingles", "n_shingles", "sketch"])
 
     fetched = texts.join(broadcast_if_few(wanted.select(key)), key, "left_semi").dropDuplicates(key)
     schema = f"{texts.select(key).schema.toDDL()}, shingles array<long>, n_shingles long, sketch array<tinyint>"

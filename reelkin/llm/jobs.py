@@ -70,8 +70,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes a benchmark item, how many it quotes, and how closely at best."""
     found = find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
-    similarity = F.coalesce(F.array_max("matches.similarity"), F.lit(0.0))
-    return found.select("doc_id", "contaminated", F.size("matches").cast("long").alias("n_items"), similarity.alias("similarity"))
+    similarity = F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity")
+    return found.select("doc_id", "contaminated", F.size("matches").cast("long").alias("n_items"), similarity)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -48,7 +48,8 @@ def map_tiles(
         on_left = pc.equal(tile["block"], tile["low"])
         return step(tile.filter(on_left), tile.filter(pc.invert(on_left)))
 
-    return tiled.drop("homes", "visitors", "partner", "load").groupBy(*cell, "low", "high").applyInArrow(run_tile, schema)
+    tiles = tiled.drop("homes", "visitors", "partner", "load").groupBy(*cell, "low", "high")
+    return tiles.applyInArrow(run_tile, schema)
 
 
 @staged

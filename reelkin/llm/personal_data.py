@@ -123,11 +123,12 @@ def _disclosing_terms(texts: DataFrame, holders: DataFrame, policy: DisclosurePo
     def values(wide: Column) -> Column:
         return F.transform("entities", lambda span: F.lower(cut(wide, span["start"], span["end"])))
 
-    mentions = holders.select("digest", F.explode(F.array_distinct(let(widen(F.col("text")), values))).alias("entity"), "copies")
+    entity = F.explode(F.array_distinct(let(widen(F.col("text")), values)))
+    mentions = holders.select("digest", entity.alias("entity"), "copies")
     support = F.sum("copies").alias("rows"), F.count("*").alias("texts")
     supported = F.col("texts") >= policy.min_texts
-    entities = stage(mentions.groupBy("entity").agg(*support).where(supported).selectExpr("entity", "rows AS entity_rows"))
-    mentions = stage(mentions.join(entities, "entity"))
+    entities = mentions.groupBy("entity").agg(*support).where(supported).selectExpr("entity", "rows AS entity_rows")
+    mentions = stage(mentions.join(stage(entities), "entity"))
 
     vocabulary = holders.join(mentions, "digest", "left_semi").select("digest", _terms_and_stems())
     pairs = stage(vocabulary).join(mentions, "digest")
@@ -156,7 +157,7 @@ def _stem(term: Column) -> Column:
 def _terms_and_stems() -> Column:
     """One row per distinct lower-cased ``term`` of the ``text``, and per distinct stem."""
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
-    both = let(F.transform(words, lambda word: F.lower(word)), lambda terms: F.array_union(terms, F.transform(terms, _stem)))
+    both = let(F.transform(words, F.lower), lambda terms: F.array_union(terms, F.transform(terms, _stem)))
     return F.explode(both).alias("term")
 
 
@@ -172,6 +173,7 @@ def _rewritten(text: Column, spans: Column) -> Column:
             stand_in = F.when(span["kind"] == GENERALISED, _stem(cut(wide, span["start"], span["end"]))).otherwise(tag)
             return F.when(span["start"] >= reached[at], F.concat(cut(wide, reached[at], span["start"]), stand_in))
 
-        return F.concat(F.array_join(F.transform(spans, up_to_end), ""), cut(wide, F.element_at(reached, -1), F.length(text)))
+        rest = cut(wide, F.element_at(reached, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to_end), ""), rest)
 
     return let(widen(text), lambda wide: let(_reached(spans), lambda reached: rewrite(wide, reached)))

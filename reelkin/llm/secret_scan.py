@@ -72,7 +72,8 @@ class RandomnessModel:
             totals[is_random, step // _CODES] += count
 
         def chance(is_random: bool, step: int) -> float:
-            return (counts[is_random, step] + _SMOOTHING) / (totals[is_random, step // _CODES] + _SMOOTHING * len(_ALPHABET))
+            total = totals[is_random, step // _CODES] + _SMOOTHING * len(_ALPHABET)
+            return (counts[is_random, step] + _SMOOTHING) / total
 
         return cls(tuple(round(math.log2(chance(True, step) / chance(False, step)), 3) for step in range(_CODES**2)))
 
@@ -119,7 +120,8 @@ def starter_samples(documents: DataFrame, sample_texts: int = 400, n_keys: int =
     known = F.split(F.lit(" ".join(CODE_WORDS)), " ")
     drawn = (known[F.pmod(F.hash("id", F.lit(side)), F.lit(len(CODE_WORDS)))] for side in range(2))
     pairs = prose.select(F.inline(neighbours)).union(documents.sparkSession.range(8 * n_keys).select(*drawn))
-    identifiers = pairs.toDF("a", "b").dropna().repartition("a").select(_identifier(F.col("a"), F.col("b")), F.lit(False))
+    identifier = _identifier(F.col("a"), F.col("b"))
+    identifiers = pairs.toDF("a", "b").dropna().repartition("a").select(identifier, F.lit(False))
     return numbers.select(F.explode(F.array(*keys)).alias("value"), F.lit(True).alias("is_random")).union(identifiers)
 
 
@@ -143,5 +145,8 @@ def _identifier(a: Column, b: Column) -> Column:
 
 def _steps(token: Column) -> Column:
     """Each character of an ASCII token with the one before it, as an index into a table of code pairs."""
-    codes = F.transform(F.split(F.concat(F.lit(_START), token), ""), lambda character: F.ascii(character))
-    return let(codes, lambda known: F.transform(F.slice(known, 2, F.size(known)), lambda code, at: known[at] * _CODES + code))
+
+    def pairs(codes: Column) -> Column:
+        return F.transform(F.slice(codes, 2, F.size(codes)), lambda code, at: codes[at] * _CODES + code)
+
+    return let(F.transform(F.split(F.concat(F.lit(_START), token), ""), F.ascii), pairs)

@@ -26,8 +26,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; empty without it."""
-    host = F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 1), F.lit(""))
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _lower_ascii(F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 1), F.lit("")))
 
 
 def path_of(url: Column) -> Column:
@@ -98,17 +97,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: f
 
 def _rules_by_host(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     """``(host, rules)``: the rules of each host and its parent domains, as structs that sort by precedence."""
-    domain = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
-    rules = rules.select(domain.alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict").dropna().distinct()
-    deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    rules = rules.select(_lower_ascii(F.col("host")).alias("host"), "path", "verdict")
+    rules = rules.fillna({"path": ""}).dropna().distinct()
     precedence = F.length(F.concat("host", "path")), F.col("verdict") == BLOCK, F.length("host")
-    by_domain = rules.select(F.col("host").alias("domain"), F.struct(*precedence, "host", "path", "verdict").alias("rule"))
+    by_domain = rules.select("host", F.struct(*precedence, "host", "path", "verdict")).toDF("domain", "rule")
 
-    ends = F.transform(F.sequence(F.lit(1), F.lit(deepest)), lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    ends = F.array(*(F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1)))
     domains = parsed.select("host").distinct().select("host", F.explode(F.array_distinct(ends)).alias("domain"))
     return stage(domains.join(by_domain, "domain").groupBy("host").agg(F.collect_list("rule").alias("rules")))
 
 
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _grams(host: Column, path: Column) -> Column:
     """Hashes of the character n-grams of both parts. Each part is marked at its ends and hashed apart."""
 
