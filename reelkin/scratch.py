@@ -30,6 +30,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The folders that stage() has made: by table, and within the innermost temporary_stages() block.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _TEMPORARY: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
+_SIDE_BY_SIDE = ContextVar("side_by_side", default=False)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,14 +59,12 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows now and read them back, in their own session or the one given.
 
-    They go to a new folder, which stays until it is released or the application ends. Nothing reads
-    a finished query's shuffle files again, so Spark is told to drop them unless the session says otherwise.
+    They go to a new folder, which stays until it is released or the application ends.
     """
     spark = spark or rows.sparkSession
-    if rows.sparkSession.conf.get(_SHUFFLE_CLEANUP, None) is None:
-        rows.sparkSession.conf.set(_SHUFFLE_CLEANUP, "true")
     folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
+    with _dropping_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
     files, path = hadoop_path(spark, folder)
     files.deleteOnExit(path)
     table = spark.read.schema(rows.schema).parquet(folder)
@@ -95,6 +94,16 @@ def temporary_stages() -> Iterator[list[DataFrame]]:
         release(*tables)
 
 
+@contextmanager
+def lasting_stages() -> Iterator[None]:
+    """Keep the tables that are staged within the block, such as a cached index, whatever block lies around it."""
+    token = _TEMPORARY.set(None)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+
+
 def staged(build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a function stage its result and release whatever else it staged on the way."""
 
@@ -111,6 +120,23 @@ def staged(build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     return run
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove a write's shuffle files as soon as it ends, unless the session has its own setting.
+
+    The setting holds for the whole session and would make plans that run twice redo their shuffles, so it is
+    taken back at once, and not made at all while other threads are building plans.
+    """
+    ours = not _SIDE_BY_SIDE.get() and spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if ours:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _enlist(table: DataFrame) -> None:
     if (tables := _TEMPORARY.get()) is not None:
         tables.append(table)
@@ -123,6 +149,11 @@ def stage_all(*tables: DataFrame) -> list[DataFrame]:
 
 def concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run independent Spark actions at once, so that one's last tasks do not idle the cluster."""
+
+    def run(value: T) -> R:
+        _SIDE_BY_SIDE.set(True)
+        return action(value)
+
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), value) for value in inputs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), value) for value in inputs]
         return [future.result() for future in running]
