@@ -15,10 +15,12 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 from pathlib import Path
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -37,6 +39,7 @@ _ID_BYTES = 4
 _COUNTER_BITS = 32
 # Unfinished windows of this many tasks are packed together.
 _TASKS_PER_POOL = 1024
+_WINDOWS_PER_BATCH = 256
 _PIECE_COLUMNS = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, tier int"
 
 
@@ -87,18 +90,18 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, plan: PackingPlan)
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = documents.select("doc_id", text_or_empty().alias("text"))
-    schema = StructType.fromDDL(f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECE_COLUMNS}, full boolean")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    schema = StructType.fromDDL(f"doc_id {id_type}, {_PIECE_COLUMNS}, full boolean")
     layout, end = to_arrow_schema(schema), plan.end_id.to_bytes(_ID_BYTES, "little")
 
-    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
-        encoder = TextEncoder(definition.value)
-        for batch in small_batches(batches, plan.pool_bytes):
-            ids = encoder.encode(batch["text"])
-            runs = (ids.values[start : start + size].astype("<u4").tobytes() + end for start, size in zip(ids.starts, ids.sizes))
-            yield [Piece(doc_id, 0, run, len(run) // _ID_BYTES) for doc_id, run in zip(batch["doc_id"].to_pylist(), runs)]
+    def whole_documents(encoder: TextEncoder, batch: pa.RecordBatch) -> Iterator[Piece]:
+        ids = encoder.encode(batch["text"])
+        for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids.values, ids.starts[1:])):
+            yield Piece(doc_id, 0, own.astype("<u4").tobytes() + end, len(own) + 1)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack_pools(tokenized(batches), plan.tiers, TaskContext.get().partitionId() << _COUNTER_BITS, layout)
+        pools = map(partial(whole_documents, TextEncoder(definition.value)), small_batches(batches, plan.pool_bytes))
+        return _pack_pools(pools, plan.tiers, TaskContext.get().partitionId() << _COUNTER_BITS, layout)
 
     def pack_unfinished(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
@@ -158,7 +161,7 @@ def fill_windows(pool: Iterable[Piece], tiers: tuple[int, ...]) -> Iterator[tupl
 
 
 def _pack_pools(
-    pools: Iterable[list[Piece]], tiers: tuple[int, ...], first_id: int, layout: pa.Schema
+    pools: Iterable[Iterable[Piece]], tiers: tuple[int, ...], first_id: int, layout: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """The rows of all windows. A pool's unfinished window is opened again with the next pool."""
     sequence_ids, unfinished = count(first_id), []
@@ -176,7 +179,9 @@ def _pack_pools(
         windows = list(fill_windows([*unfinished, *pool], tiers))
         tier, pieces = windows[-1]
         unfinished = windows.pop()[1] if sum(piece.length for piece in pieces) < tier else []
-        yield as_batch(windows, full=True)
+        while windows:
+            yield as_batch(windows[:_WINDOWS_PER_BATCH], full=True)
+            del windows[:_WINDOWS_PER_BATCH]
     yield as_batch(fill_windows(unfinished, tiers), full=False)
 
 

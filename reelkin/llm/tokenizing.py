@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reelkin.kernels.arrays import spread
 from reelkin.llm.words import Runs, text_slices
 
 # The tokenizer keeps some hundred bytes per token, so it is given little text at a time.
 _CALL_BYTES = 1 << 16
-_GATHERED_WORDS = 1 << 18
+_JOINED_WORDS, _GATHERED_WORDS = 1 << 8, 1 << 16
 # Bytes with which no white space begins in UTF-8.
 _SURELY_VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -22,33 +23,39 @@ class TextEncoder:
     """Gives each text the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, uncut and unpadded.
 
     A plain byte-level tokenizer always starts a new token at a space that stands before a visible character.
-    With such a one, texts are cut there and each distinct piece of a batch is encoded only once.
+    With such a one, texts are cut into words there and each distinct word of a batch is encoded only once.
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, so the tokenizer's own threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        splitter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder().values()
-        self.cuts_at_spaces = (
-            self.tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added)
-        )
+        self.cuts_at_spaces = _is_plain_byte_level(self.tokenizer)
+        spelled = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            spelled[number] = len(token.content.encode())
+        self._token_bytes = np.bincount(list(spelled), list(spelled.values())).astype(np.int32)
 
     def encode(self, texts: pa.Array) -> Runs:
         """The ids of texts that are not null."""
         if not self.cuts_at_spaces:
             return self._encode_each(texts)
-        pieces, first_pieces = _cut_at_spaces(texts)
-        distinct = pieces.dictionary_encode()
-        known, places = self._encode_each(distinct.dictionary), distinct.indices.to_numpy()
+        words, places, first_words = _distinct_words(texts)
+        known = self._encode_words(words)
         starts, sizes = known.starts, known.sizes
         groups = np.array_split(places, len(places) // _GATHERED_WORDS + 1)
         ids = np.concatenate([known.values[spread(starts[group], sizes[group])[1]] for group in groups])
-        return Runs(ids, np.diff(np.r_[0, np.cumsum(sizes[places])][first_pieces]))
+        return Runs(ids, np.array([sizes[own].sum() for own in np.split(places, first_words[1:-1])]))
+
+    def _encode_words(self, words: pa.Array) -> Runs:
+        """A call costs more than a word does, so words are encoded end to end and told apart by their bytes."""
+        data, bounds = _bytes_of(words)
+        joined = _safe_cuts(data)[bounds] & (np.diff(bounds, append=0) > 1)
+        joined[::_JOINED_WORDS] = False
+        ids = self._encode_each(_strings(data, bounds[~joined])).values
+        return Runs(ids, np.diff(np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")))
 
     def _encode_each(self, texts: pa.Array) -> Runs:
         lists = pa.list_(pa.uint32())
@@ -59,14 +66,46 @@ class TextEncoder:
         return Runs.of(pa.chunked_array([pa.array([one.ids for one in call], lists) for call in calls], lists))
 
 
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts' pieces as a view of the same bytes, and the bounds of each text among them."""
-    texts = pa.concat_arrays([texts.cast(pa.large_string())])
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
-    data = np.frombuffer(content, np.uint8, bounds[-1])
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens of any text spell exactly its bytes, and none reaches across a space into a word."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(model.token_to_id(symbol) is not None for symbol in splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added)
+    )
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, all words as places among them, and the bounds of each text in those."""
+    data, bounds = _bytes_of(texts)
+    cuts = _safe_cuts(data)
+    cuts[bounds] = True
+    cuts = np.flatnonzero(cuts)
+    words = _strings(data, cuts).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, bounds)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether it is a space before a visible character."""
     cuts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
-    cuts[spaces[_SURELY_VISIBLE[data[spaces + 1]]]] = cuts[bounds] = True
-    cuts = np.flatnonzero(cuts)
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, bounds)
+    cuts[spaces] = _SURELY_VISIBLE[data[1:][spaces]]
+    return cuts
+
+
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some strings end to end, and the bounds of each."""
+    wide = texts.cast(pa.large_string())
+    _, offsets, content = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
