@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -108,15 +109,15 @@ class HammingIndex:
             postings = Postings((fingerprints >> shift) & values[-1], np.arange(len(fingerprints)))
             self.blocks.append((shift, values[-1], values[np.bitwise_count(values) <= radius // n_blocks], postings))
 
-    def near(self, queries: np.ndarray) -> list[tuple[int, int, int]]:
-        """``(query, fingerprint, distance)`` by position, for every pair within the radius, in query order."""
-        found = set()
+    def near(self, queries: np.ndarray) -> np.ndarray:
+        """For every pair within the radius: the query's position, the fingerprint's and their distance, as rows."""
+        found = []
         for shift, mask, flips, postings in self.blocks:
             probes, hits = postings.find((((queries >> shift) & mask)[:, None] ^ flips).ravel())
             asked = probes // len(flips)
             distances = np.bitwise_count(queries[asked] ^ self.fingerprints[hits])
-            found.update(map(tuple, np.c_[asked, hits, distances][distances <= self.radius].tolist()))
-        return sorted(found)
+            found.append(np.c_[asked, hits, distances][distances <= self.radius])
+        return np.unique(np.vstack(found), axis=0).T
 
 
 def simhashes(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -128,6 +129,15 @@ def simhashes(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, siz
     return np.packbits(votes[starts - starts[0] + size] > votes[starts - starts[0]]).view(np.uint64)
 
 
+class _Windows(NamedTuple):
+    """Windows of one size: their starts, their weights, and how much of that items of the size have too."""
+
+    size: int
+    starts: np.ndarray
+    totals: np.ndarray
+    known: np.ndarray
+
+
 class _ItemIndex:
     """Benchmark items by size: their fingerprints, their bags of shingles, and the sizes that each shingle is in."""
 
@@ -135,6 +145,7 @@ class _ItemIndex:
         self.search, self.ids = search, items["item_id"].combine_chunks()
         shingles, self.weights = search.shingles(items["text"].combine_chunks())
         self.shingles, self.starts = shingles.values, shingles.starts
+        self.totals = np.bincount(shingles.owners, self.weights, len(self.starts))
         pairs = np.unique(np.c_[shingles.values, shingles.sizes[shingles.owners].astype(np.uint64)], axis=0)
         self.sizes_of = Postings(pairs[:, 0], pairs[:, 1].astype(np.int32))
         self.bitmap = np.zeros(1 << (_BITMAP_BITS - 3), np.uint8)
@@ -146,29 +157,35 @@ class _ItemIndex:
             self.by_size[size] = members, HammingIndex(np.concatenate(prints), search.radius, search.n_blocks)
 
     def matches(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's best verified window per item."""
+        """Each text's best verified window per item. Candidates go by their ceiling, so that few need verifying."""
         shingles, weights = self.search.shingles(texts)
         owners, firsts, best = shingles.owners, shingles.starts, {}
-        for size, starts in self._possible_windows(shingles.values, weights, owners):
+        for size, starts, totals, known in self._possible_windows(shingles.values, weights, owners):
             members, index = self.by_size[size]
-            for window, member, distance in index.near(simhashes(shingles.values, weights, starts, size)):
-                start, item = starts[window], members[member]
-                ours = _bag(shingles.values, weights, start, size)
-                theirs = _bag(self.shingles, self.weights, self.starts[item], size)
-                shared = (ours & theirs).total()
-                similarity, key = shared / (ours.total() + theirs.total() - shared), (owners[start], item)
-                if similarity >= self.search.threshold and (key not in best or similarity > best[key][-1]):
-                    best[key] = (*key, start - firsts[key[0]], distance, similarity)
-        *counts, similarities = np.array(sorted(best.values())).reshape(-1, 5).T
+            windows, hits, distances = index.near(simhashes(shingles.values, weights, starts, size))
+            items = members[hits]
+            most_shared = np.minimum(known[windows], self.totals[items])
+            ceilings = most_shared / (totals[windows] + self.totals[items] - most_shared)
+            for at in np.argsort(-ceilings, kind="stable"):
+                start, item = starts[windows[at]], items[at]
+                bar = best.get((owners[start], item), (self.search.threshold, -math.inf))[:2]
+                if (ceilings[at], -start) > bar:
+                    similarity = self._similarity(_bag(shingles.values, weights, start, size), item, size)
+                    if (similarity, -start) > bar:
+                        best[owners[start], item] = similarity, -start, distances[at]
+        rows = [(*key, -place - firsts[key[0]], distance, value) for key, (value, place, distance) in best.items()]
+        *counts, similarities = np.array(sorted(rows)).reshape(-1, 5).T
         found_in, items, first_words, distances = (column.astype(np.int32) for column in counts)
         fields = [self.ids.take(items), first_words, distances, similarities.copy()]
         records = pa.StructArray.from_arrays(fields, ["item_id", "first_word", "distance", "similarity"])
         return pa.ListArray.from_arrays(np.searchsorted(found_in, np.arange(len(texts) + 1)).astype(np.int32), records)
 
-    def _possible_windows(
-        self, shingles: np.ndarray, weights: np.ndarray, owners: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """A size and some nearby starts, for all windows that hold enough known weight to reach the threshold."""
+    def _similarity(self, window: Counter, item: int, size: int) -> float:
+        shared = (window & _bag(self.shingles, self.weights, self.starts[item], size)).total()
+        return shared / (window.total() + self.totals[item] - shared)
+
+    def _possible_windows(self, shingles: np.ndarray, weights: np.ndarray, owners: np.ndarray) -> Iterator[_Windows]:
+        """All windows that hold enough known weight to reach the threshold, in groups of nearby ones."""
         byte, bit = _bit_address(shingles)
         suspects = np.flatnonzero(self.bitmap[byte] & bit)
         asked, sizes = self.sizes_of.find(shingles[suspects])
@@ -181,9 +198,10 @@ class _ItemIndex:
             starts = starts[owners[starts] == owners[starts + size - 1]]
             known_total = np.r_[0, np.cumsum(weights[known])]
             shared = known_total[np.searchsorted(known, starts + size)] - known_total[np.searchsorted(known, starts)]
-            starts = starts[shared / (total[starts + size] - total[starts]) >= self.search.threshold]
-            for nearby in np.split(starts, run_starts(starts // _WINDOW_BATCH))[1:]:
-                yield size, nearby
+            totals = total[starts + size] - total[starts]
+            possible = np.flatnonzero(shared / totals >= self.search.threshold)
+            for nearby in np.split(possible, run_starts(starts[possible] // _WINDOW_BATCH))[1:]:
+                yield _Windows(size, starts[nearby], totals[nearby], shared[nearby])
 
 
 def _bit_address(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

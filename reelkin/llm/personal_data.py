@@ -59,7 +59,7 @@ class DisclosurePolicy:
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     detectors: Sequence[Detector] = ENTITY_DETECTORS
 
 

@@ -28,7 +28,7 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
 @pytest.mark.parametrize("segment_turns", [1024, 7])
 def test_every_turn_and_the_loss_text_are_read_back(spark, segment_turns):
     rng = random.Random(1)
-    parts = ["<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "<|im_next|>", "<", "|", "\\", "<\\", "\n", "\ufeff", "🌙", "a"]
+    parts = ["<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "<|im_next|>", "<\\", *"<|\\\n\ufeff🌙a"]
     roles = ["user", "assistant", "assistant", None, "odd\n<|im_sep|>"]
 
     def turn(conv_id):
@@ -38,7 +38,8 @@ def test_every_turn_and_the_loss_text_are_read_back(spark, segment_turns):
     rows = [turn(rng.choice([None, 0, 0, rng.randrange(40)])) for _ in range(500)]
     rows += rows[:20] + [(99, 0, "assistant", "é<|" * 200_000)]
     expected = defaultdict(list)
-    for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")):
+    in_order = sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or ""))
+    for conv_id, _, role, text in in_order:
         expected[conv_id].append((role or "", text or ""))
 
     formatted = format_conversations(table(spark, rows, TURNS), segment_turns=segment_turns).orderBy("segment")

@@ -30,7 +30,7 @@ def brute_force(rows, items):
         for item, bag in ((item, Counter(shingles(quoted))) for item, quoted in set(items)):
             starts = range(len(own) - bag.total() + 1) if bag.keys() & own else []
             windows = ((Counter(own[start : start + bag.total()]), -start) for start in starts)
-            best = max(((weight(bag & window) / weight(bag | window), start) for window, start in windows), default=(0, 0))
+            best = max([(0, 0), *((weight(bag & window) / weight(bag | window), start) for window, start in windows)])
             if best[0] >= 0.8:
                 yield key, item, -best[1], best[0]
 
@@ -64,6 +64,14 @@ def test_only_contaminated_rows_are_dropped(spark, planted):
     assert_same_rows(kept.select("doc_id", "text"), [row for row in rows if row[0] not in {one[0] for one in expected}])
 
 
+def test_a_very_long_item_and_a_text_that_repeats_one(spark):
+    rng = random.Random(2)
+    long, chant = prose(rng, 30_000, "bb"), "la la la la la la "
+    rows = [(1, f"{prose(rng, 9_000)} {edited(rng, long, 50)} {prose(rng, 9_000)}"), (2, chant * 9_000)]
+    found = find_contamination(table(spark, rows), table(spark, [(7, long), (8, chant)], "item_id long, text string"))
+    assert_same_rows(found.select("matches.item_id", "matches.first_word"), [([7], [9_000]), ([8], [0])])
+
+
 def test_empty_tables(spark):
     item, benchmark = (1, "a b c d e f"), "item_id long, text string"
     assert rows_of(find_contamination(table(spark, [item]), table(spark, [], benchmark))) == [(1, False, [])]
@@ -77,13 +85,16 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius, n_blocks):
     flips = [sum(1 << int(bit) for bit in rng.choice(64, radius + at % 3 - 1, replace=False)) for at in range(200)]
     queries = stored ^ np.array(flips, np.uint64)
     distances = np.bitwise_count(queries[:, None] ^ stored)
-    expected = [(i, j, distances[i, j]) for i, j in np.argwhere(distances <= radius)]
-    assert HammingIndex(stored, radius, n_blocks).near(queries) == expected
+    expected = [[i, j, distances[i, j]] for i, j in np.argwhere(distances <= radius)]
+    assert HammingIndex(stored, radius, n_blocks).near(queries).T.tolist() == expected
 
 
 def test_job_finds_the_quoted_items(spark, taste_dir):
-    items = [" ".join(re.findall(r"\w+", row.text.casefold())) for row in spark.read.parquet(f"{taste_dir}/benchmark.parquet").collect()]
-    texts = {row.doc_id: " ".join(re.findall(r"\w+", row.text.casefold())) for row in spark.read.parquet(f"{taste_dir}/documents.parquet").collect()}
+    def plain_texts(name):
+        rows = spark.read.parquet(f"{taste_dir}/{name}.parquet").collect()
+        return {row[0]: " ".join(re.findall(r"\w+", row.text.casefold())) for row in rows}
+
+    items, texts = plain_texts("benchmark").values(), plain_texts("documents")
     expected = [(key, any(item in text for item in items)) for key, text in texts.items()]
     assert any(quotes for _, quotes in expected)
     assert_same_rows(jobs.benchmark_leaks(spark, taste_dir).select("doc_id", "contaminated"), expected)

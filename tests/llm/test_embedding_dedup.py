@@ -52,9 +52,12 @@ def test_empty_table(spark):
     assert near_duplicate_vectors(table(spark, [], VECTORS)).isEmpty()
 
 
-def test_job_equals_sql(spark, sample_dir):
+def test_job_equals_sql(spark, sample_dir, tmp_path):
+    given = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
+    nudged = "transform(embedding, (x, i) -> float(x + hash(vec_id, i) % 100 / 2300)) AS embedding"
+    given.union(given.selectExpr("-1 - vec_id", nudged, "label")).write.parquet(f"{tmp_path}/embeddings.parquet")
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW embeddings AS SELECT * FROM '{sample_dir}/embeddings.parquet'")
+        connection.execute(f"CREATE VIEW embeddings AS SELECT * FROM '{tmp_path}/embeddings.parquet/*.parquet'")
         expected = connection.sql(jobs_sql.EMBEDDING_COMPONENTS).fetchall()
-    assert any(row[1] for row in expected)
-    assert_same_rows(jobs.embedding_duplicates(spark, sample_dir), expected)
+    assert {row[1] for row in expected} == {0, 1}
+    assert_same_rows(jobs.embedding_duplicates(spark, str(tmp_path)), expected)

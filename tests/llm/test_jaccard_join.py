@@ -71,8 +71,9 @@ def test_the_posterior_prunes_distant_pairs_and_keeps_those_at_the_threshold():
 
     def survivors(n_shared):
         def sketches(side):
-            texts = [[f"{pair}-{side if at >= n_shared + 4 else ''}{at}" for at in range(94)] for pair in range(n_pairs)]
-            return scheme.sketch(scheme.shingles(pa.array(map(" ".join, texts))))[0]
+            words = [f"{side if at >= n_shared + 4 else ''}{at}" for at in range(94)]
+            texts = [" ".join(f"{pair}-{word}" for word in words) for pair in range(n_pairs)]
+            return scheme.sketch(scheme.shingles(pa.array(texts)))[0]
 
         return scheme.surviving(sketches("a"), sketches("b"), np.ones((n_pairs, n_pairs), bool))
 

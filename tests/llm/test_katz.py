@@ -82,7 +82,7 @@ def training():
 )
 def test_scores_equal_the_plain_model(spark, training, settings):
     rng = random.Random(2)
-    texts = training[::5] + training[-4:] + [prose(rng, 80) for _ in range(10)] + ["never seen ka lu", prose(rng, 5_000)]
+    texts = training[::5] + training[-4:] + [prose(rng, size) for size in [80] * 10 + [5_000]] + ["never seen ka lu"]
     rows = [*enumerate(texts), (0, texts[0]), (None, "ka")]
     model = KatzModel.fit(table(spark, enumerate(training)), **settings)
     plain = PlainKatz(training, settings["order"])

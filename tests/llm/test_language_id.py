@@ -65,7 +65,8 @@ def test_learning_from_one_language_or_none(spark):
 
 
 def test_held_out_accuracy(spark, taste_dir):
-    found = jobs.document_languages(spark, taste_dir).join(spark.read.parquet(f"{taste_dir}/documents.parquet"), "doc_id")
+    documents = spark.read.parquet(f"{taste_dir}/documents.parquet")
+    found = jobs.document_languages(spark, taste_dir).join(documents, "doc_id")
     right, rejected = (F.avg(flag.cast("int")) for flag in (F.col("lang") == F.col("lang_pred"), F.col("rejected")))
     accuracy, rejected_share = found.where("held_out").agg(right, rejected).first()
     assert accuracy > 0.98 and rejected_share < 0.02

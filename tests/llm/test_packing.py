@@ -20,7 +20,7 @@ from reelkin.llm.packing import PackingPlan, Piece, fill_windows, pack_documents
 from reelkin.llm.tokenizing import TextEncoder
 from tests.llm.made_up import prose, table
 
-PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "a", "é", "'s", "1", "!", "“", "🌙", "<|endoftext|>"]
+PARTS = [*" \n\t\u00a0\u2003\u3000\x85\x1c", *"aé1!“🌙", "  ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +45,7 @@ def test_the_encoder_equals_the_tokenizer(name):
 
 def test_gaps_are_filled_from_shorter_tiers_before_anything_is_cut():
     pool = [Piece(length, 0, bytes(4 * length), length) for length in (21, 11, 4, 3, 3, 1)]
-    windows = [(tier, [(piece.doc_id, piece.length) for piece in pieces]) for tier, pieces in fill_windows(pool, (4, 16))]
+    windows = [(tier, [(one.doc_id, one.length) for one in pieces]) for tier, pieces in fill_windows(pool, (4, 16))]
     assert windows == [(16, [(21, 16)]), (16, [(11, 11), (21, 5)]), (4, [(4, 4)]), (4, [(3, 3), (1, 1)]), (4, [(3, 3)])]
 
 
@@ -57,7 +57,8 @@ def test_every_id_is_packed_once_into_full_windows_and_even_steps(spark, encode)
     packing = pack_documents(table(spark, rows), jobs.tokenizer_file(), plan)
 
     pieces, laid = packing.pieces.orderBy("offset").collect(), defaultdict(bytes)
-    found = Counter((one.doc_id, one.doc_tokens, *at) for one in pieces for at in enumerate(np.frombuffer(one.ids, "<u4"), one.start))
+    placed = ((piece, enumerate(np.frombuffer(piece.ids, "<u4"), piece.start)) for piece in pieces)
+    found = Counter((piece.doc_id, piece.doc_tokens, *at) for piece, ids in placed for at in ids)
     encoded = [(key, encode(text)) for key, text in rows]
     assert found == Counter((key, len(ids), *at) for key, ids in encoded for at in enumerate(ids))
     for piece in pieces:

@@ -65,11 +65,12 @@ def jumbles(parts):
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
-    return RandomnessModel.fit(starter_samples(table(spark, [(key, prose(rng, 300)) for key in range(30)] + [(0, None)])))
+    documents = table(spark, [(key, prose(rng, 300)) for key in range(30)] + [(0, None)])
+    return RandomnessModel.fit(starter_samples(documents))
 
 
 def test_secret_patterns_equal_plain_ones(spark, model):
-    parts = ["token", "API_KEY", "apikey", "Passwd", "ſecret", "=", ": ", '"', "'", " ", "\n", "🌙", "é", "abc", "a1b2c3"]
+    parts = ["token", "API_KEY", "apikey", "Passwd", "ſecret", ": ", *"=\"' \n🌙é", "abc", "a1b2c3"]
     texts = jumbles([*parts, "AKIA", "EXAMPLE123", "0123456789abcdef", "token=", "secret='"])
     texts += ["x" * 500_000 + " token=abcdef", "token=abcdef " * 20_000]
     found = spans_by_id(scan_secrets(table(spark, enumerate(texts)), model))
@@ -120,7 +121,7 @@ def test_disclosing_terms_equal_a_direct_count(spark, biographies):
     terms = [set(re.findall(r"[^\W_]+", text.lower())) for text in biographies]
     overall, together = (Counter(term for own in some for term in own) for some in (terms, terms[:5]))
     information = math.log(len(terms) / 5)
-    risky = {t for t, n in together.items() if n >= 3 and math.log(n / overall[t]) + information >= 0.9 * information}
+    risky = {t for t, n in together.items() if n >= 2 and math.log(n / overall[t]) + information >= 0.9 * information}
     found = spans_by_id(find_personal_data(table(spark, enumerate(biographies))))
     added = {biographies[0][start:end].lower() for kind, start, end in found[0] if kind not in ENTITIES}
     assert added == risky - {"ann", "example", "org"} == {"zyxwarden", "cartographer"}

@@ -10,7 +10,8 @@ from reelkin.llm.url_filter import UrlModel, judge_urls
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import table, words
 
-PAGES, RULES, LABELLED = "page_id long, url string", "host string, path string, verdict string", "url string, blocked boolean"
+PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
+RULES = "host string, path string, verdict string"
 BLOCKS_NOTHING = UrlModel((0.0,), 0.0)
 
 
@@ -46,8 +47,10 @@ def test_held_out_accuracy(spark):
         return url, bool(lure)
 
     labelled, held_out = [example(number) for number in range(600)], [example(number) for number in range(300)]
-    model = UrlModel.fit(table(spark, [*labelled, (None, True), ("http://x.example/", None)], LABELLED), sample_rows=500)
-    found = judge_urls(table(spark, enumerate(url for url, _ in held_out), PAGES), spark.createDataFrame([], RULES), model)
+    labelled += [(None, True), ("http://x.example/", None)]
+    model = UrlModel.fit(table(spark, labelled, LABELLED), sample_rows=500)
+    pages = table(spark, enumerate(url for url, _ in held_out), PAGES)
+    found = judge_urls(pages, spark.createDataFrame([], RULES), model)
     assert sum((row.verdict == "block") == held_out[row.page_id][1] for row in found.collect()) >= 0.98 * len(held_out)
 
 
