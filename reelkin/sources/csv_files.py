@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from reelkin.functions.csv_fields import as_text
 
 
-def read_movies(spark: SparkSession, path: str) -> DataFrame:
+def read_movies(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """``(movie_id, title)`` from the columns ``movieId`` and ``title`` of a CSV file or folder.
 
-    Quoted titles may span lines, so a large catalogue should come as several files.
+    A file is split over tasks unless a quoted field spans lines. Without ``multi_line`` to say whether one
+    does, a parallel scan looks for a line that leaves a quote open.
     """
-    fields = _read_columns(spark, path, ["movieId", "title"], multi_line=True)
+    if multi_line is None:
+        multi_line = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    fields = _read_columns(spark, path, ["movieId", "title"], multi_line)
     return _checked(fields, movie_id=_required_id("movieId"), title=as_text(F.col("title")))
 
 

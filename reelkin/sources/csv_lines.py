@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.csv_fields import as_decimal, as_id, as_text, bare_line, split_fields, unquote
 from reelkin.operators.ranking import number_within
 from reelkin.operators.tiles import full_width, spread_evenly
-from reelkin.scratch import concurrently, stage
+from reelkin.scratch import concurrently, stage, temporary_stages
 from reelkin.sources.stored import StoredTable
 
 LINE_KEY = ["file_name", "line_no"]
@@ -76,27 +77,28 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def load_lines(lines: DataFrame, fields: Sequence[Field], folder: str) -> tuple[DataFrame, DataFrame]:
-    """Add new files to the tables ``<folder>/rows`` and ``<folder>/quarantine``, and return both.
+    """Add new lines to the tables ``<folder>/rows`` and ``<folder>/quarantine``, and return both.
 
-    Each table takes a file whole and only once, so a load can be repeated or resumed.
+    Each line is taken once, so a load can be repeated or resumed, and a file may grow between loads. It is
+    an error if a loaded line now reads differently, as one does that was cut short in an earlier delivery.
     """
     spark = lines.sparkSession
     if lines.rdd.getNumPartitions() < full_width(spark):
         lines = spread_evenly(lines)
-    parsed, is_ok = stage(parse_lines(lines, fields)), F.col("status") == "ok"
-    parts = {
-        "rows": parsed.where(is_ok).drop("line_text", "status"),
-        "quarantine": parsed.where(~is_ok).select(*LINE_KEY, "line_text", "status"),
-    }
-
-    def load(name: str) -> DataFrame:
-        table, rows = StoredTable(spark, f"{folder}/{name}"), parts[name]
-        if table.exists():
-            rows = rows.join(stage(table.read().select("file_name").distinct()), "file_name", "left_anti")
-        table.add(rows)
-        return table.read()
-
-    return tuple(concurrently(spark, load, parts))
+    tables = {name: StoredTable(spark, f"{folder}/{name}") for name in ("rows", "quarantine")}
+    stored = {name: table.read() for name, table in tables.items() if table.exists()}
+    with temporary_stages():
+        parsed, is_ok = stage(parse_lines(lines, fields)), F.col("status") == "ok"
+        parts = {
+            "rows": parsed.where(is_ok).drop("line_text", "status"),
+            "quarantine": parsed.where(~is_ok).select(*LINE_KEY, "line_text", "status"),
+        }
+        parts |= {name: stage(parts[name].subtract(rows)) for name, rows in stored.items()}
+        for fresh, loaded in product(parts.values(), stored.values()):
+            if changed := fresh.join(loaded, LINE_KEY, "left_semi").first():
+                raise ValueError(f"line {changed.line_no} of {changed.file_name} has changed since it was loaded")
+        concurrently(spark, lambda name: tables[name].add(parts[name]), tables)
+    return tables["rows"].read(), tables["quarantine"].read()
 
 
 def _layouts(headers: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -10,31 +10,40 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.ranking import first_per_group
 from reelkin.scratch import concurrently, hadoop_path, stage
 
-_PART_NAME = re.compile(r"(\d+)-(full|append|upsert)-(.*)-[0-9a-f]{8}")
-_MAX_PARTS = 16
+_PART_NAME = re.compile(r"(\d+)-(full|append|upsert|slice|fold\d+)-([\w.-]+?)(?:~(\w+))?-[0-9a-f]{8}")
+# This many parts of one size class are folded into one of the next.
+_FOLDED_PARTS = 8
 
 
 class _Part(NamedTuple):
     version: int
     kind: str
     batch: str
+    fingerprint: str
     folder: str
 
+    @property
+    def level(self) -> int:
+        """How often its rows have been folded."""
+        return int(self.kind.removeprefix("fold")) if self.kind.startswith("fold") else 0
+
 
 class StoredTable:
     """A table made of its last full version and the batches added since.
 
     A batch writes only its own rows. If the table has a ``merge`` function, reading applies it to
     fold rows of the same key into one, which makes :meth:`add` an upsert. The function sees the
-    number of the write in ``_version``, and must accept its own output as input.
+    number of the write in ``_version``, and must accept its own output as input. Every eight parts
+    of like age are folded into one, so a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -51,7 +60,7 @@ class StoredTable:
 
     def batches(self) -> list[str]:
         """The names of the completed writes, oldest first."""
-        return [part.batch for part in self._parts()]
+        return [part.batch for part in self._parts() if not part.level]
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to empty.
@@ -59,59 +68,96 @@ class StoredTable:
         Their ``_SUCCESS`` files record which batches are loaded, so those should stay.
         """
         parts = self._parts()
-        return [part.folder for part in parts[: len(parts) - len(_current(parts))]]
+        return [part.folder for part in sorted(set(parts) - set(_current(parts)))]
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a row of ``keys``."""
         parts = _current(self._parts())
         if not parts:
             raise FileNotFoundError(f"no table has been written to {self._folder}")
+        return self._merged(parts, keys)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        self._write(rows, "full", "all")
+
+    def add(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add a batch, with at most one row per key.
+
+        A batch of a known name changes nothing, so a name must stand for its content: use a stream's batch
+        number or a :func:`fingerprint`.
+        """
+        if any(part.batch == batch for part in self._written):
+            return
+        self._write(rows, "upsert" if self._merge else "append", batch or "unnamed")
+        while self._merge:
+            last = _current(self._written)[-_FOLDED_PARTS:]
+            if [part.kind for part in last] != [last[-1].kind] * _FOLDED_PARTS:
+                break
+            self._write(self._merged(last), f"fold{last[-1].level + 1}", "batches")
+
+    def set_slice(self, rows: DataFrame, name: str, content: str) -> None:
+        """Make ``rows`` all that the slice ``name`` adds to the table, unless it already has that ``content``."""
+        if not any((part.batch, part.fingerprint) == (name, content) for part in _current(self._written)):
+            self._write(rows, "slice", f"{name}~{content}")
+
+    @cached_property
+    def _written(self) -> list[_Part]:
+        """The parts as the table's one writer knows them; it lists the folder only once."""
+        return self._parts()
+
+    def _merged(self, parts: list[_Part], keys: DataFrame | None = None) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         rows = reader.parquet(*[part.folder for part in parts])
         self._schema = rows.schema
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
-        if any(part.kind == "upsert" for part in parts[1:]):
+        if any(part.kind != "append" for part in parts[1:]):
             if not self._merge:
                 raise ValueError(f"{self._folder} holds upserts, so it must be read with its merge function")
             # Staging lets the lookup split a hot key, which merging in the same stage would prevent.
             rows = self._merge(rows if keys is None else stage(rows))
         return rows.drop("_version")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._write(rows, "full", "all", self._parts())
-
-    def add(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add a batch, with at most one row per key. A batch of a known name changes nothing."""
-        parts = self._parts()
-        if any(part.batch == batch for part in parts):
-            return
-        self._write(rows, "upsert" if self._merge else "append", batch or "unnamed", parts)
-        if self._merge and len(_current(parts)) >= _MAX_PARTS:
-            self.replace(self.read())
-
-    def _write(self, rows: DataFrame, kind: str, batch: str, parts: list[_Part]) -> None:
-        if not re.fullmatch(r"[\w.-]+", batch):
+    def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
+        version = self._written[-1].version + 1 if self._written else 1
+        part = self._part(f"{version:08d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}")
+        if not part:
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-', got {batch!r}")
-        version = parts[-1].version + 1 if parts else 1
         rows = rows.withColumn("_version", F.lit(version))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder}/{version:08d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(part.folder)
         self._schema = rows.schema
+        self._written.append(part)
 
     def _parts(self) -> list[_Part]:
         files, markers = hadoop_path(self._spark, f"{self._folder}/*/_SUCCESS")
         names = [status.getPath().getParent().getName() for status in files.globStatus(markers) or []]
-        return sorted(
-            _Part(int(found[1]), found[2], found[3], f"{self._folder}/{found[0]}")
-            for found in map(_PART_NAME.fullmatch, names)
-            if found
-        )
+        return sorted(filter(None, map(self._part, names)))
+
+    def _part(self, name: str) -> _Part | None:
+        found = _PART_NAME.fullmatch(name)
+        return found and _Part(int(found[1]), found[2], found[3], found[4] or "", f"{self._folder}/{name}")
 
 
 def _current(parts: list[_Part]) -> list[_Part]:
-    return parts[max((place for place, part in enumerate(parts) if part.kind == "full"), default=0) :]
+    """The parts that no later write has taken the place of."""
+    current = []
+    for part in parts:
+        if part.kind == "full":
+            current = []
+        elif part.kind == "slice":
+            current = [other for other in current if (other.kind, other.batch) != (part.kind, part.batch)]
+        elif part.level:
+            del current[-_FOLDED_PARTS:]
+        current.append(part)
+    return current
+
+
+def fingerprint(*columns: str) -> Column:
+    """Aggregate: a name for a set of rows that follows from their values, whatever their order."""
+    # Hashing passes over nulls, so where they are is hashed too.
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38, 0)")
+    return F.concat_ws("_", F.count("*"), F.hex(F.xxhash64(F.sum(hashes))))
 
 
 def latest_by(*key: str) -> Callable[[DataFrame], DataFrame]:

@@ -80,3 +80,12 @@ def test_a_model_from_exports(spark, odd_dir):
         for title, row in model.titles.items()
     ]
     assert_same_rows(loading.fit_model_from_csv(spark, odd_dir), expected)
+
+
+def test_a_catalogue_without_broken_lines_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 2_000})
+    movies = [(key, f'Film, "{key}"') for key in range(500)]
+    (tmp_path / "movies.csv").write_text("movieId,title\n" + "".join(f'{key},"Film, ""{key}"""\n' for key, _ in movies))
+    found = read_movies(spark, f"{tmp_path}/movies.csv")
+    assert found.rdd.getNumPartitions() > 1
+    assert_same_rows(found, movies)

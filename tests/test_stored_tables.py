@@ -9,7 +9,7 @@ from reelkin.plans import loading, maintenance, matrix
 from reelkin.sources.stored import StoredTable, latest_by, publish
 from tests.brute_force import expected_on
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.made_up import odd_tables, write_tables
+from tests.made_up import at, odd_tables, write_tables
 from tests.test_jobs import SQL_JOBS
 
 
@@ -94,3 +94,33 @@ def test_the_stored_index_decodes_the_matrix(spark, odd_dir, tmp_path):
     entries = matrix.prepare_matrix(spark, odd_dir, str(tmp_path))
     decoded = entries.drop("title").join(read_published(spark, f"{tmp_path}/title_index"), "item_idx")
     assert_same_rows(decoded.select(entries.columns), rows_of(entries))
+
+
+def test_an_open_quarter_is_loaded_again_when_it_has_grown(spark, odd_dir, tmp_path):
+    job, output, tables = maintenance.incremental_cells, f"{tmp_path}/output", odd_tables()
+    until_november = [row for row in tables["ratings"] if row[4] < at(320)]
+    job(spark, write_tables(tmp_path, tables | {"ratings": until_november}), output)
+    assert_same_rows(job(spark, odd_dir, output), rows_of(run_sql(SQL_JOBS[job], odd_dir)))
+    loads = maintenance.cell_table(spark, output).batches()
+    assert (loads.count("quarter_2024-07-01"), loads.count("quarter_2024-10-01")) == (1, 2)
+
+
+def test_a_feed_of_the_same_id_range_and_a_grown_log_are_both_applied(spark, tmp_path):
+    def run(name, change_ids, users):
+        changes = [(number, 1, number, "upsert", 4.0, at(2)) for number in change_ids]
+        tables = {"ratings": [(user, 0, 3.0, None, at(1)) for user in users], "rating_changes": changes}
+        folder = write_tables(tmp_path / name, tables)
+        return maintenance.merge_rating_changes(spark, folder, f"{tmp_path}/output", n_batches=1)
+
+    run("first", [1, 5, 9], [7])
+    pairs = run("second", [1, 4, 9], [7, 8]).select("user_id", "movie_id")
+    assert_same_rows(pairs, [(1, 1), (1, 4), (1, 5), (1, 9), (7, 0), (8, 0)])
+
+
+def test_a_grown_file_adds_its_new_lines_and_a_changed_line_is_an_error(spark, odd_dir, tmp_path):
+    job, output, lines = loading.load_ratings_csv, f"{tmp_path}/output", odd_tables()["rating_csv_lines"]
+    job(spark, write_tables(tmp_path / "start", {"rating_csv_lines": [line for line in lines if line[1] < 6]}), output)
+    assert_same_rows(job(spark, odd_dir, output), rows_of(run_sql(SQL_JOBS[job], odd_dir)))
+    mended = [("b.csv", 1, "userId,movieId,rating"), ("b.csv", 2, "3,2,4")]
+    with pytest.raises(ValueError, match="line 2 of b.csv has changed"):
+        job(spark, write_tables(tmp_path / "mended", {"rating_csv_lines": mended}), output)
