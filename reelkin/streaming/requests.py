@@ -10,7 +10,6 @@ from reelkin.model import Recommender
 from reelkin.operators.cells import observed
 from reelkin.operators.followups import USER_DAY, count_followups, days_followed
 from reelkin.plans.inputs import Inputs, output_folder
-from reelkin.scratch import stage
 from reelkin.settings import COSINE_PRESET
 from reelkin.sources.stored import StoredTable, latest_by
 from reelkin.sources.tables import stream_table
@@ -45,30 +44,22 @@ def stream_request_followups(
 ) -> DataFrame:
     """Keep in ``followups`` what each requester rated and liked within 24 hours of asking.
 
-    Either side may come arbitrarily late, so both are kept in tables by user and day. A batch recounts
-    only the requests of the days that it touches.
+    Either side may come arbitrarily late, so the state of a user's day holds its requests and the ratings
+    that can follow them. A batch recounts only the requests of the days that it touches.
     """
     output = output_folder(spark, output)
-    asked, rated = StoredTable(spark, f"{output}/requests"), StoredTable(spark, f"{output}/ratings")
     followups = StoredTable(spark, f"{output}/followups", latest_by("request_id"))
+    request = F.struct("request_id", "requested_at").alias("request")
+    rating = F.struct("movie_id", "rating", "rated_at").alias("rating")
     requests = stream_table(spark, data_dir, "title_requests", files_per_batch).dropna(subset="user_id")
-    requests = requests.select("request_id", "user_id", "requested_at", period_number("requested_at").alias("day"))
+    requests = requests.select("user_id", period_number("requested_at").alias("day"), request)
     ratings = observed(stream_table(spark, data_dir, "ratings", files_per_batch)).dropna(subset="rated_at")
-    ratings = ratings.drop("received_at").withColumn("day", period_number("rated_at"))
+    events = requests.unionByName(ratings.select("user_id", days_followed(), rating), allowMissingColumns=True)
+    days = events.groupBy(USER_DAY).agg(F.collect_set("request").alias("asked"), F.collect_set("rating").alias("rated"))
 
-    def apply(rows: DataFrame, batch: str) -> None:
-        new_requests = rows.dropna(subset="request_id").select(requests.columns)
-        new_ratings = rows.dropna(subset="rated_at").select(ratings.columns)
-        asked.add(new_requests, batch)
-        rated.add(new_ratings, batch)
-        touched = new_requests.select(USER_DAY).union(new_ratings.select("user_id", days_followed()))
-        # The range of days lets Parquet statistics skip the rest of the history.
-        first, last = rows.agg(F.min("day") - 1, F.max("day") + 1).first()
-        in_range = F.col("day").between(first or 0, last or 0)
-        affected = stage(asked.read(stage(touched.distinct())).where(in_range).distinct())
-        needed = affected.select("user_id", F.explode(F.array("day", F.col("day") + 1)).alias("day")).distinct()
-        counted = count_followups(affected.drop("day"), rated.read(stage(needed)).where(in_range).drop("day"))
+    def apply(changed: DataFrame, batch: str) -> None:
+        counted = count_followups(*(changed.select("user_id", F.inline(side)) for side in ("asked", "rated")))
         followups.add(counted.select("request_id", "user_id", "n_films", "n_liked", "first_rated_at"), batch)
 
-    run_batches(requests.unionByName(ratings, allowMissingColumns=True), apply, f"{output}/progress")
+    run_batches(days.where(F.size("asked") > 0), apply, f"{output}/progress")
     return followups.read()

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from reelkin import read_published
+from reelkin.scratch import hadoop_path, shared_folder
+from reelkin.sources.stored import StoredTable
 from reelkin.streaming import ratings, requests
 from tests.brute_force import expected_on, is_finite
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -17,9 +22,9 @@ from tests.test_jobs import SQL_JOBS, job_name
 # Each job, and the table that it writes last in a batch.
 LAST_TABLES = {
     ratings.stream_ingest_ratings: "clean",
-    ratings.stream_title_support: "cells",
-    ratings.stream_trending_titles: "raters",
-    ratings.stream_recent_likes: "current",
+    ratings.stream_title_support: "titles",
+    ratings.stream_trending_titles: "trending",
+    ratings.stream_recent_likes: "likes",
     requests.stream_request_followups: "followups",
 }
 
@@ -45,6 +50,34 @@ def test_stream_survives_batching_and_a_stop(spark, odd_dir, tmp_path, fail_next
     assert_same_rows(job(spark, str(source), output, files_per_batch=1), rows_of(run_sql(SQL_JOBS[job], odd_dir)))
 
 
+@pytest.mark.parametrize("job", list(LAST_TABLES)[1:], ids=job_name)
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, odd_dir, tmp_path, configure, monkeypatch, job):
+    configure({"spark.sql.shuffle.partitions": 1})
+    tables, source, n_batches = odd_tables(), tmp_path / "source", 20
+    write_rows(source / "movies.parquet", "movies", tables["movies"])
+    for name, part in product(["ratings", "title_requests"], range(n_batches)):
+        write_rows(source / f"{name}.parquet" / f"part-{part}.parquet", name, tables[name][part::n_batches])
+
+    files, pattern = hadoop_path(spark, f"{shared_folder(spark)}/reelkin/staged-*")
+    add, read, n_staged, read_folders = StoredTable.add, DataFrameReader.parquet, [], Counter()
+
+    def counting_add(table, rows, batch):
+        add(table, rows, batch)
+        n_staged.append(len(files.globStatus(pattern)))
+
+    def counting_read(reader, *folders):
+        read_folders.update(folder for folder in folders if "/output/" in folder)
+        return read(reader, *folders)
+
+    monkeypatch.setattr(StoredTable, "add", counting_add)
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_read)
+    result = job(spark, str(source), str(tmp_path / "output"), files_per_batch=1)
+    assert_same_rows(result, rows_of(run_sql(SQL_JOBS[job], odd_dir)))
+    assert len(n_staged) >= n_batches and len(set(n_staged)) == 1
+    # Whatever a batch wrote was read once: when it was folded with its seven neighbours, or at the very end.
+    assert set(read_folders.values()) == {1}
+
+
 def test_requests_are_answered_once_from_one_model(spark, odd_dir, tmp_path, fail_next_write):
     tables, source, output = odd_tables(), tmp_path / "source", str(tmp_path / "output")
     for name in ("movies", "ratings"):
