@@ -17,8 +17,6 @@ from reelkin.scratch import stage
 
 # A vector shorter than this share of the largest singular value is rounding noise.
 _ZERO_NORM = 1e-9
-# So is a squared singular value below this share of the largest.
-_ZERO_SQUARE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -38,10 +36,10 @@ class Embedding:
         In each component, the coordinate of largest magnitude is positive.
         """
         width = max(16, round(1.6 * rank))
-        trial = F.expr(f"transform(sequence(1, {width}), j -> xxhash64(title_id, j) / 9.3E18)")
-        with open_panel(matrix.entries(centered), matrix.titles.withColumn("trial", trial), "trial", width) as panel:
+        start = F.expr(f"transform(sequence(1, {width}), j -> xxhash64(title_id, j) / 9.3E18)")
+        with open_panel(matrix.entries(centered), matrix.titles.withColumn("start", start), "start", width) as panel:
             squares, panel = leading_eigenpairs(panel, rank, tolerance)
-            sigma = np.sqrt(np.where(squares > _ZERO_SQUARE * squares.max(initial=0.0), squares, 0.0))
+            sigma = np.sqrt(np.abs(squares))
             if not sigma.all():
                 sigma = sigma[: matrix.cells.select("user_id").distinct().count()]
             return cls(matrix, centered, sigma, _with_features(panel, sigma).to_frame("features"))
@@ -104,15 +102,15 @@ class Embedding:
 
 
 def _with_features(panel: Panel, sigma: np.ndarray) -> Panel:
-    """Turn the block ``image``, which is ``U Σ²``, into signed and snapped ``features``."""
+    """Turn the block ``locked``, which is ``U``, into signed and snapped ``features``."""
     above, below = panel.fold(
-        lambda rows: np.stack([rows["image"], -rows["image"]]).max(axis=1, initial=0.0), np.maximum
+        lambda rows: np.stack([rows["locked"], -rows["locked"]]).max(axis=1, initial=0.0), np.maximum
     )
-    scale = quotient(np.where(above >= below, 1.0, -1.0)[: len(sigma)], sigma)
+    scale = np.where(above >= below, 1.0, -1.0)[: len(sigma)] * sigma
     least = _ZERO_NORM * sigma.max(initial=0.0)
 
     def step(rows: Blocks) -> Blocks:
-        features = rows["image"][:, : len(scale)] * scale
+        features = rows["locked"][:, : len(scale)] * scale
         return {"features": np.where(np.linalg.norm(features, axis=1, keepdims=True) < least, 0.0, features + 0.0)}
 
     return panel.update(step)

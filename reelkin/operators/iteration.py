@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from reelkin.kernels.arrays import quotient
-from reelkin.operators.panels import Panel
+from reelkin.operators.panels import Blocks, Panel
 
 _MAX_PASSES = 500
 # The search space is cut back to the smaller of these numbers of blocks when it reaches the larger.
@@ -13,22 +13,47 @@ _KEPT_BLOCKS, _MAX_BLOCKS = 3, 8
 # Relative to the largest eigenvalue: the residual to aim for, and the one that is accepted when
 # rounding errors in very long sums keep it from shrinking further.
 _RESIDUAL_GOAL, _RESIDUAL_FLOOR = 1e-13, 1e-10
+# The residual, relative to its own eigenvalue, at which a pair is locked.
+_PRECISE = 1e-9
+# What is left beside the locked pairs is rounding noise if it is below this share of the largest eigenvalue.
+_NOISE = 1e-22
+_SPANNING = ("locked", "basis", "trial")
 
 
 def leading_eigenpairs(panel: Panel, rank: int, tolerance: float = 0.0) -> tuple[np.ndarray, Panel]:
-    """The ``rank`` largest eigenvalues of ``M Mᵀ`` by restarted block Lanczos from the block ``trial``.
+    """The ``rank`` largest eigenvalues of ``M Mᵀ``, searched from the block ``start``.
 
-    The returned panel's ``image`` block holds each eigenvector times its eigenvalue. Iteration runs
-    to working precision, or until each residual is within ``tolerance`` times its eigenvalue.
+    The returned panel's ``locked`` block holds the eigenvectors. Iteration runs to working precision, or until
+    each residual is within ``tolerance`` times its eigenvalue. Rounding errors scale with the largest eigenvalue,
+    so pairs that are not precise against their own are sought again with the precise ones projected out.
     """
-    panel, width = _orthonormalize(
-        panel.update(lambda rows: {"basis": rows["trial"][:, :0], "image": rows["trial"][:, :0]})
-    )
+    found, panel = np.zeros(0), panel.update(lambda rows: {"locked": rows["start"][:, :0]})
+    while len(found) < rank:
+        values, residuals, panel = _lanczos(panel, rank - len(found), tolerance, found.max(initial=0.0))
+        if not len(values) or values[0] <= _NOISE * found.max(initial=0.0):
+            return np.r_[found, 0 * values], _lock(panel, 0 * values)
+        precise = residuals + _RESIDUAL_GOAL * values[0] <= max(tolerance, _PRECISE) * values
+        settled = values[: max(1, np.cumprod(precise).sum())]
+        found, panel = np.r_[found, settled], _lock(panel, 1 / settled)
+    return found, panel
+
+
+def _lanczos(panel: Panel, rank: int, tolerance: float, largest: float) -> tuple[np.ndarray, np.ndarray, Panel]:
+    """Restarted block Lanczos beside the ``locked`` vectors, whose ``largest`` eigenvalue limits its precision.
+
+    Returns eigenvalues, residuals, and a panel whose ``image`` holds each eigenvector times its eigenvalue.
+    """
+    empty = {"basis": slice(0), "image": slice(0), "trial": slice(None)}
+    panel = panel.update(lambda rows: {name: rows["start"][:, columns] for name, columns in empty.items()})
+    panel, width = _orthonormalize(panel, _overlaps(panel))
     if not width:
-        return np.zeros(0), panel
+        return np.zeros(0), np.zeros(0), panel
     previous = np.inf
     for _ in range(_MAX_PASSES):
-        panel = panel.multiply("trial", "product").update(
+        panel = panel.multiply("trial", "product")
+        if largest:
+            panel = _without_locked(_without_locked(panel))
+        panel = panel.update(
             lambda rows: {
                 "basis": np.hstack([rows["basis"], rows["trial"]]),
                 "image": np.hstack([rows["image"], rows["product"]]),
@@ -37,12 +62,13 @@ def leading_eigenpairs(panel: Panel, rank: int, tolerance: float = 0.0) -> tuple
         values, rotation = np.linalg.eigh(panel.inner("basis", "image"))
         values, rotation = values[::-1], rotation[:, ::-1]
         panel = _with_residuals(panel, values[:width], rotation[:, :width])
-        residuals = np.sqrt(np.diag(panel.inner("trial", "trial")))
-        worst = (residuals[:rank] - tolerance * values[:rank]).max()
-        if worst <= _RESIDUAL_GOAL * values[0] or previous <= worst <= _RESIDUAL_FLOOR * values[0]:
+        overlaps = _overlaps(panel)
+        residuals = np.sqrt(np.diag(overlaps[-width:]))
+        worst = (residuals[:rank] - tolerance * values[:width][:rank]).max()
+        floor = max(_RESIDUAL_FLOOR * values[0], _RESIDUAL_GOAL * np.sqrt(largest * abs(values[0])))
+        if worst <= _RESIDUAL_GOAL * values[0] or previous <= worst <= floor or values[0] <= _NOISE * largest:
             break
-        unsettled = np.eye(width)[:, residuals > _RESIDUAL_GOAL * values[0] / 3]
-        extended, added = _orthonormalize(_rotate(panel, unsettled, "trial"))
+        extended, added = _orthonormalize(panel, overlaps, residuals > _RESIDUAL_GOAL * values[0] / 3)
         if not added:
             break
         panel, previous = extended, worst
@@ -50,7 +76,7 @@ def leading_eigenpairs(panel: Panel, rank: int, tolerance: float = 0.0) -> tuple
             panel = _rotate(panel, rotation[:, : _KEPT_BLOCKS * width], "basis", "image")
     else:
         raise ArithmeticError(f"the decomposition did not converge in {_MAX_PASSES} passes")
-    return values[:rank], _rotate(panel, rotation[:, :rank], "image")
+    return values[:width][:rank], residuals[:rank], _rotate(panel, rotation[:, :rank], "image")
 
 
 def solve_shifted(panel: Panel, tolerance: float = 1e-12) -> Panel:
@@ -91,18 +117,40 @@ def _with_residuals(panel: Panel, values: np.ndarray, vectors: np.ndarray) -> Pa
     return panel.update(lambda rows: {"trial": rows["image"] @ vectors - rows["basis"] @ (vectors * values)})
 
 
-def _without_basis(panel: Panel) -> Panel:
-    overlap = panel.inner("basis", "trial")
-    return panel.update(lambda rows: {"trial": rows["trial"] - rows["basis"] @ overlap})
+def _lock(panel: Panel, scales: np.ndarray) -> Panel:
+    return panel.update(lambda rows: {"locked": np.hstack([rows["locked"], rows["image"][:, : len(scales)] * scales])})
+
+
+def _without_locked(panel: Panel) -> Panel:
+    overlap = panel.inner("locked", "product")
+    return panel.update(lambda rows: {"product": rows["product"] - rows["locked"] @ overlap})
 
 
-def _orthonormalize(panel: Panel) -> tuple[Panel, int]:
-    """Make ``trial`` orthonormal and orthogonal to ``basis``; also count its independent columns."""
-    for _ in range(2):
-        panel = _without_basis(panel)
-        gram = panel.inner("trial", "trial")
-        scale = quotient(1.0, np.sqrt(np.diag(gram)))[:, None]
-        values, vectors = np.linalg.eigh(scale * gram * scale.T)
+def _overlaps(panel: Panel) -> np.ndarray:
+    """The inner products of ``trial`` with ``locked``, ``basis`` and itself, one below the other."""
+    return panel.fold(lambda rows: np.vstack([rows[name].T @ rows["trial"] for name in _SPANNING]), np.add)
+
+
+def _combine(panel: Panel, weights: np.ndarray) -> Panel:
+    """Set ``trial`` to a combination of the columns that :func:`_overlaps` measures."""
+
+    def step(rows: Blocks) -> Blocks:
+        parts = np.split(weights, np.cumsum([rows[name].shape[1] for name in _SPANNING]))
+        return {"trial": sum(rows[name] @ part for name, part in zip(_SPANNING, parts))}
+
+    return panel.update(step)
+
+
+def _orthonormalize(panel: Panel, overlaps: np.ndarray, wanted: np.ndarray | bool = True) -> tuple[Panel, int]:
+    """Turn the wanted columns of ``trial`` into orthonormal ones beside ``locked`` and ``basis``, and count them."""
+    for again in (True, False):
+        known, gram = np.split(overlaps, [-overlaps.shape[1]])
+        scale = quotient(1.0 * wanted, np.sqrt(np.diag(gram)))[:, None]
+        values, vectors = np.linalg.eigh(scale * (gram - known.T @ known) * scale.T)
         independent = values > 1e-12
-        panel = _rotate(panel, scale * vectors[:, independent] / np.sqrt(values[independent]), "trial")
+        weights = scale * vectors[:, independent] / np.sqrt(values[independent])
+        panel = _combine(panel, np.vstack([-known @ weights, weights]))
+        if not (again and independent.any()):
+            break
+        overlaps, wanted = _overlaps(panel), True
     return panel, int(independent.sum())

@@ -5,30 +5,33 @@ all multiply a few dense per-title columns by ``M Mᵀ`` again and again. A *pan
 as named blocks. ``M Mᵀ`` itself, which pairs all titles of each user, is never formed, and neither
 ratings nor anything per user ever leaves the executors.
 
-While a block fits the broadcast limit, a product is one scan of cached entries without shuffling
-them. Beyond it, the blocks stay in a table and a product is two joins with pre-aggregated sums.
+The entries are partitioned by user once, into cached *sheets*. While all blocks of an iteration fit its
+memory limit, a product broadcasts one to the sheets. Beyond that the blocks are partitioned by title: a
+sheet is sent the rows of its own titles only, and nothing but small inner products is ever collected.
 """
 
 from __future__ import annotations
 
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from reelkin.functions.vectors import weighted_sum, zeros
-from reelkin.kernels.arrays import from_matrix, to_matrix
-from reelkin.kernels.sheets import make_sheet, multiply_sheets
-from reelkin.operators.tiles import column_types, map_tables, task_count
-from reelkin.scratch import stage
+from reelkin.functions.vectors import weighted_sum
+from reelkin.kernels.arrays import from_matrix, run_starts, to_matrix
+from reelkin.kernels.sheets import Sheet, make_sheet, multiply_sheets
+from reelkin.operators.tiles import task_count
+from reelkin.scratch import hadoop_path, shared_folder, stage
 from reelkin.settings import Limits
 
 Blocks = dict[str, np.ndarray]
@@ -38,6 +41,10 @@ Measure = Callable[[Blocks], np.ndarray]
 _LEAST_TASK_ENTRIES = 100_000
 # A table up to this size travels inside the plans that use it.
 _INLINE_BYTES = 1 << 20
+# An iteration holds at most this many blocks at once, with their copies and the partial sums that it collects.
+_BLOCKS_HELD, _BLOCKS_COLLECTED = 40, 4
+# Partitioned blocks are written to the checkpoint folder after this many products.
+_CHECKPOINT_EVERY = 8
 
 
 def sum_vectors(entries: DataFrame, vectors: DataFrame, on: str, by: str, width: int) -> DataFrame:
@@ -80,21 +87,32 @@ def open_panel(entries: DataFrame, titles: DataFrame, block: str, width: int) ->
     spark = entries.sparkSession
     limits = Limits.of(spark)
     n_titles, n_entries = titles.agg(F.count("*"), F.sum("n_cells")).first()
-    entries = entries.select("user_id", "title_id", "value")
-    if 8 * n_titles * (width + len(titles.columns)) > limits.broadcast_bytes:
-        yield _JoinedPanel(stage(entries), titles, {block: width})
+    n_sheets = task_count(spark, n_entries or 0, _LEAST_TASK_ENTRIES, limits.task_entries)
+    entries = entries.select("user_id", "title_id", "value").repartition(n_sheets, "user_id")
+    if 8 * n_titles * (width + len(titles.columns)) > _largest_block(limits):
+        n_runs = task_count(spark, n_titles * width, _LEAST_TASK_ENTRIES, max(limits.task_entries // 4, 16 * width))
+        with _PartitionedPanel.open(entries, titles, block, width, n_runs) as panel:
+            yield panel
         return
     table = titles.toArrow().sort_by("title_id")
     blocks = {block: to_matrix(table[block]) if n_titles else np.zeros((0, width))}
-    tasks = task_count(spark, n_entries or 0, _LEAST_TASK_ENTRIES, limits.task_entries)
-    sheets = _pack_sheets(entries.repartition(tasks, "user_id"), table["title_id"].to_numpy())
-    sheets.persist(StorageLevel.MEMORY_AND_DISK)
+    ids = spark.sparkContext.broadcast(table["title_id"].to_numpy())
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Sheet:
+        users, rated, values = _entry_arrays(batches)
+        return make_sheet(users, np.searchsorted(ids.value, rated), values)
+
+    sheets = _per_partition(entries, pack).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield _BroadcastPanel(spark, _few_tasks(sheets), table.drop_columns(block), blocks)
     finally:
         sheets.unpersist()
 
 
+def _largest_block(limits: Limits) -> int:
+    return min(limits.broadcast_bytes, limits.iteration_bytes // _BLOCKS_HELD)
+
+
 @dataclass(frozen=True)
 class _BroadcastPanel(Panel):
     """Blocks of checked size, broadcast to the cached sheets for each product.
@@ -116,11 +134,11 @@ class _BroadcastPanel(Panel):
     def multiply(self, source: str, target: str) -> Panel:
         block = self.blocks[source]
         columns = self.spark.sparkContext.broadcast(np.ascontiguousarray(block.T))
-        partial = self.sheets.mapPartitions(lambda sheets: enumerate(multiply_sheets(sheets, columns.value)))
-        if partial.getNumPartitions() * block.nbytes > 4 * Limits.of(self.spark).broadcast_bytes:
-            partial = partial.reduceByKey(np.add, block.shape[1])
+        sums = self.sheets.mapPartitions(lambda sheets: enumerate(multiply_sheets(sheets, columns.value)))
+        if sums.getNumPartitions() * block.nbytes > _BLOCKS_COLLECTED * _largest_block(Limits.of(self.spark)):
+            sums = sums.reduceByKey(np.add, block.shape[1])
         product = np.zeros(block.shape, order="F")
-        for number, column in partial.collect():
+        for number, column in sums.collect():
             product[:, number] += column
         columns.destroy()
         return replace(self, blocks=self.blocks | {target: product})
@@ -132,72 +150,134 @@ class _BroadcastPanel(Panel):
 
 
 @dataclass(frozen=True)
-class _JoinedPanel(Panel):
-    """Blocks of any size, as array columns of a table. Row steps wait until their result is needed."""
+class _PartitionedPanel(Panel):
+    """Blocks of any size, in ``runs`` of titles on the executors. Row steps wait until their result is needed.
 
-    entries: DataFrame
-    rows: DataFrame
-    widths: dict[str, int]
+    Each RDD has one element per partition. ``homes`` pairs a run's titles with the places of each sheet's titles
+    among them, and ``sheets`` number their titles run by run, so a product moves numbers only, without ids.
+    ``kept`` lists the states that the iteration has cached, oldest first.
+    """
+
+    spark: SparkSession
+    sheets: RDD
+    homes: RDD
+    runs: RDD
+    columns: str
+    kept: list[RDD]
     steps: tuple[RowStep, ...] = ()
 
+    @classmethod
+    @contextmanager
+    def open(cls, entries: DataFrame, titles: DataFrame, block: str, width: int, n_runs: int) -> Iterator[Panel]:
+        spark, ids = entries.sparkSession, F.col("title_id")
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> tuple[Sheet, list[np.ndarray]]:
+            users, rated, values = _entry_arrays(batches)
+            distinct, places = np.unique(rated, return_inverse=True)
+            by_run = np.argsort(distinct % n_runs, kind="stable")
+            wanted = np.split(distinct[by_run], run_starts(distinct[by_run] % n_runs))[1:]
+            return make_sheet(users, np.argsort(by_run)[places], values), wanted
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
+            return pa.Table.from_batches(found).sort_by("title_id") if (found := list(batches)) else None
+
+        def locate(table: pa.Table | None, asked: dict[int, np.ndarray]) -> tuple[pa.Table | None, dict]:
+            return table, {sheet: np.searchsorted(table["title_id"], wanted) for sheet, wanted in asked.items()}
+
+        sheets = _per_partition(entries, pack).persist(StorageLevel.MEMORY_AND_DISK)
+        wishes = _deliver(sheets.map(lambda packed: {int(wanted[0] % n_runs): wanted for wanted in packed[1]}), n_runs)
+        tables = _per_partition(titles.repartitionById(n_runs, F.pmod(ids, F.lit(n_runs)).cast("int")), gather)
+        homes = _paired(tables, wishes, locate).persist(StorageLevel.MEMORY_AND_DISK)
+        runs = homes.map(lambda home: {block: to_matrix(home[0][block]) if home[0] else np.zeros((0, width))})
+        panel = cls(spark, sheets, homes, runs, titles.drop(block).schema.toDDL(), [])
+        try:
+            yield panel
+        finally:
+            for cached in (sheets, homes, *panel.kept):
+                _discard(spark, cached)
+
     def update(self, step: RowStep) -> Panel:
         return replace(self, steps=(*self.steps, step))
 
     def fold(self, measure: Measure, combine: np.ufunc) -> np.ndarray:
-        blocks_of = self._reader()
-
-        def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            return reduce(combine, (measure(blocks_of(batch)) for batch in batches), measure(blocks_of(None)))
-
-        return _per_partition(self.rows, summarize).treeReduce(combine)
+        return self._settled().map(measure).treeReduce(combine, depth=1 + (self.runs.getNumPartitions() > 256))
 
     def multiply(self, source: str, target: str) -> Panel:
-        widths = {name: block.shape[1] for name, block in self._reader()(None).items() if name != target}
-        rows, width = self._settled(list(widths)), widths[source]
-        block = rows.select("title_id", F.col(source).alias("features"))
-        per_user = stage(sum_vectors(self.entries, block, "title_id", "user_id", width))
-        product = sum_vectors(self.entries, per_user, "user_id", "title_id", width)
-        rows = rows.join(product, "title_id", "left").withColumn(target, F.coalesce("features", zeros(width)))
-        return _JoinedPanel(self.entries, stage(rows.drop("features")), widths | {target: width})
+        def deal(blocks: Blocks, home: tuple) -> dict[int, np.ndarray]:
+            return {sheet: blocks[source][places] for sheet, places in home[1].items()}
+
+        def multiply_sheet(packed: tuple, parts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+            if not parts:
+                return {}
+            sums = multiply_sheets([packed[0]], np.ascontiguousarray(np.vstack(list(parts.values())).T))
+            return dict(zip(parts, np.split(sums.T, np.cumsum([len(part) for part in parts.values()]))))
+
+        def add_up(own: tuple[Blocks, tuple], sums: dict[int, np.ndarray]) -> Blocks:
+            blocks, (_, places) = own
+            product = np.zeros_like(blocks[source])
+            for sheet, rows in sums.items():
+                product[places[sheet]] += rows
+            return blocks | {target: product}
+
+        own = _paired(self._settled(), self.homes, lambda *both: both)
+        dealt = _deliver(own.map(lambda both: deal(*both)), self.sheets.getNumPartitions())
+        returned = _deliver(_paired(self.sheets, dealt, multiply_sheet), own.getNumPartitions())
+        runs = _paired(own, returned, add_up).persist(StorageLevel.MEMORY_AND_DISK)
+        self.kept.append(runs)
+        if len(self.kept) % _CHECKPOINT_EVERY == 0:
+            runs.checkpoint()
+            for outdated in self.kept[-3 * _CHECKPOINT_EVERY : -2 * _CHECKPOINT_EVERY]:
+                _discard(self.spark, outdated)
+        for outdated in self.kept[-3:-2]:
+            outdated.unpersist()
+        return replace(self, runs=runs, steps=())
 
     def to_frame(self, name: str) -> DataFrame:
-        return self._settled([name])
+        plain = DataType.fromDDL(self.columns).names
 
-    def _reader(self) -> Callable[[pa.RecordBatch | pa.Table | None], Blocks]:
-        """A function from a batch of the table, or from no rows, to its blocks after the waiting steps."""
-        widths, steps = self.widths, self.steps
+        def finish(blocks: Blocks, home: tuple) -> list[tuple[bytes]]:
+            if not home[0]:
+                return []
+            return [(pickle.dumps(home[0].select(plain).append_column(name, from_matrix(blocks[name]))),)]
 
-        def read(batch: pa.RecordBatch | pa.Table | None) -> Blocks:
-            blocks = {name: to_matrix(batch[name]) if batch else np.zeros((0, n)) for name, n in widths.items()}
-            for step in steps:
-                blocks |= step(blocks)
-            return blocks
+        def unpickle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (part for batch in batches for cell in batch[0] for part in pickle.loads(cell.as_py()).to_batches())
 
-        return read
+        tables = self.spark.createDataFrame(_paired(self._settled(), self.homes, finish).flatMap(iter), "run binary")
+        return stage(tables.mapInArrow(unpickle, f"{self.columns}, {name} array<double>"))
 
-    def _settled(self, names: list[str]) -> DataFrame:
-        """The titles with the named blocks, after the waiting steps."""
-        blocks_of, plain = self._reader(), [name for name in self.rows.columns if name not in self.widths]
+    def _settled(self) -> RDD:
+        return self.runs.map(partial(reduce, lambda blocks, step: blocks | step(blocks), self.steps))
 
-        def apply(batch: pa.Table) -> pa.Table:
-            blocks = blocks_of(batch)
-            return pa.table({name: batch[name] for name in plain} | {name: from_matrix(blocks[name]) for name in names})
 
-        schema = ", ".join([column_types(self.rows, plain), *(f"{name} array<double>" for name in names)])
-        return stage(map_tables(self.rows, apply, schema))
+def _deliver(parcels: RDD, n_receivers: int) -> RDD:
+    """From one ``{receiver: parcel}`` per partition to one ``{sender: parcel}`` per receiver, in sender order."""
 
+    def post(sender: int, own: Iterable[dict]) -> Iterator[tuple]:
+        return ((receiver, (sender, parcel)) for found in own for receiver, parcel in found.items())
+
+    posted = parcels.mapPartitionsWithIndex(post).partitionBy(n_receivers, int)
+    return posted.mapPartitions(lambda found: [dict(sorted(map(itemgetter(1), found), key=itemgetter(0)))])
 
-def _pack_sheets(entries: DataFrame, ids: np.ndarray) -> RDD:
-    """One sheet per partition. No user can overfill it, having at most one entry per title."""
-    known = entries.sparkSession.sparkContext.broadcast(ids)
-    schema = pa.schema({"user_id": pa.int64(), "title_id": pa.int64(), "value": pa.float64()})
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> tuple:
-        table = pa.Table.from_batches((batch.cast(schema) for batch in batches), schema)
-        users, titles, values = (column.to_numpy() for column in table.columns)
-        return make_sheet(users, np.searchsorted(known.value, titles), values)
+def _paired(left: RDD, right: RDD, combine: Callable[[object, object], object]) -> RDD:
+    return left.zip(right).map(lambda both: combine(*both))
 
-    return _per_partition(entries, pack)
+
+def _discard(spark: SparkSession, state: RDD) -> None:
+    """Drop an RDD of this module from the cache, along with the checkpoint that it wrote."""
+    state.unpersist()
+    if folder := state.getCheckpointFile():
+        files, path = hadoop_path(spark, folder)
+        files.delete(path, True)
+
+
+def _entry_arrays(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """A partition's users, titles and values. No user can overfill it, having at most one entry per title."""
+    schema = pa.schema({"user_id": pa.int64(), "title_id": pa.int64(), "value": pa.float64()})
+    return [column.to_numpy() for column in pa.Table.from_batches((batch.cast(schema) for batch in batches), schema)]
 
 
 def _per_partition(rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], object]) -> RDD:

@@ -46,6 +46,8 @@ class Limits:
 
     # The largest table or dense block that is collected and broadcast.
     broadcast_bytes: int = 128 << 20
+    # All the dense blocks that an iteration keeps in the application's own process.
+    iteration_bytes: int = 512 << 20
     # Up to this many vectors or titles are searched as one broadcast table.
     broadcast_rows: int = 65_536
     # Rows on either side of one tile of a partitioned search.
