@@ -10,9 +10,12 @@ import numpy as np
 import pytest
 
 from reelkin import read_published
+from reelkin.learning.factors import Factors
+from reelkin.learning.genres import likely_genres
 from reelkin.learning.reranker import SIGNALS
+from reelkin.operators.tallies import report_table
 from reelkin.plans import content, latent, personal, prediction
-from reelkin.plans.inputs import HOLDOUT_START
+from reelkin.plans.inputs import HOLDOUT_START, Inputs
 from tests.brute_force import COSINE, best, expected_on, grouped
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import odd_tables, write_tables
@@ -53,6 +56,16 @@ def test_factors_beat_title_means(spark, taste_dir, tmp_path, configure, task_en
     assert read_published(spark, f"{tmp_path}/model").count() == len(users) + len(cells)
 
 
+@pytest.mark.parametrize("fit", [Factors.explicit, Factors.implicit], ids=["explicit", "implicit"])
+def test_factors_do_not_depend_on_how_hot_keys_are_split(spark, odd_dir, configure, fit):
+    entries = Inputs(spark, odd_dir).observed_cells.withColumnRenamed("rating", "value")
+    whole = fit(entries, 3)
+    configure({"spark.reelkin.task_entries": 5, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    split = fit(entries, 3)
+    assert_same_rows(split.users, rows_of(whole.users))
+    assert_same_rows(split.titles, rows_of(whole.titles))
+
+
 def test_genre_tastes_beat_the_mean(spark, taste_dir, tmp_path):
     expected = expected_on(taste_dir)
     rows = rows_of(prediction.predict_ratings_content(spark, taste_dir, str(tmp_path)))
@@ -108,6 +121,22 @@ def test_reranker_beats_most_rated_lists_on_other_users(spark, taste_dir, tmp_pa
     assert dict(rows_of(read_published(spark, f"{tmp_path}/model"))).keys() == {*SIGNALS, "intercept"}
 
 
+def test_the_reranker_lists_a_title_that_was_first_rated_after_its_split(spark, tmp_path):
+    tables = odd_tables()
+    tables["movies"].append((500, "Late Hit (2024)", "Drama"))
+    tables["ratings"] += [(user, 500, 5.0, None, HOLDOUT_START) for user in range(1, 90) if user % 8]
+    lists = personal.learned_reranker(spark, write_tables(tmp_path, tables))
+    assert "Late Hit (2024)" in {row[2] for row in rows_of(lists)}
+
+
+def test_a_user_who_rates_everything_has_one_voice_in_a_titles_genre(spark):
+    titles = [(0, 2, None), (1, 1, ["Space"]), *((key, 4, ["Drama"]) for key in range(2, 1_500))]
+    titles = report_table(spark, titles, "title_id bigint, n_users bigint, genres array<string>")
+    links = [(1, 0), (1, 1), (2, 0), *((2, key) for key in range(2, 1_500))]
+    links = report_table(spark, links, "user_id bigint, title_id bigint")
+    assert likely_genres(links, titles).where("title_id = 0").first().predicted_genre == "Space"
+
+
 def test_clusters_are_tight_and_settled(spark, taste_dir):
     vectors = expected_on(taste_dir).model(COSINE).directed
     units = {title: vector / np.linalg.norm(vector) for title, vector in vectors.items()}
