@@ -18,6 +18,7 @@ from reelkin.kernels.arrays import slices_within
 _SYMBOLS = 48
 _PAIRS_AT_ONCE = 1 << 20
 _WORD_BITS = 64
+_UNREACHABLE = 101
 
 
 def match_score(title: str, query: str) -> int:
@@ -69,29 +70,41 @@ class _Texts(NamedTuple):
 
 
 def matching_pairs(
-    queries: list[str], titles: list[str], cutoff: int, best_only: bool = False
+    queries: list[str],
+    titles: list[str],
+    cutoff: int | np.ndarray,
+    best_only: bool = False,
+    any_one: bool = False,
+    allowed: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> Iterator[tuple[int, int, int]]:
-    """Query row, title row and score of the pairs of non-empty texts that reach the cut-off.
+    """Query row, title row and score of the pairs of non-empty texts that reach the cut-off, or their query's.
 
-    With ``best_only``, just the titles that share a query's highest score are returned.
+    With ``best_only``, just the titles that share a query's highest score are returned, and with ``any_one``
+    the search for a query ends at its first match. ``allowed`` gives a grid of the pairs that may be scored,
+    for some query rows and title rows.
     """
     left, right = _Texts.encode(queries), _Texts.encode(titles)
 
     def score(row: int, column: int) -> int:
         return match_score(titles[right.rows[column]], queries[left.rows[row]])
 
-    stretch, count_shared = length_ratio(cutoff), _symbol_counter(right)
+    cutoffs, count_shared = np.broadcast_to(cutoff, len(queries))[left.rows], _symbol_counter(right)
     for part in slices_within(np.full(len(queries), len(titles)), _PAIRS_AT_ONCE):
-        lengths = left.lengths[part]
+        lengths, stretch = left.lengths[part], length_ratio(cutoffs[part].min())
         band = slice(*np.searchsorted(right.lengths, [lengths[0] / stretch, lengths[-1] * stretch]))
         if band.start == band.stop:
             continue
         ceilings = count_shared(left.counts[part], band) * np.float32(200)
         ceilings /= lengths[:, None].astype(np.float32) + right.lengths[band].astype(np.float32)
-        floors = np.full(len(queries), cutoff)
-        if best_only:
-            for row, column in enumerate(ceilings.argmax(axis=1) + band.start, part.start):
-                floors[row] = max(cutoff, score(row, column))
+        if allowed:
+            ceilings *= allowed(np.array(left.rows[part]), np.array(right.rows[band]))
+        floors = cutoffs.copy()
+        for row in np.flatnonzero(ceilings.max(axis=1) >= floors[part] - 0.501) if best_only or any_one else ():
+            row, column = row + part.start, ceilings[row].argmax() + band.start
+            if (first := score(row, column)) >= floors[row]:
+                floors[row] = _UNREACHABLE if any_one else first
+                if any_one:
+                    yield left.rows[row], right.rows[column], first
         hopeful = ceilings >= (floors[part, None] - 0.501).astype(np.float32)
         rows, columns = np.divmod(np.flatnonzero(hopeful), hopeful.shape[1])
         rows, columns = rows + part.start, columns + band.start
@@ -102,11 +115,12 @@ def matching_pairs(
 
         hits, floors = [], floors.tolist()
         for row, column, bound in zip(*(values[survivors].tolist() for values in (rows, columns, bounds))):
-            if bound >= floors[row]:
-                hits.append((row, column, score(row, column)))
-                if best_only:
-                    floors[row] = max(floors[row], hits[-1][2])
-        yield from ((left.rows[row], right.rows[column], value) for row, column, value in hits if value >= floors[row])
+            if bound >= floors[row] and (value := score(row, column)) >= floors[row]:
+                hits.append((row, column, value))
+                if best_only or any_one:
+                    floors[row] = _UNREACHABLE if any_one else value
+        standing = (hit for hit in hits if any_one or hit[2] >= floors[hit[0]])
+        yield from ((left.rows[row], right.rows[column], value) for row, column, value in standing)
 
 
 def length_ratio(cutoff: int) -> float:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.graph import connected_components
@@ -37,7 +37,7 @@ def _matching_spellings(titles: DataFrame, spelled: DataFrame, cutoff: int) -> D
     variants = stage(spelled.groupBy("spelling").agg(F.count("*"), F.min("title_id"), F.max("title_id")))
     firsts = variants.toDF("spelling", "n_first", "least", "greatest").drop("greatest")
     seconds = variants.toDF("query", "n_second", "least", "greatest").drop("least")
-    pairs = TitleMatcher(titles).spelling_pairs(seconds, cutoff).join(firsts, "spelling").join(seconds, "query")
+    pairs = TitleMatcher(titles).own_pairs(cutoff).join(firsts, "spelling").join(seconds, "query")
     return stage(pairs.where(F.col("least") < F.col("greatest")))
 
 

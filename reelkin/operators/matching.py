@@ -7,11 +7,11 @@ is scored once. The score is :func:`reelkin.kernels.text.match_score`.
 from __future__ import annotations
 
 import math
-from functools import cached_property
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ from reelkin.operators.tiles import (
 from reelkin.scratch import stage
 from reelkin.settings import MATCH_CUTOFF, Limits
 
-_PAIR_SCHEMA = "query string, spelling string, match_score int"
+_PAIR_SCHEMA = "query string, spelling string, title_id bigint, n_tied bigint, match_score int"
 # Lengths within one band differ by less than this factor.
 _BAND_RATIO = 1.1
 # Below this length, only an equal text can score 100.
@@ -47,42 +47,73 @@ class TitleMatcher:
     def __init__(self, titles: DataFrame) -> None:
         spelling = F.lower("title").alias("spelling")
         self._titles = titles.where(F.col("title") != "").select("title_id", spelling)
-        self._spellings = stage(
-            self._titles.groupBy("spelling").agg(F.max("title_id").alias("title_id"), F.count("*").alias("n_tied"))
+        spellings = self._titles.groupBy("spelling").agg(
+            F.max("title_id").alias("title_id"), F.min("title_id").alias("least"), F.count("*").alias("n_tied")
         )
+        self._copy = broadcast_if_small(spellings, F.octet_length("spelling") + 28, "spelling")
+        self._spellings = stage(spellings) if self._copy is None else spellings
         self._tile_rows = Limits.of(titles.sparkSession).tile_rows
 
-    def spelling_pairs(self, queries: DataFrame, cutoff: int = MATCH_CUTOFF) -> DataFrame:
-        """``(query, spelling, match_score)`` for every lower-cased title that reaches the cut-off."""
-        return self._scan(_distinct_texts(queries), cutoff, best_only=False)
-
     def candidates(self, queries: DataFrame, cutoff: int = MATCH_CUTOFF) -> DataFrame:
         """``(query, title_id, match_score)`` for every pair that reaches the cut-off."""
-        return self.spelling_pairs(queries, cutoff).join(self._titles, "spelling").drop("spelling")
+        pairs = self._scan(_distinct_texts(queries, cutoff), _tile_scores).select("query", "spelling", "match_score")
+        return pairs.join(self._titles, "spelling").drop("spelling")
+
+    def score_counts(self, queries: DataFrame, cutoff: int = MATCH_CUTOFF) -> DataFrame:
+        """``(query, match_score, n_titles)`` rows that add up to the :meth:`candidates`, counted within each tile."""
+
+        def count(probes: pa.Table, targets: pa.Table) -> pa.Table:
+            sums = _tile_scores(probes, targets).group_by(["query", "match_score"]).aggregate([("n_tied", "sum")])
+            return sums.rename_columns({"n_tied_sum": "n_titles"})
+
+        return self._scan(_distinct_texts(queries, cutoff), count, "query string, match_score int, n_titles bigint")
+
+    def matched(self, queries: DataFrame, cutoff: int = MATCH_CUTOFF) -> DataFrame:
+        """The ``query`` of each text that has any candidate, perhaps repeated. A text's search ends at its first."""
+        texts, first_match = _distinct_texts(queries, cutoff), partial(_tile_scores, any_one=True)
+        if self._copy is not None:
+            return self._scan(texts, first_match).select("query")
+        easy = stage(self.likely_best(queries, cutoff).select("query"))
+        return easy.union(self._scan(texts.join(easy, "query", "left_anti"), first_match).select("query"))
+
+    def own_pairs(self, cutoff: int) -> DataFrame:
+        """``(spelling, query)`` among the titles themselves, where the first has a title before one of the second."""
+
+        def compare(probes: pa.Table, targets: pa.Table) -> pa.Table:
+            greatest, least = probes["title_id"].to_numpy(), targets["least"].to_numpy()
+            return _tile_scores(probes, targets, allowed=lambda rows, columns: least[columns] < greatest[rows, None])
+
+        texts = self._spellings.select(F.col("spelling").alias("query"), "title_id", _floor(cutoff))
+        return self._scan(texts, compare).select("spelling", "query")
 
     def best(self, queries: DataFrame, cutoff: int = MATCH_CUTOFF) -> DataFrame:
         """``(query, title_id, match_score, n_tied)`` for each query with a candidate.
 
-        Of the ``n_tied`` titles that share the highest score, the greatest wins.
+        Of the ``n_tied`` titles that share the highest score, the greatest wins. Where titles are too many to
+        broadcast, the true score that :meth:`likely_best` finds becomes the query's own cut-off. That spares it
+        most lengths and nearly all pairs of every tile, and loses no winner.
         """
-        texts = _distinct_texts(queries)
+        texts, leaders = _distinct_texts(queries, cutoff), partial(_tile_scores, best_only=True)
         if self._copy is not None:
-            return self._winners(self._scan(texts, cutoff, best_only=True))
-        short = self._spellings.where(F.length("spelling") < _EQUALITY_LENGTH).select("spelling")
+            return _winners(self._scan(texts, leaders))
+        short = self._spellings.where(F.length("spelling") < _EQUALITY_LENGTH).drop("least")
         looked_up = stage(texts.join(short, F.col("query") == F.col("spelling"), "left"))
-        equal = looked_up.dropna().withColumn("match_score", F.lit(100))
-        rest = looked_up.where(F.col("spelling").isNull()).select("query")
-        return self._winners(equal.unionByName(self._scan(rest, cutoff, best_only=True)))
+        equal = looked_up.dropna().drop("floor").withColumn("match_score", F.lit(100))
+        rest = looked_up.where(F.col("spelling").isNull()).select("query", "floor")
+        bounded = rest.join(self.likely_best(rest, cutoff), "query", "left")
+        bounded = bounded.select("query", F.greatest("floor", "match_score").alias("floor"))
+        return _winners(equal.unionByName(self._scan(bounded, leaders)))
 
-    def likely_best(self, queries: DataFrame, cutoff: int = MATCH_CUTOFF, window: int = 4) -> DataFrame:
+    def likely_best(self, queries: DataFrame, cutoff: int = MATCH_CUTOFF, window: int = 6) -> DataFrame:
         """Like :meth:`best`, approximately, at a cost that is linear in both tables.
 
         Fragments from all over the queries and titles are sorted together. A query is scored against
         the titles of the ``window`` title fragments on either side of each of its own, which are
         the ones that continue like it for longest. Scores are true, but a better title can be missed.
+        A query's answer does not depend on the other queries.
         """
-        texts = stage(_distinct_texts(queries).withColumn("owner", F.monotonically_increasing_id()))
-        spellings = self._spellings.select("spelling", F.col("title_id").alias("owner"))
+        texts = stage(_distinct_texts(queries, cutoff).withColumn("owner", F.monotonically_increasing_id()))
+        spellings = self._spellings.withColumn("owner", F.col("title_id"))
         fragments = _fragments(texts, "query", step=1).withColumn("is_title", F.lit(0))
         fragments = fragments.union(_fragments(spellings, "spelling", step=3).withColumn("is_title", F.lit(1)))
         placed = stage(running_totals(fragments, ["fragment", "is_title", "owner"], slot="is_title").drop("fragment"))
@@ -90,38 +121,38 @@ class TitleMatcher:
         block = F.pmod(F.xxhash64("query"), F.lit(texts.count() // _QUERIES_PER_BLOCK + 1))
         probes = texts.withColumn("block", block)
         nearby = F.explode(F.sequence(F.col("slot") - window + 1, F.col("slot") + window)).alias("slot")
-        wanted = placed.where(F.col("is_title") == 0).join(probes, "owner").select("block", nearby)
-        chosen = placed.where(F.col("is_title") == 1).join(wanted, "slot").select("block", "owner").distinct()
-        targets = stage(chosen.join(spellings, "owner").drop("owner"))
-        compare = _tile_scores(cutoff, best_only=True)
-        return self._winners(compare_in_tiles(probes.drop("owner"), targets, compare, _PAIR_SCHEMA, self._tile_rows))
-
-    @cached_property
-    def _copy(self) -> Broadcast | None:
-        return broadcast_if_small(self._spellings.select("spelling"), F.octet_length("spelling") + 4, "spelling")
-
-    def _scan(self, texts: DataFrame, cutoff: int, best_only: bool) -> DataFrame:
-        """Score texts against a broadcast copy of the spellings, or in tiles of compatible lengths."""
-        compare = _tile_scores(cutoff, best_only)
+        asking = placed.where(F.col("is_title") == 0).join(probes, "owner")
+        wanted = asking.select("block", F.col("owner").alias("asker"), nearby)
+        chosen = placed.where(F.col("is_title") == 1).join(wanted, "slot").groupBy("block", "owner")
+        targets = stage(chosen.agg(F.collect_set("asker").alias("askers")).join(spellings, "owner"))
+        return _winners(compare_in_tiles(probes, targets, _own_leaders, _PAIR_SCHEMA, self._tile_rows))
+
+    def _scan(self, texts: DataFrame, compare: Comparison, schema: str = _PAIR_SCHEMA) -> DataFrame:
+        """Compare texts with a broadcast copy of the spellings, or in tiles of the lengths that their floor admits."""
         if self._copy is not None:
-            return compare_with_broadcast(texts, self._copy, compare, _PAIR_SCHEMA)
-        length, stretch = F.length("query"), length_ratio(cutoff)
+            return compare_with_broadcast(texts, self._copy, compare, schema)
+        length, stretch = F.length("query"), length_ratio(F.col("floor"))
         bands = F.sequence(_band(F.ceil(length / stretch)), _band(F.floor(length * stretch)))
-        targets = self._spellings.select("spelling", _band(F.length("spelling")).alias("block"))
+        targets = self._spellings.withColumn("block", _band(F.length("spelling")))
         probes = stage(texts).withColumn("block", F.explode(bands))
-        return compare_in_tiles(probes, targets, compare, _PAIR_SCHEMA, self._tile_rows)
+        return compare_in_tiles(probes, targets, compare, schema, self._tile_rows)
 
-    def _winners(self, pairs: DataFrame) -> DataFrame:
-        per_score = (
-            pairs.join(self._spellings, "spelling")
-            .groupBy("query", "match_score")
-            .agg(F.max("title_id").alias("title_id"), F.sum("n_tied").alias("n_tied"))
-        )
-        return first_per_group(per_score, ["query"], [F.desc("match_score")])
+
+def _winners(pairs: DataFrame) -> DataFrame:
+    greatest, n_tied = F.max("title_id").alias("title_id"), F.sum("n_tied").alias("n_tied")
+    per_score = pairs.repartition("query").groupBy("query", "match_score").agg(greatest, n_tied)
+    return first_per_group(per_score, ["query"], [F.desc("match_score")])
+
+
+def _floor(cutoff: int) -> Column:
+    if not 1 <= cutoff <= 100:
+        raise ValueError(f"the cut-off must be from 1 to 100, got {cutoff}")
+    return F.lit(cutoff).alias("floor")
 
 
-def _distinct_texts(queries: DataFrame) -> DataFrame:
-    return queries.select("query").where(F.col("query") != "").distinct()
+def _distinct_texts(queries: DataFrame, cutoff: int) -> DataFrame:
+    """Each non-empty ``query`` once, with the least score of interest as its ``floor``."""
+    return queries.select("query").where(F.col("query") != "").distinct().select("query", _floor(cutoff))
 
 
 def _fragments(texts: DataFrame, column: str, step: int) -> DataFrame:
@@ -135,14 +166,18 @@ def _band(length: Column) -> Column:
     return F.floor(F.log(length) / math.log(_BAND_RATIO))
 
 
-def _tile_scores(cutoff: int, best_only: bool) -> Comparison:
-    if not 1 <= cutoff <= 100:
-        raise ValueError(f"the cut-off must be from 1 to 100, got {cutoff}")
+def _tile_scores(probes: pa.Table, targets: pa.Table, **options: object) -> pa.Table:
+    """A tile's matching pairs, under the options of :func:`matching_pairs`."""
+    texts = probes["query"].to_pylist(), targets["spelling"].to_pylist()
+    found = list(matching_pairs(*texts, probes["floor"].to_numpy(), **options))
+    rows, columns, scores = np.array(found, dtype=np.int32).reshape(-1, 3).T
+    titles = {name: targets[name].take(columns) for name in ("spelling", "title_id", "n_tied")}
+    return pa.table({"query": probes["query"].take(rows), **titles, "match_score": scores})
 
-    def compare(probes: pa.Table, targets: pa.Table) -> pa.Table:
-        queries, spellings = probes["query"], targets["spelling"]
-        found = list(matching_pairs(queries.to_pylist(), spellings.to_pylist(), cutoff, best_only))
-        rows, columns, scores = np.array(found, dtype=np.int32).reshape(-1, 3).T
-        return pa.table({"query": queries.take(rows), "spelling": spellings.take(columns), "match_score": scores})
 
-    return compare
+def _own_leaders(probes: pa.Table, targets: pa.Table) -> pa.Table:
+    """Each query's best among the titles that name it as one of their ``askers``."""
+    askers = targets["askers"].combine_chunks()
+    wanted = np.zeros((len(probes) + 1, len(targets)), bool)
+    wanted[pc.index_in(askers.flatten(), probes["owner"]).fill_null(-1), pc.list_parent_indices(askers)] = True
+    return _tile_scores(probes, targets, best_only=True, allowed=lambda rows, columns: wanted[np.ix_(rows, columns)])
