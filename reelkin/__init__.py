@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 
 from reelkin.kernels.metrics import Metric, custom_metric
 from reelkin.model import EmptyModelError, NoMatchError, Recommendations, Recommender
+from reelkin.operators.grid import ColumnMetric
 from reelkin.settings import COSINE_PRESET, EUCLIDEAN_PRESET, ModelSettings
 from reelkin.sources.csv_files import read_movies, read_ratings
 from reelkin.sources.stored import read_published
@@ -13,6 +14,7 @@ from reelkin.sources.stored import read_published
 __all__ = [
     "COSINE_PRESET",
     "EUCLIDEAN_PRESET",
+    "ColumnMetric",
     "EmptyModelError",
     "Metric",
     "ModelSettings",

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 
 from reelkin import plans, streaming
 from reelkin.model import EmptyModelError, NoMatchError
+from reelkin.plans.inputs import output_folder
 from reelkin.plans.recommend import recommend_from_files
 from reelkin.session import build_session
 from reelkin.settings import COSINE_PRESET, EUCLIDEAN_PRESET, LIST_LENGTH
-from reelkin.sources.stored import publish
+from reelkin.sources.stored import publish, read_published
 
 PRESETS = {"knn": EUCLIDEAN_PRESET, "cosine": COSINE_PRESET}
 _PREVIEW_ROWS = 20
@@ -55,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     recommend.set_defaults(command=_recommend)
     recommend.add_argument("folder", help="the folder that holds both files")
     wanted = recommend.add_mutually_exclusive_group(required=True)
-    wanted.add_argument("--title", help="one roughly spelled title")
+    wanted.add_argument("--title", nargs="+", help="a roughly spelled title, or several to be blended")
     wanted.add_argument("--requests", help="a Parquet table with request_id and query_text")
     recommend.add_argument("--movies-file", default="movies.csv")
     recommend.add_argument("--ratings-file", default="ratings.csv")
@@ -78,17 +79,21 @@ def _parser() -> argparse.ArgumentParser:
 
 def _recommend(arguments: argparse.Namespace) -> None:
     spark, preset = build_session(), PRESETS[arguments.preset]
+    output, typed = output_folder(spark, arguments.output), arguments.title
     answers = recommend_from_files(
         spark,
         arguments.folder,
-        spark.read.parquet(arguments.requests) if arguments.requests else arguments.title,
+        spark.read.parquet(arguments.requests) if arguments.requests else typed if len(typed) > 1 else typed[0],
         movies_file=arguments.movies_file,
         ratings_file=arguments.ratings_file,
         top_n=arguments.top_n,
         rank=arguments.rank,
         settings=replace(preset, metric=arguments.metric or preset.metric, centered=arguments.centered),
-        output=arguments.output,
+        output=output,
     )
+    read_published(spark, f"{output}/shape").show()
+    if typed:
+        read_published(spark, f"{output}/candidates").orderBy("rank", "query_text").show(_PREVIEW_ROWS, truncate=False)
     answers.orderBy("request_id", "rank").show(max(arguments.top_n, _PREVIEW_ROWS), truncate=False)
 
 

@@ -31,6 +31,7 @@ class Metric:
     extend: further coordinates for the queries and items of one tile, from other columns.
     locate: the rows' positions in the space that is partitioned; by default the prepared vectors.
     floor: a lower bound of the cost between a position and any position in a box ``low .. high``.
+    symmetric: the cost does not depend on which vector is the query.
     """
 
     cost: PairFunction
@@ -40,26 +41,29 @@ class Metric:
     extend: Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]] | None = None
     locate: Callable[[pa.Table], np.ndarray] | None = None
     floor: BoxFunction | None = None
+    symmetric: bool = True
 
     def positions(self, rows: pa.Table) -> np.ndarray:
         """Where the rows lie in the space that is partitioned."""
         return self.locate(rows) if self.locate else self.prepare(to_matrix(rows["features"]))
 
 
-def custom_metric(distance: PairFunction, *, vectorized: bool = False, monotone: bool = False) -> Metric:
+def custom_metric(
+    distance: PairFunction, *, vectorized: bool = False, monotone: bool = False, symmetric: bool = False
+) -> Metric:
     """A metric from any function of two vectors.
 
     Declare it ``vectorized`` if it reduces the last axis of whole arrays, which is far faster.
     Declare it ``monotone`` if it never falls as one coordinate moves away from the other vector's;
-    large searches can then skip distant regions.
+    large searches can then skip distant regions. Declare it ``symmetric`` to have each pair computed once.
     """
     cost = distance if vectorized else np.vectorize(distance, otypes=[float], signature="(d),(d)->()")
     floor = (lambda point, low, high: cost(point, np.clip(point, low, high))) if monotone else None
-    return Metric(cost, floor=floor)
+    return Metric(cost, floor=floor, symmetric=symmetric)
 
 
 def _coordinatewise(distance: PairFunction, screen: PairFunction | None = None) -> Metric:
-    return replace(custom_metric(distance, vectorized=True, monotone=True), screen=screen)
+    return replace(custom_metric(distance, vectorized=True, monotone=True, symmetric=True), screen=screen)
 
 
 def inner(x: np.ndarray, y: np.ndarray) -> np.ndarray:

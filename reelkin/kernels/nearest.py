@@ -52,6 +52,33 @@ def nearest_open(
     return _search(queries, items, depths, metric, lambda part: until < times[part, None])
 
 
+def nearest_unlisted(
+    queries: np.ndarray, items: np.ndarray, depths: np.ndarray, listed: tuple[np.ndarray, np.ndarray], metric: Metric
+) -> Hits:
+    """Each query's ``depth`` cheapest items, leaving out the ``listed`` query rows and item rows, sorted by query."""
+    rows, columns = listed
+
+    def barred(part: slice) -> tuple[np.ndarray, np.ndarray]:
+        within = slice(*np.searchsorted(rows, [part.start, part.stop]))
+        return rows[within] - part.start, columns[within]
+
+    return _search(queries, items, np.minimum(depths, len(items)), metric, barred)
+
+
+def nearest_both_ways(left: np.ndarray, right: np.ndarray, depth: int, metric: Metric) -> list[Hits]:
+    """Each side's ``depth`` cheapest on the other side. A symmetric metric without a cheap screen is run once."""
+    grid = None if metric.screen or not metric.symmetric else _screen(left, np.asfortranarray(right), metric)
+    found = []
+    for queries, items in ((left, right), (right, left)):
+        depths = np.full(len(queries), min(depth, len(items)))
+        if grid is None:
+            found.append(nearest_rows(queries, items, depths, metric))
+        else:
+            screened = grid.T if found else grid
+            found.append(_search(queries, items, depths, metric, screened=screened))
+    return found
+
+
 def nearest_in_ranges(
     queries: np.ndarray, items: np.ndarray, starts: np.ndarray, sizes: np.ndarray, depth: int, metric: Metric
 ) -> Hits:
@@ -81,13 +108,14 @@ def _search(
     items: np.ndarray,
     depths: np.ndarray,
     metric: Metric,
-    barred: Callable[[slice], np.ndarray] | None = None,
+    barred: Callable[[slice], np.ndarray | tuple] | None = None,
+    screened: np.ndarray | None = None,
 ) -> Hits:
     magnitudes = inner(queries, queries) + inner(items, items).max()
     step, by_axis, found = max(8, _WORKING_SET // len(items)), np.asfortranarray(items), []
     for start in range(0, len(queries), step):
         part = slice(start, start + step)
-        grid = _screen(queries[part], by_axis, metric)
+        grid = _screen(queries[part], by_axis, metric) if screened is None else screened[part].copy()
         if barred:
             grid[barred(part)] = np.nan
         rows, columns = _shortlist(grid, depths[part], magnitudes[part])

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.functions.vectors import divided, weighted_sum
 from reelkin.kernels.metrics import ALIASES, Metric, MetricLike, resolve_metric
 from reelkin.operators.catalogue import Catalogue, index_titles, named_lists
 from reelkin.operators.cells import CELL, RatingMatrix, mean_cells
 from reelkin.operators.embedding import Embedding
 from reelkin.operators.matching import TitleMatcher, query_text
 from reelkin.operators.neighbors import VectorIndex, seed_vectors
+from reelkin.operators.ranking import number_within
 from reelkin.operators.unseen import unseen_at_request
 from reelkin.operators.whitening import WHITENED_METRICS, whiten
-from reelkin.scratch import stage
+from reelkin.scratch import lasting_stages, stage, temporary_stages
 from reelkin.settings import EUCLIDEAN_PRESET, LIST_LENGTH, MATCH_CUTOFF, ModelSettings
 from reelkin.sources.stored import publish, publish_all, read_published
 
 ANSWER_COLUMNS = ["request_id", "seed_title", "rank", "title", "score"]
 # The distances that a request may name, besides their aliases.
 REQUEST_METRICS = ("euclidean", "manhattan", "chebyshev", "cosine")
+_REJECT_COLUMNS = ["request_id", "query_text", "reason"]
 
 
 class EmptyModelError(ValueError):
@@ -36,14 +40,20 @@ class NoMatchError(ValueError):
 
 @dataclass(frozen=True)
 class Recommendations:
-    """The ``answers`` to a table of requests, and the ``rejects(request_id, query_text, reason)``."""
+    """The ``answers`` to requests, and the ``rejects(request_id, query_text, reason)``.
+
+    A single call also has its ``candidates(query_text, rank, title, match_score)``, which show whether the
+    intended film was picked.
+    """
 
     answers: DataFrame
     rejects: DataFrame
+    candidates: DataFrame | None = None
 
-    def publish(self, folder: str) -> DataFrame:
-        """Write ``<folder>/recommendations`` and ``<folder>/rejects``; return the stored answers."""
-        return publish_all(folder, recommendations=self.answers, rejects=self.rejects)["recommendations"]
+    def publish(self, folder: str, **others: DataFrame) -> DataFrame:
+        """Write ``recommendations``, ``rejects``, any ``candidates`` and other tables; return the stored answers."""
+        others |= {"candidates": self.candidates} if self.candidates else {}
+        return publish_all(folder, recommendations=self.answers, rejects=self.rejects, **others)["recommendations"]
 
 
 class _Space(NamedTuple):
@@ -70,22 +80,25 @@ class Recommender:
     @classmethod
     def fit(cls, movies: DataFrame, ratings: DataFrame, settings: ModelSettings = EUCLIDEAN_PRESET) -> Recommender:
         """Fit on ``movies(movie_id, title)`` and ``ratings(user_id, movie_id, rating)``."""
-        catalogue = Catalogue.of(movies.select("movie_id", "title"))
-        cells = stage(mean_cells(catalogue.attach(ratings)).drop("n_ratings"))
-        matrix = RatingMatrix.of(cells, settings.user_min, settings.title_min)
-        embedding = Embedding.of(matrix, settings.rank, settings.centered)
-        if not embedding.width:
+        with temporary_stages():
+            catalogue = Catalogue.of(movies.select("movie_id", "title"))
+            model = cls.from_cells(stage(mean_cells(catalogue.attach(ratings)).drop("n_ratings")), catalogue, settings)
+        if not model.width:
             raise EmptyModelError(
                 f"no rating is left by a user with {settings.user_min}+ titles "
                 f"of a title with {settings.title_min}+ raters"
             )
-        return cls.from_embedding(embedding, catalogue, settings)
+        return model
 
     @classmethod
-    def from_embedding(cls, embedding: Embedding, catalogue: Catalogue, settings: ModelSettings) -> Recommender:
-        """Name the vectors of a decomposition that has already been made."""
-        titles = catalogue.decode(embedding.vectors).select("title_id", "title", "n_users", "features")
-        return cls(stage(titles), settings, embedding.singular_values.tolist())
+    def from_cells(cls, cells: DataFrame, catalogue: Catalogue, settings: ModelSettings) -> Recommender:
+        """Fit on ``cells(user_id, title_id, rating)``; the model has no titles if the support filter leaves none."""
+        with temporary_stages():
+            matrix = RatingMatrix.of(cells, settings.user_min, settings.title_min, reused=False)
+            embedding = Embedding.of(matrix, settings.rank, settings.centered)
+            titles = catalogue.decode(embedding.vectors).select("title_id", "title", "n_users", "features")
+            with lasting_stages():
+                return cls(stage(titles), settings, embedding.singular_values.tolist())
 
     def save(self, folder: str) -> None:
         """Publish the indexed vectors and one row of parameters as one table, so that they change together."""
@@ -111,7 +124,8 @@ class Recommender:
     @cached_property
     def matcher(self) -> TitleMatcher:
         """The fuzzy join against this model's titles."""
-        return TitleMatcher(self.titles)
+        with lasting_stages():
+            return TitleMatcher(self.titles)
 
     def shape(self) -> DataFrame:
         """One row with the number of titles and the vectors' width."""
@@ -120,8 +134,15 @@ class Recommender:
     def resolve(self, requests: DataFrame, cutoff: int = MATCH_CUTOFF) -> DataFrame:
         """The distinct requests with the ``seed_id`` that best matches their ``query_text``, if any."""
         texts = requests.select("*", query_text())
-        seeds = stage(self.matcher.best(texts, cutoff).select("query", F.col("title_id").alias("seed_id")))
-        return stage(texts.join(seeds, "query", "left").drop("query").distinct())
+        return stage(texts.join(self._seeds(texts, cutoff), "query", "left").drop("query").distinct())
+
+    def candidates(self, *texts: str) -> DataFrame:
+        """``(query_text, rank, title, match_score)``: every title that roughly matches each text, best first."""
+        typed = self._one_row(query_text=F.explode(F.array_distinct(F.lit(list(texts))))).select("*", query_text())
+        pairs = self.matcher.candidates(typed).join(self.titles, "title_id").select("query", "title", "match_score")
+        ranked = number_within(stage(pairs), "query", [F.desc("match_score"), F.desc("title")], "rank")
+        rank = (F.col("rank") + 1).cast("int").alias("rank")
+        return typed.join(ranked, "query").select("query_text", rank, "title", "match_score")
 
     def similar_titles(self, top_n: int = LIST_LENGTH, metric: MetricLike | None = None) -> DataFrame:
         """``(seed_title, rank, title, score)`` for every title of the model."""
@@ -136,12 +157,12 @@ class Recommender:
         cutoff: int = MATCH_CUTOFF,
     ) -> Recommendations:
         """Answer ``requests(request_id, query_text)``. Each seed is searched once, however often asked for."""
-        space = self._space(metric)
-        resolved = self.resolve(requests.select("request_id", "query_text"), cutoff)
-        seeds = seed_vectors(resolved.select("seed_id").distinct(), space.vectors)
-        lists = space.index.nearest(seeds, space.metric, top_n, skip="seed_id")
-        answers = resolved.join(stage(named_lists(lists, self.titles, "seed_id")), "seed_id")
-        return _outcome(answers, resolved, _match_failure())
+        space, texts = self._space(metric), requests.select("request_id", "query_text", query_text())
+        seeds, asked = self._seeds(texts, cutoff), texts.distinct()
+        probes = seed_vectors(seeds.select("seed_id").distinct(), space.vectors)
+        lists = named_lists(space.index.nearest(probes, space.metric, top_n, skip="seed_id"), self.titles, "seed_id")
+        answers = asked.join(seeds.join(lists, "seed_id"), "query")
+        return _outcome(answers, asked.join(seeds, "query", "left"), _match_failure())
 
     def recommend_title(self, text: str, top_n: int = LIST_LENGTH, metric: MetricLike | None = None) -> Recommendations:
         """Answer a single text, as request 0. Unlike in a table, no match is an error."""
@@ -149,7 +170,38 @@ class Recommender:
         result = self.recommend(request, top_n, metric)
         if not result.rejects.isEmpty():
             raise NoMatchError(f"no title resembles {text!r}")
-        return result
+        return replace(result, candidates=self.candidates(text))
+
+    def recommend_lists(self, requests: DataFrame, metric: MetricLike | None = None) -> Recommendations:
+        """Answer ``requests(request_id, query_texts, top_n)`` with the titles closest to the mean of those named.
+
+        Answers are ``(request_id, n_seeds, rank, title, score)``. A title counts once however often it is named,
+        and a null ``top_n`` means five. Rejects list each unmatched text, and each unanswered request without one.
+        """
+        space, asked = self._space(metric), requests.fillna({"top_n": LIST_LENGTH})
+        resolved = self.resolve(asked.select("request_id", "top_n", F.explode_outer("query_texts").alias("query_text")))
+        seeds = stage(resolved.drop("query_text").dropna().distinct())
+        total = weighted_sum("features", "1", self.width).alias("features")
+        sums = seed_vectors(seeds, space.vectors).groupBy("request_id", "top_n")
+        means = sums.agg(F.count("*").cast("int").alias("n_seeds"), total)
+        means = means.withColumn("features", divided("features", "n_seeds", self.width))
+        named = seeds.select("request_id", F.col("seed_id").alias("title_id"))
+        lists = space.index.nearest_unseen(means, space.metric, F.col("top_n"), named)
+        answers = lists.join(self.titles, "title_id").select("request_id", "n_seeds", "rank", "title", "score")
+
+        failure = F.when(F.count("seed_id") == 0, "no_seed").when(F.max("top_n") < 1, "bad_top_n")
+        unanswered = resolved.groupBy("request_id").agg(F.lit(None).cast("string"), failure)
+        unmatched = resolved.dropna(subset="query_text").withColumn("reason", _match_failure()).select(_REJECT_COLUMNS)
+        return Recommendations(answers, unmatched.union(unanswered).dropna(subset="reason"))
+
+    def recommend_titles(self, texts: Sequence[str], top_n: int = LIST_LENGTH) -> Recommendations:
+        """Answer a single list of texts, as request 0. Unlike in a table, it is an error if none matches."""
+        typed = F.lit(list(texts)).cast("array<string>")
+        request = self._one_row(request_id=F.lit(0).cast("bigint"), query_texts=typed, top_n=F.lit(top_n))
+        result = self.recommend_lists(request)
+        if not result.rejects.where(F.col("reason") == "no_seed").isEmpty():
+            raise NoMatchError(f"no title resembles any of {list(texts)!r}")
+        return replace(result, candidates=self.candidates(*texts))
 
     def recommend_as_asked(self, requests: DataFrame) -> Recommendations:
         """Answer each request under its own ``top_n`` and ``metric``; null means five and Euclidean."""
@@ -188,12 +240,16 @@ class Recommender:
         answers = unseen_at_request(asked, stage(first_times), *self._space(None), top_n)
         return _outcome(named_lists(answers, self.titles, "request_id"), resolved, _match_failure())
 
+    def _seeds(self, texts: DataFrame, cutoff: int) -> DataFrame:
+        return stage(self.matcher.best(texts, cutoff).select("query", F.col("title_id").alias("seed_id")))
+
     def _space(self, metric: MetricLike | None) -> _Space:
         metric = self.settings.metric if metric is None else metric
         scaling = metric if metric in WHITENED_METRICS else None
         applied = resolve_metric("euclidean" if scaling else metric)
         if scaling not in self._indexed:
-            vectors = stage(whiten(self.titles, self.width, scaling)) if scaling else self.titles
+            with lasting_stages():
+                vectors = stage(whiten(self.titles, self.width, scaling)) if scaling else self.titles
             self._indexed[scaling] = vectors, VectorIndex(vectors)
         return _Space(*self._indexed[scaling], applied)
 
@@ -206,5 +262,5 @@ def _match_failure() -> Column:
 
 
 def _outcome(answers: DataFrame, resolved: DataFrame, failure: Column) -> Recommendations:
-    rejects = resolved.select("request_id", "query_text", failure.alias("reason")).dropna(subset="reason")
+    rejects = resolved.withColumn("reason", failure).select(_REJECT_COLUMNS).dropna(subset="reason")
     return Recommendations(answers.select(ANSWER_COLUMNS), rejects)

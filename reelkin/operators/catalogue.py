@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.operators.ranking import number_rows, ordered_ids
+from reelkin.operators.ranking import number_rows
 from reelkin.scratch import stage
 
 # Names in a genre list that say nothing about a film.
@@ -48,8 +48,11 @@ class Catalogue:
     @classmethod
     def of(cls, movies: DataFrame) -> Catalogue:
         """Number the distinct non-null titles of a table with ``movie_id`` and ``title``."""
-        titles = ordered_ids(movies.select("title").dropna().distinct(), ["title"], "title_id")
-        return cls(titles, stage(movies.join(titles, "title").drop("title")))
+        ordered = movies.dropna(subset="title").repartitionByRange("title").sortWithinPartitions("title")
+        placed = ordered.withColumn("_place", F.monotonically_increasing_id())
+        numbered = stage(placed.withColumn("title_id", F.min("_place").over(Window.partitionBy("title"))))
+        titles = numbered.where(F.col("_place") == F.col("title_id")).select("title", "title_id")
+        return cls(titles, numbered.drop("title", "_place"))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``title_id`` to rows with a ``movie_id``, dropping those of unknown or untitled films."""

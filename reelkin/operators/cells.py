@@ -9,12 +9,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.numbers import finite, rounded
 from reelkin.operators.ranking import number_within
-from reelkin.scratch import stage, stage_all
+from reelkin.scratch import stage
 
 CELL = ["user_id", "title_id"]
 
@@ -65,11 +65,11 @@ def keep_supported(cells: DataFrame, user_min: int, title_min: int) -> DataFrame
 
     Both are counted once, over all cells, so survivors may end up below the thresholds.
     """
-    titles, users = stage_all(
-        popular_titles(cells, title_min).select("title_id"), active_raters(cells, user_min).select("user_id")
-    )
-    kept = cells.join(titles, "title_id", "left_semi").join(users, "user_id", "left_semi")
-    return kept.select(*CELL, "rating")
+    titles, users = popular_titles(cells, title_min), active_raters(cells, user_min)
+    passing = stage(titles.select("title_id").unionByName(users.select("user_id"), allowMissingColumns=True))
+    for key in ("title_id", "user_id"):
+        cells = cells.join(passing.select(key).dropna(), key, "left_semi")
+    return cells.select(*CELL, "rating")
 
 
 def zero_filled() -> Column:
@@ -95,9 +95,10 @@ class RatingMatrix:
     titles: DataFrame
 
     @classmethod
-    def of(cls, cells: DataFrame, user_min: int, title_min: int) -> RatingMatrix:
-        """Apply the support filter."""
-        kept = stage(keep_supported(cells, user_min, title_min))
+    def of(cls, cells: DataFrame, user_min: int, title_min: int, reused: bool = True) -> RatingMatrix:
+        """Apply the support filter. Unless the matrix is ``reused`` beyond one fit, its cells are not written again."""
+        kept = keep_supported(cells, user_min, title_min)
+        kept = stage(kept) if reused else kept
         return cls(kept, stage(title_totals(kept)))
 
     def entries(self, centered: bool = False) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import cycle
+from itertools import cycle, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.scratch import release, stage, staged
+from reelkin.scratch import release, stage, stage_all, staged
 
 
 @staged
@@ -62,15 +62,22 @@ def title_components(links: DataFrame) -> DataFrame:
 def supported_core(cells: DataFrame, user_min: int, title_min: int) -> DataFrame:
     """The largest set of cells in which all users and titles meet their thresholds.
 
-    Weak titles and weak users are peeled in turn until neither is left. The result carries each
+    Weak titles and weak users are peeled in turn until neither is left. Only the two tables of counts are
+    rewritten: a turn takes from the other side what the peeled ones had given it. The result carries each
     cell's ``user_cells`` and ``title_cells``, counted within the core.
     """
-    sides = [("title_id", "title_cells", title_min), ("user_id", "user_cells", user_min)]
-    counts = {}
-    for key, name, least in cycle(sides):
-        counts[key] = stage(cells.groupBy(key).agg(F.count("*").alias(name)))
-        weak = counts[key].where(F.col(name) < least)
-        if not weak.isEmpty():
-            cells = stage(cells.join(weak, key, "left_anti"))
-        elif len(counts) == len(sides):
-            return cells.join(counts["title_id"], "title_id").join(counts["user_id"], "user_id")
+    least = {"title_id": title_min, "user_id": user_min}
+    counts = dict(zip(least, stage_all(*(cells.groupBy(key).agg(F.count("*").alias("n")) for key in least))))
+    for turn, (key, other) in enumerate(cycle(permutations(least))):
+        weak = counts[key].where(F.col("n") < least[key])
+        if weak.isEmpty() and turn:
+            break
+        lost = cells.join(weak, key, "left_semi").groupBy(other).agg(F.count("*").alias("lost"))
+        # The other side's weak ones were peeled in the turn before, and leave its table only now.
+        standing = counts[other].where(F.col("n") >= least[other]) if turn else counts[other]
+        lowered = standing.join(lost, other, "left").select(other, (F.col("n") - F.zeroifnull("lost")).alias("n"))
+        before, counts[other] = counts[other], stage(lowered)
+        release(before)
+    for key, name in (("title_id", "title_cells"), ("user_id", "user_cells")):
+        cells = cells.join(counts[key].where(F.col("n") >= least[key]).withColumnRenamed("n", name), key)
+    return cells

@@ -12,12 +12,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.kernels.metrics import Metric, MetricLike, resolve_metric
-from reelkin.kernels.nearest import nearest_in_ranges, nearest_rows, tile_vectors
-from reelkin.operators.ranking import top_per_group
+from reelkin.kernels.nearest import nearest_in_ranges, nearest_rows, nearest_unlisted, tile_vectors
+from reelkin.operators.ranking import MAP_SIDE_RANK, top_of_any_length, top_per_group
 from reelkin.operators.regions import Regions
 from reelkin.operators.tiles import (
     Comparison,
@@ -26,12 +27,10 @@ from reelkin.operators.tiles import (
     compare_in_tiles,
     compare_with_broadcast,
 )
-from reelkin.scratch import stage
+from reelkin.scratch import lasting_stages, stage
 from reelkin.settings import Limits
 
 _HIT_COLUMNS = "item bigint, cost double"
-# Up to this rank Spark trims a window's groups before shuffling them.
-_MAP_SIDE_RANK = 1000
 
 
 class VectorIndex:
@@ -73,43 +72,51 @@ class VectorIndex:
         """The closest other items of every item, which is named in the column ``seed``."""
         return self.nearest(self._items.withColumnRenamed("item", seed), metric, top_n, skip=seed)
 
-    def nearest_unseen(self, queries: DataFrame, metric: MetricLike, top_n: int, seen: DataFrame) -> DataFrame:
-        """Each query's closest items outside ``seen``, a table of query columns and item keys.
+    def nearest_unseen(self, queries: DataFrame, metric: MetricLike, top_n: int | Column, seen: DataFrame) -> DataFrame:
+        """Each query's closest items outside ``seen``, a table of identifying query columns and item keys.
 
-        ``n_seen`` in the queries is at least their number of rows there. Fetching that many more
-        items and dropping the seen ones is exact, and collects no history into one row.
+        Seen items are masked inside the search, so a tile returns at most ``top_n`` rows per query. A query
+        carries only those of the broadcast items, or of the region at hand, which bounds its list.
         """
-        metric, seen = resolve_metric(metric), seen.withColumnRenamed(self._key, "item")
-        hits = self._candidates(queries.withColumn("depth", F.col("n_seen") + top_n).drop("n_seen"), metric)
-        return rank_hits(hits.join(seen, seen.columns, "left_anti"), metric, top_n).withColumnRenamed("item", self._key)
+        metric, queries = resolve_metric(metric), queries.withColumn("depth", F.lit(top_n).cast("bigint"))
+        hits = self._candidates(queries, metric, seen.withColumnRenamed(self._key, "item"))
+        return rank_hits(hits, metric, top_n).withColumnRenamed("item", self._key)
 
-    def _candidates(self, queries: DataFrame, metric: Metric) -> DataFrame:
-        """Query columns, ``item`` and ``cost`` for at least each query's ``depth`` cheapest items."""
+    def _candidates(self, queries: DataFrame, metric: Metric, seen: DataFrame | None = None) -> DataFrame:
+        """Query columns, ``item`` and ``cost`` for at least each query's ``depth`` cheapest unseen items."""
         search = [*self._point, "depth"]
         names = [name for name in queries.columns if name not in search]
-        queries = _in_doubles(queries).where(F.col("depth") > 0)
+        queries, owner = _in_doubles(queries).where(F.col("depth") > 0), seen.drop("item").columns if seen else []
         if self._copy is not None:
+            if seen:
+                lists = seen.join(self._items, "item", "left_semi").groupBy(owner).agg(_seen_list())
+                queries = queries.join(lists, owner, "left")
             schema = f"{column_types(queries, names)}, {_HIT_COLUMNS}"
             hits = compare_with_broadcast(queries, self._copy, _tile_search(metric, names), schema)
         else:
             # Equal queries become one probe. They are joined by value, so staging fixes their last bits.
-            queries = stage(queries)
+            queries, search = stage(queries), [*search, *owner]
             probes = stage(queries.select(search).distinct().withColumn("probe", F.monotonically_increasing_id()))
-            hits = queries.join(probes, search).join(self._search_regions(probes, metric), "probe")
+            seen = seen and seen.join(probes, owner).select("probe", "item")
+            hits = queries.join(probes, search).join(self._search_regions(probes.drop(*owner), metric, seen), "probe")
         return hits.select(*names, "item", "cost")
 
-    def _search_regions(self, probes: DataFrame, metric: Metric) -> DataFrame:
+    def _search_regions(self, probes: DataFrame, metric: Metric, seen: DataFrame | None) -> DataFrame:
         space = metric.locate or metric.prepare
         if space not in self._regions:
-            self._regions[space] = Regions.of(self._items, metric)
+            with lasting_stages():
+                self._regions[space] = Regions.of(self._items, metric)
         regions, tile_rows = self._regions[space], Limits.of(probes.sparkSession).tile_rows
         items, deepest = regions.items, probes.agg(F.max("depth")).first()[0] or 0
-        if regions.largest > tile_rows and deepest <= _MAP_SIDE_RANK:
+        if seen:
+            seen = stage(seen.join(items, "item").groupBy("probe", "block").agg(_seen_list()))
+        elif regions.largest > tile_rows and deepest <= MAP_SIDE_RANK:
             # No cut can split copies of one vector, but no list needs more of them than it is long.
             items = stage(top_per_group(items, self._point, ["item"], deepest).drop("rank"))
 
         def search(visits: DataFrame) -> DataFrame:
             compare, schema = _tile_search(metric, ["probe", "depth"]), f"probe bigint, depth bigint, {_HIT_COLUMNS}"
+            visits = visits.join(seen, ["probe", "block"], "left") if seen else visits
             return stage(compare_in_tiles(visits, items, compare, schema, tile_rows))
 
         visited = regions.first_visits(probes, metric)
@@ -161,7 +168,7 @@ def rank_hits(hits: DataFrame, metric: Metric, top_n: int | Column) -> DataFrame
     query = [name for name in hits.columns if name not in ("item", "cost")]
     cost = F.col("cost")
     score = F.when(cost < math.inf, 0.0 - cost if metric.similarity else cost)
-    return top_per_group(hits, query, ["cost", "item"], top_n).select(*query, "rank", "item", score.alias("score"))
+    return top_of_any_length(hits, query, ["cost", "item"], top_n).select(*query, "rank", "item", score.alias("score"))
 
 
 def _radii(hits: DataFrame, most_ranked: int) -> DataFrame:
@@ -180,12 +187,23 @@ def _in_doubles(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("features", F.col("features").cast("array<double>"))
 
 
+def _seen_list() -> Column:
+    return F.collect_list("item").alias("seen")
+
+
 def _tile_search(metric: Metric, names: list[str]) -> Comparison:
-    """The comparison of one tile. Queries that come with a ``radius`` keep only the hits within it."""
+    """The comparison of one tile. Queries pass over their ``seen`` items and keep the hits within their ``radius``."""
 
     def compare(queries: pa.Table, items: pa.Table) -> pa.Table:
         items, depths = items.sort_by("item"), queries["depth"].to_numpy()
-        rows, columns, costs = nearest_rows(*tile_vectors(queries, items, metric), depths, metric)
+        vectors = tile_vectors(queries, items, metric)
+        if "seen" in queries.column_names:
+            seen = queries["seen"].combine_chunks()
+            places = pc.index_in(seen.flatten(), items["item"])
+            listed = pc.list_parent_indices(seen).filter(places.is_valid()).to_numpy(), places.drop_null().to_numpy()
+            rows, columns, costs = nearest_unlisted(*vectors, depths, listed, metric)
+        else:
+            rows, columns, costs = nearest_rows(*vectors, depths, metric)
         asked = {name: queries[name].take(rows) for name in names}
         hits = pa.table(asked | {"item": items["item"].take(columns), "cost": costs})
         if "radius" in queries.column_names:

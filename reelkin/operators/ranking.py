@@ -14,6 +14,8 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id() keeps the row's place within its partition in this many low bits.
 _PLACE_BITS = 33
+# Up to this rank Spark trims a window's groups before shuffling them.
+MAP_SIDE_RANK = 1000
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int | Column) -> DataFrame:
@@ -26,6 +28,21 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
+def top_of_any_length(rows: DataFrame, group: Sequence[str], order: Order, limit: int | Column) -> DataFrame:
+    """Like :func:`top_per_group`, for limits that may be huge or differ by group. The order must have no ties.
+
+    Short lists are trimmed on the map side. Longer ones are numbered by a sort that spans tasks.
+    """
+    if isinstance(limit, int) and limit <= MAP_SIDE_RANK:
+        return top_per_group(rows, group, order, limit)
+    rows, is_long = stage(rows), F.lit(limit) > MAP_SIDE_RANK
+    ranked, long = top_per_group(rows.where(~is_long), group, order, MAP_SIDE_RANK), rows.where(is_long)
+    if not long.isEmpty():
+        numbered = number_within(long.withColumn("_group", F.struct(*group)), "_group", order, "rank")
+        ranked = ranked.unionByName(numbered.withColumn("rank", (F.col("rank") + 1).cast("int")).drop("_group"))
+    return ranked.where(F.col("rank") <= limit)
+
+
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Each group's first row."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from reelkin.operators.cells import observed
 from reelkin.operators.graph import supported_core, title_components
 from reelkin.operators.overlap import lift_lists, sparse_cosine_lists
 from reelkin.operators.personal import liked
+from reelkin.operators.sequences import follower_lists
 from reelkin.plans.inputs import Inputs
 from reelkin.settings import COSINE_PRESET, LIST_LENGTH
 
@@ -33,6 +36,16 @@ def also_liked_titles(spark: SparkSession, data_dir: str, min_fans: int = 4) ->
     )
 
 
+def rated_next_titles(
+    spark: SparkSession, data_dir: str, longest_pause: timedelta = timedelta(minutes=30)
+) -> DataFrame:
+    """What to watch next: for each title, the titles that users most often rate straight after it."""
+    inputs = Inputs(spark, data_dir)
+    lists = follower_lists(observed(inputs.titled_ratings).dropna(subset="rated_at"), longest_pause, LIST_LENGTH)
+    named = inputs.catalogue.decode(lists, seed_title="seed_id", title="title_id")
+    return named.select("seed_title", "rank", "title", "n_users", "share")
+
+
 def approx_audience_overlap(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Pairs of titles rated by largely the same users, such as double features or rating rings."""
     inputs = Inputs(spark, data_dir)

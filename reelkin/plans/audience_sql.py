@@ -29,3 +29,19 @@ SELECT seed_title,
        title, n_both, confidence, lift
 FROM pairs WHERE n_both >= 4 QUALIFY rank <= 5
 """
+
+RATED_NEXT = """
+WITH firsts AS (
+    SELECT user_id, title, epoch_us(min(rated_at)) AS micros,
+           dense_rank() OVER (PARTITION BY user_id ORDER BY min(rated_at)) AS step
+    FROM ratings JOIN movies USING (movie_id)
+    WHERE isfinite(rating) AND rated_at IS NOT NULL AND title IS NOT NULL
+    GROUP BY user_id, title),
+follows AS (
+    SELECT a.title AS seed_title, b.title, count(DISTINCT a.user_id) OVER (PARTITION BY a.title) AS n_followed
+    FROM firsts AS a JOIN firsts AS b ON a.user_id = b.user_id AND b.step = a.step + 1
+    WHERE b.micros - a.micros <= 1800000000)
+SELECT seed_title, row_number() OVER (PARTITION BY seed_title ORDER BY count(*) DESC, title)::INT AS rank,
+       title, count(*) AS n_users, count(*) / n_followed AS share
+FROM follows GROUP BY seed_title, title, n_followed QUALIFY rank <= 5
+"""

@@ -69,7 +69,7 @@ class Inputs:
 
     def model(self, settings: ModelSettings) -> Recommender:
         """The recommender under the settings; it has no titles if the filter leaves none."""
-        return Recommender.from_embedding(self.embedding(settings), self.catalogue, settings)
+        return Recommender.from_cells(self.cells, self.catalogue, settings)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

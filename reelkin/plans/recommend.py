@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,7 @@ from pyspark.sql import functions as F
 
 from reelkin.model import Recommender
 from reelkin.operators.neighbors import seed_vectors
-from reelkin.plans.inputs import Inputs, output_folder, publish_report
-from reelkin.scratch import stage
+from reelkin.plans.inputs import Inputs, output_folder
 from reelkin.settings import COSINE_PRESET, EUCLIDEAN_PRESET, LIST_LENGTH, ModelSettings
 from reelkin.sources.csv_files import read_movies, read_ratings
 
@@ -21,7 +21,7 @@ CENTERED_COSINE = replace(COSINE_PRESET, centered=True)
 def recommend_from_files(
     spark: SparkSession,
     folder: str,
-    wanted: str | DataFrame,
+    wanted: str | Sequence[str] | DataFrame,
     *,
     movies_file: str = "movies.csv",
     ratings_file: str = "ratings.csv",
@@ -30,18 +30,18 @@ def recommend_from_files(
     settings: ModelSettings = EUCLIDEAN_PRESET,
     output: str | None = None,
 ) -> DataFrame:
-    """Fit a model on two CSV files and answer one title or a table ``(request_id, query_text)``.
+    """Fit a model on two CSV files and answer one title, one list of titles or a table ``(request_id, query_text)``.
 
-    Writes ``recommendations``, the unmatched requests as ``rejects``, and the model's ``shape``.
-    A single title that matches nothing raises :class:`reelkin.NoMatchError` instead.
+    Writes ``recommendations``, the unmatched requests as ``rejects``, the model's ``shape``, and for typed titles
+    their ``candidates``. Typed titles of which none matches raise :class:`reelkin.NoMatchError` instead.
     """
-    movies = stage(read_movies(spark, f"{folder}/{movies_file}"))
-    ratings = read_ratings(spark, f"{folder}/{ratings_file}")
+    movies, ratings = read_movies(spark, f"{folder}/{movies_file}"), read_ratings(spark, f"{folder}/{ratings_file}")
     model = Recommender.fit(movies, ratings, settings if rank is None else replace(settings, rank=rank))
-    result = model.recommend_title(wanted, top_n) if isinstance(wanted, str) else model.recommend(wanted, top_n)
-    output = output_folder(spark, output)
-    publish_report(model.shape(), f"{output}/shape")
-    return result.publish(output)
+    if isinstance(wanted, DataFrame):
+        result = model.recommend(wanted, top_n)
+    else:
+        result = (model.recommend_title if isinstance(wanted, str) else model.recommend_titles)(wanted, top_n)
+    return result.publish(output_folder(spark, output), shape=model.shape())
 
 
 def recommend_from_tables(
@@ -75,6 +75,13 @@ def recommend_from_saved_model(spark: SparkSession, data_dir: str, output: str |
     return model.recommend_as_asked(inputs.table("title_requests")).publish(output)
 
 
+def recommend_from_several_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer each request that names several titles from the mean of their vectors; also writes ``rejects``."""
+    inputs = Inputs(spark, data_dir)
+    result = inputs.model(EUCLIDEAN_PRESET).recommend_lists(inputs.table("title_list_requests"))
+    return result.publish(output_folder(spark, output))
+
+
 def recommend_unseen_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest titles per request that the requester had not rated by the time of asking."""
     inputs = Inputs(spark, data_dir)

@@ -15,6 +15,9 @@ SCHEMAS = {
         "request_id bigint, user_id bigint, query_text string, top_n int, metric string, "
         "requested_at timestamp"
     ),
+    "title_list_requests": (
+        "request_id bigint, user_id bigint, query_texts array<string>, top_n int, requested_at timestamp"
+    ),
     "movie_tags": "user_id bigint, movie_id bigint, tag_text string, tagged_at timestamp",
     "rating_changes": (
         "change_id bigint, user_id bigint, movie_id bigint, change_type string, rating double, "

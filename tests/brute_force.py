@@ -475,6 +475,31 @@ class Expected:
             ), sum((title, seed) in ranks for seed in seeds)
             yield title, model.n_users[title], len(seeds), n_first, n_mutual, sum(model.n_users[seed] for seed in seeds)
 
+    def recommend_from_several_titles(self):
+        model = self.model(EUCLIDEAN)
+        for request in {request.request_id: request for request in self.table("title_list_requests")}.values():
+            seeds = {found[0][1] for text in request.query_texts or [] if (found := candidates(model.titles, text))}
+            if seeds:
+                mean = np.mean([model.vectors[seed] for seed in seeds], axis=0)
+                gaps = {title: math.dist(mean, model.vectors[title]) for title in model.vectors.keys() - seeds}
+                hits = best(gaps, 5 if request.top_n is None else max(request.top_n, 0), descending=False)
+                yield from ((request.request_id, len(seeds), *hit) for hit in hits)
+
+    def replay_requests(self):
+        titles = dict(movie[:2] for movie in self.movies)
+        finite = [row for row in self.ratings if is_finite(row.rating)]
+        received = grouped(((row.user_id, titles.get(row.movie_id)), row.received_at) for row in finite)
+        asked_on = ((request.requested_at.date(), request) for request in self.requests)
+        quarters = grouped((day.replace(month=(day.month - 1) // 3 * 3 + 1, day=1), one) for day, one in asked_on)
+        for day, requests in quarters.items():
+            known = [row for row in self.ratings if row.received_at.date() < day]
+            model = Model(mean_cells(self.movies, known), EUCLIDEAN)
+            for request, seed in (pair for pair in self.seeds(model) if pair[0] in requests):
+                for rank, title, score in neighbors(model.vectors, seed, math.dist):
+                    times = received[request.user_id, title]
+                    outcome = "unrated" if not times else "seen" if min(times) < request.requested_at else "rated_later"
+                    yield request[0], day, seed, rank, title, score, "visitor" if request.user_id is None else outcome
+
     def refreshed_lists(self) -> dict:
         def changed(rows: list[tuple], feed: str, key_length: int, values: slice) -> list[tuple]:
             valid = [change for change in self.table(feed) if change.change_type in ("upsert", "delete")]

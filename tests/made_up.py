@@ -21,6 +21,7 @@ _TYPES = {
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<double>": pa.list_(pa.float32()),
+    "array<string>": pa.list_(pa.string()),
 }
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 LONG_TITLE = "The Very Long Account of " + ", ".join(f"the {n}th Winter Crossing" for n in range(4, 14))
@@ -54,7 +55,7 @@ def odd_tables() -> Tables:
     ratings = _ratings(rng, movies)
     return {
         "movies": movies,
-        "ratings": ratings,
+        "ratings": ratings + _sessions(),
         "title_requests": _requests(rng, movies, ratings),
         "movie_tags": _tags(rng, movies),
         "rating_changes": _rating_changes(rng, ratings),
@@ -62,6 +63,7 @@ def odd_tables() -> Tables:
         "movie_csv_lines": _movie_lines(movies),
         "rating_csv_lines": _rating_lines(ratings),
         "embeddings": _embeddings(rng),
+        "title_list_requests": _list_requests(rng, movies),
     }
 
 
@@ -109,6 +111,12 @@ def _ratings(rng: random.Random, movies: list[tuple]) -> list[tuple]:
     return rows
 
 
+def _sessions() -> list[tuple]:
+    """Ratings in quick succession: in one second, half an hour apart, just over that, and repeated."""
+    timed = [(1, 0), (2, 0), (3, 1_800), (4, 3_601), (1, 3_602)]
+    return [(user, movie, 4.0, at(9, second), at(10)) for user in (310, 311) for movie, second in timed[: user - 306]]
+
+
 def _requests(rng: random.Random, movies: list[tuple], ratings: list[tuple]) -> list[tuple]:
     titles = [title for _, title, _ in movies if title]
     texts = [None, "", "  ", "???", "cold", "twin x (2020)", "pasted\n" * 400, *[titles[0]] * 12]
@@ -123,6 +131,15 @@ def _requests(rng: random.Random, movies: list[tuple], ratings: list[tuple]) ->
     return requests + rng.sample(requests, 6)
 
 
+def _list_requests(rng: random.Random, movies: list[tuple]) -> list[tuple]:
+    titles = [title for _, title, _ in movies if title]
+    lists = [None, [], [None, "", "  "], ["???"], titles, titles[4:], [titles[0], titles[0].upper(), "???", None]]
+    lists += [[title[1:] for title in rng.sample(titles, rng.randint(1, 5))] for _ in range(21)]
+    lengths = [None, 3, 100, 0, None, 2**31 - 1, None, -1]
+    requests = [(number, None, texts, lengths[number % 8], at(number)) for number, texts in enumerate(lists)]
+    return requests + requests[5:9]
+
+
 def _tags(rng: random.Random, movies: list[tuple]) -> list[tuple]:
     texts = ["slow", "Slow ", " SLOW", "twisty", "funny", "\tfunny", "İyi", "ΟΔΟΣ", "οδος", "x" * 2000, "", "  ", None]
     tags = [(rng.randrange(1, 100), rng.choice(movies)[0], rng.choice(texts), at(number * 2)) for number in range(160)]

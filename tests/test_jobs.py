@@ -52,6 +52,7 @@ SQL_JOBS = {
     profiling.title_eligibility_times: profiling_sql.ELIGIBILITY_TIMES,
     audience.corated_neighbors: audience_sql.CORATED_NEIGHBORS,
     audience.also_liked_titles: audience_sql.ALSO_LIKED,
+    audience.rated_next_titles: audience_sql.RATED_NEXT,
     content.genre_neighbors: content_sql.GENRE_NEIGHBORS,
     content.tag_neighbors: content_sql.TAG_NEIGHBORS,
     content.top_titles_by_genre: content_sql.TOP_TITLES,
@@ -71,6 +72,7 @@ BRUTE_FORCE_JOBS = [
     recommend.recommend_cosine_centered,
     recommend.recommend_from_saved_model,
     recommend.recommend_unseen_for_requests,
+    recommend.recommend_from_several_titles,
     recommend.request_seed_vectors,
     latent.svd_item_features,
     latent.feature_shape,
@@ -103,6 +105,7 @@ BRUTE_FORCE_JOBS = [
     evaluation.tune_recommender,
     evaluation.preset_agreement,
     evaluation.recommendation_exposure,
+    evaluation.replay_requests,
     maintenance.refresh_similar_titles,
     requests.stream_recommendations,
 ]

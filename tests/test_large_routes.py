@@ -11,16 +11,20 @@ from reelkin.operators import overlap
 from reelkin.plans import audience, content, latent, matching, personal, prediction, recommend, similar, stored_vectors
 from tests.brute_force import expected_on
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.made_up import at, write_tables
+from tests.made_up import at, odd_tables, write_tables
 from tests.test_jobs import SQL_JOBS, job_name
 
 TILED_JOBS = [
     recommend.recommend_from_saved_model,
+    recommend.recommend_from_several_titles,
     similar.similar_titles_cosine,
     stored_vectors.vector_knn_by_metric,
     stored_vectors.vector_knn_custom_metric,
     matching.fuzzy_title_join,
+    matching.title_match_candidates,
     matching.resolve_requests,
+    matching.unmatched_requests,
+    matching.match_cutoff_sweep,
     matching.near_duplicate_titles,
     content.hybrid_neighbors,
     personal.recommend_by_reconstruction,
@@ -40,11 +44,21 @@ def test_sparse_products_in_bands_and_slices(spark, odd_dir, tight_limits, job):
 
 
 @pytest.mark.parametrize("job", [latent.svd_item_features, prediction.rating_biases], ids=job_name)
-def test_iterations_by_joins(spark, odd_dir, configure, job):
-    configure({"spark.reelkin.broadcast_bytes": 0})
+def test_iterations_on_partitioned_blocks(spark, odd_dir, configure, job):
+    configure({"spark.reelkin.broadcast_bytes": 0, "spark.reelkin.task_entries": 120})
     assert_same_rows(job(spark, odd_dir), getattr(expected_on(odd_dir), job.__name__)())
 
 
+@pytest.mark.parametrize("iteration_bytes", [1 << 30, 0], ids=["broadcast", "partitioned"])
+def test_one_huge_rating_leaves_the_other_components_intact(spark, tmp_path, configure, iteration_bytes):
+    configure({"spark.reelkin.iteration_bytes": iteration_bytes})
+    tables = odd_tables()
+    folder = write_tables(tmp_path, tables | {"ratings": [*tables["ratings"], (16, 3, 1.7e9, None, at())]})
+    expected = list(expected_on(folder).svd_item_features())
+    assert max(value for _, component, value in expected if component == 10) > 1
+    assert_same_rows(latent.svd_item_features(spark, folder), expected, tolerance=1e-5)
+
+
 def test_partial_sums_of_many_sheets_are_added_on_executors(spark, odd_dir, configure):
     configure({"spark.reelkin.broadcast_bytes": 8_000, "spark.reelkin.task_entries": 30})
     assert_same_rows(latent.svd_item_features(spark, odd_dir), expected_on(odd_dir).svd_item_features())

@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from reelkin import EmptyModelError, ModelSettings, NoMatchError, Recommender, cli, read_published
+from reelkin import EmptyModelError, ModelSettings, NoMatchError, Recommender, cli, read_published, scratch
 from reelkin.plans.recommend import recommend_from_files
 from reelkin.sources.csv_files import read_movies, read_ratings
 from tests.compare import assert_same_rows, rows_of
@@ -95,7 +95,27 @@ def test_a_table_of_requests_is_split_into_answers_and_rejects(spark, model):
     assert_same_rows(result.rejects, [(3, "echo field", "no_match"), (4, "", "empty_text"), (5, None, "empty_text")])
 
 
+def test_a_single_call_shows_its_candidates_best_first(model):
+    expected = [("amber road", 1, OTHERS[0], 74), ("amber road", 2, SEED, 74)]
+    assert_same_rows(model.recommend_title("amber road").candidates, expected)
+    several = model.recommend_titles(["amber road", "cold orbt", "echo field"])
+    assert_same_rows(several.candidates, [*expected, ("cold orbt", 1, OTHERS[2], 69)])
+    assert_same_rows(several.answers.select("n_seeds", "title"), [(2, SEED), (2, OTHERS[1]), (2, OTHERS[3])])
+    assert rows_of(several.rejects) == [(0, "echo field", "no_match")]
+
+
+def test_the_file_job_stages_six_tables_and_releases_those_of_the_fit(spark, folder, tmp_path, monkeypatch):
+    folders, new_folder = [], scratch.new_folder
+    monkeypatch.setattr(scratch, "new_folder", lambda *given: folders.append(new_folder(*given)) or folders[-1])
+    requests = spark.createDataFrame([(1, "cold orbt")], "request_id long, query_text string")
+    assert recommend_from_files(spark, folder, requests, settings=SETTINGS, output=str(tmp_path)).count() == 4
+    paths = (scratch.hadoop_path(spark, staged) for staged in folders)
+    assert [files.exists(path) for files, path in paths] == [False] * 4 + [True] * 2
+
+
 def test_errors_are_clear(model, fit):
+    with pytest.raises(NoMatchError):
+        model.recommend_titles(["echo field", ""])
     with pytest.raises(NoMatchError):
         model.recommend_title("echo field")
     with pytest.raises(ValueError, match="unknown metric"):
@@ -127,7 +147,8 @@ def test_the_file_job_writes_its_answers_and_the_models_shape(spark, folder, tmp
 
 def test_the_command_line(spark, folder, odd_dir, tmp_path, capsys):
     cli.main(["recommend", folder, "--ratings-file", "crowd.csv", "--title", "cold orbt", "--preset", "cosine"])
-    assert capsys.readouterr().out.count("Cold Orbit (2010)") == 5
+    candidates, _, answers = capsys.readouterr().out.partition("request_id")
+    assert (candidates.count("Cold Orbit (2010)"), answers.count("Cold Orbit (2010)")) == (1, 5)
     with pytest.raises(SystemExit):
         cli.main(["recommend", folder, "--title", "cold orbt"])
     assert "no rating is left" in capsys.readouterr().err

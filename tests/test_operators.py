@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import chain
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,12 +16,15 @@ from reelkin.operators.cells import RatingMatrix, keep_supported
 from reelkin.operators.duplicates import duplicate_groups
 from reelkin.operators.embedding import Embedding
 from reelkin.operators.graph import connected_components, supported_core
+from reelkin.operators.grid import ColumnMetric
+from reelkin.operators.matching import TitleMatcher
 from reelkin.operators.neighbors import VectorIndex
-from reelkin.operators.ranking import number_within, running_totals, top_per_group
+from reelkin.operators.ranking import number_within, running_totals, top_of_any_length, top_per_group
 from reelkin.operators.tallies import report_table
 from reelkin.operators.whitening import whiten
-from reelkin.plans import matrix
-from reelkin.scratch import stage
+from reelkin.plans import matrix, stored_vectors
+from reelkin.plans.inputs import Inputs
+from reelkin.scratch import hadoop_path, release, stage, staged
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
@@ -122,6 +128,73 @@ def test_a_partitioned_search_returns_few_more_candidates_than_it_needs(spark, c
     assert len(found) <= 10 * closest.size
 
 
+@pytest.mark.parametrize("broadcast_rows", [1_000, 0], ids=["broadcast", "regions"])
+def test_seen_titles_are_masked_inside_the_search(spark, configure, broadcast_rows):
+    configure({"spark.reelkin.broadcast_rows": broadcast_rows, "spark.reelkin.tile_rows": 200})
+    vectors = dict(enumerate(np.random.default_rng(6).normal(size=(400, 3)).tolist()))
+    items = report_table(spark, list(vectors.items()), "title_id bigint, features array<double>")
+    seen = {0: range(8, 400), 1: range(400), 2: range(0), 3: range(2, 400)}
+    pairs = report_table(spark, [(user, key) for user in seen for key in seen[user]], "user_id bigint, title_id bigint")
+    users, index = items.where("title_id < 4").withColumnRenamed("title_id", "user_id"), VectorIndex(items)
+
+    def unseen(user):
+        gaps = {key: math.dist(vectors[user], vectors[key]) for key in vectors.keys() - set(seen[user])}
+        return [(user, *hit) for hit in brute_force.best(gaps, descending=False)]
+
+    assert_same_rows(index.nearest_unseen(users, "euclidean", 5, pairs), chain(*map(unseen, seen)))
+    found = index._candidates(users.withColumn("depth", F.lit(5)), resolve_metric("l2"), pairs.toDF("user_id", "item"))
+    n_tiles = 1 if broadcast_rows else 4
+    assert max(row[1] for row in found.groupBy("user_id").count().collect()) <= 5 * n_tiles
+
+
+def test_lists_of_any_length_are_ranked_without_one_window_per_list(spark):
+    rows = spark.range(6_000).selectExpr("id", "id % 3 AS shelf", "array(2, 1500, 9999)[int(id % 3)] AS n")
+    ranked = top_of_any_length(rows, ["shelf"], ["id"], F.col("n")).select("id", "rank")
+    assert_same_rows(ranked, [(key, key // 3 + 1) for key in range(6_000) if key // 3 < (2, 1500, 9999)[key % 3]])
+    assert "row_number(), 1000, Partial" in final_plan(ranked)
+
+
+@pytest.mark.parametrize("kind", ["expression", "function"])
+def test_a_callers_distance_need_not_be_symmetric(spark, odd_dir, kind):
+    def excess(x, y):
+        return F.aggregate(F.zip_with(x, y, lambda a, b: F.greatest(a - b, F.lit(0.0))), F.lit(0.0), lambda a, b: a + b)
+
+    distances = {"expression": ColumnMetric(excess), "function": lambda x, y: np.maximum(x - y, 0).sum()}
+    stored = brute_force.expected_on(odd_dir).table("embeddings")
+    usable = {key: np.array(x) for key, x in stored if len(x or []) == 64 and all(map(brute_force.is_finite, x))}
+    found = stored_vectors.vector_knn_custom_metric(spark, odd_dir, distances[kind])
+    assert_same_rows(found, brute_force.all_lists(usable, distances["function"]))
+
+
+def test_all_metrics_share_one_pass_over_the_tiles(spark, odd_dir):
+    plan = stored_vectors.vector_knn_by_metric(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInArrow") == 1
+
+
+def test_a_likely_match_does_not_depend_on_other_queries(spark, sample_dir):
+    titles = Inputs(spark, sample_dir).catalogue.titles
+    matcher, texts = TitleMatcher(titles), titles.select(F.reverse(F.lower("title")).alias("query"))
+    few = F.xxhash64("query") % 7 == 0
+    together = matcher.likely_best(texts, cutoff=1, window=1).where(few)
+    assert_same_rows(matcher.likely_best(texts.where(few), cutoff=1, window=1), rows_of(together))
+
+
+def test_stages_are_released_but_given_tables_never(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, inner = spark.read.parquet(f"{tmp_path}/given"), []
+
+    @staged
+    def doubled(rows):
+        inner.extend(stage(rows).inputFiles())
+        return rows.selectExpr("2 * id AS id")
+
+    result = doubled(given)
+    release(given)
+    assert sorted(rows_of(result)) == [(0,), (2,), (4,)] and given.count() == 3
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None) is None
+    assert inner and not any(files.exists(path) for files, path in (hadoop_path(spark, name) for name in inner))
+
+
 def test_the_support_filter_splits_a_hot_title(spark, configure):
     configure(
         {
