@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelkin.kernels.arrays import to_matrix
 from reelkin.llm.links import link_cells, name_classes
+from reelkin.llm.tables import hashed_sample
 from reelkin.llm.words import Runs
 from reelkin.scratch import stage, staged
 
@@ -98,10 +99,10 @@ def _route(nodes: DataFrame, min_cosine: float, pivot_bytes: int) -> DataFrame:
 
 
 def _draw_pivots(nodes: DataFrame, spaces: DataFrame, pivot_bytes: int) -> dict[int, np.ndarray]:
-    """Unit pivots by vector length: the vectors of least hash, as many as are wanted and fit the bound."""
+    """Unit pivots by vector length: a sample of as many vectors as are wanted and fit the bound."""
     wanted, widest = spaces.agg(F.max("n_pivots"), F.max("width")).first()
     count = min(wanted, pivot_bytes // (8 * widest)) if wanted else 0
-    drawn = [row.embedding for row in nodes.select("embedding").orderBy(F.xxhash64("embedding")).take(count)]
+    drawn = [row.embedding for row in hashed_sample(nodes, "embedding", count).collect()]
     return {width: _unit(np.array([one for one in drawn if len(one) == width])) for width in set(map(len, drawn))}
 
 

@@ -48,6 +48,11 @@ ENTITY_DETECTORS = (
     Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(9, 15), hint="+"),
 )
+# Numbers that stand side by side run together into one failing match above. These find them by their usual shapes.
+CROWDED_DETECTORS = (
+    Detector("card", r"[0-9](?<![0-9]{2})(?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])", _is_card_number),
+    Detector("phone", r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])", hint="+"),
+)
 
 
 @dataclass(frozen=True)
@@ -117,30 +122,44 @@ def _spans_by_text(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return holders.join(terms, "digest", "left").select("digest", spans.alias("spans"))
 
 
-def _disclosing_terms(texts: DataFrame, holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """``(digest, term, kind)`` for the terms that disclose too much of an entity of their text."""
+def _mentions(holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """``(digest, copies, entity, entity_rows)`` for the entities that enough texts hold.
+
+    Entities that occur in just the same texts have the same statistics and become one ``entity``. A list of a
+    thousand addresses thus meets its text's terms once, not a thousand times.
+    """
 
     def values(wide: Column) -> Column:
         return F.transform("entities", lambda span: F.lower(cut(wide, span["start"], span["end"])))
 
-    entity = F.explode(F.array_distinct(let(widen(F.col("text")), values)))
-    mentions = holders.select("digest", entity.alias("entity"), "copies")
-    support = F.sum("copies").alias("rows"), F.count("*").alias("texts")
-    supported = F.col("texts") >= policy.min_texts
-    entities = mentions.groupBy("entity").agg(*support).where(supported).selectExpr("entity", "rows AS entity_rows")
-    mentions = stage(mentions.join(stage(entities), "entity"))
+    value = F.explode(F.array_distinct(let(widen(F.col("text")), values)))
+    mentions = holders.select("digest", "copies", value.alias("value"))
+    entity = F.bit_xor(F.xxhash64("digest")).alias("entity")
+    entities = mentions.groupBy("value").agg(entity, F.sum("copies").alias("entity_rows"), F.count("*").alias("texts"))
+    supported = stage(entities.where(F.col("texts") >= policy.min_texts))
+    return stage(mentions.join(supported, "value").select("digest", "copies", "entity", "entity_rows").distinct())
+
+
+def _disclosing_terms(texts: DataFrame, holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """``(digest, term, kind)`` for the terms that disclose too much of an entity of their text."""
+    information = F.log(texts.count() / F.col("entity_rows"))
+
+    def discloses(shared_rows: str) -> Column:
+        mutual_information = information + F.log(F.col(shared_rows) / F.col("term_rows"))
+        return (information > 0) & (mutual_information >= policy.max_disclosure * information)
 
-    vocabulary = holders.join(mentions, "digest", "left_semi").select("digest", _terms_and_stems())
-    pairs = stage(vocabulary).join(mentions, "digest")
-    together = pairs.groupBy("entity", "entity_rows", "term").agg(*support).where(supported)
     # A term in fewer rows than min_texts can be in no supported pair.
     frequencies = texts.select(_terms_and_stems()).groupBy("term").agg(F.count("*").alias("term_rows"))
     frequencies = stage(frequencies.where(F.col("term_rows") >= policy.min_texts))
+    mentions = _mentions(holders, policy)
+    vocabulary = holders.join(mentions, "digest", "left_semi").select("digest", _terms_and_stems())
 
-    information = F.log(texts.count() / F.col("entity_rows"))
-    mutual_information = information + F.log(F.col("rows") / F.col("term_rows"))
-    discloses = (information > 0) & (mutual_information >= policy.max_disclosure * information)
-    risky = stage(together.join(frequencies, "term").where(discloses).select("entity", "term"))
+    # Most terms are too common to disclose an entity even if every row of that entity held them.
+    pairs = stage(vocabulary.join(frequencies, "term").join(mentions, "digest").where(discloses("entity_rows")))
+    together = pairs.groupBy("entity", "entity_rows", "term", "term_rows").agg(
+        F.sum("copies").alias("shared_rows"), F.count("*").alias("texts")
+    )
+    risky = stage(together.where((F.col("texts") >= policy.min_texts) & discloses("shared_rows")))
 
     found = stage(pairs.join(risky, ["entity", "term"]).select("digest", "term").distinct())
     risky_stems = found.select("digest", F.col("term").alias("stem"), F.lit(True).alias("stem_is_risky"))

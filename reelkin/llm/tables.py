@@ -44,6 +44,15 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if fits else keys
 
 
+def hashed_sample(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """At most ``size`` distinct values of a column, chosen by hash.
+
+    A filter first leaves about twice as many, so what reaches the final task does not grow with the table.
+    """
+    draw, every = F.xxhash64(column), max(1, rows.count() // (2 * size + 1))
+    return rows.select(column).where(draw % every == 0).dropna().distinct().orderBy(draw).limit(size)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few given rows as a table that lives in the plan, so that reading it starts no Python worker."""
     records = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

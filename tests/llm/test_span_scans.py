@@ -142,6 +142,12 @@ def test_sanitising_generalises_removes_and_leaves_clean_texts_alone(spark, biog
     assert_same_rows(cleaned.select("doc_id", "text"), [(key, rewritten(text)) for key, text in rows])
 
 
+def test_two_versions_of_a_long_address_list(spark, biographies):
+    listed = " ".join(f"nick{number} user{number}@example.net" for number in range(8_000))
+    found = find_personal_data(table(spark, [*enumerate(biographies), (-1, listed), (-2, f"{listed} and more")]))
+    assert Counter(span[0] for span in spans_by_id(found)[-1]) == {"email": 8_000, "removed": 8_000}
+
+
 def test_empty_tables(spark):
     nothing = table(spark, [])
     assert find_personal_data(nothing).isEmpty()
