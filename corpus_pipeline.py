@@ -15,7 +15,7 @@ from reelkin.llm.jaccard_join import drop_near_duplicates
 from reelkin.llm.jobs import PACKING, tokenizer_file
 from reelkin.llm.language_id import LanguageIdentifier
 from reelkin.llm.packing import pack_documents
-from reelkin.llm.personal_data import sanitise
+from reelkin.llm.personal_data import CROWDED_DETECTORS, ENTITY_DETECTORS, DisclosurePolicy, sanitise
 from reelkin.llm.tables import read_corpus_table
 from reelkin.scratch import release, staged
 
@@ -43,7 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rewrite personal data and the terms that disclose it, and count ``n_chars`` anew. All rows stay."""
-    return sanitise(docs).withColumn("n_chars", F.length("text").cast("long"))
+    policy = DisclosurePolicy(detectors=ENTITY_DETECTORS + CROWDED_DETECTORS)
+    return sanitise(docs, policy).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
