@@ -1,4 +1,4 @@
-"""The stages' decisions reach the packed output. The texts and the address in them are made up."""
+"""The stages' decisions reach the packed output. The texts and the personal data in them are made up."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from tests.llm.made_up import edited, prose, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(random.Random(0), 30)
+CONTACT = "ann@example.org +1 (555) 555-0100 4111111111111111"
 
 
 @pytest.fixture
@@ -31,7 +32,7 @@ def test_packed_text_is_what_all_stages_left(spark, folder):
     extra, letter = prose(rng, 80), prose(rng, 80)
     rows = [(key, text, languages[key], None, None) for key, text in clean.items()]
     unlabelled = {100: None, 101: "", 102: "1 2 3", 103: clean[0], 104: edited(rng, clean[1], 1), None: extra}
-    unlabelled |= {105: f"{prose(rng, 200)} {ITEM}", 106: f"{letter} ann@example.org"}
+    unlabelled |= {105: f"{prose(rng, 200)} {ITEM}", 106: f"{letter} {CONTACT}"}
     rows += [rows[2], *((key, text, None, "web", 0) for key, text in unlabelled.items())]
     table(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
 
@@ -39,7 +40,7 @@ def test_packed_text_is_what_all_stages_left(spark, folder):
     for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
         packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     texts = {key: tokenizer.decode(ids[:-1]) for key, ids in packed.items()}
-    assert texts == clean | {None: extra, 106: f"{letter} [EMAIL]"}
+    assert texts == clean | {None: extra, 106: f"{letter} [EMAIL] [PHONE] [CARD]"}
 
 
 def test_every_stage_takes_an_empty_table_and_keeps_its_columns(spark, folder):
