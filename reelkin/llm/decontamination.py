@@ -20,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -231,12 +232,14 @@ def _with_matches(rows: DataFrame, benchmark: DataFrame, search: WindowSearch) -
 
 
 def _matches(items: DataFrame, search: WindowSearch) -> Column:
-    index = items.sparkSession.sparkContext.broadcast(_ItemIndex(items.toArrow(), search))
+    # Pickled with its classes, so that executors need no copy of this package.
+    pickled = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_ItemIndex(items.toArrow(), search)))
     id_type = items.schema["item_id"].dataType.simpleString()
 
     @F.arrow_udf(f"array<struct<item_id: {id_type}, first_word: int, distance: int, similarity: double>>")
     def search_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = cloudpickle.loads(pickled.value)
         for texts in batches:
-            yield from (index.value.matches(texts[part]) for part in text_slices(texts))
+            yield from (index.matches(texts[part]) for part in text_slices(texts))
 
     return search_windows(F.col("text"))
