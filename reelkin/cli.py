@@ -80,10 +80,14 @@ def _parser() -> argparse.ArgumentParser:
 def _recommend(arguments: argparse.Namespace) -> None:
     spark, preset = build_session(), PRESETS[arguments.preset]
     output, typed = output_folder(spark, arguments.output), arguments.title
+    if typed:
+        wanted = typed[0] if len(typed) == 1 else typed
+    else:
+        wanted = spark.read.parquet(arguments.requests)
     answers = recommend_from_files(
         spark,
         arguments.folder,
-        spark.read.parquet(arguments.requests) if arguments.requests else typed if len(typed) > 1 else typed[0],
+        wanted,
         movies_file=arguments.movies_file,
         ratings_file=arguments.ratings_file,
         top_n=arguments.top_n,

@@ -52,7 +52,8 @@ class Recommendations:
 
     def publish(self, folder: str, **others: DataFrame) -> DataFrame:
         """Write ``recommendations``, ``rejects``, any ``candidates`` and other tables; return the stored answers."""
-        others |= {"candidates": self.candidates} if self.candidates else {}
+        if self.candidates is not None:
+            others["candidates"] = self.candidates
         return publish_all(folder, recommendations=self.answers, rejects=self.rejects, **others)["recommendations"]
 
 

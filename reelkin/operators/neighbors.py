@@ -86,9 +86,10 @@ class VectorIndex:
         """Query columns, ``item`` and ``cost`` for at least each query's ``depth`` cheapest unseen items."""
         search = [*self._point, "depth"]
         names = [name for name in queries.columns if name not in search]
-        queries, owner = _in_doubles(queries).where(F.col("depth") > 0), seen.drop("item").columns if seen else []
+        queries = _in_doubles(queries).where(F.col("depth") > 0)
+        owner = [] if seen is None else seen.drop("item").columns
         if self._copy is not None:
-            if seen:
+            if seen is not None:
                 lists = seen.join(self._items, "item", "left_semi").groupBy(owner).agg(_seen_list())
                 queries = queries.join(lists, owner, "left")
             schema = f"{column_types(queries, names)}, {_HIT_COLUMNS}"
@@ -97,7 +98,7 @@ class VectorIndex:
             # Equal queries become one probe. They are joined by value, so staging fixes their last bits.
             queries, search = stage(queries), [*search, *owner]
             probes = stage(queries.select(search).distinct().withColumn("probe", F.monotonically_increasing_id()))
-            seen = seen and seen.join(probes, owner).select("probe", "item")
+            seen = None if seen is None else seen.join(probes, owner).select("probe", "item")
             hits = queries.join(probes, search).join(self._search_regions(probes.drop(*owner), metric, seen), "probe")
         return hits.select(*names, "item", "cost")
 
@@ -108,7 +109,7 @@ class VectorIndex:
                 self._regions[space] = Regions.of(self._items, metric)
         regions, tile_rows = self._regions[space], Limits.of(probes.sparkSession).tile_rows
         items, deepest = regions.items, probes.agg(F.max("depth")).first()[0] or 0
-        if seen:
+        if seen is not None:
             seen = stage(seen.join(items, "item").groupBy("probe", "block").agg(_seen_list()))
         elif regions.largest > tile_rows and deepest <= MAP_SIDE_RANK:
             # No cut can split copies of one vector, but no list needs more of them than it is long.
@@ -116,7 +117,7 @@ class VectorIndex:
 
         def search(visits: DataFrame) -> DataFrame:
             compare, schema = _tile_search(metric, ["probe", "depth"]), f"probe bigint, depth bigint, {_HIT_COLUMNS}"
-            visits = visits.join(seen, ["probe", "block"], "left") if seen else visits
+            visits = visits if seen is None else visits.join(seen, ["probe", "block"], "left")
             return stage(compare_in_tiles(visits, items, compare, schema, tile_rows))
 
         visited = regions.first_visits(probes, metric)

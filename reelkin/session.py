@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The ids of answered requests are kept for good, so they belong on disk rather than on the heap.
+    # Streams keep their state for good, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
