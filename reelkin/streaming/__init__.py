@@ -3,6 +3,6 @@
 Each takes ``(spark, data_dir, output, files_per_batch)``, works through the files that have arrived
 and returns its result so far. Run again with the same ``output``, it resumes where it stopped.
 
-Every event counts however late it comes, so no watermark could ever release state. What a job must
-remember about ratings is therefore kept in stored tables, not in the executors' state stores.
+Every event counts however late it comes, so no watermark could ever release state. Keep it on disk, with the
+RocksDB provider that :func:`reelkin.session.build_session` sets.
 """
