@@ -25,29 +25,34 @@ from reelkin.scratch import release, stage
 # Arrays by name. Keys are a matrix with one row per word of the key and one column per record.
 Arrays = Mapping[str, np.ndarray]
 
-# An array's type code, its number of rows (0 for a vector) and its length.
-_HEADER = "<cBq"
+# An array's type code, its number of rows (0 for a vector), its length and its least value.
+_HEADER = "<cBqq"
 
 
 def pack(array: np.ndarray) -> bytes:
-    """An array as compressed bytes. Integers are narrowed, and their bytes grouped by significance."""
-    rows = np.atleast_2d(array)
-    if array.dtype.kind == "i" and array.min(initial=0) >= 0:
-        rows = rows.astype(np.min_scalar_type(array.max(initial=0)))
-    content = np.ascontiguousarray(rows).view(np.uint8).reshape(*rows.shape, rows.itemsize)
-    content = content if rows.dtype.kind == "f" else content.transpose(0, 2, 1)
-    header = struct.pack(_HEADER, rows.dtype.char.encode(), len(rows) * (array.ndim - 1), rows.shape[1])
-    return header + zstandard.compress(content.tobytes(), 1)
+    """An array as compressed bytes. Integers count from their least, with their bytes grouped by significance."""
+    least, content = 0, array.tobytes() if array.dtype.kind == "f" else b""
+    if array.size and array.dtype.kind != "f":
+        least = int(array.min())
+        excess = np.subtract(array, least, dtype=np.int64).view(np.uint64)
+        shifts = range(0, int(excess.max()).bit_length(), 8)
+        content = b"".join((excess >> shift).astype(np.uint8).tobytes() for shift in shifts)
+    width = len(array) if array.ndim > 1 else 0
+    return struct.pack(_HEADER, array.dtype.char.encode(), width, array.shape[-1], least) + zstandard.compress(content, 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The inverse of :func:`pack`, with integers as 64-bit ones."""
-    code, width, length = struct.unpack_from(_HEADER, packed)
-    kind, content = np.dtype(code), np.frombuffer(zstandard.decompress(packed[struct.calcsize(_HEADER) :]), np.uint8)
-    if kind.kind != "f":
-        content = np.stack(list(content.reshape(max(width, 1), kind.itemsize, length).swapaxes(0, 1)), axis=-1)
-    array = content.view(kind).reshape((width, length) if width else length)
-    return array.astype(np.int64) if kind.kind == "u" else array
+    """The inverse of :func:`pack`."""
+    code, width, length, least = struct.unpack_from(_HEADER, packed)
+    shape, content = (width, length) if width else (length,), zstandard.decompress(packed[struct.calcsize(_HEADER) :])
+    if np.dtype(code).kind == "f" or not length:
+        return np.frombuffer(content, code).reshape(shape)
+    array = np.zeros(shape, np.int64)
+    for plane in np.frombuffer(content, np.uint8).reshape(-1, *shape)[::-1]:
+        array <<= 8
+        array |= plane
+    array += least
+    return array.astype(code, copy=False)
 
 
 def packed_row(arrays: Arrays) -> dict[str, pa.Array]:
@@ -56,7 +61,7 @@ def packed_row(arrays: Arrays) -> dict[str, pa.Array]:
 
 
 class Unpacked(dict):
-    """The arrays in some rows, laid end to end. Each is unpacked when it is first asked for."""
+    """The arrays in some rows of one block, laid end to end. Each is unpacked when it is first asked for."""
 
     def __init__(self, rows: pa.Table | pa.RecordBatch) -> None:
         super().__init__()
@@ -65,14 +70,38 @@ class Unpacked(dict):
     def __missing__(self, name: str) -> np.ndarray:
         return self.setdefault(name, np.concatenate([unpack(cell.as_py()) for cell in self.rows[name]], axis=-1))
 
+    @property
+    def number(self) -> int:
+        """The block's number."""
+        return self.rows["block"][0].as_py()
+
+
+@dataclass(frozen=True)
+class Change:
+    """What happens to each block: ``step`` returns the arrays ``sets``, and the arrays ``drops`` go."""
+
+    step: Callable[..., Arrays]
+    sets: Sequence[str]
+    drops: Sequence[str] = ()
+
+    def schema(self, rows: DataFrame) -> str:
+        """The schema of changed rows."""
+        return f"{rows.drop(*self.sets, *self.drops).schema.toDDL()}, {_binary_columns(self.sets)}"
+
+    def row(self, block: Unpacked, *found: Arrays) -> dict:
+        """The columns of a changed row."""
+        arrays, gone = self.step(block, *found), {*self.sets, *self.drops}
+        kept = {name: block.rows[name] for name in block.rows.column_names if name not in gone}
+        return kept | packed_row({name: arrays[name] for name in self.sets})
+
 
 @dataclass(frozen=True)
 class Blocks:
-    """A staged table of about ``size`` full blocks. One block sends to at most about ``fan_out`` others at a time."""
+    """A staged table of about ``size`` full blocks, none of which sends to more than ``fan_out`` others at once."""
 
     rows: DataFrame
     size: int
-    fan_out: int = 256
+    fan_out: int
 
     def to_rows(self, step: Callable[[Unpacked], Mapping], schema: str) -> DataFrame:
         """Ordinary rows, from the columns that ``step`` makes of each block."""
@@ -82,18 +111,18 @@ class Blocks:
 
         return self.rows.mapInArrow(run, schema)
 
-    def update(self, step: Callable[[Arrays], Arrays], updated: Sequence[str], dropped: Sequence[str] = ()) -> Blocks:
-        """These blocks, with the arrays ``updated`` set by ``step(block)`` and those ``dropped`` gone."""
-        rewrite, schema = self._rewriting(updated, dropped)
-        return replace(self, rows=stage(self.to_rows(lambda block: rewrite(block, step(block)), schema)))
+    def update(self, change: Change) -> Blocks:
+        """These blocks after ``change.step(block)``."""
+        return replace(self, rows=stage(self.to_rows(change.row, change.schema(self.rows))))
 
     def sum_by_key(self, records: Callable[[Arrays], Arrays], names: Sequence[str]) -> Blocks:
         """A keyed table: the sorted distinct ``keys`` of all blocks' records, with the sums of the named arrays."""
         size = self.size
 
         def add_up(arrays: Arrays) -> Arrays:
-            keys, inverse = _distinct(arrays["keys"])
-            return {"keys": keys, **{name: np.bincount(inverse, arrays[name]).astype(arrays[name].dtype) for name in names}}
+            keys, places = _distinct(arrays["keys"])
+            sums = {name: np.bincount(places, arrays[name]).astype(arrays[name].dtype) for name in names}
+            return {"keys": keys, **sums}
 
         def address(block: Arrays) -> Arrays:
             sums = add_up(records(block))
@@ -102,75 +131,53 @@ class Blocks:
         def merge(bundles: pa.Table) -> pa.Table:
             return pa.table({"block": bundles["block"][:1], **packed_row(add_up(Unpacked(bundles)))})
 
-        sent = self._send(address, ["keys", *names], size)
-        return replace(self, rows=stage(sent.groupBy("block").applyInArrow(merge, _schema(["keys", *names]))))
+        sent = self._send(address, ["keys", *names], size).groupBy("block")
+        return replace(self, rows=stage(sent.applyInArrow(merge, f"block long, keys binary, {_binary_columns(names)}")))
 
     def look_up(
-        self,
-        keys_of: Callable[[Arrays], np.ndarray],
-        table: Blocks,
-        names: Sequence[str],
-        update: Callable[[Arrays, Arrays], Arrays],
-        updated: Sequence[str],
-        dropped: Sequence[str] = (),
+        self, keys_of: Callable[[Arrays], np.ndarray], table: Blocks, names: Sequence[str], change: Change
     ) -> Blocks:
-        """These blocks, with the arrays ``updated`` set by ``update(block, found)`` and those ``dropped`` gone.
+        """These blocks after ``change.step(block, found)``.
 
-        ``found`` holds the keyed table's arrays ``names`` for each of ``keys_of(block)``, or 0 where it lacks the key.
-        Answers come back in the order asked, so they travel without their keys.
+        ``found`` holds the keyed table's arrays ``names`` for each of ``keys_of(block)``, or 0 for a key that it
+        lacks. Answers come back in the order asked, so they travel without their keys.
         """
-        size = table.size
+        size, back = table.size, _Route(["sender", *names], table.size, self.size, self.fan_out)
 
         def ask(block: Unpacked) -> Arrays:
             keys = _distinct(keys_of(block))[0]
-            return {"keys": keys, "sender": np.full(keys.shape[1], block.rows["block"][0].as_py()), "to": _block_of(keys, size)}
-
-        route = _Route(["sender", *names], size, self.size, self.fan_out)
+            return {"keys": keys, "sender": np.full(keys.shape[1], block.number), "to": _block_of(keys, size)}
 
         def answer(bundles: pa.Table, held: pa.Table) -> pa.Table:
             if not (len(bundles) and len(held)):
-                return route.no_bundles()
-            number, asked = bundles["block"][0].as_py(), Unpacked(bundles)
+                return back.no_bundles()
+            asked = Unpacked(bundles)
             found = _find(Unpacked(held), asked["keys"], names)
-            return route.split({**found, "sender": np.full(len(asked["sender"]), number), "to": asked["sender"]}, 0, number)
-
-        rewrite, schema = self._rewriting(updated, dropped)
+            addresses = {"sender": np.full_like(asked["sender"], asked.number), "to": asked["sender"]}
+            return back.split(found | addresses, 0, asked.number)
 
         def absorb(own: pa.Table, bundles: pa.Table) -> pa.Table:
-            block, answers = Unpacked(own), Unpacked(bundles)
-            keys, inverse = _distinct(keys_of(block))
-            asked = _block_of(keys, size)
-            found = {name: np.zeros(len(asked), answers[name].dtype if len(bundles) else np.int64) for name in names}
-            if len(bundles):
-                answered = np.flatnonzero(np.bincount(answers["sender"], minlength=size)[asked])
-                places, arrivals = answered[_stable_order(asked[answered])], _stable_order(answers["sender"])
-                for name in names:
-                    found[name][places] = answers[name][arrivals]
-            return pa.table(rewrite(block, update(block, {name: values[inverse] for name, values in found.items()})))
+            block = Unpacked(own)
+            keys, places = _distinct(keys_of(block))
+            found = _in_asked_order(Unpacked(bundles), _block_of(keys, size), names)
+            return pa.table(change.row(block, {name: values[places] for name, values in found.items()}))
 
+        # Fresh column identities let a table be co-grouped with what was made of it.
+        held = table.rows.select("block", "keys", *names).toDF("block", "keys", *names).groupBy("block")
         questions = self._send(ask, ["keys", "sender"], size).groupBy("block")
-        held = _renewed(table.rows.select("block", "keys", *names)).groupBy("block")
-        answers = stage(route.relay(questions.cogroup(held).applyInArrow(answer, route.schema)))
-        result = stage(self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(absorb, schema))
+        answers = stage(back.relay(questions.cogroup(held).applyInArrow(answer, back.schema)))
+        both = self.rows.groupBy("block").cogroup(answers.groupBy("block"))
+        result = stage(both.applyInArrow(absorb, change.schema(self.rows)))
         release(answers)
         return replace(self, rows=result)
 
-    def _rewriting(self, updated: Sequence[str], dropped: Sequence[str]) -> tuple[Callable[[Unpacked, Arrays], dict], str]:
-        """A function that gives a block's row with new arrays, and the schema of such rows."""
-        kept = [name for name in self.rows.columns if name not in (*updated, *dropped)]
-
-        def rewrite(block: Unpacked, arrays: Arrays) -> dict:
-            return {name: block.rows[name] for name in kept} | packed_row({name: arrays[name] for name in updated})
-
-        return rewrite, ", ".join([self.rows.select(kept).schema.toDDL(), *(f"`{name}` binary" for name in updated)])
-
     def _send(self, address: Callable[[Unpacked], Arrays], names: Sequence[str], n_receivers: int) -> DataFrame:
-        """Bundles of the records that ``address`` makes of each block, under the ``block`` that their ``to`` names."""
+        """Bundles of the records that ``address`` makes of each block, under the ``block`` that ``to`` names."""
         route = _Route(names, self.size, n_receivers, self.fan_out)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _each_block(batches):
-                yield from route.split(address(block), 0, block.rows["block"][0].as_py()).to_batches()
+                yield from route.split(address(block), 0, block.number).to_batches()
 
         return route.relay(self.rows.mapInArrow(run, route.schema))
 
@@ -187,24 +194,22 @@ class _Route:
         self.names, self.n_senders, self.n_receivers, self.spans = ["to", *names], n_senders, n_receivers, [1]
         while self.spans[0] * fan_out < n_receivers:
             self.spans.insert(0, self.spans[0] * fan_out)
-        self.schema = f"lane long, {_schema(self.names)}"
+        self.schema = f"lane long, block long, {_binary_columns(self.names)}"
 
     def no_bundles(self) -> pa.Table:
         """A table of bundles without any."""
-        return pa.schema([("lane", pa.int64()), ("block", pa.int64()), *((name, pa.binary()) for name in self.names)]).empty_table()
+        return pa.schema({"lane": pa.int64(), "block": pa.int64()} | dict.fromkeys(self.names, "binary")).empty_table()
 
     def split(self, records: Arrays, hop: int, origin: int) -> pa.Table:
         """One bundle per next stop. Records for one receiver keep their order."""
-        span, lane = self.spans[hop], 0
-        stops = records["to"]
+        span, stops, lane = self.spans[hop], records["to"], 0
         if span > 1:
             stops = _block_of(stops[None], self.n_receivers) // span
-            lane = int(_block_of(np.array([[origin]]), math.ceil(span * self.n_senders / self.n_receivers))[0])
-        order = _stable_order(stops)
-        bundles = [
-            {"lane": lane, "block": stops[part[0]], **{name: pack(records[name].take(part, axis=-1)) for name in self.names}}
-            for part in np.split(order, run_starts(stops[order]))[1:]
-        ]
+            lane = _block_of(np.array([[origin]]), math.ceil(span * self.n_senders / self.n_receivers))[0]
+        order, bundles = _stable_order(stops), []
+        for part in np.split(order, run_starts(stops[order]))[1:]:
+            arrays = {name: pack(records[name].take(part, axis=-1)) for name in self.names}
+            bundles.append({"lane": lane, "block": stops[part[0]], **arrays})
         return pa.Table.from_pylist(bundles, self.no_bundles().schema)
 
     def relay(self, bundles: DataFrame) -> DataFrame:
@@ -217,13 +222,8 @@ class _Route:
         return lambda bundles: self.split(Unpacked(bundles), hop, bundles["lane"][0].as_py())
 
 
-def _schema(names: Sequence[str]) -> str:
-    return ", ".join(["block long", *(f"`{name}` binary" for name in names)])
-
-
-def _renewed(rows: DataFrame) -> DataFrame:
-    """The same rows under new column identities, so that a table can be co-grouped with what was made of it."""
-    return rows.toDF(*rows.columns)
+def _binary_columns(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` binary" for name in names)
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Unpacked]:
@@ -238,32 +238,48 @@ def _block_of(keys: np.ndarray, n_blocks: int) -> np.ndarray:
 
 
 def _stable_order(numbers: np.ndarray) -> np.ndarray:
-    """A stable sort of non-negative integers; narrow ones are sorted by radix."""
-    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
-
-
-def _codes(keys: np.ndarray) -> np.ndarray:
-    """One integer per key that sorts as the keys do. Where the next word would not fit, ranks make room."""
-    codes = keys[0]
-    for words in keys[1:]:
-        base = int(words.max(initial=0)) + 1
-        if (int(codes.max(initial=0)) + 1) * base >= 1 << 63:
-            codes = np.unique(codes, return_inverse=True)[1]
-        codes = codes * base + words
-    return codes
+    """A stable order of integers. Where a number and its position fit one word, a plain sort gives it far faster."""
+    bits = len(numbers).bit_length()
+    if numbers.min(initial=0) < 0 or numbers.max(initial=0) >> (63 - bits):
+        return np.argsort(numbers, kind="stable")
+    return np.sort(numbers << bits | np.arange(len(numbers))) & ((1 << bits) - 1)
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys, and each key's place among them."""
-    codes, inverse = np.unique(_codes(keys), return_inverse=True)
-    examples = np.empty(len(codes), np.int64)
-    examples[inverse] = np.arange(len(inverse))
-    return keys.take(examples, axis=1), inverse
+    order = _stable_order(keys[-1])
+    for words in keys[-2::-1]:
+        order = order[_stable_order(words[order])]
+    ordered, places = keys.take(order, axis=1), np.empty_like(order)
+    fresh = np.r_[True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)][: len(order)]
+    places[order] = np.cumsum(fresh) - 1
+    return ordered.compress(fresh, axis=1), places
+
 
+def _find(held: Arrays, keys: np.ndarray, names: Sequence[str]) -> dict[str, np.ndarray]:
+    """A keyed block's values for some keys, with 0 for those that it lacks.
 
-def _find(held: Arrays, keys: np.ndarray, names: Sequence[str]) -> Arrays:
-    """A keyed block's values for some keys, with 0 for those that it lacks."""
-    known, asked = np.split(_codes(np.hstack([held["keys"], keys])), [held["keys"].shape[1]])
+    Keys become single numbers word by word. When a number would overflow, its rank among the block's stands in.
+    """
+    known, asked = held["keys"][0], keys[0]
+    for ours, theirs in zip(held["keys"][1:], keys[1:]):
+        base = int(max(ours.max(), theirs.max())) + 1
+        if (int(max(known[-1], asked.max())) + 1) * base >> 63:
+            ranks = np.cumsum(np.diff(known, prepend=known[0]) > 0)
+            known, asked = ranks, ranks.take(np.searchsorted(known, asked), mode="clip")
+        known, asked = known * base + ours, asked * base + theirs
     places = np.minimum(np.searchsorted(known, asked), len(known) - 1)
-    present = known[places] == asked
+    present = (held["keys"].take(places, axis=1) == keys).all(axis=0)
     return {name: np.where(present, held[name][places], 0) for name in names}
+
+
+def _in_asked_order(answers: Unpacked, asked_of: np.ndarray, names: Sequence[str]) -> Arrays:
+    """The answers to questions that were asked of the given blocks. A block without any key sends none."""
+    if not len(answers.rows):
+        return dict.fromkeys(names, np.zeros_like(asked_of))
+    answered = np.flatnonzero(np.isin(asked_of, answers["sender"][run_starts(answers["sender"])]))
+    places, arrivals = answered[_stable_order(asked_of[answered])], _stable_order(answers["sender"])
+    found = {name: np.zeros(len(asked_of), answers[name].dtype) for name in names}
+    for name in names:
+        found[name][places] = answers[name][arrivals]
+    return found

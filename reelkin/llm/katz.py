@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.blocks import Arrays, Blocks, Unpacked, packed_row
+from reelkin.llm.blocks import Arrays, Blocks, Change, Unpacked, packed_row
 from reelkin.llm.tables import text_or_empty
 from reelkin.llm.words import Runs, hash_words, index_words, small_batches
 from reelkin.operators.ranking import number_rows
@@ -37,7 +37,7 @@ _START, _FIRST_WORD = 1, 2
 # The token that ends a text. No word can be spelled so.
 _END = "\n"
 _BYTES_PER_TOKEN = 6
-_RESULTS = ["n_tokens", "n_known", "unigram_score", "score"]
+_SCORES = ["n_known", "unigram_score", "score"]
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,12 @@ class KatzModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, order: int = 3, max_discounted: int = 5, block_tokens: int = 1 << 20, fan_out: int = 256
+        cls,
+        documents: DataFrame,
+        order: int = 3,
+        max_discounted: int = 5,
+        block_tokens: int = 1 << 20,
+        fan_out: int = 256,
     ) -> KatzModel:
         """Count all n-grams of up to ``order`` tokens in every row's ``text``; null is empty, and repeats count.
 
@@ -72,10 +77,11 @@ class KatzModel:
             raise ValueError(f"order must be at least 1 and fan_out at least 2, got {order} and {fan_out}")
         texts = _tokenized(documents.select(F.lit(0).alias("doc_id"), "text"), block_tokens, fan_out)
         vocabulary = replace(texts, rows=_numbered_words(texts))
-        encoded = texts.look_up(_word_keys, vocabulary, ["id"], _as_ids, ["tokens"], ["words"])
+        encoded = texts.look_up(_word_keys, vocabulary, ["id"], Change(_as_ids, ["tokens"], ["words"]))
         release(texts.rows)
-        counts = {1: vocabulary.sum_by_key(lambda words: {"keys": words["id"][None], "count": words["count"]}, ["count"])}
-        counts |= {length: encoded.sum_by_key(partial(_occurrences, length), ["count"]) for length in range(2, order + 1)}
+        counts = {1: vocabulary.sum_by_key(_word_counts, ["count"])}
+        for length in range(2, order + 1):
+            counts[length] = encoded.sum_by_key(partial(_occurrences, length), ["count"])
         release(encoded.rows)
 
         spectra = {length: _spectrum(table, max_discounted) for length, table in counts.items()}
@@ -97,76 +103,66 @@ class KatzModel:
         """``(doc_id, n_tokens, n_known, unigram_score, score)`` for each row of ``documents(doc_id, text)``.
 
         ``score`` is the log10 probability of the whole text with its end, and ``unigram_score`` that under add-one
-        word counts, for comparison. ``n_known`` counts the tokens seen in training. A null text is empty, and a model
-        of no text gives 0. Rows are scored one by one, so null and repeated ids pass through. Other columns are ignored.
+        word counts, for comparison. ``n_known`` counts the tokens seen in training. A null text is empty, and a
+        model of no text gives 0. Rows are scored one by one, so null and repeated ids pass through. Other columns
+        are ignored.
         """
-        texts = _tokenized(documents.select("doc_id", "text"), self.block_tokens, self.vocabulary.fan_out)
-        start = partial(_start_scores, self.n_tokens + self.n_words + 1)
-        opened = texts.look_up(_word_keys, self.vocabulary, ["id", "count"], start, ["tokens", "open", *_RESULTS[1:]], ["words"])
+        documents = documents.select("doc_id", "text")
+        texts = _tokenized(documents, self.block_tokens, self.vocabulary.fan_out)
+        start = Change(partial(_start, self.n_tokens + self.n_words + 1), ["tokens", "open", *_SCORES], ["words"])
+        opened = texts.look_up(_word_keys, self.vocabulary, ["id", "count"], start)
         release(texts.rows)
 
         def results(block: Unpacked) -> dict:
-            return {"doc_id": pc.list_flatten(block.rows["doc_ids"]), **{name: block[name] for name in _RESULTS}}
+            ids = pc.list_flatten(block.rows["doc_ids"])
+            return {"doc_id": ids} | {name: block[name] for name in ["n_tokens", *_SCORES]}
 
-        id_type = documents.select("doc_id").schema[0].dataType.simpleString()
-        schema = f"doc_id {id_type}, n_tokens long, n_known long, unigram_score double, score double"
+        columns = "n_tokens long, n_known long, unigram_score double, score double"
+        schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, {columns}"
         return self._back_off(opened, max(self.counts)).to_rows(results, schema)
 
     def _back_off(self, texts: Blocks, length: int) -> Blocks:
         """Settle the ``open`` tokens whose n-gram of this length was seen, and pass the others down a length."""
-        grams = partial(_open_grams, length)
+        counts, discounted, open_grams = self.counts[length], self.discounted[length], partial(_grams, length, "open")
         if length == 1:
-            unknown = (self.unknown_mass or 1) / (self.n_words + 1)
-            settle = partial(_settle_words, self.discounted[1], unknown, self.word_total)
-            return texts.look_up(grams, self.counts[1], ["count"], settle, ["score"], ["tokens", "open"])
-
-        discounted = self.discounted[length]
-
-        def add_counts(block: Arrays, found: Arrays) -> Arrays:
-            seen = np.zeros_like(block["open"])
-            seen[block["open"]] = found["count"] > 0
-            score = _add(block, seen, np.log10(_discount(discounted, found["count"][found["count"] > 0])))
-            return {"score": score, "seen": seen, "open": block["open"] & ~seen}
-
-        def divide_by_totals(block: Arrays, found: Arrays) -> Arrays:
-            return {"score": _add(block, block["seen"], -np.log10(found["total"]))}
-
-        def add_weights(block: Arrays, found: Arrays) -> Arrays:
-            return {"score": _add(block, block["open"], found["log_backoff"])}
+            settle = partial(_add_words, discounted, (self.unknown_mass or 1) / (self.n_words + 1), self.word_total)
+            return texts.look_up(open_grams, counts, ["count"], Change(settle, ["score"], ["tokens", "open"]))
 
         histories = self.histories[length]
-        for step in (
-            (grams, self.counts[length], ["count"], add_counts, ["score", "seen", "open"]),
-            (lambda block: _grams(block, length, block["seen"])[:-1], histories, ["total"], divide_by_totals, ["score"], ["seen"]),
-            (lambda block: grams(block)[:-1], histories, ["log_backoff"], add_weights, ["score"]),
-        ):
-            before, texts = texts, texts.look_up(*step)
-            release(before.rows)
-        return self._back_off(texts, length - 1)
+        add_counts = Change(partial(_add_counts, discounted), ["score", "seen", "open"])
+        counted = texts.look_up(open_grams, counts, ["count"], add_counts)
+        release(texts.rows)
+        divide = Change(_divide_by_totals, ["score"], ["seen"])
+        divided = counted.look_up(partial(_histories, length, "seen"), histories, ["total"], divide)
+        release(counted.rows)
+        weigh = Change(_add_weights, ["score"])
+        weighted = divided.look_up(partial(_histories, length, "open"), histories, ["log_backoff"], weigh)
+        release(divided.rows)
+        return self._back_off(weighted, length - 1)
 
     def _weigh_histories(self, length: int) -> Blocks:
         """The table of totals and back-off weights for the histories of the n-grams of a length."""
-        own, lower, word_total = self.discounted[length], self.discounted[length - 1], self.word_total
+        own, lower = self.discounted[length], self.discounted[length - 1]
 
         def masses(grams: Arrays) -> Arrays:
             freed, covered = grams["count"] - _discount(own, grams["count"]), _discount(lower, grams["lower_count"])
             return {"keys": grams["keys"][:-1], "total": grams["count"], "freed": freed, "covered": covered}
 
-        def weigh(sums: Arrays, shorter: Arrays) -> Arrays:
+        def weights(sums: Arrays, shorter: Arrays) -> Arrays:
             total = sums["total"] + (sums["freed"] == 0)
             left_over = np.where(sums["freed"] == 0, 1, sums["freed"]) / total
-            return {"total": total, "log_backoff": np.log10(left_over * shorter["total"] / (shorter["total"] - sums["covered"]))}
+            unseen = (shorter["total"] - sums["covered"]) / shorter["total"]
+            return {"total": total, "log_backoff": np.log10(left_over / unseen)}
 
-        paired = self.counts[length].look_up(
-            _suffixes, self.counts[length - 1], ["count"], lambda _, found: {"lower_count": found["count"]}, ["lower_count"]
-        )
+        pair = Change(lambda _, found: {"lower_count": found["count"]}, ["lower_count"])
+        paired = self.counts[length].look_up(_suffixes, self.counts[length - 1], ["count"], pair)
         sums = paired.sum_by_key(masses, ["total", "freed", "covered"])
         release(paired.rows)
-        change = ["total", "log_backoff"], ["freed", "covered"]
+        weigh = Change(weights, ["total", "log_backoff"], ["freed", "covered"])
         if length == 2:
-            weighed = sums.update(lambda block: weigh(block, {"total": word_total}), *change)
+            weighed = sums.update(replace(weigh, step=partial(weights, shorter={"total": self.word_total})))
         else:
-            weighed = sums.look_up(_suffixes, self.histories[length - 1], ["total"], weigh, *change)
+            weighed = sums.look_up(_suffixes, self.histories[length - 1], ["total"], weigh)
         release(sums.rows)
         return weighed
 
@@ -196,13 +192,13 @@ def _spectrum(table: Blocks, max_discounted: int) -> tuple[np.ndarray, int]:
         sizes, tokens = np.bincount(capped, minlength=n_classes), np.bincount(capped, block["count"], n_classes)
         return {"count": np.arange(n_classes), "size": sizes, "tokens": tokens.astype(np.int64)}
 
-    found = table.to_rows(classes, "count long, size long, tokens long").groupBy("count").sum("size", "tokens").collect()
-    sizes, tokens = np.array([row[1:] for row in sorted(found)] or [(0, 0)] * n_classes).T
+    found = table.to_rows(classes, "count long, size long, tokens long").groupBy("count").sum("size", "tokens")
+    sizes, tokens = np.array([row[1:] for row in sorted(found.collect())] or [(0, 0)] * n_classes).T
     return sizes, int(tokens.sum())
 
 
 def _tokenized(documents: DataFrame, block_tokens: int, fan_out: int) -> Blocks:
-    """Blocks of texts: their ``doc_ids`` and ``n_tokens``, the hashes of their ``words``, and ``tokens`` as places there."""
+    """Blocks of texts: ``doc_ids``, ``n_tokens``, the hashes of their ``words``, and ``tokens`` as places there."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, block_tokens * _BYTES_PER_TOKEN):
@@ -213,7 +209,7 @@ def _tokenized(documents: DataFrame, block_tokens: int, fan_out: int) -> Blocks:
             arrays = packed_row({"n_tokens": places.sizes + 1, "words": hashes, "tokens": tokens})
             yield pa.record_batch({"doc_ids": ids, "load": [len(tokens)], **arrays})
 
-    id_type = documents.schema[0].dataType.simpleString()
+    id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_ids array<{id_type}>, load long, n_tokens binary, words binary, tokens binary"
     blocks = documents.withColumn("text", text_or_empty()).mapInArrow(tokenize, schema)
     rows = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
@@ -228,12 +224,14 @@ def _numbered_words(texts: Blocks) -> DataFrame:
         counts = np.bincount(block["tokens"], minlength=len(block["words"]))
         return {"keys": block["words"][None, counts > 0], "count": counts[counts > 0]}
 
-    def entries(block: Unpacked) -> dict:
-        return {"block": pa.repeat(block.rows["block"][0], len(block["count"])), "word": block["keys"][0], "count": block["count"]}
+    def entries(block: Unpacked) -> Arrays:
+        return {"block": np.full_like(block["count"], block.number), "word": block["keys"][0], "count": block["count"]}
 
     def repack(words: pa.Table) -> pa.Table:
-        hashes, counts, ranks = (column.to_numpy() for column in words.sort_by("word").select(["word", "count", "rank"]))
-        return pa.table({"block": words["block"][:1], **packed_row({"keys": hashes[None], "id": ranks + _FIRST_WORD, "count": counts})})
+        hashes, counts, ranks = (words[name].to_numpy() for name in ("word", "count", "rank"))
+        order = np.argsort(hashes)
+        arrays = {"keys": hashes[None, order], "id": ranks[order] + _FIRST_WORD, "count": counts[order]}
+        return pa.table({"block": words["block"][:1], **packed_row(arrays)})
 
     words = texts.sum_by_key(uses, ["count"]).to_rows(entries, "block long, word long, count long")
     ranked = number_rows(words, [F.desc("count"), "word"], "rank")
@@ -248,34 +246,32 @@ def _suffixes(block: Arrays) -> np.ndarray:
     return block["keys"][1:]
 
 
-def _as_ids(block: Arrays, found: Arrays) -> Arrays:
-    return {"tokens": found["id"][block["tokens"]]}
-
-
-def _grams(block: Arrays, length: int, chosen: np.ndarray | None = None) -> np.ndarray:
-    """The n-gram that ends in each token, or in each chosen one."""
+def _grams(length: int, flag: str | None, block: Arrays) -> np.ndarray:
+    """The n-gram that ends in each token with the flag, or in every token."""
     starts, rows = Runs(block["tokens"], block["n_tokens"]).starts, [block["tokens"]]
     for _ in range(length - 1):
         rows.insert(0, np.roll(rows[0], 1))
         rows[0][starts] = _START
-    return np.stack(rows if chosen is None else [row[chosen] for row in rows])
+    return np.stack([row[block[flag]] for row in rows] if flag else rows)
+
+
+def _histories(length: int, flag: str, block: Arrays) -> np.ndarray:
+    return _grams(length, flag, block)[:-1]
 
 
-def _open_grams(length: int, block: Arrays) -> np.ndarray:
-    return _grams(block, length, block["open"])
+def _word_counts(words: Arrays) -> Arrays:
+    return {"keys": words["id"][None], "count": words["count"]}
 
 
 def _occurrences(length: int, block: Arrays) -> Arrays:
-    return {"keys": _grams(block, length), "count": np.ones_like(block["tokens"])}
+    return {"keys": _grams(length, None, block), "count": np.ones_like(block["tokens"])}
 
 
-def _add(block: Arrays, chosen: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """The texts' scores plus a term for each chosen token."""
-    owners = Runs(chosen, block["n_tokens"]).owners[chosen]
-    return block["score"] + np.bincount(owners, terms, len(block["score"]))
+def _as_ids(block: Arrays, found: Arrays) -> Arrays:
+    return {"tokens": found["id"][block["tokens"]]}
 
 
-def _start_scores(add_one_total: int, block: Arrays, found: Arrays) -> Arrays:
+def _start(add_one_total: int, block: Arrays, found: Arrays) -> Arrays:
     counts, starts = found["count"][block["tokens"]], Runs(block["tokens"], block["n_tokens"]).starts
     return {
         **_as_ids(block, found),
@@ -286,6 +282,27 @@ def _start_scores(add_one_total: int, block: Arrays, found: Arrays) -> Arrays:
     }
 
 
-def _settle_words(discounted: np.ndarray, unknown: float, total: int, block: Arrays, found: Arrays) -> Arrays:
+def _scored(block: Arrays, chosen: np.ndarray, terms: np.ndarray) -> dict[str, np.ndarray]:
+    """The texts' ``score`` with a term added for each chosen token."""
+    owners = Runs(chosen, block["n_tokens"]).owners[chosen]
+    return {"score": block["score"] + np.bincount(owners, terms, len(block["score"]))}
+
+
+def _add_counts(discounted: np.ndarray, block: Arrays, found: Arrays) -> Arrays:
+    seen, counts = np.zeros_like(block["open"]), found["count"]
+    seen[block["open"]] = counts > 0
+    terms = np.log10(_discount(discounted, counts[counts > 0]))
+    return _scored(block, seen, terms) | {"seen": seen, "open": block["open"] & ~seen}
+
+
+def _divide_by_totals(block: Arrays, found: Arrays) -> Arrays:
+    return _scored(block, block["seen"], -np.log10(found["total"]))
+
+
+def _add_weights(block: Arrays, found: Arrays) -> Arrays:
+    return _scored(block, block["open"], found["log_backoff"])
+
+
+def _add_words(discounted: np.ndarray, unknown: float, total: int, block: Arrays, found: Arrays) -> Arrays:
     counts = np.where(found["count"] > 0, _discount(discounted, found["count"]), unknown)
-    return {"score": _add(block, block["open"], np.log10(counts / total))}
+    return _scored(block, block["open"], np.log10(counts / total))
