@@ -12,6 +12,7 @@ import math
 import struct
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,35 +25,44 @@ from reelkin.scratch import release, stage
 
 # Arrays by name. Keys are a matrix with one row per word of the key and one column per record.
 Arrays = Mapping[str, np.ndarray]
+KeysOf = Callable[[Arrays], np.ndarray]
 
-# An array's type code, its number of rows (0 for a vector), its length and its least value.
-_HEADER = "<cBqq"
+# An array's type code, its number of rows (0 for a vector), its length, its least value and whether it is sorted.
+_HEADER = "<cBqq?"
 
 
 def pack(array: np.ndarray) -> bytes:
-    """An array as compressed bytes. Integers count from their least, with their bytes grouped by significance."""
-    least, content = 0, array.tobytes() if array.dtype.kind == "f" else b""
+    """An array as compressed bytes.
+
+    Integers count from their least, or from their left neighbour in a sorted first row, and their bytes are
+    grouped by significance.
+    """
+    least, rising, content = 0, False, array.tobytes() if array.dtype.kind == "f" else b""
     if array.size and array.dtype.kind != "f":
         least = int(array.min())
-        excess = np.subtract(array, least, dtype=np.int64).view(np.uint64)
+        excess = np.atleast_2d(np.subtract(array, least, dtype=np.int64).view(np.uint64))
+        if rising := bool((excess[0, 1:] >= excess[0, :-1]).all()):
+            excess[0, 1:] = np.diff(excess[0])
         shifts = range(0, int(excess.max()).bit_length(), 8)
         content = b"".join((excess >> shift).astype(np.uint8).tobytes() for shift in shifts)
-    width = len(array) if array.ndim > 1 else 0
-    return struct.pack(_HEADER, array.dtype.char.encode(), width, array.shape[-1], least) + zstandard.compress(content, 1)
+    header = array.dtype.char.encode(), len(array) if array.ndim > 1 else 0, array.shape[-1], least, rising
+    return struct.pack(_HEADER, *header) + zstandard.compress(content, 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The inverse of :func:`pack`."""
-    code, width, length, least = struct.unpack_from(_HEADER, packed)
+    code, width, length, least, rising = struct.unpack_from(_HEADER, packed)
     shape, content = (width, length) if width else (length,), zstandard.decompress(packed[struct.calcsize(_HEADER) :])
     if np.dtype(code).kind == "f" or not length:
         return np.frombuffer(content, code).reshape(shape)
-    array = np.zeros(shape, np.int64)
-    for plane in np.frombuffer(content, np.uint8).reshape(-1, *shape)[::-1]:
-        array <<= 8
-        array |= plane
-    array += least
-    return array.astype(code, copy=False)
+    rows = np.zeros((max(width, 1), length), np.int64)
+    for plane in np.frombuffer(content, np.uint8).reshape(-1, *rows.shape)[::-1]:
+        rows <<= 8
+        rows |= plane
+    if rising:
+        np.cumsum(rows[0], out=rows[0])
+    rows += least
+    return rows.reshape(shape).astype(code, copy=False)
 
 
 def packed_row(arrays: Arrays) -> dict[str, pa.Array]:
@@ -135,17 +145,19 @@ class Blocks:
         return replace(self, rows=stage(sent.applyInArrow(merge, f"block long, keys binary, {_binary_columns(names)}")))
 
     def look_up(
-        self, keys_of: Callable[[Arrays], np.ndarray], table: Blocks, names: Sequence[str], change: Change
+        self, keys_of: KeysOf, table: Blocks, names: Sequence[str], change: Change, n_waves: int = 1
     ) -> Blocks:
         """These blocks after ``change.step(block, found)``.
 
         ``found`` holds the keyed table's arrays ``names`` for each of ``keys_of(block)``, or 0 for a key that it
-        lacks. Answers come back in the order asked, so they travel without their keys.
+        lacks. Answers come back in the order asked, so they travel without their keys. The table is asked in
+        ``n_waves`` parts, one after another, which divides the shuffle files that exist at a time.
         """
         size, back = table.size, _Route(["sender", *names], table.size, self.size, self.fan_out)
 
-        def ask(block: Unpacked) -> Arrays:
-            keys = _distinct(keys_of(block))[0]
+        def ask(wave: int, block: Unpacked) -> Arrays:
+            keys = keys_of(block)
+            keys = _distinct(keys.compress(_block_of(keys, size) % n_waves == wave, axis=1) if n_waves > 1 else keys)[0]
             return {"keys": keys, "sender": np.full(keys.shape[1], block.number), "to": _block_of(keys, size)}
 
         def answer(bundles: pa.Table, held: pa.Table) -> pa.Table:
@@ -162,13 +174,17 @@ class Blocks:
             found = _in_asked_order(Unpacked(bundles), _block_of(keys, size), names)
             return pa.table(change.row(block, {name: values[places] for name, values in found.items()}))
 
-        # Fresh column identities let a table be co-grouped with what was made of it.
-        held = table.rows.select("block", "keys", *names).toDF("block", "keys", *names).groupBy("block")
-        questions = self._send(ask, ["keys", "sender"], size).groupBy("block")
-        answers = stage(back.relay(questions.cogroup(held).applyInArrow(answer, back.schema)))
-        both = self.rows.groupBy("block").cogroup(answers.groupBy("block"))
+        def run_wave(wave: int) -> DataFrame:
+            # Fresh column identities let a table be co-grouped with what was made of it.
+            held = table.rows.select("block", "keys", *names).toDF("block", "keys", *names)
+            questions = self._send(partial(ask, wave), ["keys", "sender"], size).groupBy("block")
+            asked = questions.cogroup(held.where(held["block"] % n_waves == wave).groupBy("block"))
+            return stage(back.relay(asked.applyInArrow(answer, back.schema)))
+
+        answers = [run_wave(wave) for wave in range(min(n_waves, size))]
+        both = self.rows.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
         result = stage(both.applyInArrow(absorb, change.schema(self.rows)))
-        release(answers)
+        release(*answers)
         return replace(self, rows=result)
 
     def _send(self, address: Callable[[Unpacked], Arrays], names: Sequence[str], n_receivers: int) -> DataFrame:

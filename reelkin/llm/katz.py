@@ -130,7 +130,7 @@ class KatzModel:
 
         histories = self.histories[length]
         add_counts = Change(partial(_add_counts, discounted), ["score", "seen", "open"])
-        counted = texts.look_up(open_grams, counts, ["count"], add_counts)
+        counted = texts.look_up(open_grams, counts, ["count"], add_counts, n_waves=length - 1)
         release(texts.rows)
         divide = Change(_divide_by_totals, ["score"], ["seen"])
         divided = counted.look_up(partial(_histories, length, "seen"), histories, ["total"], divide)
