@@ -15,6 +15,7 @@ No n-gram is pruned. Counts and weights are hash-partitioned tables, none of whi
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -23,13 +24,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.llm.blocks import Arrays, Blocks, Change, Unpacked, packed_row
 from reelkin.llm.tables import text_or_empty
 from reelkin.llm.words import Runs, hash_words, index_words, small_batches
 from reelkin.operators.ranking import number_rows
+from reelkin.operators.tallies import report_table
 from reelkin.scratch import release, stage, staged
 
 # Word ids: 0 is any unknown word, 1 what precedes a text, and the rest go by falling count, so they pack well.
@@ -93,6 +95,32 @@ class KatzModel:
             model.histories[length] = model._weigh_histories(length)
         return model
 
+    def save(self, folder: str) -> None:
+        """Write the tables to a new folder, and last the few numbers that make them a model."""
+        tables = {"vocabulary": self.vocabulary}
+        tables |= {f"counts_{length}": table for length, table in self.counts.items()}
+        tables |= {f"histories_{length}": table for length, table in self.histories.items()}
+        for name, table in tables.items():
+            table.rows.write.parquet(f"{folder}/{name}")
+        numbers = {name: getattr(self, name) for name in ("n_tokens", "n_words", "unknown_mass", "block_tokens")}
+        numbers["discounted"] = [counts.tolist() for counts in self.discounted.values()]
+        numbers["layout"] = self.vocabulary.size, self.vocabulary.fan_out
+        summary = report_table(self.vocabulary.rows.sparkSession, [(json.dumps(numbers),)], "numbers string")
+        summary.write.parquet(f"{folder}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KatzModel:
+        """The model that was saved in a folder."""
+        numbers = json.loads(spark.read.parquet(f"{folder}/summary").first().numbers)
+        discounted, layout = dict(enumerate(map(np.array, numbers.pop("discounted")), 1)), numbers.pop("layout")
+
+        def table(name: str) -> Blocks:
+            return Blocks(spark.read.parquet(f"{folder}/{name}"), *layout)
+
+        counts = {length: table(f"counts_{length}") for length in discounted}
+        histories = {length: table(f"histories_{length}") for length in discounted if length > 1}
+        return cls(table("vocabulary"), counts, histories, discounted, **numbers)
+
     @property
     def word_total(self) -> int:
         """The total of the empty history."""

@@ -80,12 +80,12 @@ def training():
 @pytest.mark.parametrize(
     "settings", [{"order": 3, "block_tokens": 900, "fan_out": 3}, {"order": 1}], ids=["trigrams_in_hops", "words"]
 )
-def test_scores_equal_the_plain_model(spark, training, settings):
+def test_scores_of_a_saved_model_equal_the_plain_model(spark, training, tmp_path, settings):
     rng = random.Random(2)
     texts = training[::5] + training[-4:] + [prose(rng, size) for size in [80] * 10 + [5_000]] + ["never seen ka lu"]
     rows = [*enumerate(texts), (0, texts[0]), (None, "ka")]
-    model = KatzModel.fit(table(spark, enumerate(training)), **settings)
-    plain = PlainKatz(training, settings["order"])
+    KatzModel.fit(table(spark, enumerate(training)), **settings).save(str(tmp_path))
+    model, plain = KatzModel.load(spark, str(tmp_path)), PlainKatz(training, settings["order"])
     assert all(counts[1] < 1 for counts in model.discounted.values())
     assert_same_rows(model.score(table(spark, rows)), [(key, *plain.result(text)) for key, text in rows], 1e-7)
 
