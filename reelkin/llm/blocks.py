@@ -13,13 +13,14 @@ import struct
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from reelkin.kernels.arrays import run_starts
+from reelkin.kernels.arrays import run_starts, spread
 from reelkin.llm.words import mix
 from reelkin.scratch import release, stage
 
@@ -129,17 +130,16 @@ class Blocks:
         """A keyed table: the sorted distinct ``keys`` of all blocks' records, with the sums of the named arrays."""
         size = self.size
 
-        def add_up(arrays: Arrays) -> Arrays:
-            keys, places = _distinct(arrays["keys"])
-            sums = {name: np.bincount(places, arrays[name]).astype(arrays[name].dtype) for name in names}
-            return {"keys": keys, **sums}
-
         def address(block: Arrays) -> Arrays:
-            sums = add_up(records(block))
-            return {**sums, "to": _block_of(sums["keys"], size)}
+            arrays = records(block)
+            groups = _Grouping(arrays["keys"], _block_of(arrays["keys"], size))
+            return {"keys": groups.keys, "to": groups.to} | {name: groups.sums(arrays[name]) for name in names}
 
         def merge(bundles: pa.Table) -> pa.Table:
-            return pa.table({"block": bundles["block"][:1], **packed_row(add_up(Unpacked(bundles)))})
+            arrays = Unpacked(bundles)
+            groups = _Grouping(arrays["keys"])
+            sums = {"keys": groups.keys} | {name: groups.sums(arrays[name]) for name in names}
+            return pa.table({"block": bundles["block"][:1], **packed_row(sums)})
 
         sent = self._send(address, ["keys", *names], size).groupBy("block")
         return replace(self, rows=stage(sent.applyInArrow(merge, f"block long, keys binary, {_binary_columns(names)}")))
@@ -154,11 +154,14 @@ class Blocks:
         ``n_waves`` parts, one after another, which divides the shuffle files that exist at a time.
         """
         size, back = table.size, _Route(["sender", *names], table.size, self.size, self.fan_out)
+        n_waves = min(n_waves, size)
 
         def ask(wave: int, block: Unpacked) -> Arrays:
             keys = keys_of(block)
-            keys = _distinct(keys.compress(_block_of(keys, size) % n_waves == wave, axis=1) if n_waves > 1 else keys)[0]
-            return {"keys": keys, "sender": np.full(keys.shape[1], block.number), "to": _block_of(keys, size)}
+            to = _block_of(keys, size)
+            due = np.flatnonzero(to * n_waves // size == wave) if n_waves > 1 else slice(None)
+            groups = _Grouping(np.stack([words[due] for words in keys]), to[due])
+            return {"keys": groups.keys, "to": groups.to, "sender": np.full_like(groups.to, block.number)}
 
         def answer(bundles: pa.Table, held: pa.Table) -> pa.Table:
             if not (len(bundles) and len(held)):
@@ -170,18 +173,19 @@ class Blocks:
 
         def absorb(own: pa.Table, bundles: pa.Table) -> pa.Table:
             block = Unpacked(own)
-            keys, places = _distinct(keys_of(block))
-            found = _in_asked_order(Unpacked(bundles), _block_of(keys, size), names)
-            return pa.table(change.row(block, {name: values[places] for name, values in found.items()}))
+            keys = keys_of(block)
+            groups = _Grouping(keys, _block_of(keys, size))
+            found = _in_asked_order(bundles, groups.to, names)
+            return pa.table(change.row(block, {name: groups.spread(values) for name, values in found.items()}))
 
         def run_wave(wave: int) -> DataFrame:
             # Fresh column identities let a table be co-grouped with what was made of it.
             held = table.rows.select("block", "keys", *names).toDF("block", "keys", *names)
             questions = self._send(partial(ask, wave), ["keys", "sender"], size).groupBy("block")
-            asked = questions.cogroup(held.where(held["block"] % n_waves == wave).groupBy("block"))
+            asked = questions.cogroup(held.where(f"block * {n_waves} div {size} = {wave}").groupBy("block"))
             return stage(back.relay(asked.applyInArrow(answer, back.schema)))
 
-        answers = [run_wave(wave) for wave in range(min(n_waves, size))]
+        answers = [run_wave(wave) for wave in range(n_waves)]
         both = self.rows.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
         result = stage(both.applyInArrow(absorb, change.schema(self.rows)))
         release(*answers)
@@ -222,10 +226,14 @@ class _Route:
         if span > 1:
             stops = _block_of(stops[None], self.n_receivers) // span
             lane = _block_of(np.array([[origin]]), math.ceil(span * self.n_senders / self.n_receivers))[0]
-        order, bundles = _stable_order(stops), []
-        for part in np.split(order, run_starts(stops[order]))[1:]:
-            arrays = {name: pack(records[name].take(part, axis=-1)) for name in self.names}
-            bundles.append({"lane": lane, "block": stops[part[0]], **arrays})
+        runs = stops[run_starts(stops)]
+        if len(np.unique(runs)) < len(runs):
+            order = _stable_order(stops)
+            stops, records = stops[order], {name: records[name].take(order, axis=-1) for name in self.names}
+        bundles = []
+        for start, stop in pairwise([*run_starts(stops), len(stops)]):
+            arrays = {name: pack(records[name][..., start:stop]) for name in self.names}
+            bundles.append({"lane": lane, "block": stops[start], **arrays})
         return pa.Table.from_pylist(bundles, self.no_bundles().schema)
 
     def relay(self, bundles: DataFrame) -> DataFrame:
@@ -247,29 +255,63 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Unpacked]:
 
 
 def _block_of(keys: np.ndarray, n_blocks: int) -> np.ndarray:
+    """Each key's block, from the leading bits of a multiply-add hash."""
     hashes = np.zeros(keys.shape[1], np.uint64)
-    for words in keys:
-        hashes = mix(hashes ^ words.view(np.uint64))
-    return ((hashes >> 32) * np.uint64(n_blocks) >> 32).view(np.int64)
+    for words, factor in zip(keys, mix(np.arange(len(keys))) | 1):
+        hashes += words.view(np.uint64) * factor
+    hashes >>= 32
+    hashes *= n_blocks
+    hashes >>= 32
+    return hashes.view(np.int64)
 
 
 def _stable_order(numbers: np.ndarray) -> np.ndarray:
     """A stable order of integers. Where a number and its position fit one word, a plain sort gives it far faster."""
-    bits = len(numbers).bit_length()
-    if numbers.min(initial=0) < 0 or numbers.max(initial=0) >> (63 - bits):
+    bits = (len(numbers) - 1).bit_length()
+    if numbers.min(initial=0) < 0 or int(numbers.max(initial=0)) >> (64 - bits):
         return np.argsort(numbers, kind="stable")
-    return np.sort(numbers << bits | np.arange(len(numbers))) & ((1 << bits) - 1)
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys, and each key's place among them."""
-    order = _stable_order(keys[-1])
-    for words in keys[-2::-1]:
-        order = order[_stable_order(words[order])]
-    ordered, places = keys.take(order, axis=1), np.empty_like(order)
-    fresh = np.r_[True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)][: len(order)]
-    places[order] = np.cumsum(fresh) - 1
-    return ordered.compress(fresh, axis=1), places
+    placed = numbers.view(np.uint64) << bits
+    placed |= np.arange(len(numbers), dtype=np.uint32)
+    placed.sort()
+    placed &= (1 << bits) - 1
+    return placed.view(np.int64)
+
+
+def _sorted_order(rows: Sequence[np.ndarray]) -> np.ndarray:
+    """The order by the first row, then the second, and so on. One sort takes as many rows as fit a word."""
+    room, digits, span = 1 << 64 - max(len(rows[0]) - 1, 1).bit_length(), [], math.inf
+    for row in reversed(rows):
+        base = int(row.max(initial=0)) + 1 if row.min(initial=0) >= 0 else math.inf
+        if span * base <= room:
+            digits[-1], span = row * span + digits[-1], span * base
+        else:
+            digits, span = [*digits, row], base
+    order = np.argsort(digits[0]) if rows[-1].min(initial=0) < 0 else _stable_order(digits[0])
+    for digit in digits[1:]:
+        order = order[_stable_order(digit[order])]
+    return order
+
+
+class _Grouping:
+    """The distinct ``keys`` of some records, ordered by the block that they go ``to`` and then by key."""
+
+    def __init__(self, keys: np.ndarray, to: np.ndarray | None = None) -> None:
+        self._order = _sorted_order(keys if to is None else [to, *keys])
+        ordered = keys.take(self._order, axis=1)
+        fresh = np.r_[True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)]
+        self._starts = np.flatnonzero(fresh[: len(self._order)])
+        self.keys = ordered.take(self._starts, axis=1)
+        self.to = None if to is None else np.repeat(np.arange(len(sizes := np.bincount(to))), sizes)[self._starts]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each distinct key, the sum of its records' values."""
+        return np.add.reduceat(values[self._order], self._starts)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """For each record, the value of its key."""
+        result = np.empty(len(self._order), values.dtype)
+        result[self._order] = np.repeat(values, np.diff(self._starts, append=len(result)))
+        return result
 
 
 def _find(held: Arrays, keys: np.ndarray, names: Sequence[str]) -> dict[str, np.ndarray]:
@@ -289,13 +331,15 @@ def _find(held: Arrays, keys: np.ndarray, names: Sequence[str]) -> dict[str, np.
     return {name: np.where(present, held[name][places], 0) for name in names}
 
 
-def _in_asked_order(answers: Unpacked, asked_of: np.ndarray, names: Sequence[str]) -> Arrays:
-    """The answers to questions that were asked of the given blocks. A block without any key sends none."""
-    if not len(answers.rows):
+def _in_asked_order(bundles: pa.Table, asked_of: np.ndarray, names: Sequence[str]) -> Arrays:
+    """The answers to questions that were asked of the given, sorted blocks. A block without any key sends none."""
+    if not len(bundles):
         return dict.fromkeys(names, np.zeros_like(asked_of))
-    answered = np.flatnonzero(np.isin(asked_of, answers["sender"][run_starts(answers["sender"])]))
-    places, arrivals = answered[_stable_order(asked_of[answered])], _stable_order(answers["sender"])
+    answers = Unpacked(bundles)
+    starts = run_starts(answers["sender"])
+    senders, sizes = answers["sender"][starts], np.diff(starts, append=len(answers["sender"]))
+    places = spread(np.searchsorted(asked_of, senders), sizes)[1]
     found = {name: np.zeros(len(asked_of), answers[name].dtype) for name in names}
     for name in names:
-        found[name][places] = answers[name][arrivals]
+        found[name][places] = answers[name]
     return found

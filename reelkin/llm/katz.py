@@ -39,7 +39,7 @@ _START, _FIRST_WORD = 1, 2
 # The token that ends a text. No word can be spelled so.
 _END = "\n"
 _BYTES_PER_TOKEN = 6
-_SCORES = ["n_known", "unigram_score", "score"]
+_SCORES = ["n_tokens", "n_known", "unigram_score", "score"]
 
 
 @dataclass(frozen=True)
@@ -143,7 +143,7 @@ class KatzModel:
 
         def results(block: Unpacked) -> dict:
             ids = pc.list_flatten(block.rows["doc_ids"])
-            return {"doc_id": ids} | {name: block[name] for name in ["n_tokens", *_SCORES]}
+            return {"doc_id": ids} | {name: block[name] for name in _SCORES}
 
         columns = "n_tokens long, n_known long, unigram_score double, score double"
         schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, {columns}"
@@ -160,7 +160,7 @@ class KatzModel:
         add_counts = Change(partial(_add_counts, discounted), ["score", "seen", "open"])
         counted = texts.look_up(open_grams, counts, ["count"], add_counts, n_waves=length - 1)
         release(texts.rows)
-        divide = Change(_divide_by_totals, ["score"], ["seen"])
+        divide = Change(partial(_divide_by_totals, length), ["score", "tokens", "sizes", "open"], ["seen"])
         divided = counted.look_up(partial(_histories, length, "seen"), histories, ["total"], divide)
         release(counted.rows)
         weigh = Change(_add_weights, ["score"])
@@ -226,7 +226,7 @@ def _spectrum(table: Blocks, max_discounted: int) -> tuple[np.ndarray, int]:
 
 
 def _tokenized(documents: DataFrame, block_tokens: int, fan_out: int) -> Blocks:
-    """Blocks of texts: ``doc_ids``, ``n_tokens``, the hashes of their ``words``, and ``tokens`` as places there."""
+    """Blocks of texts: ``doc_ids``, ``sizes``, the hashes of their ``words``, and ``tokens`` as places there."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, block_tokens * _BYTES_PER_TOKEN):
@@ -234,11 +234,11 @@ def _tokenized(documents: DataFrame, block_tokens: int, fan_out: int) -> Blocks:
             hashes = np.r_[hash_words(pa.array([_END])), hash_words(words)].view(np.int64)
             tokens = np.insert(places.values + 1, np.cumsum(places.sizes), 0)
             ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
-            arrays = packed_row({"n_tokens": places.sizes + 1, "words": hashes, "tokens": tokens})
+            arrays = packed_row({"sizes": places.sizes + 1, "words": hashes, "tokens": tokens})
             yield pa.record_batch({"doc_ids": ids, "load": [len(tokens)], **arrays})
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_ids array<{id_type}>, load long, n_tokens binary, words binary, tokens binary"
+    schema = f"doc_ids array<{id_type}>, load long, sizes binary, words binary, tokens binary"
     blocks = documents.withColumn("text", text_or_empty()).mapInArrow(tokenize, schema)
     rows = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
     return Blocks(rows, math.ceil((rows.agg(F.sum("load")).first()[0] or 1) / block_tokens), fan_out)
@@ -276,7 +276,7 @@ def _suffixes(block: Arrays) -> np.ndarray:
 
 def _grams(length: int, flag: str | None, block: Arrays) -> np.ndarray:
     """The n-gram that ends in each token with the flag, or in every token."""
-    starts, rows = Runs(block["tokens"], block["n_tokens"]).starts, [block["tokens"]]
+    starts, rows = Runs(block["tokens"], block["sizes"]).starts[block["sizes"] > 0], [block["tokens"]]
     for _ in range(length - 1):
         rows.insert(0, np.roll(rows[0], 1))
         rows[0][starts] = _START
@@ -300,10 +300,11 @@ def _as_ids(block: Arrays, found: Arrays) -> Arrays:
 
 
 def _start(add_one_total: int, block: Arrays, found: Arrays) -> Arrays:
-    counts, starts = found["count"][block["tokens"]], Runs(block["tokens"], block["n_tokens"]).starts
+    counts, starts = found["count"][block["tokens"]], Runs(block["tokens"], block["sizes"]).starts
     return {
         **_as_ids(block, found),
         "open": np.ones(len(counts), bool),
+        "n_tokens": block["sizes"],
         "n_known": np.add.reduceat(counts > 0, starts),
         "unigram_score": np.add.reduceat(np.log10((counts + 1) / add_one_total), starts),
         "score": np.zeros(len(starts)),
@@ -312,7 +313,7 @@ def _start(add_one_total: int, block: Arrays, found: Arrays) -> Arrays:
 
 def _scored(block: Arrays, chosen: np.ndarray, terms: np.ndarray) -> dict[str, np.ndarray]:
     """The texts' ``score`` with a term added for each chosen token."""
-    owners = Runs(chosen, block["n_tokens"]).owners[chosen]
+    owners = Runs(chosen, block["sizes"]).owners[chosen]
     return {"score": block["score"] + np.bincount(owners, terms, len(block["score"]))}
 
 
@@ -323,8 +324,12 @@ def _add_counts(discounted: np.ndarray, block: Arrays, found: Arrays) -> Arrays:
     return _scored(block, seen, terms) | {"seen": seen, "open": block["open"] & ~seen}
 
 
-def _divide_by_totals(block: Arrays, found: Arrays) -> Arrays:
-    return _scored(block, block["seen"], -np.log10(found["total"]))
+def _divide_by_totals(length: int, block: Arrays, found: Arrays) -> Arrays:
+    """This settles the seen tokens, so only the open ones and their histories are carried any further."""
+    needed = np.logical_or.reduce([np.roll(block["open"], -back) for back in range(length)])
+    sizes = np.bincount(Runs(needed, block["sizes"]).owners[needed], minlength=len(block["sizes"]))
+    rest = {"tokens": block["tokens"][needed], "open": block["open"][needed], "sizes": sizes}
+    return _scored(block, block["seen"], -np.log10(found["total"])) | rest
 
 
 def _add_weights(block: Arrays, found: Arrays) -> Arrays:
