@@ -17,7 +17,7 @@ from reelkin.llm.language_id import LanguageIdentifier
 from reelkin.llm.packing import PackingPlan, pack_documents
 from reelkin.llm.personal_data import ENTITY_DETECTORS, find_personal_data
 from reelkin.llm.secret_scan import PATTERN_DETECTORS, RandomnessModel, scan_secrets, starter_samples
-from reelkin.llm.tables import read_corpus_table
+from reelkin.llm.tables import read_corpus_table, use_small_batches
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 PACKING = PackingPlan(end_id=1)
@@ -48,6 +48,7 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model, from which a seventh of them is held out."""
+    use_small_batches(spark)
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=7)
     model = KatzModel.fit(documents.where(~held_out))
     return model.score(documents).select(
@@ -76,6 +77,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    use_small_batches(spark)
     packing = pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir), PACKING)
     checked = packing.pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
     return checked.join(packing.steps(), "sequence_id").select(*checked.columns, "step")

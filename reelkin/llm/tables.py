@@ -15,6 +15,16 @@ from reelkin.settings import Limits
 _ROW_GROUP_BYTES = 128 << 20
 # What a row of a few ids and a digest takes in a broadcast hash table, at most.
 _KEY_ROW_BYTES = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has its own setting.
+
+    The buffers of the default batches lie outside the heap on both sides, and executors keep them once grown.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

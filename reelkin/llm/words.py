@@ -52,8 +52,20 @@ def text_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[sli
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``text`` column holds about ``batch_bytes``."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"], batch_bytes))
+    """The same rows in batches whose ``text`` column holds about ``batch_bytes``, however they arrive."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(one["text"].nbytes for one in waiting) > batch_bytes:
+            joined = pa.concat_batches(waiting)
+            *full, last = text_slices(joined["text"], batch_bytes)
+            waiting = [pa.concat_batches([joined[last]])]
+            yield from (joined[part] for part in full)
+    if any(map(len, waiting)):
+        yield pa.concat_batches(waiting)
+    # Workers are reused, and would otherwise sit on their largest batch's memory during other stages.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
