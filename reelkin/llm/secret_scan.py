@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.expressions import Detector, detect, let, number_array
-from reelkin.llm.tables import text_or_empty
+from reelkin.llm.tables import hashed_sample, text_or_empty
 
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -114,14 +114,14 @@ def starter_samples(documents: DataFrame, sample_texts: int = 400, n_keys: int =
     keys = [digest, F.upper(digest), encoded, F.translate(encoded, "+/", "-_"), letters_and_digits]
     keys += [F.upper(letters_and_digits), F.lower(letters_and_digits)]
 
-    texts = documents.select("text").dropna().orderBy(F.xxhash64("text")).limit(sample_texts).distinct()
+    texts = hashed_sample(documents, "text", sample_texts)
     prose = texts.select(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{3,24}\b"), 0).alias("words"))
     neighbours = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.struct(a, b))
     known = F.split(F.lit(" ".join(CODE_WORDS)), " ")
     drawn = (known[F.pmod(F.hash("id", F.lit(side)), F.lit(len(CODE_WORDS)))] for side in range(2))
     pairs = prose.select(F.inline(neighbours)).union(documents.sparkSession.range(8 * n_keys).select(*drawn))
     identifier = _identifier(F.col("a"), F.col("b"))
-    identifiers = pairs.toDF("a", "b").dropna().repartition("a").select(identifier, F.lit(False))
+    identifiers = pairs.toDF("a", "b").dropna().distinct().select(identifier, F.lit(False))
     return numbers.select(F.explode(F.array(*keys)).alias("value"), F.lit(True).alias("is_random")).union(identifiers)
 
 
