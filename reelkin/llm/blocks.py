@@ -108,12 +108,17 @@ class Change:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A staged table of about ``size`` full blocks, none of which sends to more than ``fan_out`` others at once."""
+    """About ``size`` full blocks in staged ``parts``. No block sends to more than ``fan_out`` others at once."""
 
-    rows: DataFrame
+    parts: Sequence[DataFrame]
     size: int
     fan_out: int
 
+    @property
+    def rows(self) -> DataFrame:
+        """All blocks as one table."""
+        return reduce(DataFrame.union, self.parts)
+
     def to_rows(self, step: Callable[[Unpacked], Mapping], schema: str) -> DataFrame:
         """Ordinary rows, from the columns that ``step`` makes of each block."""
 
@@ -124,7 +129,7 @@ class Blocks:
 
     def update(self, change: Change) -> Blocks:
         """These blocks after ``change.step(block)``."""
-        return replace(self, rows=stage(self.to_rows(change.row, change.schema(self.rows))))
+        return replace(self, parts=[stage(self.to_rows(change.row, change.schema(self.rows)))])
 
     def sum_by_key(self, records: Callable[[Arrays], Arrays], names: Sequence[str]) -> Blocks:
         """A keyed table: the sorted distinct ``keys`` of all blocks' records, with the sums of the named arrays."""
@@ -142,19 +147,20 @@ class Blocks:
             return pa.table({"block": bundles["block"][:1], **packed_row(sums)})
 
         sent = self._send(address, ["keys", *names], size).groupBy("block")
-        return replace(self, rows=stage(sent.applyInArrow(merge, f"block long, keys binary, {_binary_columns(names)}")))
+        merged = sent.applyInArrow(merge, f"block long, keys binary, {_binary_columns(names)}")
+        return replace(self, parts=[stage(merged)])
 
     def look_up(
-        self, keys_of: KeysOf, table: Blocks, names: Sequence[str], change: Change, n_waves: int = 1
+        self, keys_of: KeysOf, table: Blocks, names: Sequence[str], change: Change, n_waves: int = 1, n_parts: int = 1
     ) -> Blocks:
         """These blocks after ``change.step(block, found)``.
 
         ``found`` holds the keyed table's arrays ``names`` for each of ``keys_of(block)``, or 0 for a key that it
         lacks. Answers come back in the order asked, so they travel without their keys. The table is asked in
-        ``n_waves`` parts, one after another, which divides the shuffle files that exist at a time.
+        ``n_waves`` and these blocks are changed in ``n_parts``, which divides the shuffle files that exist at a time.
         """
         size, back = table.size, _Route(["sender", *names], table.size, self.size, self.fan_out)
-        n_waves = min(n_waves, size)
+        n_waves, n_parts = min(n_waves, size), min(n_parts, self.size)
 
         def ask(wave: int, block: Unpacked) -> Arrays:
             keys = keys_of(block)
@@ -185,11 +191,15 @@ class Blocks:
             asked = questions.cogroup(held.where(f"block * {n_waves} div {size} = {wave}").groupBy("block"))
             return stage(back.relay(asked.applyInArrow(answer, back.schema)))
 
-        answers = [run_wave(wave) for wave in range(n_waves)]
-        both = self.rows.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
-        result = stage(both.applyInArrow(absorb, change.schema(self.rows)))
+        answers, parts = [run_wave(wave) for wave in range(n_waves)], []
+        for part in range(n_parts):
+            own, answered = (
+                rows.where(f"pmod(hash(block), {n_parts}) = {part}").groupBy("block")
+                for rows in (self.rows, reduce(DataFrame.union, answers))
+            )
+            parts.append(stage(own.cogroup(answered).applyInArrow(absorb, change.schema(self.rows))))
         release(*answers)
-        return replace(self, rows=result)
+        return replace(self, parts=parts)
 
     def _send(self, address: Callable[[Unpacked], Arrays], names: Sequence[str], n_receivers: int) -> DataFrame:
         """Bundles of the records that ``address`` makes of each block, under the ``block`` that ``to`` names."""

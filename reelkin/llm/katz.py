@@ -78,13 +78,13 @@ class KatzModel:
         if order < 1 or fan_out < 2:
             raise ValueError(f"order must be at least 1 and fan_out at least 2, got {order} and {fan_out}")
         texts = _tokenized(documents.select(F.lit(0).alias("doc_id"), "text"), block_tokens, fan_out)
-        vocabulary = replace(texts, rows=_numbered_words(texts))
+        vocabulary = replace(texts, parts=[_numbered_words(texts)])
         encoded = texts.look_up(_word_keys, vocabulary, ["id"], Change(_as_ids, ["tokens"], ["words"]))
-        release(texts.rows)
+        release(*texts.parts)
         counts = {1: vocabulary.sum_by_key(_word_counts, ["count"])}
         for length in range(2, order + 1):
             counts[length] = encoded.sum_by_key(partial(_occurrences, length), ["count"])
-        release(encoded.rows)
+        release(*encoded.parts)
 
         spectra = {length: _spectrum(table, max_discounted) for length, table in counts.items()}
         discounted = {length: good_turing(spectrum) for length, (spectrum, _) in spectra.items()}
@@ -115,7 +115,7 @@ class KatzModel:
         discounted, layout = dict(enumerate(map(np.array, numbers.pop("discounted")), 1)), numbers.pop("layout")
 
         def table(name: str) -> Blocks:
-            return Blocks(spark.read.parquet(f"{folder}/{name}"), *layout)
+            return Blocks([spark.read.parquet(f"{folder}/{name}")], *layout)
 
         counts = {length: table(f"counts_{length}") for length in discounted}
         histories = {length: table(f"histories_{length}") for length in discounted if length > 1}
@@ -138,8 +138,8 @@ class KatzModel:
         documents = documents.select("doc_id", "text")
         texts = _tokenized(documents, self.block_tokens, self.vocabulary.fan_out)
         start = Change(partial(_start, self.n_tokens + self.n_words + 1), ["tokens", "open", *_SCORES], ["words"])
-        opened = texts.look_up(_word_keys, self.vocabulary, ["id", "count"], start)
-        release(texts.rows)
+        opened = texts.look_up(_word_keys, self.vocabulary, ["id", "count"], start, n_parts=3)
+        release(*texts.parts)
 
         def results(block: Unpacked) -> dict:
             ids = pc.list_flatten(block.rows["doc_ids"])
@@ -159,13 +159,13 @@ class KatzModel:
         histories = self.histories[length]
         add_counts = Change(partial(_add_counts, discounted), ["score", "seen", "open"])
         counted = texts.look_up(open_grams, counts, ["count"], add_counts, n_waves=length - 1)
-        release(texts.rows)
+        release(*texts.parts)
         divide = Change(partial(_divide_by_totals, length), ["score", "tokens", "sizes", "open"], ["seen"])
         divided = counted.look_up(partial(_histories, length, "seen"), histories, ["total"], divide)
-        release(counted.rows)
+        release(*counted.parts)
         weigh = Change(_add_weights, ["score"])
         weighted = divided.look_up(partial(_histories, length, "open"), histories, ["log_backoff"], weigh)
-        release(divided.rows)
+        release(*divided.parts)
         return self._back_off(weighted, length - 1)
 
     def _weigh_histories(self, length: int) -> Blocks:
@@ -185,13 +185,13 @@ class KatzModel:
         pair = Change(lambda _, found: {"lower_count": found["count"]}, ["lower_count"])
         paired = self.counts[length].look_up(_suffixes, self.counts[length - 1], ["count"], pair)
         sums = paired.sum_by_key(masses, ["total", "freed", "covered"])
-        release(paired.rows)
+        release(*paired.parts)
         weigh = Change(weights, ["total", "log_backoff"], ["freed", "covered"])
         if length == 2:
             weighed = sums.update(replace(weigh, step=partial(weights, shorter={"total": self.word_total})))
         else:
             weighed = sums.look_up(_suffixes, self.histories[length - 1], ["total"], weigh)
-        release(sums.rows)
+        release(*sums.parts)
         return weighed
 
 
@@ -241,7 +241,7 @@ def _tokenized(documents: DataFrame, block_tokens: int, fan_out: int) -> Blocks:
     schema = f"doc_ids array<{id_type}>, load long, sizes binary, words binary, tokens binary"
     blocks = documents.withColumn("text", text_or_empty()).mapInArrow(tokenize, schema)
     rows = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-    return Blocks(rows, math.ceil((rows.agg(F.sum("load")).first()[0] or 1) / block_tokens), fan_out)
+    return Blocks([rows], math.ceil((rows.agg(F.sum("load")).first()[0] or 1) / block_tokens), fan_out)
 
 
 @staged
