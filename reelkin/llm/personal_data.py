@@ -77,31 +77,35 @@ def find_personal_data(documents: DataFrame, policy: DisclosurePolicy = Disclosu
     rows hold carries no information. Ids play no part: null and repeated ones pass through, and repeated rows
     count towards probabilities but as one text. Other columns are ignored.
     """
-    return _with_spans(documents.select("doc_id", "text"), policy).select("doc_id", "spans")
+    rows = documents.select("doc_id", text_digest().alias("digest"))
+    found = rows.join(_spans_by_text(documents, policy), "digest", "left")
+    return found.select("doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """All rows and columns, with the spans of :func:`find_personal_data` rewritten in ``text``.
 
     An entity becomes its kind, as in ``[EMAIL]``, a generalised term its stem, as in ``car*``, and any other term
-    ``[REMOVED]``. Overlapping spans are replaced as one. A null text stays null.
+    ``[REMOVED]``. Overlapping spans are replaced as one. A null text stays null. Rows without an entity are
+    not shuffled.
     """
-    found = _with_spans(documents.select("text", whole_row(documents)), policy)
-    text = F.when(F.size("spans") > 0, _rewritten(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    scanned = documents.select("text", whole_row(documents), _entities(policy))
+    holders = scanned.where(F.size("entities") > 0).withColumn("digest", text_digest())
+    found = holders.join(_spans_by_text(documents, policy), "digest")
+    rewritten = found.select(F.col("row").withField("text", _rewritten(F.col("text"), F.col("spans"))))
+    return scanned.where(F.size("entities") == 0).select("row").union(rewritten).select("row.*")
 
 
-def _with_spans(rows: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    spans = _spans_by_text(rows.select(text_or_empty().alias("text")), policy)
-    joined = rows.withColumn("digest", text_digest()).join(spans, "digest", "left")
-    return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+def _entities(policy: DisclosurePolicy) -> Column:
+    """The entity spans of the ``text``. A generator keeps filters above it, so that the patterns run once."""
+    return F.explode(F.array(detect(text_or_empty(), policy.detectors))).alias("entities")
 
 
 @staged
-def _spans_by_text(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _spans_by_text(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """``(digest, spans)`` for each distinct text that holds an entity."""
-    # A generator keeps the filter above it, so that the patterns run once per text.
-    scanned = texts.select("text", F.explode(F.array(detect(F.col("text"), policy.detectors))).alias("entities"))
+    texts = documents.select(text_or_empty().alias("text"))
+    scanned = texts.select("text", _entities(policy))
     distinct = scanned.where(F.size("entities") > 0).groupBy("text", "entities").agg(F.count("*").alias("copies"))
     holders = stage(distinct.withColumn("digest", text_digest()))
 
