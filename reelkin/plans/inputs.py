@@ -63,6 +63,10 @@ class Inputs:
         """The cells that pass the settings' support filter."""
         return RatingMatrix.of(self.cells, settings.user_min, settings.title_min)
 
+    def model_titles(self, settings: ModelSettings) -> DataFrame:
+        """The titles of that matrix with their totals, for jobs that need no copy of its cells."""
+        return RatingMatrix.of(self.cells, settings.user_min, settings.title_min, reused=False).titles
+
     def embedding(self, settings: ModelSettings) -> Embedding:
         """The converged decomposition under the settings."""
         return Embedding.of(self.matrix(settings), settings.rank, settings.centered)

@@ -46,7 +46,7 @@ def support_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix's titles with their row numbers and mean ratings."""
     inputs = Inputs(spark, data_dir)
-    return inputs.catalogue.index(inputs.matrix(EUCLIDEAN_PRESET).titles).select("title", "item_idx", "title_mean")
+    return inputs.catalogue.index(inputs.model_titles(EUCLIDEAN_PRESET)).select("title", "item_idx", "title_mean")
 
 
 def prepare_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
