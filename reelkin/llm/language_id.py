@@ -6,7 +6,7 @@ every dictionary; the shortest encoding names its language, and the lead over th
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,7 +71,8 @@ class LanguageIdentifier:
             languages = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
             if len(languages) > max_languages:
                 raise ValueError(f"found more than {max_languages} languages; raise max_languages if that is right")
-            chosen = broadcast_if_few(stage(top_per_group(draws, ["lang"], ["draw"], sample_texts)))
+            contenders = low_draws(draws, dict(languages), sample_texts)
+            chosen = broadcast_if_few(stage(top_per_group(contenders, ["lang"], ["draw"], sample_texts)))
             sample = rows.join(chosen, ["lang", "draw"], "left_semi").distinct()
             contents = dict(_common_words(sample, dictionary_bytes).collect())
         return cls({row.lang: contents.get(row.lang, "").encode() for row in languages}, min_margin)
@@ -108,6 +109,17 @@ class LanguageIdentifier:
         return documents.where(~self.predict(F.col("text"))["rejected"])
 
 
+def low_draws(draws: DataFrame, counts: Mapping[str, int], wanted: int) -> DataFrame:
+    """The lowest of each language's distinct 64-bit hashes in ``draws(lang, draw)``, given how many it has.
+
+    A filter leaves about twice the ``wanted`` number and 64 more, so a task can rank them however common the
+    language is. The chance that too few pass is below 1e-20.
+    """
+    position, expected = F.col("draw") / 2.0**64 + 0.5, 2 * wanted + 64
+    sizes = F.map_from_arrays(F.lit(list(counts)).cast("array<string>"), F.lit([*counts.values()]).cast("array<long>"))
+    return draws.where(position * sizes[F.col("lang")] <= expected)
+
+
 def _common_words(sample: DataFrame, dictionary_bytes: int) -> DataFrame:
     """``(lang, content)``. The commonest words come last, where matches have the shortest offsets."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.llm import jobs
-from reelkin.llm.language_id import LanguageIdentifier
+from reelkin.llm.language_id import LanguageIdentifier, low_draws
 from tests.llm.made_up import SYLLABLES, prose, table
 
 LABELLED = "doc_id long, text string, lang string"
@@ -31,6 +31,14 @@ def test_languages_are_ordered_by_distinct_texts(identifier):
     assert list(identifier.dictionaries) == ["bb", "aa", "cc"]
 
 
+def test_a_common_language_sends_only_its_lowest_draws_to_be_ranked(spark):
+    draws = spark.range(50_010).select(F.expr("if(id < 10, 'rare', 'common') AS lang"), F.xxhash64("id").alias("draw"))
+    every, passing = sorted(draws.collect()), sorted(low_draws(draws, {"common": 50_000, "rare": 10}, 100).collect())
+    n_common = len(passing) - 10
+    assert 100 <= n_common <= 400
+    assert passing == every[:n_common] + every[-10:]
+
+
 def test_short_shouted_and_very_long_texts(spark, identifier):
     rng = random.Random(2)
     wanted = [(prose(rng, size, language), language) for language in SYLLABLES for size in (6, 50, 40_000)]
