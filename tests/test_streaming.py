@@ -16,7 +16,7 @@ from reelkin.sources.stored import StoredTable
 from reelkin.streaming import ratings, requests
 from tests.brute_force import expected_on, is_finite
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.made_up import odd_tables, write_rows
+from tests.made_up import at, odd_tables, write_rows, write_tables
 from tests.test_jobs import SQL_JOBS, job_name
 
 # Each job, and the table that it writes last in a batch.
@@ -109,3 +109,14 @@ def test_rows_that_are_too_late_are_set_aside(spark, odd_dir, tmp_path):
     usable = [row for row in expected.ratings if row.movie_id in titled and is_finite(row.rating) and row.rated_at]
     late = sum(row.received_at - row.rated_at > timedelta(days=7) for row in usable)
     assert read_published(spark, f"{tmp_path}/too_late").count() == late > 0
+
+
+def test_trending_state_takes_a_few_bytes_per_rating(spark, tmp_path):
+    movies = [(movie, f"A Made-Up Film With a Long Name, Part {movie}", None) for movie in range(4)]
+    times = [at(day) for day in range(0, 200, 9)]
+    logged = [(row // 6, row % 4, 4.0, times[row % len(times)], times[row % len(times)]) for row in range(30_000)]
+    source = write_tables(tmp_path / "source", {"movies": movies, "ratings": logged})
+    trending = ratings.stream_trending_titles(spark, source, str(tmp_path / "output"))
+    assert_same_rows(trending, rows_of(run_sql(SQL_JOBS[ratings.stream_trending_titles], source)))
+    state = [file.stat().st_size for file in (tmp_path / "output" / "progress" / "state").rglob("*") if file.is_file()]
+    assert 0 < sum(state) < 20 * len(logged)
