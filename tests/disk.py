@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from pathlib import Path
+from threading import Event
 
 from pyspark.sql import SparkSession
 
@@ -16,3 +19,23 @@ def shuffle_bytes(spark: SparkSession) -> dict[Path, int]:
             with suppress(FileNotFoundError):
                 sizes[file] = file.stat().st_size
     return sizes
+
+
+@contextmanager
+def watched_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """The total size of the shuffle files that the block makes, sampled while it runs."""
+    before, totals, ended = shuffle_bytes(spark), [], Event()
+
+    def watch() -> None:
+        last = False
+        while not last:
+            last = ended.wait(0.02)
+            totals.append(sum(size for file, size in shuffle_bytes(spark).items() if file not in before))
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(watch)
+        try:
+            yield totals
+        finally:
+            ended.set()
+            watching.result()
