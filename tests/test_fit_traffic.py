@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from reelkin.operators.cells import RatingMatrix
 from reelkin.operators.embedding import Embedding
@@ -37,3 +38,16 @@ def test_a_centred_fit_holds_two_shuffles_of_the_cells(spark, configure):
     with watched_shuffles(spark) as fitting:
         assert Embedding.of(matrix, 2, centered=True).width == 2
     assert max(fitting) < 3 * max(once)
+
+
+def test_the_search_space_is_saved_only_when_it_has_been_cut_back(spark, configure, monkeypatch):
+    configure({"spark.reelkin.iteration_bytes": 0})
+    checkpoint, widths = RDD.checkpoint, []
+
+    def measured_checkpoint(slabs):
+        checkpoint(slabs)
+        widths.append(slabs.map(lambda blocks: blocks["basis"].shape[1]).max())
+
+    monkeypatch.setattr(RDD, "checkpoint", measured_checkpoint)
+    Embedding.of(RatingMatrix.of(random_cells(spark, 300, 400), 1, 1), 10, centered=True, tolerance=1e-3)
+    assert set(widths) == {48}
