@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.csv_fields import as_text
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 1_000_000}
+
 
 def read_movies(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """``(movie_id, title)`` from the columns ``movieId`` and ``title`` of a CSV file or folder.
@@ -31,9 +33,13 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     return _checked(fields, user_id=_required_id("userId"), movie_id=_required_id("movieId"), rating=rating)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write headered CSV files to a new folder, with doubled quotes and text left as it is."""
-    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write headered CSV files to a new folder, with doubled quotes and text left as it is.
+
+    A ``compressed`` file is read by a single task, so its rows are limited and further files take the rest.
+    """
+    writer = rows.write.options(**_GZIP) if compressed else rows.write
+    writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def _read_columns(spark: SparkSession, path: str, names: list[str], multi_line: bool) -> DataFrame:
