@@ -2,8 +2,8 @@
 
 A Spark row per n-gram would cost ten times what the n-gram holds. Here a row is a *block*: a ``block`` number and
 binary columns that each hold one compressed array. Spark groups and shuffles these rows, and NumPy works on one
-block at a time. A block sends each distinct key once, and keys are spread by the hash of the whole key, so no
-word or phrase is hot, however common it is.
+block at a time. A block merges equal keys before it sends them, and keys are spread by the hash of the whole key, so
+no word or phrase is hot, however common it is.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ KeysOf = Callable[[Arrays], np.ndarray]
 
 # An array's type code, its number of rows (0 for a vector), its length, its least value and whether it is sorted.
 _HEADER = "<cBqq?"
+# Hash values that are enough to keep apart the few keys with the same receiver and first word.
+_LEAST_HASHES = 16
+_SLOTS_PER_KEY = 4
 
 
 def pack(array: np.ndarray) -> bytes:
@@ -39,13 +42,12 @@ def pack(array: np.ndarray) -> bytes:
     grouped by significance.
     """
     least, rising, content = 0, False, array.tobytes() if array.dtype.kind == "f" else b""
-    if array.size and array.dtype.kind != "f":
-        least = int(array.min())
+    if array.size and array.dtype.kind != "f" and (least := int(array.min())) < int(array.max()):
         excess = np.atleast_2d(np.subtract(array, least, dtype=np.int64).view(np.uint64))
         if rising := bool((excess[0, 1:] >= excess[0, :-1]).all()):
             excess[0, 1:] = np.diff(excess[0])
-        shifts = range(0, int(excess.max()).bit_length(), 8)
-        content = b"".join((excess >> shift).astype(np.uint8).tobytes() for shift in shifts)
+        planes = excess.astype("<u8", copy=False).reshape(-1, 1).view(np.uint8).T
+        content = np.ascontiguousarray(planes[: (int(excess.max()).bit_length() + 7) // 8]).tobytes()
     header = array.dtype.char.encode(), len(array) if array.ndim > 1 else 0, array.shape[-1], least, rising
     return struct.pack(_HEADER, *header) + zstandard.compress(content, 1)
 
@@ -56,10 +58,9 @@ def unpack(packed: bytes) -> np.ndarray:
     shape, content = (width, length) if width else (length,), zstandard.decompress(packed[struct.calcsize(_HEADER) :])
     if np.dtype(code).kind == "f" or not length:
         return np.frombuffer(content, code).reshape(shape)
-    rows = np.zeros((max(width, 1), length), np.int64)
-    for plane in np.frombuffer(content, np.uint8).reshape(-1, *rows.shape)[::-1]:
-        rows <<= 8
-        rows |= plane
+    rows = np.zeros((max(width, 1), length), "<i8")
+    for plane, stored in zip(rows.reshape(-1, 1).view(np.uint8).T, np.frombuffer(content, "B").reshape(-1, rows.size)):
+        plane[:] = stored
     if rising:
         np.cumsum(rows[0], out=rows[0])
     rows += least
@@ -165,8 +166,8 @@ class Blocks:
         def ask(wave: int, block: Unpacked) -> Arrays:
             keys = keys_of(block)
             to = _block_of(keys, size)
-            due = np.flatnonzero(to * n_waves // size == wave) if n_waves > 1 else slice(None)
-            groups = _Grouping(np.stack([words[due] for words in keys]), to[due])
+            due = np.flatnonzero(to * n_waves // size == wave) if n_waves > 1 else None
+            groups = _Grouping(keys, to, due)
             return {"keys": groups.keys, "to": groups.to, "sender": np.full_like(groups.to, block.number)}
 
         def answer(bundles: pa.Table, held: pa.Table) -> pa.Table:
@@ -264,10 +265,10 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Unpacked]:
     return (Unpacked(batch.slice(at, 1)) for batch in batches for at in range(len(batch)))
 
 
-def _block_of(keys: np.ndarray, n_blocks: int) -> np.ndarray:
+def _block_of(keys: np.ndarray, n_blocks: int, seed: int = 0) -> np.ndarray:
     """Each key's block, from the leading bits of a multiply-add hash."""
     hashes = np.zeros(keys.shape[1], np.uint64)
-    for words, factor in zip(keys, mix(np.arange(len(keys))) | 1):
+    for words, factor in zip(keys, mix(np.arange(len(keys)) + seed * len(keys)) | 1):
         hashes += words.view(np.uint64) * factor
     hashes >>= 32
     hashes *= n_blocks
@@ -302,11 +303,30 @@ def _sorted_order(rows: Sequence[np.ndarray]) -> np.ndarray:
     return order
 
 
+def _sending_ranks(keys: np.ndarray, to: np.ndarray) -> list[np.ndarray]:
+    """Rows that sort by receiver and first word. Where that saves a sort, a hash stands in for the other words.
+
+    The hash differs from block to block, so that two common keys do not collide in all of them.
+    """
+    n_firsts = int(keys[0].max(initial=0)) + 1
+    n_hashes = min((1 << 63 - len(to).bit_length()) // (n_firsts * (int(to.max(initial=0)) + 1)), 1 << 31)
+    if len(keys) == 1 or n_hashes < _LEAST_HASHES or keys[0].min(initial=0) < 0:
+        return [to, *keys]
+    return [(to * n_firsts + keys[0]) * n_hashes + _block_of(keys, n_hashes, seed=len(to))]
+
+
 class _Grouping:
-    """The distinct ``keys`` of some records, ordered by the block that they go ``to`` and then by key."""
+    """The distinct ``keys`` of some records, sorted, or else in the order in which they are sent ``to`` blocks.
 
-    def __init__(self, keys: np.ndarray, to: np.ndarray | None = None) -> None:
-        self._order = _sorted_order(keys if to is None else [to, *keys])
+    In that order a key may come again, where its records alternate with those of another of the same hash.
+    If only the records for some receivers are ``due``, their keys come just as they do among all.
+    """
+
+    def __init__(self, keys: np.ndarray, to: np.ndarray | None = None, due: np.ndarray | None = None) -> None:
+        ranks = keys if to is None else _sending_ranks(keys, to)
+        if due is not None:
+            keys, to, ranks = keys.take(due, axis=1), to[due], [row[due] for row in ranks]
+        self._order = _sorted_order(ranks)
         ordered = keys.take(self._order, axis=1)
         fresh = np.r_[True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)]
         self._starts = np.flatnonzero(fresh[: len(self._order)])
@@ -325,20 +345,27 @@ class _Grouping:
 
 
 def _find(held: Arrays, keys: np.ndarray, names: Sequence[str]) -> dict[str, np.ndarray]:
-    """A keyed block's values for some keys, with 0 for those that it lacks.
+    """A keyed block's values for some keys, with 0 for those that it lacks."""
+    places = _places(held["keys"], keys)
+    return {name: np.append(held[name], 0)[places] for name in names}
+
+
+def _places(known: np.ndarray, asked: np.ndarray, seed: int = 1) -> np.ndarray:
+    """Where each asked key stands among distinct known ones, or -1.
 
-    Keys become single numbers word by word. When a number would overflow, its rank among the block's stands in.
+    A hash proposes a place and the whole key confirms it. Keys that lost their slot are sought under a new hash.
     """
-    known, asked = held["keys"][0], keys[0]
-    for ours, theirs in zip(held["keys"][1:], keys[1:]):
-        base = int(max(ours.max(), theirs.max())) + 1
-        if (int(max(known[-1], asked.max())) + 1) * base >> 63:
-            ranks = np.cumsum(np.diff(known, prepend=known[0]) > 0)
-            known, asked = ranks, ranks.take(np.searchsorted(known, asked), mode="clip")
-        known, asked = known * base + ours, asked * base + theirs
-    places = np.minimum(np.searchsorted(known, asked), len(known) - 1)
-    present = (held["keys"].take(places, axis=1) == keys).all(axis=0)
-    return {name: np.where(present, held[name][places], 0) for name in names}
+    numbers, table = np.arange(known.shape[1], dtype=np.int32), np.zeros(_SLOTS_PER_KEY * known.shape[1], np.int32)
+    slots, wanted = (_block_of(keys, len(table), seed) for keys in (known, asked))
+    table[slots] = numbers
+    places = table[wanted].astype(np.intp)
+    missed = np.flatnonzero((known.take(places, axis=1) != asked).any(axis=0))
+    displaced, places[missed] = np.flatnonzero(table[slots] != numbers), -1
+    table[slots[displaced]] = -1
+    if len(missed := missed[table[wanted[missed]] < 0]):
+        found = _places(known.take(displaced, axis=1), asked.take(missed, axis=1), seed + 1)
+        places[missed] = np.append(displaced, -1)[found]
+    return places
 
 
 def _in_asked_order(bundles: pa.Table, asked_of: np.ndarray, names: Sequence[str]) -> Arrays:

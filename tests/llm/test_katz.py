@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from reelkin.llm import jobs
+from reelkin.llm import blocks, jobs
 from reelkin.llm.blocks import pack, unpack
 from reelkin.llm.katz import KatzModel
 from tests.compare import assert_same_rows, rows_of
@@ -117,3 +118,26 @@ def test_job_learns_from_its_training_folds_only(spark, sample_dir):
 def test_packed_arrays_come_back(array):
     for given_array in (array, array[..., :0]):
         np.testing.assert_array_equal(unpack(pack(given_array)), given_array, strict=True)
+
+
+def test_trigrams_of_a_large_vocabulary_are_grouped_by_one_sort(monkeypatch):
+    rng, sort = np.random.default_rng(5), Mock(wraps=blocks._stable_order)
+    monkeypatch.setattr(blocks, "_stable_order", sort)
+    keys = rng.integers(1 << 40, size=12)[rng.integers(12, size=(3, 20_000))]
+    to, totals = blocks._block_of(keys, 6), Counter()
+    groups = blocks._Grouping(keys, to)
+    assert sort.call_count == 1
+    for key, count in zip(zip(*groups.keys), groups.sums(np.ones_like(to))):
+        totals[key] += count
+    assert totals == Counter(zip(*keys))
+    np.testing.assert_array_equal([groups.spread(words) for words in groups.keys], keys)
+    wave = blocks._Grouping(keys, to, np.flatnonzero(to < 2))
+    np.testing.assert_array_equal(wave.keys, groups.keys[:, groups.to < 2])
+
+
+def test_keys_are_found_exactly_where_hashes_collide():
+    known, asked = np.random.default_rng(6).integers(-15, 15, size=(2, 3, 20_000)) << 58
+    known = np.unique(known, axis=1)
+    counts = {key: count for count, key in enumerate(zip(*known), 1)}
+    found = blocks._find({"keys": known, "count": np.array([*counts.values()])}, asked, ["count"])
+    assert found["count"].tolist() == [counts.get(key, 0) for key in zip(*asked)]
