@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelkin.kernels.arrays import run_starts, spread
 from reelkin.llm.tables import text_digest, whole_row
-from reelkin.llm.words import Runs, fold_shingles, hash_words, index_words, mix, text_slices
+from reelkin.llm.words import Runs, fold_shingles, hash_words, index_words, lean_task, mix, text_slices
 from reelkin.scratch import stage
 
 _BITS = 64
@@ -237,6 +237,7 @@ def _matches(items: DataFrame, search: WindowSearch) -> Column:
     id_type = items.schema["item_id"].dataType.simpleString()
 
     @F.arrow_udf(f"array<struct<item_id: {id_type}, first_word: int, distance: int, similarity: double>>")
+    @lean_task
     def search_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = cloudpickle.loads(pickled.value)
         for texts in batches:

@@ -23,7 +23,7 @@ from reelkin.kernels.arrays import from_matrix, run_starts, spread, to_matrix
 from reelkin.llm.links import link_cells, map_tiles, name_classes
 from reelkin.llm.minhash import MinHashScheme
 from reelkin.llm.tables import broadcast_if_few, text_digest, whole_row
-from reelkin.llm.words import Runs, small_batches
+from reelkin.llm.words import Runs, lean_task, small_batches
 from reelkin.scratch import stage, staged
 
 # A text of more shingles takes the room of several rows in a tile.
@@ -89,6 +89,7 @@ def _text_classes(documents: DataFrame, scheme: MinHashScheme, tile_rows: int) -
 def _sketched_nodes(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """``(node, digest, least_id, copies, sketch, buckets)`` for each distinct text that has a word."""
 
+    @lean_task
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             values, sizes = scheme.shingles(batch["text"])
@@ -151,6 +152,7 @@ def _with_shingles(texts: DataFrame, wanted: DataFrame, scheme: MinHashScheme) -
     """The wanted nodes with their ``shingles``, ``n_shingles`` and ``sketch``, from a second read of the texts."""
     key = ["doc_id", "digest"]
 
+    @lean_task
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             shingles = scheme.shingles(batch["text"])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.llm.tables import broadcast_if_few
-from reelkin.llm.words import text_slices
+from reelkin.llm.words import lean_task, text_slices
 from reelkin.operators.ranking import top_per_group
 from reelkin.scratch import stage, temporary_stages
 
@@ -89,6 +89,7 @@ class LanguageIdentifier:
         min_margin = self.min_margin
 
         @F.arrow_udf("lang_pred string, score double, rejected boolean")
+        @lean_task
         def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoders = [_encoder(content) for content in (contents + [b"", b""])[: max(2, len(contents))]]
             names = pa.array([*languages, UNDETERMINED])

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from reelkin.llm.tables import broadcast_if_few, text_or_empty
 from reelkin.llm.tokenizing import TextEncoder
-from reelkin.llm.words import small_batches
+from reelkin.llm.words import lean_task, small_batches
 from reelkin.operators.ranking import number_rows
 from reelkin.scratch import stage, staged
 
@@ -99,6 +99,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, plan: PackingPlan)
         for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids.values, ids.starts[1:])):
             yield Piece(doc_id, 0, own.astype("<u4").tobytes() + end, len(own) + 1)
 
+    @lean_task
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pools = map(partial(whole_documents, TextEncoder(definition.value)), small_batches(batches, plan.pool_bytes))
         return _pack_pools(pools, plan.tiers, TaskContext.get().partitionId() << _COUNTER_BITS, layout)

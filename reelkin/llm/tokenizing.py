@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from reelkin.kernels.arrays import spread
+from reelkin.kernels.arrays import return_memory, spread
 from reelkin.llm.words import Runs, text_slices
 
 # The tokenizer keeps some hundred bytes per token, so it is given little text at a time.
@@ -43,6 +43,7 @@ class TextEncoder:
         if not self.cuts_at_spaces:
             return self._encode_each(texts)
         words, places, first_words = _distinct_words(texts)
+        return_memory()
         known = self._encode_words(words)
         starts, sizes = known.starts, known.sizes
         groups = np.array_split(places, len(places) // _GATHERED_WORDS + 1)

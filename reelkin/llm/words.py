@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from reelkin.kernels.arrays import slices_within, spread
+from reelkin.kernels.arrays import return_memory, slices_within, spread
 
 # Texts are worked on about this many bytes at a time; a longer text is a batch of its own.
 BATCH_BYTES = 2 << 20
@@ -63,9 +64,26 @@ def small_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BY
             yield from (joined[part] for part in full)
     if any(map(len, waiting)):
         yield pa.concat_batches(waiting)
-    # Workers are reused, and would otherwise sit on their largest batch's memory during other stages.
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    return_memory()
+
+
+def lean_task(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function of a task's batches leave its worker, which is reused in later stages, about as small as it was.
+
+    Arrow's own allocator holds on to freed memory, so meanwhile Arrow shares the system's with NumPy.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        pool = pa.default_memory_pool()
+        pa.set_memory_pool(pa.system_memory_pool())
+        try:
+            yield from task(batches)
+        finally:
+            pa.set_memory_pool(pool)
+            return_memory()
+
+    return run
 
 
 def mix(values: np.ndarray) -> np.ndarray:
