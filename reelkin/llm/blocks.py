@@ -33,6 +33,8 @@ _HEADER = "<cBqq?"
 # Hash values that are enough to keep apart the few keys with the same receiver and first word.
 _LEAST_HASHES = 16
 _SLOTS_PER_KEY = 4
+# Keys whose temporary arrays stay in the processor's cache.
+_KEYS_AT_ONCE = 1 << 14
 
 
 def pack(array: np.ndarray) -> bytes:
@@ -42,29 +44,44 @@ def pack(array: np.ndarray) -> bytes:
     grouped by significance.
     """
     least, rising, content = 0, False, array.tobytes() if array.dtype.kind == "f" else b""
-    if array.size and array.dtype.kind != "f" and (least := int(array.min())) < int(array.max()):
-        excess = np.atleast_2d(np.subtract(array, least, dtype=np.int64).view(np.uint64))
-        if rising := bool((excess[0, 1:] >= excess[0, :-1]).all()):
-            excess[0, 1:] = np.diff(excess[0])
-        planes = excess.astype("<u8", copy=False).reshape(-1, 1).view(np.uint8).T
-        content = np.ascontiguousarray(planes[: (int(excess.max()).bit_length() + 7) // 8]).tobytes()
+    if array.size and array.dtype.kind != "f" and (least := int(array.min())) < (most := int(array.max())):
+        n_planes = _byte_count(most - least)
+        excess = np.atleast_2d(array - array.dtype.type(least) if least else array).astype(_unsigned(n_planes), "C")
+        if rising := bool(excess[0, 0] <= excess[0, -1] and (excess[0, 1:] >= excess[0, :-1]).all()):
+            excess[0, 1:] = excess[0, 1:] - excess[0, :-1]
+            n_planes = _byte_count(int(excess.max()))
+        content = np.ascontiguousarray(excess.reshape(-1, 1).view(np.uint8).T[:n_planes]).data
     header = array.dtype.char.encode(), len(array) if array.ndim > 1 else 0, array.shape[-1], least, rising
-    return struct.pack(_HEADER, *header) + zstandard.compress(content, 1)
+    return struct.pack(_HEADER, *header) + (zstandard.compress(content, 1) if len(content) else b"")
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The inverse of :func:`pack`."""
     code, width, length, least, rising = struct.unpack_from(_HEADER, packed)
-    shape, content = (width, length) if width else (length,), zstandard.decompress(packed[struct.calcsize(_HEADER) :])
-    if np.dtype(code).kind == "f" or not length:
+    shape, content = (width, length) if width else (length,), memoryview(packed)[struct.calcsize(_HEADER) :]
+    if not (content and (content := zstandard.decompress(content))):
+        return np.full(shape, least, code)
+    if np.dtype(code).kind == "f":
         return np.frombuffer(content, code).reshape(shape)
-    rows = np.zeros((max(width, 1), length), "<i8")
-    for plane, stored in zip(rows.reshape(-1, 1).view(np.uint8).T, np.frombuffer(content, "B").reshape(-1, rows.size)):
-        plane[:] = stored
+    planes = np.frombuffer(content, np.uint8).reshape(-1, max(width, 1), length)
+    rows = planes[-1].astype(_unsigned(len(planes)))
+    for plane in planes[-2::-1]:
+        rows <<= 8
+        rows |= plane
+    rows = rows.view(code) if rows.itemsize == np.dtype(code).itemsize else rows.astype(code)
     if rising:
-        np.cumsum(rows[0], out=rows[0])
-    rows += least
-    return rows.reshape(shape).astype(code, copy=False)
+        np.add.accumulate(rows[0], dtype=rows.dtype, out=rows[0])
+    if least:
+        rows += least
+    return rows.reshape(shape)
+
+
+def _byte_count(number: int) -> int:
+    return (number.bit_length() + 7) // 8
+
+
+def _unsigned(n_bytes: int) -> str:
+    return f"<u{1 << (n_bytes - 1).bit_length()}"
 
 
 def packed_row(arrays: Arrays) -> dict[str, pa.Array]:
@@ -80,7 +97,8 @@ class Unpacked(dict):
         self.rows = rows
 
     def __missing__(self, name: str) -> np.ndarray:
-        return self.setdefault(name, np.concatenate([unpack(cell.as_py()) for cell in self.rows[name]], axis=-1))
+        arrays = [unpack(cell.as_py()) for cell in self.rows[name]]
+        return self.setdefault(name, arrays[0] if len(arrays) == 1 else np.concatenate(arrays, axis=-1))
 
     @property
     def number(self) -> int:
@@ -242,8 +260,10 @@ class _Route:
             order = _stable_order(stops)
             stops, records = stops[order], {name: records[name].take(order, axis=-1) for name in self.names}
         bundles = []
+        # After the last hop, a bundle's block is the address of all its records.
+        carried = self.names if span > 1 else self.names[1:]
         for start, stop in pairwise([*run_starts(stops), len(stops)]):
-            arrays = {name: pack(records[name][..., start:stop]) for name in self.names}
+            arrays = {name: pack(records[name][..., start:stop]) for name in carried}
             bundles.append({"lane": lane, "block": stops[start], **arrays})
         return pa.Table.from_pylist(bundles, self.no_bundles().schema)
 
@@ -266,14 +286,17 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Unpacked]:
 
 
 def _block_of(keys: np.ndarray, n_blocks: int, seed: int = 0) -> np.ndarray:
-    """Each key's block, from the leading bits of a multiply-add hash."""
-    hashes = np.zeros(keys.shape[1], np.uint64)
-    for words, factor in zip(keys, mix(np.arange(len(keys)) + seed * len(keys)) | 1):
-        hashes += words.view(np.uint64) * factor
-    hashes >>= 32
-    hashes *= n_blocks
-    hashes >>= 32
-    return hashes.view(np.int64)
+    """Each key's block, from the leading bits of a multiply-add hash. The keys' integer type does not matter."""
+    blocks, factors = np.zeros(keys.shape[1], np.uint64), mix(np.arange(len(keys)) + seed * len(keys)) | 1
+    for start in range(0, len(blocks), _KEYS_AT_ONCE):
+        hashes = blocks[start : start + _KEYS_AT_ONCE]
+        for words, factor in zip(keys[:, start : start + _KEYS_AT_ONCE].astype(np.uint64), factors):
+            words *= factor
+            hashes += words
+        hashes >>= 32
+        hashes *= n_blocks
+        hashes >>= 32
+    return blocks.view(np.int64)
 
 
 def _stable_order(numbers: np.ndarray) -> np.ndarray:
@@ -281,7 +304,7 @@ def _stable_order(numbers: np.ndarray) -> np.ndarray:
     bits = (len(numbers) - 1).bit_length()
     if numbers.min(initial=0) < 0 or int(numbers.max(initial=0)) >> (64 - bits):
         return np.argsort(numbers, kind="stable")
-    placed = numbers.view(np.uint64) << bits
+    placed = np.left_shift(numbers, bits, dtype=np.uint64, casting="unsafe")
     placed |= np.arange(len(numbers), dtype=np.uint32)
     placed.sort()
     placed &= (1 << bits) - 1
@@ -294,7 +317,7 @@ def _sorted_order(rows: Sequence[np.ndarray]) -> np.ndarray:
     for row in reversed(rows):
         base = int(row.max(initial=0)) + 1 if row.min(initial=0) >= 0 else math.inf
         if span * base <= room:
-            digits[-1], span = row * span + digits[-1], span * base
+            digits[-1], span = np.multiply(row, span, dtype=np.int64) + digits[-1], span * base
         else:
             digits, span = [*digits, row], base
     order = np.argsort(digits[0]) if rows[-1].min(initial=0) < 0 else _stable_order(digits[0])
@@ -312,7 +335,16 @@ def _sending_ranks(keys: np.ndarray, to: np.ndarray) -> list[np.ndarray]:
     n_hashes = min((1 << 63 - len(to).bit_length()) // (n_firsts * (int(to.max(initial=0)) + 1)), 1 << 31)
     if len(keys) == 1 or n_hashes < _LEAST_HASHES or keys[0].min(initial=0) < 0:
         return [to, *keys]
-    return [(to * n_firsts + keys[0]) * n_hashes + _block_of(keys, n_hashes, seed=len(to))]
+    ranks = to * n_firsts
+    ranks += keys[0]
+    ranks *= n_hashes
+    ranks += _block_of(keys, n_hashes, seed=len(to))
+    return [ranks]
+
+
+def _columns(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The keys at some valid places."""
+    return keys.take(places, axis=1, mode="wrap")
 
 
 class _Grouping:
@@ -325,13 +357,19 @@ class _Grouping:
     def __init__(self, keys: np.ndarray, to: np.ndarray | None = None, due: np.ndarray | None = None) -> None:
         ranks = keys if to is None else _sending_ranks(keys, to)
         if due is not None:
-            keys, to, ranks = keys.take(due, axis=1), to[due], [row[due] for row in ranks]
+            keys, to, ranks = _columns(keys, due), to[due], [row[due] for row in ranks]
         self._order = _sorted_order(ranks)
-        ordered = keys.take(self._order, axis=1)
+        self._ordered = ordered = _columns(keys, self._order)
         fresh = np.r_[True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)]
-        self._starts = np.flatnonzero(fresh[: len(self._order)])
-        self.keys = ordered.take(self._starts, axis=1)
-        self.to = None if to is None else np.repeat(np.arange(len(sizes := np.bincount(to))), sizes)[self._starts]
+        self._starts, self.to = np.flatnonzero(fresh[: len(self._order)]), None
+        if to is not None:
+            ends = np.searchsorted(self._starts, np.cumsum(np.bincount(to)))
+            self.to = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+
+    @property
+    def keys(self) -> np.ndarray:
+        """The distinct keys."""
+        return _columns(self._ordered, self._starts)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each distinct key, the sum of its records' values."""
@@ -359,7 +397,7 @@ def _places(known: np.ndarray, asked: np.ndarray, seed: int = 1) -> np.ndarray:
     slots, wanted = (_block_of(keys, len(table), seed) for keys in (known, asked))
     table[slots] = numbers
     places = table[wanted].astype(np.intp)
-    missed = np.flatnonzero((known.take(places, axis=1) != asked).any(axis=0))
+    missed = np.flatnonzero((_columns(known, places) != asked).any(axis=0))
     displaced, places[missed] = np.flatnonzero(table[slots] != numbers), -1
     table[slots[displaced]] = -1
     if len(missed := missed[table[wanted[missed]] < 0]):

@@ -50,8 +50,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model, from which a seventh of them is held out."""
     use_small_batches(spark)
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=7)
-    model = KatzModel.fit(documents.where(~held_out))
-    return model.score(documents).select(
+    model = KatzModel.fit(documents.where(~held_out), keep_texts=True)
+    return model.score(documents.where(held_out | held_out.isNull()), with_training=True).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -39,6 +39,8 @@ _START, _FIRST_WORD = 1, 2
 # The token that ends a text. No word can be spelled so.
 _END = "\n"
 _BYTES_PER_TOKEN = 6
+# Blocks of scored texts are numbered from here within a partition, apart from those of the training texts.
+_SCORED_BLOCKS = 1 << 32
 _SCORES = ["n_tokens", "n_known", "unigram_score", "score"]
 
 
@@ -49,6 +51,7 @@ class KatzModel:
     ``vocabulary`` gives a word's ``id`` and ``count`` by its 64-bit hash, ``counts`` an n-gram's ``count``, and
     ``histories`` the ``total`` and ``log_backoff`` of its first n - 1 words. ``discounted[n][c]`` is ``c*``, for the
     counts that are discounted. ``unknown_mass`` is what discounting freed among the ``n_tokens`` single words.
+    ``kept`` holds the encoded training texts while they wait to be scored; they are not saved.
     """
 
     vocabulary: Blocks
@@ -59,6 +62,7 @@ class KatzModel:
     n_words: int
     unknown_mass: float
     block_tokens: int
+    kept: list[Blocks] = field(default_factory=list)
 
     @classmethod
     def fit(
@@ -68,29 +72,34 @@ class KatzModel:
         max_discounted: int = 5,
         block_tokens: int = 1 << 20,
         fan_out: int = 256,
+        keep_texts: bool = False,
     ) -> KatzModel:
         """Count all n-grams of up to ``order`` tokens in every row's ``text``; null is empty, and repeats count.
 
         Tokens are the runs between ASCII white space with A to Z lower-cased, and then one end token. Counts up to
         ``max_discounted`` are discounted. ``block_tokens`` is what a task holds at a time and ``fan_out`` is as for
-        :class:`Blocks`; neither changes the result.
+        :class:`Blocks`; neither changes the result. With ``keep_texts`` the rows need a ``doc_id``, and can then be
+        scored without being tokenized again.
         """
         if order < 1 or fan_out < 2:
             raise ValueError(f"order must be at least 1 and fan_out at least 2, got {order} and {fan_out}")
-        texts = _tokenized(documents.select(F.lit(0).alias("doc_id"), "text"), block_tokens, fan_out)
+        rows = documents.select("doc_id" if keep_texts else F.lit(0).alias("doc_id"), "text")
+        texts = _tokenized(rows, block_tokens, fan_out)
         vocabulary = replace(texts, parts=[_numbered_words(texts)])
-        encoded = texts.look_up(_word_keys, vocabulary, ["id"], Change(_as_ids, ["tokens"], ["words"]))
-        release(*texts.parts)
         counts = {1: vocabulary.sum_by_key(_word_counts, ["count"])}
+        spectrum, n_tokens = _spectrum(counts[1], max_discounted)
+        n_words, discounted = int(spectrum.sum()), {1: good_turing(spectrum)}
+        encoded = _opened(texts, vocabulary, n_tokens + n_words + 1)
         for length in range(2, order + 1):
             counts[length] = encoded.sum_by_key(partial(_occurrences, length), ["count"])
-        release(*encoded.parts)
+            discounted[length] = good_turing(_spectrum(counts[length], max_discounted)[0])
 
-        spectra = {length: _spectrum(table, max_discounted) for length, table in counts.items()}
-        discounted = {length: good_turing(spectrum) for length, (spectrum, _) in spectra.items()}
-        spectrum, n_tokens = spectra[1]
         freed = float(spectrum[: max_discounted + 1] @ (np.arange(max_discounted + 1) - discounted[1]))
-        model = cls(vocabulary, counts, {}, discounted, n_tokens, int(spectrum.sum()), freed, block_tokens)
+        model = cls(vocabulary, counts, {}, discounted, n_tokens, n_words, freed, block_tokens)
+        if keep_texts:
+            model.kept.append(encoded)
+        else:
+            release(*encoded.parts)
         for length in range(2, order + 1):
             model.histories[length] = model._weigh_histories(length)
         return model
@@ -127,19 +136,22 @@ class KatzModel:
         return self.n_tokens + (self.unknown_mass == 0)
 
     @staged
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, with_training: bool = False) -> DataFrame:
         """``(doc_id, n_tokens, n_known, unigram_score, score)`` for each row of ``documents(doc_id, text)``.
 
         ``score`` is the log10 probability of the whole text with its end, and ``unigram_score`` that under add-one
         word counts, for comparison. ``n_known`` counts the tokens seen in training. A null text is empty, and a
         model of no text gives 0. Rows are scored one by one, so null and repeated ids pass through. Other columns
-        are ignored.
+        are ignored. ``with_training`` adds the rows that ``keep_texts`` kept, and uses them up.
         """
+        if with_training and not self.kept:
+            raise ValueError("no training texts are kept: fit with keep_texts, and score them once")
         documents = documents.select("doc_id", "text")
-        texts = _tokenized(documents, self.block_tokens, self.vocabulary.fan_out)
-        start = Change(partial(_start, self.n_tokens + self.n_words + 1), ["tokens", "open", *_SCORES], ["words"])
-        opened = texts.look_up(_word_keys, self.vocabulary, ["id", "count"], start, n_parts=3)
-        release(*texts.parts)
+        texts = _tokenized(documents, self.block_tokens, self.vocabulary.fan_out, _SCORED_BLOCKS)
+        opened = _opened(texts, self.vocabulary, self.n_tokens + self.n_words + 1, n_parts=3)
+        if with_training:
+            training = self.kept.pop()
+            opened = replace(opened, parts=[*training.parts, *opened.parts], size=training.size + opened.size)
 
         def results(block: Unpacked) -> dict:
             ids = pc.list_flatten(block.rows["doc_ids"])
@@ -225,7 +237,7 @@ def _spectrum(table: Blocks, max_discounted: int) -> tuple[np.ndarray, int]:
     return sizes, int(tokens.sum())
 
 
-def _tokenized(documents: DataFrame, block_tokens: int, fan_out: int) -> Blocks:
+def _tokenized(documents: DataFrame, block_tokens: int, fan_out: int, first_block: int = 0) -> Blocks:
     """Blocks of texts: ``doc_ids``, ``sizes``, the hashes of their ``words``, and ``tokens`` as places there."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,10 +252,18 @@ def _tokenized(documents: DataFrame, block_tokens: int, fan_out: int) -> Blocks:
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_ids array<{id_type}>, load long, sizes binary, words binary, tokens binary"
     blocks = documents.withColumn("text", text_or_empty()).mapInArrow(tokenize, schema)
-    rows = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+    rows = stage(blocks.withColumn("block", F.monotonically_increasing_id() + first_block))
     return Blocks([rows], math.ceil((rows.agg(F.sum("load")).first()[0] or 1) / block_tokens), fan_out)
 
 
+def _opened(texts: Blocks, vocabulary: Blocks, add_one_total: int, n_parts: int = 1) -> Blocks:
+    """Trade tokenized texts for blocks of word ids, with their unigram scores and all tokens ``open``."""
+    start = Change(partial(_start, add_one_total), ["tokens", "open", *_SCORES], ["words"])
+    opened = texts.look_up(_word_keys, vocabulary, ["id", "count"], start, n_parts=n_parts)
+    release(*texts.parts)
+    return opened
+
+
 @staged
 def _numbered_words(texts: Blocks) -> DataFrame:
     """The keyed blocks of the vocabulary."""
@@ -274,17 +294,21 @@ def _suffixes(block: Arrays) -> np.ndarray:
     return block["keys"][1:]
 
 
-def _grams(length: int, flag: str | None, block: Arrays) -> np.ndarray:
-    """The n-gram that ends in each token with the flag, or in every token."""
-    starts, rows = Runs(block["tokens"], block["sizes"]).starts[block["sizes"] > 0], [block["tokens"]]
-    for _ in range(length - 1):
-        rows.insert(0, np.roll(rows[0], 1))
-        rows[0][starts] = _START
-    return np.stack([row[block[flag]] for row in rows] if flag else rows)
+def _grams(length: int, flag: str | None, block: Arrays, n_words: int | None = None) -> np.ndarray:
+    """The n-gram that ends in each token with the flag, or in every token; or just its first ``n_words``."""
+    tokens = block["tokens"]
+    starts = Runs(tokens, block["sizes"]).starts[block["sizes"] > 0]
+    grams = np.empty((length, len(tokens)), tokens.dtype)
+    grams[-1] = tokens
+    for row in reversed(range(length - 1)):
+        grams[row, 1:] = grams[row + 1, :-1]
+        grams[row, starts] = _START
+    grams = grams[:n_words]
+    return grams.compress(block[flag], axis=1) if flag and not block[flag].all() else grams
 
 
 def _histories(length: int, flag: str, block: Arrays) -> np.ndarray:
-    return _grams(length, flag, block)[:-1]
+    return _grams(length, flag, block, length - 1)
 
 
 def _word_counts(words: Arrays) -> Arrays:
@@ -292,11 +316,13 @@ def _word_counts(words: Arrays) -> Arrays:
 
 
 def _occurrences(length: int, block: Arrays) -> Arrays:
-    return {"keys": _grams(length, None, block), "count": np.ones_like(block["tokens"])}
+    return {"keys": _grams(length, None, block), "count": np.ones(len(block["tokens"]), np.int8)}
 
 
 def _as_ids(block: Arrays, found: Arrays) -> Arrays:
-    return {"tokens": found["id"][block["tokens"]]}
+    """Ids take 32 bits where they fit, which halves the memory that every step on n-grams moves."""
+    ids = found["id"]
+    return {"tokens": (ids.astype(np.int32) if ids.max(initial=0) < 1 << 31 else ids)[block["tokens"]]}
 
 
 def _start(add_one_total: int, block: Arrays, found: Arrays) -> Arrays:
@@ -313,7 +339,7 @@ def _start(add_one_total: int, block: Arrays, found: Arrays) -> Arrays:
 
 def _scored(block: Arrays, chosen: np.ndarray, terms: np.ndarray) -> dict[str, np.ndarray]:
     """The texts' ``score`` with a term added for each chosen token."""
-    owners = Runs(chosen, block["sizes"]).owners[chosen]
+    owners = Runs(chosen, block["sizes"]).owners[slice(None) if chosen.all() else chosen]
     return {"score": block["score"] + np.bincount(owners, terms, len(block["score"]))}
 
 

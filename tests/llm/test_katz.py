@@ -16,7 +16,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from reelkin.llm import blocks, jobs
+from reelkin.llm import blocks, jobs, katz
 from reelkin.llm.blocks import pack, unpack
 from reelkin.llm.katz import KatzModel
 from tests.compare import assert_same_rows, rows_of
@@ -141,3 +141,15 @@ def test_keys_are_found_exactly_where_hashes_collide():
     counts = {key: count for count, key in enumerate(zip(*known), 1)}
     found = blocks._find({"keys": known, "count": np.array([*counts.values()])}, asked, ["count"])
     assert found["count"].tolist() == [counts.get(key, 0) for key in zip(*asked)]
+
+
+def test_kept_training_texts_are_scored_without_being_tokenized_again(spark, monkeypatch):
+    known, others = [(1, "ka lu mi"), (1, "ka lu"), (2, None), (3, "lu mi ka lu")], [(None, "ka zo lu"), (3, "lu mi")]
+    tokenized = Mock(wraps=katz._tokenized)
+    monkeypatch.setattr(katz, "_tokenized", tokenized)
+    model = KatzModel.fit(table(spark, known), order=2, keep_texts=True)
+    together = model.score(table(spark, others), with_training=True)
+    assert [call.args[0].count() for call in tokenized.call_args_list] == [len(known), len(others)]
+    assert_same_rows(together, rows_of(model.score(table(spark, known + others))), 1e-12)
+    with pytest.raises(ValueError, match="no training texts"):
+        model.score(table(spark, others), with_training=True)
