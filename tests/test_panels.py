@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -44,3 +45,18 @@ def test_products_leave_no_shuffles_behind_and_survive_a_lost_cache(spark, panel
 def test_a_worker_holds_a_small_slab_of_the_blocks_at_a_time(panel):
     held = panel.multiply("x", "y").fold(lambda rows: np.array(len(pickle.dumps(rows))), np.maximum)
     assert held < 2 * 8 * N_TITLES * WIDTH / 4
+
+
+def test_a_product_in_strips_takes_two_python_workers_per_core(panel):
+    chains = []
+
+    def chained_workers(rdd):
+        parents = [rdd.dependencies().apply(number) for number in range(rdd.dependencies().size())]
+        below = [chained_workers(parent.rdd()) * ("Shuffle" not in parent.getClass().getName()) for parent in parents]
+        chains.append(max(below, default=0) + (rdd.getClass().getSimpleName() == "PythonRDD"))
+        return 0 if rdd.getStorageLevel().useMemory() else chains[-1]
+
+    product = replace(panel, n_strips=2).multiply("x", "y")
+    chained_workers(product.runs._jrdd.rdd())
+    assert max(chains) == 2
+    np.testing.assert_array_equal(product.inner("x", "y"), panel.multiply("x", "y").inner("x", "y"))
